@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,9 +15,20 @@ def travel_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def values_of(column: pa.Array) -> list:
+    """A column as Python values, with None for null and integers at full precision."""
+    # For the two most common types, going through NumPy is many times faster than to_pylist.
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(column.type):
+        is_null = column.is_null().to_numpy(zero_copy_only=False)
+        return np.where(is_null, None, column.fill_null(0).to_numpy()).tolist()
+    return column.to_pylist()
+
+
 def tuples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """The rows of a batch, with None for null and integers at full precision."""
-    return zip(*(column.to_pylist() for column in batch.columns))
+    """The rows of a batch."""
+    return zip(*map(values_of, batch.columns))
 
 
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -1,7 +1,7 @@
 """Storing the effect of a large set of changes.
 
-Each job works out the new content in Spark and swaps it in whole, so a stop leaves the table as it
-was. To change a few rows of a large database table, send a `Statement` instead.
+Each job works out the new content in Spark and stores it in one step, so a stop leaves the table as
+it was. That reads the whole table; to change a few rows of a database, send a `Statement` instead.
 """
 
 from pyspark.sql import DataFrame

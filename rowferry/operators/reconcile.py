@@ -57,6 +57,13 @@ def count_differing(source: DataFrame, target: DataFrame) -> int:
     return tally(source, target).agg(sum_or_zero(unpaired)).collect()[0][0]
 
 
+def differing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """The distinct keys, null included, whose rows are not the same in both tables."""
+    sign = F.when(F.col("_is_source"), 1).otherwise(-1)
+    balances = _stacked(source, target).groupBy(*map(named, source.columns))
+    return balances.agg(F.sum(sign).alias("_balance")).where("_balance <> 0").select(named(key)).distinct()
+
+
 def row_changes(source: DataFrame, target: DataFrame) -> DataFrame:
     """The fewest insertions and deletions of whole rows that turn the target into the source.
 

@@ -4,6 +4,7 @@ Rows reach Python in Arrow batches, and no step shuffles. Where Spark's built-in
 the same thing, a plain ``DataFrame.transform`` is several times faster.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from rowferry.batches import batch_of, travel_with_tasks, tuples_of
+from rowferry.batches import batch_of, travel_with_tasks, tuples_of, values_of
 from rowferry.functions.columns import named
 from rowferry.schemas import Schema, without_limits
 
@@ -81,7 +82,7 @@ def map_values(
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(column.to_pylist() for column in columns)), arrow_type)
+        return _typed(map(function, *map(values_of, columns)), arrow_type)
 
     return rows.withColumn(output, _called_once(apply, result_type, inputs))
 
@@ -107,18 +108,20 @@ def try_map_values(
     arrow_type = to_arrow_type(result_type)
 
     def check(value: Any) -> Any:
-        pa.scalar(value, arrow_type)
+        _typed([value], arrow_type)
         return value
 
+    def packed(attempts: list[tuple]) -> pa.Array:
+        values = _typed([value for value, _ in attempts], arrow_type)
+        errors = pa.array([error for _, error in attempts], pa.string())
+        return pa.StructArray.from_arrays([values, errors], ["value", "error"])
+
     def apply(*columns: pa.Array) -> pa.Array:
-        arguments = zip(*(column.to_pylist() for column in columns))
-        attempts = [_attempt(function, *values) for values in arguments]
-        attempt_type = pa.struct([("value", arrow_type), ("error", pa.string())])
+        attempts = [_attempt(function, *values) for values in zip(*map(values_of, columns))]
         try:
-            return pa.array(attempts, attempt_type)
+            return packed(attempts)
         except (pa.ArrowException, OverflowError, TypeError, ValueError):
-            checked = [(None, error) if error else _attempt(check, value) for value, error in attempts]
-            return pa.array(checked, attempt_type)
+            return packed([tried if tried[1] else _attempt(check, tried[0]) for tried in attempts])
 
     both = StructType([StructField("value", result_type), StructField("error", StringType())])
     return (
@@ -128,6 +131,13 @@ def try_map_values(
     )
 
 
+def _typed(values: Iterable, arrow_type: pa.DataType) -> pa.Array:
+    if pa.types.is_integer(arrow_type):
+        # Arrow would cut the fraction off a float without complaint.
+        values = (None if value is None else operator.index(value) for value in values)
+    return pa.array(list(values), arrow_type)
+
+
 def _attempt(function: Callable[..., Any], *values: Any) -> tuple[Any, str | None]:
     try:
         return function(*values), None

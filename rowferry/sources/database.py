@@ -7,13 +7,17 @@ from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructType
 
+from rowferry.functions.columns import named
 from rowferry.plans.readers import balanced_conditions, equal_width_edges
 from rowferry.sources import sql_text
 from rowferry.sources.sql_text import Parameters
 
 RANGE_PARAMETERS = frozenset({"lower_bound", "upper_bound"})
+# Most other databases ignore case or trailing spaces when they test texts for equality.
+_COMPARES_TEXT_EXACTLY = {"postgresql"}
 
 
 @dataclass(frozen=True)
@@ -190,7 +194,12 @@ class Database:
         rows = self.spark.read.jdbc(
             self.url, relation, predicates=predicates, properties=self.properties
         )
-        return rows.toDF(*map(spoken_name, rows.columns))
+        rows = rows.toDF(*map(spoken_name, rows.columns))
+        if self.dialect in _COMPARES_TEXT_EXACTLY:
+            return rows
+        # Spark pushes down only filters on bare columns, so this keeps those on text in Spark.
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        return rows.withColumns({name: F.concat(named(name), F.lit("")) for name in texts})
 
 
 def spoken_name(stored: str) -> str:

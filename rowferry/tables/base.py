@@ -1,8 +1,8 @@
 """What a job may ask of a table it writes to."""
 
 from abc import abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from rowferry.errors import VerificationError
 from rowferry.functions.columns import named
 from rowferry.schemas import Schema
 from rowferry.sources.base import Source
-from rowferry.storage import StagedRows, scratch
+from rowferry.storage import StagedRows
 
 
 class Load(NamedTuple):
@@ -47,6 +47,10 @@ class Table(Source):
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``."""
 
+    @abstractmethod
+    def appending(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Append ``rows`` and lend out a stored copy, so further use does not compute them again."""
+
     @abstractmethod
     def append_generating_key(self, rows: DataFrame, key: str, load: Load | None = None) -> None:
         """Add rows that have every column but ``key``; each gets a key above all earlier ones."""
@@ -85,15 +89,6 @@ class Table(Source):
         """Add staged rows that are known to fit the length limits, picking columns by name."""
         self.append(staged.read().select(*map(named, self.schema().names)), load)
 
-    @contextmanager
-    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Append ``rows`` and lend them out for further use, computing them only once."""
-        self.schema()
-        with scratch(self.spark) as folder:
-            kept = folder.stage(rows).read()
-            self.append(kept)
-            yield kept
-
     def _check_arrived(self, n_rows: int, expected_rows: int) -> None:
         if n_rows != expected_rows:
             raise VerificationError(f"{n_rows} rows arrived for {self}, not {expected_rows}")

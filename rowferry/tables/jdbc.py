@@ -3,25 +3,22 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, VarcharType
 
 from rowferry.errors import MissingTableError, VerificationError
-from rowferry.schemas import (
-    Schema,
-    declared,
-    fit_by_position,
-    length_limits,
-    without_column,
-)
+from rowferry.functions.columns import named
+from rowferry.operators.reconcile import differing_keys
+from rowferry.operators.skew import lookup_join
+from rowferry.schemas import Schema, declared, fit_by_position, length_limits, without_column
 from rowferry.sources import sql_text
 from rowferry.sources.base import KeyBounds
 from rowferry.sources.database import Database, spoken_name
 from rowferry.sources.memory import from_rows
+from rowferry.storage import scratch
 from rowferry.tables.base import Load, Table
 
 log = logging.getLogger(__name__)
@@ -42,9 +39,11 @@ class JdbcTable(Table):
     """A database table.
 
     Spark commits each partition by itself, and a task that is lost after its commit runs again.
-    Rows therefore go to a staging table first, are counted there, and reach this table in a single
-    transaction. ``staged=False`` appends directly instead: that halves the database's work and
-    needs no right to create tables, but a failure can leave rows missing or repeated.
+    Rows are therefore computed once into the shared folder, sent from there to a staging table in
+    parallel batches, counted, and moved into this table in a single transaction.
+
+    ``staged=False`` appends directly instead. That halves the database's work and needs no right
+    to create tables, but a failure can leave rows missing or repeated.
     """
 
     def __init__(self, database: Database, name: str, staged: bool = True):
@@ -106,21 +105,55 @@ class JdbcTable(Table):
         return number
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        self._insert(rows, self.schema(), load)
+        self._insert(fit_by_position(rows, self.schema()), load)
 
     def append_generating_key(self, rows: DataFrame, key: str, load: Load | None = None) -> None:
-        self._insert(rows, without_column(self.schema(), key), load)
+        self._insert(fit_by_position(rows, without_column(self.schema(), key)), load)
+
+    @contextmanager
+    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+        fitted = fit_by_position(rows, self.schema())
+        with scratch(self.spark) as folder:
+            kept = folder.stage(fitted).read()
+            if self.staged:
+                self._transfer(kept, None)
+            else:
+                self._send(self._as_spelt(kept))
+            yield kept.toDF(*rows.columns)
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, expected_rows: int | None = None
     ) -> None:
-        fitted = self._fit(rows, self.schema())
+        fitted = fit_by_position(rows, self.schema())
         if self.has_load(load):
             return
-        with self._staging(fitted) as (staging, n_rows):
+        with scratch(self.spark) as folder:
+            kept = folder.stage(fitted).read()
             if expected_rows is not None:
-                self._check_arrived(n_rows, expected_rows)
-            self._publish(staging, fitted.columns, load, first=[f"DELETE FROM {self.name}"])
+                self._check_arrived(kept.count(), expected_rows)
+            self._transfer(kept, load, first=[f"DELETE FROM {self.name}"])
+
+    def rewrite(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        key: str | None = None,
+        load: Load | None = None,
+    ) -> None:
+        """As for any table; given a ``key``, only the rows of keys that differ are written."""
+        if key is None or self.has_load(load):
+            return super().rewrite(change, key, load)
+        schema = self.schema()
+        with scratch(self.spark) as folder:
+            old = folder.stage(self.read(key)).read()
+            new = folder.stage(fit_by_position(change(old), schema)).read()
+            keys = folder.stage(differing_keys(new, old, key)).read()
+            rows = folder.stage(lookup_join(new, keys, [key], "left_semi", nulls_match=True)).read()
+            with self._staging(self._as_spelt(keys)) as listed:
+                tests = [f"{key} IN (SELECT {key} FROM {listed})"]
+                if not keys.where(named(key).isNull()).isEmpty():
+                    tests.append(f"{key} IS NULL")
+                deletes = [f"DELETE FROM {self.name} WHERE {test}" for test in tests]
+                self._transfer(rows, load, first=deletes)
 
     @property
     def _ledger_name(self) -> str:
@@ -160,49 +193,49 @@ class JdbcTable(Table):
             columns.append(column)
         self._execute([f"CREATE TABLE {self.name} ({', '.join(columns)})"])
 
-    def _fit(self, rows: DataFrame, columns: StructType) -> DataFrame:
+    def _as_spelt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` under the database's spelling of the column names."""
         spelling = {spoken_name(name): name for name in self._stored_schema().names}
-        return fit_by_position(rows, columns).toDF(*(spelling[name] for name in columns.names))
+        return rows.toDF(*(spelling[name] for name in rows.columns))
 
-    def _insert(self, rows: DataFrame, columns: StructType, load: Load | None) -> None:
-        fitted = self._fit(rows, columns)
+    def _insert(self, rows: DataFrame, load: Load | None) -> None:
         if load is None and not self.staged:
-            self._send(fitted)
+            self._send(self._as_spelt(rows))
         elif not self.has_load(load):
-            with self._staging(fitted) as (staging, _):
-                self._publish(staging, fitted.columns, load, first=[])
+            with scratch(self.spark) as folder:
+                self._transfer(folder.stage(rows).read(), load)
 
     def _send(self, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self.database.writers)
         writer.jdbc(self.database.url, self.name, "append", self.database.properties)
 
+    def _transfer(self, kept: DataFrame, load: Load | None, first: Sequence[str] = ()) -> None:
+        """In one transaction: record the load, run the ``first`` statements, add the kept rows."""
+        rows = self._as_spelt(kept)
+        with self.database.transaction() as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+        names = ", ".join(mark + name.replace(mark, mark * 2) + mark for name in rows.columns)
+        with self._staging(rows) as staging:
+            insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
+            self._execute([*self._ledger_entry(load), *first, insert])
+
     @contextmanager
-    def _staging(self, rows: DataFrame) -> Iterator[tuple["JdbcTable", int]]:
-        """A new table that holds ``rows`` exactly once, and their number."""
+    def _staging(self, kept: DataFrame) -> Iterator[str]:
+        """The name of a short-lived table that holds rows from a scratch folder exactly once."""
+        n_rows = kept.count()
         for _ in range(_STAGING_ATTEMPTS):
             staging = self._sibling(f"rowferry_stage_{uuid.uuid4().hex[:12]}")
-            staging._send(rows.limit(0))
+            staging._send(kept.limit(0))
             try:
-                sent = Observation()
-                staging._send(rows.observe(sent, F.count("*").alias("n_rows")))
-                n_stored = staging.count()
-                if n_stored == sent.get["n_rows"]:
-                    yield staging, n_stored
+                staging._send(kept)
+                if staging.count() == n_rows:
+                    yield staging.name
                     return
                 log.warning("a retried task repeated rows meant for %s; staging them again", self)
             finally:
                 self._execute([f"DROP TABLE {staging.name}"])
         raise VerificationError(f"the rows for {self} could not be staged exactly once")
 
-    def _publish(
-        self, staging: "JdbcTable", columns: list[str], load: Load | None, first: list[str]
-    ) -> None:
-        with self.database.transaction() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        names = ", ".join(mark + name.replace(mark, mark * 2) + mark for name in columns)
-        insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging.name}"
-        self._execute([*self._ledger_entry(load), *first, insert])
-
     def _ledger_entry(self, load: Load | None) -> list[str]:
         """The statement that records a load. Its primary key stops a concurrent twin."""
         if load is None:

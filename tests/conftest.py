@@ -5,6 +5,7 @@ import pytest
 
 from rowferry import Database, JdbcTable, ParquetTable, build_session
 from rowferry.sources.memory import from_rows
+from tests.made_up_tables import write_awkward_tables, write_empty_tables
 from tests.support import NAMES, settings
 
 
@@ -37,6 +38,16 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory):
+    return write_awkward_tables(f"{data_root}/sf0.001", tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_root, tmp_path_factory):
+    return write_empty_tables(f"{data_root}/sf0.001", tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def frame(spark):
     """Build a DataFrame from tuples; by default with the columns id and first_name."""
