@@ -18,20 +18,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Whole-number division that stays exact beyond 2**53, where ``/`` would not."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
-def range_start(key: Column, width: int, origin: int = 0) -> Column:
-    """Start of the range that holds ``key``, if ranges of ``width`` are laid out from ``origin``."""
-    if width < 1:
-        raise ValueError("the width of a range must be at least 1")
-    key = key.cast("bigint")
-    # Reducing both terms first avoids key - origin, which can overflow.
-    return key - F.pmod(F.pmod(key, F.lit(width)) - origin % width, F.lit(width))
-
-
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -1,20 +1,25 @@
 """Storing the effect of a large set of changes.
 
-Each job works out the new content in Spark and stores it in one step, so a stop leaves the table as
-it was. That reads the whole table; to change a few rows of a database, send a `Statement` instead.
+The jobs on tables work out the new content in Spark and store it in one step, so a stop leaves the
+table as it was. That reads the whole table; `push_changes` spares a database that.
 """
 
 from pyspark.sql import DataFrame
 
+from rowferry.functions.columns import named
 from rowferry.operators.changes import (
     DEFAULT_LOG,
+    DELETE,
     ChangeLog,
     deleted,
     history,
+    latest_changes,
     replayed,
     updated,
     upserted,
 )
+from rowferry.sinks.statement import Statement
+from rowferry.storage import scratch
 from rowferry.tables.base import Load, Table
 
 
@@ -50,6 +55,21 @@ def apply_changes(
     table.rewrite(lambda rows: replayed(rows, changes, log), log.key, load)
 
 
+def push_changes(
+    changes: DataFrame, upsert: Statement, delete: Statement, log: ChangeLog = DEFAULT_LOG
+) -> None:
+    """Bring a keyed database table to each key's latest change, without reading the table.
+
+    ``upsert`` gets the key followed by the values, ``delete`` only the key. Each key is sent once,
+    so parallel writers never meet on a row and a retry does no harm.
+    """
+    key, is_delete = named(log.key), named(log.kind) == DELETE
+    with scratch(changes.sparkSession) as folder:
+        winners = folder.stage(latest_changes(changes, log=log)).read()
+        upsert(winners.where(~is_delete).select(key, *map(named, log.values(changes))))
+        delete(winners.where(is_delete).select(key))
+
+
 def load_history(table: Table, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> None:
     """Build a table of every key's versions and their periods from the whole log."""
     versions = history(changes, log)

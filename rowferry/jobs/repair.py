@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 from rowferry.errors import VerificationError
 from rowferry.functions.columns import named
 from rowferry.operators.ranges import Coverage, requested_ranges
-from rowferry.operators.reconcile import N_SOURCE, count_differing, row_changes
+from rowferry.operators.reconcile import N_SOURCE, count_differing, drifted_ranges, row_changes
 from rowferry.operators.skew import lookup_join, repeat_rows
 from rowferry.sources.base import Source
 from rowferry.storage import scratch
 from rowferry.tables.base import Table
 
 
+def verify_copy(source: Source, target: Source, key: str) -> None:
+    """Fail unless the target holds exactly the source's rows."""
+    if n_differing := count_differing(source.read(key), target.read(key)):
+        raise VerificationError(f"{target} differs from {source} in {n_differing} rows")
+
+
 def backfill_missing_rows(source: Source, target: Table, key: str) -> None:
     """Append the rows of a keyed source whose key occurs nowhere in the target."""
     present = target.read(key).select(named(key)).distinct()
@@ -28,6 +34,12 @@ def reload_key_ranges(source: Source, target: Table, key: str, requests: DataFra
     _reload(source, target, key, Coverage.of(requested_ranges(requests)))
 
 
+def repair_drifted_ranges(source: Source, target: Table, key: str, width: int) -> None:
+    """Find the key ranges whose checksums differ from the source's, and reload just those."""
+    drifted = drifted_ranges(source.read(key), target.read(key), key, width)
+    _reload(source, target, key, Coverage.of_disjoint(drifted))
+
+
 def _reload(source: Source, target: Table, key: str, coverage: Coverage) -> None:
     if not coverage.is_empty:
         fresh = coverage.inside(source.read(key), key)
@@ -69,8 +81,7 @@ def mirror_target(source: Source, target: Table, key: str, report: Table) -> Non
             return kept.union(right_copies)
 
         target.rewrite(changed, key)
-    if n_differing := count_differing(wanted, target.read(key)):
-        raise VerificationError(f"{target} still differs from {source} in {n_differing} rows")
+    verify_copy(source, target, key)
 
 
 def _store_report(report: Table, rows: DataFrame) -> None:

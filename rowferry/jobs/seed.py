@@ -15,12 +15,15 @@ def seed_table(
 ) -> None:
     """Append ``n_names`` random names to an existing table, which assigns their keys.
 
-    The names are made on the executors. Give a ``seed`` to get the same ones again.
+    The names are made on the executors. With a ``seed`` they can be drawn again, also in SQL.
     """
     table.schema()
     spark = table.spark
     n_tasks = max(spark.sparkContext.defaultParallelism, n_names // _NAMES_PER_TASK)
-    name = random_letters("id", length, secrets.randbits(62) if seed is None else seed)
+    if seed is None:
+        name = random_letters("id", length, secrets.randbits(62), portable=False)
+    else:
+        name = random_letters("id", length, seed)
     names = spark.range(1, n_names + 1, numPartitions=n_tasks).select(name.alias("name"))
     table.append_generating_key(names, key)
 

@@ -59,6 +59,13 @@ def _check_hot_keys(rows: DataFrame, key: str, precedence: Column) -> DataFrame:
     return repeat_rows(verdicts, "_times")
 
 
+def dangling_keys(children: DataFrame, foreign_key: str, parents: DataFrame, key: str) -> DataFrame:
+    """Each non-null ``foreign_key`` without a parent, with ``n_rows``, the children that hold it."""
+    held = children.dropna(subset=foreign_key).groupBy(named(foreign_key))
+    known = parents.select(named(key).alias(foreign_key))
+    return held.agg(F.count("*").alias("n_rows")).join(known, foreign_key, "left_anti")
+
+
 def check_json_lines(
     lines: DataFrame, column: str, schema: Schema, reasons: Mapping[str, str] | None = None
 ) -> DataFrame:

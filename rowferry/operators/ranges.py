@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rowferry.functions.columns import named, sum_or_zero
-from rowferry.operators.ordered import Cuts, Running, slice_in_order, with_running
-from rowferry.operators.skew import lookup_join
+from rowferry.functions.keys import bit_of, bits_up_to, place_in_word, word_of
+from rowferry.operators.ordered import SLICE, Cuts, Running, slice_in_order, with_running
+from rowferry.operators.selection import in_key_range
+from rowferry.operators.skew import find_hot_keys, lookup_join
 from rowferry.storage import checkpointed
 
-MAX_INLINE_EDGES = 2**16
+# The most range ends that are made part of a plan: 2 MB of keys.
+MAX_INLINE_EDGES = 2**18
 
 
 def requested_ranges(requests: DataFrame) -> DataFrame:
@@ -37,20 +40,24 @@ def _ends(ranges: DataFrame, *kept: str) -> DataFrame:
     return ranges.select(*kept, F.inline(F.array(opening, closing)))
 
 
+def _inline(ends: DataFrame, max_inline: int) -> Cuts | None:
+    """The points of ``ends`` as cuts, or None if there are too many."""
+    points = ends.select("point").orderBy("point").limit(max_inline + 1).toArrow()["point"]
+    return Cuts(points.to_pylist(), LongType()) if len(points) <= max_inline else None
+
+
 class Coverage:
     """A set of keys, given by the sorted ends of disjoint half-open ranges.
 
     A key is covered if an odd number of ends lie at or below it. Up to ``max_inline`` ends are
-    searched right in the scan, with no shuffle. More stay distributed and are sorted in among the
-    keys.
+    searched right in the scan, with no shuffle. More stay distributed: they become one bitmap per
+    word of 64 keys, which the rows are joined to.
     """
 
     def __init__(self, edges: DataFrame, max_inline: int = MAX_INLINE_EDGES):
-        first_edges = edges.select("point").orderBy("point").limit(max_inline + 1)
-        points = [point for (point,) in first_edges.collect()]
-        self.is_empty = not points
-        self._cuts = Cuts(points, LongType()) if len(points) <= max_inline else None
-        self._edges = None if self._cuts else checkpointed(edges.select("point"))
+        self._edges = checkpointed(edges.select("point"))
+        self._cuts = _inline(self._edges, max_inline)
+        self.is_empty = self._cuts is not None and not self._cuts.values
 
     @classmethod
     def of_disjoint(cls, ranges: DataFrame, max_inline: int = MAX_INLINE_EDGES) -> "Coverage":
@@ -72,62 +79,67 @@ class Coverage:
 
     def inside(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is covered."""
-        if self._cuts is None:
-            return lookup_join(rows, self._covered_keys(rows, key), [key], "left_semi")
         if self.is_empty:
             return rows.limit(0)
-        # The outermost ends make a plain filter that reaches the database or the files.
-        near = (named(key) >= self._cuts.values[0]) & (named(key) < self._cuts.values[-1])
-        return self._with_parity(rows.where(near), key, 1)
+        if self._cuts is not None:
+            # The outermost ends make a plain filter that reaches the database or the files.
+            rows = in_key_range(rows, key, self._cuts.values[0], self._cuts.values[-1])
+        return self._with_parity(rows, key, 1)
 
     def outside(self, rows: DataFrame, key: str) -> DataFrame:
         """The other rows, those with a null key included."""
-        if self._cuts is None:
-            return lookup_join(rows, self._covered_keys(rows, key), [key], "left_anti")
         return self._with_parity(rows, key, 0)
 
     def _with_parity(self, rows: DataFrame, key: str, parity: int) -> DataFrame:
-        located = self._cuts.locate(rows, named(key), "_n_edges")
-        return located.where(F.col("_n_edges") % 2 == parity).drop("_n_edges")
-
-    def _covered_keys(self, rows: DataFrame, key: str) -> DataFrame:
-        keys = rows.select(named(key).cast("bigint").alias("point"), F.lit(True).alias("is_key"))
-        edges = self._edges.withColumn("is_key", F.lit(False))
+        if self._cuts is None:
+            located = self._locate_by_word(rows, key)
+        else:
+            located = self._cuts.locate(rows, named(key), "_n_edges")
+        return located.where(F.col("_n_edges") % 2 == parity).select(*map(named, rows.columns))
+
+    def _locate_by_word(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ends at or below each key, leaving out pairs of equal ends."""
+        worded, point = rows.withColumn("_word", word_of(named(key))), F.col("point")
+        used = worded.select("_word", F.lit(0).cast("bigint").alias("_bitmap")).dropna()
+        marks = used.union(self._edges.select(word_of(point), bit_of(point)))
+        words = checkpointed(marks.groupBy("_word").agg(F.bit_xor("_bitmap").alias("_bitmap")))
         swept = with_running(
-            slice_in_order(keys.dropna().distinct().union(edges), ["point"], keys.union(edges)),
-            ["point", "is_key"],
-            n_edges=Running("sum", (~F.col("is_key")).cast("int")),
+            slice_in_order(words, ["_word"]),
+            ["_word"],
+            _n_earlier=Running("sum", F.bit_count("_bitmap")),
+        )
+        n_in_word = F.bit_count(bits_up_to(F.col("_bitmap"), place_in_word(named(key))))
+        return lookup_join(worded, swept.drop(SLICE), ["_word"], "left").withColumn(
+            "_n_edges", F.coalesce(F.col("_n_earlier") + n_in_word, F.lit(0))
         )
-        covered = swept.where(F.col("is_key") & (F.col("n_edges") % 2 == 1))
-        return covered.select(F.col("point").alias(key))
 
 
 def range_totals(
-    rows: DataFrame, key: str, ranges: DataFrame, range_id: str, **measures: Column
+    rows: DataFrame,
+    key: str,
+    ranges: DataFrame,
+    range_id: str,
+    max_inline: int = MAX_INLINE_EDGES,
+    **measures: Column,
 ) -> DataFrame:
     """Per range: ``n_rows``, ``min_key``, ``max_key`` and the sum of each integer measure.
 
     Range ends are sorted in among the rows; each total is the running total at the upper end less
-    that at the lower one. ``key`` should be unique, or nearly so. A range with null bounds gets
-    totals of 0.
+    that at the lower one. A range with null bounds gets totals of 0.
     """
     sums = {"n_rows": F.lit(1), **measures}
-    points = rows.where(named(key).isNotNull()).select(
-        named(key).cast("bigint").alias("point"),
-        F.lit(True).alias("is_row"),
-        *(value.alias(name) for name, value in sums.items()),
-    )
     usable = F.coalesce(F.col("lower_bound") < F.col("upper_bound"), F.lit(False))
     ends = _ends(ranges.where(usable), range_id).withColumn("is_row", F.lit(False))
+    stretches = _stretches(rows, key, _inline(ends, max_inline), sums)
 
     # The range's id is part of the order so that a much-used bound can span several slices.
     order = ["point", "is_row", range_id]
-    row_key = F.when(F.col("is_row"), F.col("point"))
+    events = stretches.withColumn("is_row", F.lit(True)).unionByName(ends, allowMissingColumns=True)
     swept = with_running(
-        slice_in_order(points.unionByName(ends, allowMissingColumns=True), order),
+        slice_in_order(events, order),
         order,
-        _key_before=Running("max", row_key),
-        _key_after=Running("min", row_key, following=True),
+        _key_before=Running("max", F.col("last_key")),
+        _key_after=Running("min", F.when(F.col("is_row"), F.col("point")), following=True),
         **{f"_{name}": Running("sum", F.col(name)) for name in sums},
     )
     totals = (
@@ -140,5 +152,31 @@ def range_totals(
             *(sum_or_zero(-F.col("step") * F.col(f"_{name}")).alias(name) for name in sums),
         )
     )
-    bounds = [F.when(F.col("n_rows") > 0, F.col(name)).alias(name) for name in ("min_key", "max_key")]
+    found = F.col("n_rows") > 0
+    bounds = [F.when(found, F.col(name)).alias(name) for name in ("min_key", "max_key")]
     return totals.select(range_id, "n_rows", *bounds, *measures)
+
+
+def _stretches(rows: DataFrame, key: str, cuts: Cuts | None, sums: dict[str, Column]) -> DataFrame:
+    """Subtotals of rows that no range end separates, from ``point`` to ``last_key``.
+
+    With the ends at hand that is everything between two of them, and hardly anything is shuffled.
+    Otherwise only the rows of hot keys are summed up, and each other row stands for itself.
+    """
+    value = named(key).cast("bigint")
+    single = rows.where(value.isNotNull()).select(
+        value.alias("point"),
+        value.alias("last_key"),
+        *(measure.alias(name) for name, measure in sums.items()),
+    )
+    subtotals = [
+        F.min("point").alias("point"),
+        F.max("point").alias("last_key"),
+        *(F.sum(name).alias(name) for name in sums),
+    ]
+    if cuts is not None:
+        located = cuts.locate(single, F.col("point"), "_stretch")
+        return checkpointed(located.groupBy("_stretch").agg(*subtotals).drop("_stretch"))
+    hot = find_hot_keys(single, ["point"])
+    crowded = single.where(hot.test).groupBy(F.col("point").alias("_stretch")).agg(*subtotals)
+    return single.where(~hot.test).union(crowded.drop("_stretch"))

@@ -6,9 +6,11 @@ shuffle and the rows of a hot key spread by their values, so neither can crowd a
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowferry.functions.columns import named, range_start, sum_or_zero
+from rowferry.functions.columns import named, sum_or_zero
 from rowferry.functions.hashing import row_fingerprint
+from rowferry.functions.keys import range_start
 from rowferry.operators.ordered import SLICE, slice_in_order
 
 N_SOURCE, N_TARGET = "n_source", "n_target"
@@ -21,6 +23,10 @@ def _stacked(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def _sign() -> Column:
+    return F.when(F.col("_is_source"), 1).otherwise(-1)
+
+
 def _surplus(mine: str, theirs: str) -> Column:
     return F.greatest(F.col(mine) - F.col(theirs), F.lit(0))
 
@@ -37,13 +43,32 @@ def tally(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def _checksums_differ(schema: StructType) -> Column:
+    """Compare the row counts and the sums of 64-bit row hashes within a group of stacked rows."""
+    fingerprint = row_fingerprint(schema).cast("decimal(20,0)")
+    return (sum_or_zero(_sign()) != 0) | (sum_or_zero(_sign() * fingerprint) != 0)
+
+
 def checksums_agree(source: DataFrame, target: DataFrame) -> bool:
-    """Compare row counts and the sums of 64-bit hashes over all columns, without a shuffle."""
-    stacked = _stacked(source, target)
-    sign = F.when(F.col("_is_source"), 1).otherwise(-1)
-    fingerprint = row_fingerprint(source.schema).cast("decimal(20,0)")
-    [balances] = stacked.agg(sum_or_zero(sign), sum_or_zero(sign * fingerprint)).collect()
-    return not any(balances)
+    """Compare both tables in all columns by checksum, without shuffling a row."""
+    [(differ,)] = _stacked(source, target).agg(_checksums_differ(source.schema)).collect()
+    return not differ
+
+
+def drifted_ranges(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
+    """The half-open key ranges of ``width``, aligned to 0, whose checksums differ.
+
+    Only one checksum per range and task is shuffled, which makes this far cheaper than
+    `reconcile_ranges`. In exchange it does not say by how many rows a range is off.
+    """
+    return (
+        _stacked(source, target)
+        .where(named(key).isNotNull())
+        .groupBy(range_start(named(key), width).alias("lower_bound"))
+        .agg(_checksums_differ(source.schema).alias("differ"))
+        .where("differ")
+        .select("lower_bound", (F.col("lower_bound") + width).alias("upper_bound"))
+    )
 
 
 def count_differing(source: DataFrame, target: DataFrame) -> int:
@@ -59,9 +84,9 @@ def count_differing(source: DataFrame, target: DataFrame) -> int:
 
 def differing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The distinct keys, null included, whose rows are not the same in both tables."""
-    sign = F.when(F.col("_is_source"), 1).otherwise(-1)
-    balances = _stacked(source, target).groupBy(*map(named, source.columns))
-    return balances.agg(F.sum(sign).alias("_balance")).where("_balance <> 0").select(named(key)).distinct()
+    per_row = _stacked(source, target).groupBy(*map(named, source.columns))
+    balances = per_row.agg(F.sum(_sign()).alias("_balance"))
+    return balances.where(F.col("_balance") != 0).select(named(key)).distinct()
 
 
 def row_changes(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -133,39 +158,39 @@ def lost_and_repeated_runs(source: DataFrame, target: DataFrame, key: str) -> Da
 
     These are the traces of lost and repeated batches. Gaps in the source's keys do not end a run.
     """
-    keys = source.select(named(key).alias("key"))
+    keys = source.select(named(key).alias("first_key"))
     copies = (
         tally(keys, target.select(named(key)))
         .where(F.col(N_SOURCE) > 0)
-        .select("key", F.col(N_TARGET).alias("n_copies"))
+        .select("first_key", F.col(N_TARGET).alias("n_copies"))
     )
-    in_slice = Window.partitionBy(SLICE).orderBy("key")
-    pieces = (
-        slice_in_order(copies, ["key"], like=keys)
-        .withColumn("piece", _run_number(in_slice, F.lit(True)))
-        .groupBy(SLICE, "piece", "n_copies")
-        .agg(F.min("key").alias("first_key"), F.max("key").alias("last_key"), F.count("*").alias("n_rows"))
-        .withColumn("n_pieces", F.max("piece").over(Window.partitionBy(SLICE)))
+    single_keys = slice_in_order(copies, ["first_key"], like=keys).withColumns(
+        {"last_key": F.col("first_key"), "n_rows": F.lit(1)}
     )
-
-    # Only the first and last piece of a slice can go on in a neighbour: two rows per slice.
-    at_border = (F.col("piece") == 1) | (F.col("piece") == F.col("n_pieces"))
-    in_order = Window.orderBy("first_key")
-    mended = (
-        pieces.where(at_border)
-        .withColumn("run", _run_number(in_order, F.col("piece") == 1))
-        .groupBy("run", "n_copies")
+    pieces = _join_neighbours(single_keys, SLICE, "piece", may_continue=F.lit(True))
+
+    # Only the first and last piece of a slice can go on in a neighbour. Those, two per slice, meet
+    # in the group null; every other piece is a finished run and a group of its own.
+    is_first = F.col("piece") == 1
+    at_border = is_first | (F.col("piece") == F.max("piece").over(Window.partitionBy(SLICE)))
+    grouped = pieces.withColumn("group", F.when(~at_border, F.col("first_key")))
+    is_faulty = F.col("n_copies") != 1
+    candidates = grouped.where(is_faulty | F.col("group").isNull())
+    runs = _join_neighbours(candidates, "group", "run", may_continue=is_first)
+    return runs.where(is_faulty).select("first_key", "last_key", "n_rows", "n_copies")
+
+
+def _join_neighbours(parts: DataFrame, within: str, number: str, may_continue: Column) -> DataFrame:
+    """Merge neighbouring stretches with equal ``n_copies``, and number the results from 1."""
+    in_order = Window.partitionBy(within).orderBy("first_key")
+    continues = may_continue & F.col("n_copies").eqNullSafe(F.lag("n_copies").over(in_order))
+    n_starts = F.count_if(~continues).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        parts.withColumn(number, n_starts)
+        .groupBy(within, number, "n_copies")
         .agg(
             F.min("first_key").alias("first_key"),
             F.max("last_key").alias("last_key"),
             F.sum("n_rows").alias("n_rows"),
         )
     )
-    columns = ["first_key", "last_key", "n_rows", "n_copies"]
-    runs = pieces.where(~at_border).select(columns).union(mended.select(columns))
-    return runs.where(F.col("n_copies") != 1)
-
-
-def _run_number(window: Window, may_continue: Column) -> Column:
-    continues = may_continue & F.col("n_copies").eqNullSafe(F.lag("n_copies").over(window))
-    return F.count_if(~continues).over(window.rowsBetween(Window.unboundedPreceding, 0))

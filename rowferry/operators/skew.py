@@ -25,8 +25,7 @@ class HotKeys(NamedTuple):
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many pieces to divide a table: a few per shuffle partition, at most `MAX_SLICES`."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(_SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    return min(_SLICES_PER_PARTITION * _shuffle_partitions(spark), MAX_SLICES)
 
 
 def planning_sample(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
@@ -90,12 +89,19 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
 
     A large count is cut into chunks that are shuffled apart, so no task emits all its copies.
     """
-    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.where(F.col(count) > 0).withColumn("_chunk", F.explode(starts))
-    size = F.least(F.col(count) - F.col("_chunk"), F.lit(_COPIES_PER_CHUNK)).cast("int")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        chunks.repartition(partitions, *map(named, chunks.columns))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(count, "_chunk", "_copy")
+    n = named(count)
+    starts = F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_CHUNK)))
+    chunks = (
+        rows.where(n > _COPIES_PER_CHUNK)
+        .withColumn("_start", starts)
+        .repartition(_shuffle_partitions(rows.sparkSession), "_start", *map(named, rows.columns))
+        .withColumn(count, F.least(n - F.col("_start"), F.lit(_COPIES_PER_CHUNK)))
+        .drop("_start")
     )
+    copies = F.explode(F.array_repeat(F.lit(True), n.cast("int")))
+    small = rows.where(n <= _COPIES_PER_CHUNK)
+    return small.union(chunks).withColumn("_copy", copies).drop(count, "_copy")
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import named, quotient
+from rowferry.functions.columns import named
+from rowferry.functions.keys import quotient
 from rowferry.operators.ordered import SLICE, slice_in_order
 
 # Many more slices than ranges, so that few slices hold a boundary.

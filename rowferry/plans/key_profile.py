@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import named, range_start, sum_or_zero
+from rowferry.functions.columns import named, sum_or_zero
+from rowferry.functions.keys import WORD_SIZE, bit_of, bits_up_to, range_start, word_of
 from rowferry.operators.ordered import Running, slice_in_order, with_running
 
 
@@ -19,20 +20,21 @@ def key_bounds(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def key_summary(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_rows``, the exact ``n_keys``, ``min_key`` and ``max_key``, in all or per group.
-
-    Distinct keys are gathered in 64-bit bitmaps, so a dense key shuffles one row per 64 keys.
-    """
+def _words(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The keys as one bitmap per word, which is all that has to be shuffled of them."""
     value = named(key).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
-    words = rows.groupBy(*by, F.shiftright(value, 6)).agg(
+    return rows.groupBy(*by, word_of(value).alias("word")).agg(
         F.count("*").alias("n_rows"),
-        F.bit_or(bit).alias("bitmap"),
+        F.bit_or(bit_of(value)).alias("bitmap"),
         F.min(value).alias("min_key"),
         F.max(value).alias("max_key"),
     )
-    return words.groupBy(*by).agg(
+
+
+def key_summary(rows: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, the exact ``n_keys``, ``min_key`` and ``max_key``, in all or per group."""
+    grouped = _words(rows, key, by).groupBy(*by)
+    return grouped.agg(
         sum_or_zero("n_rows").alias("n_rows"),
         sum_or_zero(F.bit_count("bitmap")).alias("n_keys"),
         F.min("min_key").alias("min_key"),
@@ -55,14 +57,27 @@ def key_range_profile(rows: DataFrame, key: str, width: int) -> DataFrame:
 
 
 def key_gaps(rows: DataFrame, key: str) -> DataFrame:
-    """The unused half-open stretches between the smallest and largest value of a unique key."""
-    keys = rows.select(named(key).cast("bigint").alias("upper_bound")).dropna()
-    neighbours = with_running(
-        slice_in_order(keys, ["upper_bound"]),
-        ["upper_bound"],
-        previous=Running("max", F.col("upper_bound")),
+    """The unused half-open stretches between the smallest and the largest key."""
+    keyed = rows.where(named(key).isNotNull())
+    like = keyed.select(word_of(named(key)).alias("word"))
+    words = with_running(
+        slice_in_order(_words(keyed, key), ["word"], like),
+        ["word"],
+        previous_key=Running("max", F.col("max_key")),
     )
-    lower, upper = F.col("previous") + 1, F.col("upper_bound")
-    return neighbours.where(lower < upper).select(
-        lower.alias("lower_bound"), upper, (upper - lower).alias("n_missing")
+
+    # A gap ends at each key whose predecessor is absent. It reaches back to an earlier word for a
+    # word's first key, and otherwise over the zero bits just below the key.
+    bitmap, place = F.col("bitmap"), F.col("place")
+    after_absent = bitmap.bitwiseAND(F.bitwise_not(F.shiftleft(bitmap, 1)))
+    upper = F.col("word") * WORD_SIZE + place
+    n_zeros_below = WORD_SIZE - F.length(F.bin(bits_up_to(bitmap, place - 1)))
+    is_first = upper == F.col("min_key")
+    lower = F.when(is_first, F.col("previous_key") + 1).otherwise(upper - n_zeros_below)
+    return (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(WORD_SIZE - 1))))
+        .where(F.getbit(after_absent, place) == 1)
+        .select(lower.alias("lower_bound"), upper.alias("upper_bound"))
+        .withColumn("n_missing", F.col("upper_bound") - F.col("lower_bound"))
+        .where(F.col("n_missing") > 0)
     )

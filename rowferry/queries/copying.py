@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.jobs import copy, related, restartable
 from rowferry.operators.skew import lookup_join
 from rowferry.queries.workspace import ABOVE_ID, NAMES, Workspace
+from rowferry.sources.base import Source
 from rowferry.sources.files import read_lines
 from rowferry.sources.memory import from_rows
 
@@ -22,10 +23,15 @@ FROM source_names WHERE contains(first_name, 'h')
 def copy_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the source and count h in its names from the same read; both outputs as stored."""
     space = Workspace(spark, data_dir)
+    return copied_and_analyzed(space, space.source("source_names"))
+
+
+def copied_and_analyzed(space: Workspace, source: Source) -> DataFrame:
+    """One row per copied row of any source of names, and one per line of its analysis."""
     target = space.table("target", NAMES)
-    copy.copy_and_analyze(space.source("source_names"), target, "id", space.path("hits"))
+    copy.copy_and_analyze(source, target, "id", space.path("hits"))
     copied = target.read().select(F.lit("copy").alias("branch"), "*")
-    hits = read_lines(spark, space.path("hits")).select(
+    hits = read_lines(space.spark, space.path("hits")).select(
         F.lit("hits").alias("branch"), F.col("line").cast("bigint").alias("n_h")
     )
     return copied.unionByName(hits, allowMissingColumns=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.jobs import repair
 from rowferry.operators import profile, reconcile
+from rowferry.operators.constraints import dangling_keys
 from rowferry.operators.skew import lookup_join
 from rowferry.queries.workspace import Workspace
 
@@ -112,6 +113,31 @@ def reload_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+SOURCE_PLUS_KEYLESS_TARGET_ROWS_SQL = """
+SELECT * FROM source_names UNION ALL SELECT * FROM target_names WHERE id IS NULL
+"""
+
+
+def repair_drifted_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target after each range of 1,000 ids with a wrong checksum was loaded again."""
+    space = Workspace(spark, data_dir)
+    target = space.working_copy("target_names")
+    repair.repair_drifted_ranges(space.source("source_names"), target, "id", width=1000)
+    return target.read()
+
+
+DANGLING_NAME_IDS_SQL = """
+SELECT name_id, count(*) AS n_rows FROM name_profiles ANTI JOIN source_names ON id = name_id
+WHERE name_id IS NOT NULL GROUP BY name_id
+"""
+
+
+def dangling_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name ids of profiles that the source lacks, which a foreign key would refuse."""
+    space = Workspace(spark, data_dir)
+    return dangling_keys(space.read("name_profiles"), "name_id", space.read("source_names"), "id")
+
+
 DISTINCT_TARGET_ROWS_SQL = """
 SELECT id, first_name, count(*) - 1 AS n_removed FROM target_names GROUP BY id, first_name
 """

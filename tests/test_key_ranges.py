@@ -120,10 +120,11 @@ def test_few_ranges_filter_without_a_shuffle_or_join(spark, frame):
     assert [row.id for row in inside.collect()] == [3, 4, 5, 6, 7, 20]
 
 
-def test_totals_match_a_filter_per_request(frame, rows, keys):
+@pytest.mark.parametrize("max_inline", [0, 1000])
+def test_totals_match_a_filter_per_request(frame, rows, keys, max_inline):
     requests = made_up_requests(present(keys) or [0]) + [(-1, -(2**63), 2**63 - 1, None)]
     ranges = requested_ranges(frame(requests, REQUESTS))
-    totals = range_totals(rows, "id", ranges, "request_id", n_odd=F.pmod("id", F.lit(2)))
+    totals = range_totals(rows, "id", ranges, "request_id", max_inline, n_odd=F.pmod("id", F.lit(2)))
     expected = []
     for request in requests:
         found = [key for key in keys if selects(request, key)]

@@ -63,6 +63,8 @@ CASES = [
     (verifying.lost_and_repeated_runs, verifying.RUNS_OF_EQUAL_COPIES_SQL),
     (verifying.backfill_missing_rows, verifying.TARGET_PLUS_MISSING_ROWS_SQL),
     (verifying.reload_key_ranges, verifying.TARGET_WITH_RELOADED_RANGES_SQL),
+    (verifying.repair_drifted_ranges, verifying.SOURCE_PLUS_KEYLESS_TARGET_ROWS_SQL),
+    (verifying.dangling_foreign_keys, verifying.DANGLING_NAME_IDS_SQL),
     (verifying.dedupe_target, verifying.DISTINCT_TARGET_ROWS_SQL),
     (verifying.mirror_target, verifying.FEWEST_ROW_CHANGES_SQL),
     (changes.update_by_key, changes.UPDATED_TARGET_SQL),
