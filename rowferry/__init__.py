@@ -4,7 +4,9 @@ from rowferry.operators.changes import ChangeLog
 from rowferry.operators.user_code import Step
 from rowferry.session import build_session
 from rowferry.sinks.statement import Statement
-from rowferry.sources.database import Database
+from rowferry.sources.base import Source
+from rowferry.sources.client import Client
+from rowferry.sources.database import Database, JdbcQuery
 from rowferry.sources.files import ParquetFiles
 from rowferry.tables.base import Load, Table
 from rowferry.tables.jdbc import JdbcTable
@@ -12,11 +14,14 @@ from rowferry.tables.parquet import ParquetTable
 
 __all__ = [
     "ChangeLog",
+    "Client",
     "Database",
+    "JdbcQuery",
     "JdbcTable",
     "Load",
     "ParquetFiles",
     "ParquetTable",
+    "Source",
     "Statement",
     "Step",
     "Table",

@@ -1,7 +1,8 @@
 """Python tuples to and from the Arrow batches in which Spark hands rows to Python code."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,13 @@ def tuples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*map(values_of, batch.columns))
 
 
+def in_lists_of(size: int, rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """The rows in lists of ``size``, the last of which may be shorter but is never empty."""
+    remaining = iter(rows)
+    while taken := list(islice(remaining, size)):
+        yield taken
+
+
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Tuples as a batch. A tuple of the wrong length or type is an error."""
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

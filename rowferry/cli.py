@@ -1,109 +1,130 @@
-"""Run a job from the command line.
-
-A table is a path, or db:ALIAS:TABLE for one in a database. The database's settings come from the
-environment, which keeps them out of process lists: ROWFERRY_ALIAS_URL holds its JDBC URL, and each
-further ROWFERRY_ALIAS_NAME a JDBC option such as USER or PASSWORD.
-"""
+"""The command line. A command's arguments are the parameters of the function behind it."""
 
 import argparse
 import inspect
 import logging
-import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from rowferry.jobs import copy, repair, restartable, seed
+from rowferry.addresses import Addresses
+from rowferry.commands import COMMANDS, REPORTS, STREAMS
+from rowferry.errors import UnknownDatabaseError
+from rowferry.jobs.related import Family
+from rowferry.operators.changes import ChangeLog
+from rowferry.schemas import Schema
 from rowferry.session import build_session
 from rowferry.sources.base import Source
-from rowferry.sources.database import Database
-from rowferry.sources.files import ParquetFiles
-from rowferry.tables.base import Table
-from rowferry.tables.jdbc import JdbcTable
-from rowferry.tables.parquet import ParquetTable
-
-COMMANDS: dict[str, Callable] = {
-    "copy": copy.copy_table,
-    "copy-and-analyze": copy.copy_and_analyze,
-    "copy-above": copy.copy_above,
-    "copy-incremental": copy.copy_incremental,
-    "copy-to-new-table": copy.copy_to_new_table,
-    "copy-resumable": restartable.copy_resumable,
-    "copy-in-rounds": restartable.copy_in_rounds,
-    "refresh": copy.copy_full_refresh,
-    "seed": seed.seed_table,
-    "seed-then-copy": seed.seed_then_copy,
-    "verify": repair.verify_copy,
-    "backfill": repair.backfill_missing_rows,
-    "repair-ranges": repair.repair_drifted_ranges,
-    "dedupe": repair.dedupe_target,
-    "mirror": repair.mirror_target,
-}
-_DATABASE_LIMITS = {
-    "readers": "connections that read a database at once",
-    "writers": "connections that write to a database at once",
-    "batch_size": "rows per fetch and per insert batch",
+from rowferry.streaming.portions import drain, read_arriving_files
+from rowferry.streaming.replica import Replica
+from rowferry.tables.base import Load, Table
+
+_ABOUT = """Copy, verify and keep relational tables in step. A table is a path, or db:ALIAS:TABLE
+for one in the database whose JDBC URL is in the environment variable ROWFERRY_ALIAS_URL. Further
+variables ROWFERRY_ALIAS_NAME give JDBC options such as USER and PASSWORD."""
+
+# How argparse reads a parameter of each type. Parameters of other types keep their defaults.
+_ARGUMENTS = {
+    **dict.fromkeys([str, str | None], {}),
+    **dict.fromkeys([int, int | None], {"type": int}),
+    **dict.fromkeys([Sequence[str], Sequence[str] | None], {"nargs": "+"}),
+    **dict.fromkeys([Source, Table], {"help": "a path or db:ALIAS:TABLE"}),
+    **dict.fromkeys([Schema, Schema | None], {"help": "such as 'id bigint, name varchar(100)'"}),
+    **dict.fromkeys([Load, Load | None], {"type": Load, "help": "a name that takes effect once"}),
+    DataFrame: {"help": "a path, text:FOLDER, or db:ALIAS:TABLE with :KEY for a parallel read"},
+    float: {"type": float},
 }
+# Parameters of these types are given field by field.
+_RECORDS = (ChangeLog, Family, Replica)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job, with the job's parameters as its arguments."""
-    parser = argparse.ArgumentParser(prog="rowferry", description=__doc__)
+    """One command per job, report and stream."""
+    parser = argparse.ArgumentParser(prog="rowferry", description=_ABOUT)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, job in COMMANDS.items():
-        text = inspect.getdoc(job)
+    for name, function in COMMANDS.items():
+        text = inspect.getdoc(function).replace("`", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in inspect.signature(job).parameters.values():
-            kind = int if parameter.annotation in (int, int | None) else str
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=kind)
-            else:
-                command.add_argument(_flag(parameter.name), type=kind, default=parameter.default)
-        for limit, meaning in _DATABASE_LIMITS.items():
-            default = getattr(Database, limit)
-            command.add_argument(_flag(limit), type=int, default=default, help=meaning)
-        command.add_argument(
-            "--direct", action="store_true", help="append to a database without a staging table"
-        )
+        _add_parameters(command, function)
+        if name in REPORTS:
+            command.add_argument("--to", help="store all rows in this new Parquet folder")
+        if name in STREAMS:
+            command.add_argument("--stream-schema", required=True, help="of the arriving files")
+            command.add_argument("--follow", action="store_true", help="keep waiting for files")
+        _add_database_options(command)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments, open the tables they name, and run the job."""
-    options = build_parser().parse_args(argv)
+    """Parse the arguments, open the tables they name, and run the command."""
+    options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rowferry").setLevel(logging.INFO)
-    spark, job = build_session(f"rowferry {options.command}"), COMMANDS[options.command]
-    openers = {Source: _open_source, Table: _open_table}
+    options["spark"] = build_session(f"rowferry {options['command']}")
+    options["addresses"] = Addresses(*(options[field.name] for field in fields(Addresses)))
+    try:
+        _finish(_call(COMMANDS[options["command"]], options), options)
+    except UnknownDatabaseError as error:
+        raise SystemExit(f"rowferry: {error}") from None
+
+
+def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        how = _ARGUMENTS.get(parameter.annotation)
+        if parameter.annotation in _RECORDS:
+            _add_parameters(command, parameter.annotation)
+        elif how is not None and parameter.default is parameter.empty:
+            command.add_argument(name, **how)
+        elif how is not None:
+            how = {"help": "default: %(default)s", "default": parameter.default, **how}
+            command.add_argument("--" + name.replace("_", "-"), **how)
+
+
+def _add_database_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("databases").add_argument
+    add("--readers", type=int, default=Addresses.readers, help="connections that read at once")
+    add("--writers", type=int, default=Addresses.writers, help="connections that write at once")
+    add("--batch-size", type=int, default=Addresses.batch_size, help="rows per fetch and insert")
+    add("--direct", dest="staged", action="store_false", help="append without a staging table")
+    add("--balanced", action="store_true", help="split reads by row count instead of key width")
+    add("--spread-by", help="an integer SQL expression that divides the rows of a hot key")
+
+
+def _call(function: Callable, options: Mapping[str, Any]) -> Any:
     arguments = {}
-    for name, parameter in inspect.signature(job).parameters.items():
-        value, opener = getattr(options, name), openers.get(parameter.annotation)
-        arguments[name] = opener(spark, value, options) if opener else value
-    job(**arguments)
-
-
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
-
-
-def _open_table(spark: SparkSession, address: str, options: argparse.Namespace) -> Table:
-    if not address.startswith("db:"):
-        return ParquetTable(spark, address)
-    alias, _, table = address.removeprefix("db:").partition(":")
-    prefix = f"ROWFERRY_{alias.upper()}_"
-    settings = {
-        name.removeprefix(prefix).lower(): value
-        for name, value in os.environ.items()
-        if name.startswith(prefix)
-    }
-    if "url" not in settings:
-        raise SystemExit(f"rowferry: set {prefix}URL to the JDBC URL of the database {alias!r}")
-    limits = {limit: getattr(options, limit) for limit in _DATABASE_LIMITS}
-    database = Database(spark, settings.pop("url"), settings, **limits)
-    return JdbcTable(database, table, staged=not options.direct)
-
-
-def _open_source(spark: SparkSession, address: str, options: argparse.Namespace) -> Source:
-    table = _open_table(spark, address, options)
-    is_plain_parquet = isinstance(table, ParquetTable) and not table.exists()
-    return ParquetFiles(spark, address) if is_plain_parquet else table
+    for name, parameter in inspect.signature(function).parameters.items():
+        if parameter.annotation in _RECORDS:
+            arguments[name] = _call(parameter.annotation, options)
+        elif name in options:
+            arguments[name] = _opened(options[name], parameter.annotation, options)
+    return function(**arguments)
+
+
+def _opened(value: Any, kind: Any, options: Mapping[str, Any]) -> Any:
+    addresses = options["addresses"]
+    if kind is DataFrame and options["command"] in STREAMS:
+        return read_arriving_files(addresses.spark, value, options["stream_schema"])
+    if kind is DataFrame:
+        return addresses.rows(value)
+    if kind is Source:
+        return addresses.source(value)
+    return addresses.table(value) if kind is Table else value
+
+
+def _finish(result: Any, options: Mapping[str, Any]) -> None:
+    match result:
+        case DataStreamWriter() if options["follow"]:
+            result.start().awaitTermination()
+        case DataStreamWriter():
+            drain(result)
+        case DataFrame() if options["to"]:
+            result.write.parquet(options["to"])
+        case DataFrame():
+            result.show(100, truncate=False)
+        case list():
+            print(*result, sep="\n")
+        case _ if result is not None:
+            print(result)

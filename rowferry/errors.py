@@ -5,6 +5,10 @@ class MissingTableError(LookupError):
     """A table that a job needs does not exist. Nothing was written."""
 
 
+class UnknownDatabaseError(LookupError):
+    """The environment does not say how to reach a database that an address names."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was published; run the job again."""
 

@@ -14,23 +14,31 @@ def row_fingerprint(schema: StructType) -> Column:
 
     Spark's own hashes skip nulls, so they cannot tell ``(null, 'a')`` from ``('a', null)``.
     """
-    return F.xxhash64(*(_fingerprint(named(field.name), field.dataType) for field in schema))
+    return F.xxhash64(
+        *(part for field in schema for part in _hashable(named(field.name), field.dataType))
+    )
 
 
-def _fingerprint(value: Column, data_type: DataType) -> Column:
+def _hashable(value: Column, data_type: DataType) -> list[Column]:
+    """Whether ``value`` is null, followed by its content with the same said of every part."""
     if isinstance(data_type, MapType):
         entry = StructType(
             [StructField("key", data_type.keyType), StructField("value", data_type.valueType)]
         )
-        entries = F.transform(F.map_entries(value), lambda item: _fingerprint(item, entry))
-        parts = [F.sort_array(entries)]
+        content = [F.sort_array(_item_hashes(F.map_entries(value), entry))]
     elif isinstance(data_type, ArrayType):
-        parts = [F.transform(value, lambda item: _fingerprint(item, data_type.elementType))]
+        content = [_item_hashes(value, data_type.elementType)]
     elif isinstance(data_type, StructType):
-        parts = [_fingerprint(value[field.name], field.dataType) for field in data_type]
+        content = [
+            part for field in data_type for part in _hashable(value[field.name], field.dataType)
+        ]
     else:
-        parts = [value]
-    return F.xxhash64(value.isNull(), *parts)
+        content = [value]
+    return [value.isNull(), *content]
+
+
+def _item_hashes(items: Column, item_type: DataType) -> Column:
+    return F.transform(items, lambda item: F.xxhash64(*_hashable(item, item_type)))
 
 
 def in_sample(key: str, fraction: float, seed: int) -> Column:

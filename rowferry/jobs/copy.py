@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowferry import storage
 from rowferry.functions.columns import named
@@ -42,7 +41,7 @@ def copy_above(source: Source, target: Table, key: str, threshold: int | None) -
 
 def copy_incremental(source: Source, target: Table, key: str) -> None:
     """Append the rows above the largest key that the target has stored; all, if it has none."""
-    copy_above(source, target, key, target.key_bounds(key).max_key)
+    copy_above(source, target, key, target.max_key(key))
 
 
 def copy_and_analyze(

@@ -33,7 +33,7 @@ def train_detector(rows: DataFrame, labels: DataFrame, key: str, column: str) ->
         labelled = folder.stage(named_rows.join(labels.select(named(key), LABEL), key)).read()
         model = fit_filler_model(labelled.where(~held_out), column, LABEL)
         agrees = ((model.score(name) >= 0.5) == F.col(LABEL)).cast("int")
-        [(n_held_out, agreement)] = labelled.where(held_out).agg(F.count("*"), F.avg(agrees)).collect()
+        n_held_out, agreement = labelled.where(held_out).agg(F.count("*"), F.avg(agrees)).first()
     log.info("the filler model agrees with %s of %d held-out labels", agreement, n_held_out)
     return TrainedDetector(model, n_held_out, agreement)
 

@@ -43,7 +43,7 @@ def load_with_generated_keys(
 def insert_new_values(rows: DataFrame, table: Table, key: str) -> None:
     """Append, once each and under new keys, the values that the table lacks and can hold.
 
-    ``rows`` has the table's columns but ``key``. Rows with a null are skipped. A rerun adds nothing.
+    ``rows`` has all columns but ``key``. Rows with a null are skipped. A rerun adds nothing.
     """
     columns = without_column(table.schema(), key)
     offered = rows.toDF(*columns.names).dropna().where(~is_too_long(columns))

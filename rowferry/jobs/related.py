@@ -3,16 +3,19 @@
 One parent may have a large share of all children, so every lookup here is skew-safe.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import named
 from rowferry.functions.hashing import in_sample
 from rowferry.jobs.load import create_and_load
 from rowferry.operators.numbering import number_in_order
 from rowferry.operators.skew import lookup_join
+from rowferry.schemas import fit_by_position
 from rowferry.sources.base import Source
 from rowferry.storage import scratch
 from rowferry.tables.base import Table
@@ -39,7 +42,7 @@ class Family(NamedTuple):
         return self.children.read(self.child_key)
 
 
-def copy_joined(family: Family, target: Table, child_columns: list[str] | None = None) -> None:
+def copy_joined(family: Family, target: Table, child_columns: Sequence[str] | None = None) -> None:
     """Load each child with its parent's other columns and ``has_source``; orphans stay."""
     children = family.read_children()
     parents = (
@@ -74,16 +77,18 @@ def copy_rekeyed(family: Family, parent_target: Table, child_target: Table, key_
     New keys follow the target's largest, in the order of the old ones. ``key_map`` receives
     ``old_key`` and ``new_key``. A child without a parent gets a null foreign key.
     """
-    parents, children = family.read_parents(), family.read_children()
-    first = (parent_target.key_bounds(family.key).max_key or 0) + 1
+    earlier = parent_target.max_key(family.key) or 0
+    numbered = number_in_order(family.read_parents(), family.key, "new_key", first=earlier + 1)
+    moved = _with_new_key(numbered.withColumn("old_key", named(family.key)), family.key)
+    columns = StructType([*parent_target.schema(), moved.schema["old_key"]])
     with scratch(parent_target.spark) as folder:
-        numbered = folder.stage(number_in_order(parents, family.key, "new_key", first)).read()
-        pairs = numbered.select(named(family.key).alias("old_key"), "new_key")
+        staged = folder.stage(fit_by_position(moved, columns))
+        pairs = staged.read().select("old_key", named(family.key).alias("new_key"))
         create_and_load(pairs, key_map)
-        parent_target.append(_with_new_key(numbered, family.key))
-        lookup = pairs.withColumnRenamed("old_key", family.foreign_key)
-        repointed = lookup_join(children, lookup, [family.foreign_key], "left")
-        create_and_load(_with_new_key(repointed, family.foreign_key), child_target)
+        parent_target.append_staged(staged)
+    lookup = key_map.read("new_key", above=earlier).withColumnRenamed("old_key", family.foreign_key)
+    repointed = lookup_join(family.read_children(), lookup, [family.foreign_key], "left")
+    create_and_load(_with_new_key(repointed, family.foreign_key), child_target)
 
 
 def _with_new_key(rows: DataFrame, column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.errors import VerificationError
 from rowferry.functions.columns import named
+from rowferry.operators.key_sets import missing_keys, rows_with_keys
 from rowferry.operators.ranges import Coverage, requested_ranges
 from rowferry.operators.reconcile import N_SOURCE, count_differing, drifted_ranges, row_changes
 from rowferry.operators.skew import lookup_join, repeat_rows
@@ -23,10 +24,15 @@ def verify_copy(source: Source, target: Source, key: str) -> None:
 
 
 def backfill_missing_rows(source: Source, target: Table, key: str) -> None:
-    """Append the rows of a keyed source whose key occurs nowhere in the target."""
-    present = target.read(key).select(named(key)).distinct()
+    """Append the rows of a keyed source whose key occurs nowhere in the target.
+
+    The keys are compared first. Unless very many are missing, no source row is shuffled.
+    """
     rows = source.read(key)
-    target.append(rows.join(present, key, "left_anti").select(*map(named, rows.columns)))
+    with scratch(target.spark) as folder:
+        missing = folder.stage(missing_keys(rows, target.read(key), key)).read()
+        if not missing.isEmpty():
+            target.append(rows_with_keys(rows, key, missing))
 
 
 def reload_key_ranges(source: Source, target: Table, key: str, requests: DataFrame) -> None:
@@ -47,7 +53,7 @@ def _reload(source: Source, target: Table, key: str, coverage: Coverage) -> None
 
 
 def dedupe_target(target: Table, report: Table, key: str | None = None) -> None:
-    """Keep one of each set of equal rows. ``report`` gets those that had more, with ``n_removed``."""
+    """Keep one of each set of equal rows. ``report`` gets the repeated ones and ``n_removed``."""
     with scratch(target.spark) as folder:
 
         def cleaned(rows: DataFrame) -> DataFrame:

@@ -30,37 +30,37 @@ def check_primary_key(rows: DataFrame, key: str, schema: Schema) -> DataFrame:
     a key that sorts first, nulls last, and ``repeated_key`` for its others.
     """
     refusal = F.when(named(key).isNull(), NULL_KEY).when(is_too_long(schema), TOO_LONG)
-    refused = rows.withColumn(OUTCOME, refusal).where(F.col(OUTCOME).isNotNull())
-    eligible = rows.where(refusal.isNull())
-    precedence = F.struct(
-        *(part for name in rows.columns for part in (named(name).isNull(), named(name)))
-    )
-
     hot = find_hot_keys(rows, [key])
-    is_first = F.row_number().over(Window.partitionBy(named(key)).orderBy(precedence)) == 1
-    ordinary = eligible.where(~hot.test).withColumn(
-        OUTCOME, F.when(is_first, LOADED).otherwise(REPEATED_KEY)
+    in_order = Window.partitionBy(named(key)).orderBy(
+        OUTCOME, *(named(name).asc_nulls_last() for name in rows.columns)
     )
-    checked = refused.union(ordinary)
+    verdict = F.when(F.row_number().over(in_order) == 1, LOADED).otherwise(REPEATED_KEY)
+    marked = rows.withColumn(OUTCOME, refusal)
+    ordinary = marked.where(~hot.test).withColumn(OUTCOME, F.coalesce(OUTCOME, verdict))
     if not hot.n_keys:
-        return checked
-    return checked.unionByName(_check_hot_keys(eligible.where(hot.test), key, precedence))
+        return ordinary
+    return ordinary.unionByName(_check_hot_keys(marked.where(hot.test), key))
 
 
-def _check_hot_keys(rows: DataFrame, key: str, precedence: Column) -> DataFrame:
+def _check_hot_keys(marked: DataFrame, key: str) -> DataFrame:
     """The same verdicts from aggregates alone, as a hot key would overfill a window."""
-    columns = [named(name) for name in rows.columns]
-    tallied = rows.groupBy(columns).agg(F.count("*").alias("_n"))
+    columns = [named(name) for name in marked.drop(OUTCOME).columns]
+    precedence = F.struct(*(part for column in columns for part in (column.isNull(), column)))
+    tallied = marked.groupBy(*columns, OUTCOME).agg(F.count("*").alias("_n"))
     # One row per hot key, and the number of hot keys is capped.
-    firsts = F.broadcast(tallied.groupBy(named(key)).agg(F.min(precedence).alias("_first")))
+    firsts = tallied.groupBy(named(key).alias("_key")).agg(
+        F.min(F.when(F.col(OUTCOME).isNull(), precedence)).alias("_first")
+    )
+    joined = tallied.join(F.broadcast(firsts), named(key).eqNullSafe(F.col("_key")))
     n_loaded = precedence.eqNullSafe(F.col("_first")).cast("bigint")
-    shares = F.create_map(F.lit(LOADED), n_loaded, F.lit(REPEATED_KEY), F.col("_n") - n_loaded)
-    verdicts = tallied.join(firsts, key).select(*columns, F.explode(shares).alias(OUTCOME, "_times"))
+    refusal = F.coalesce(OUTCOME, F.lit(REPEATED_KEY))
+    shares = F.create_map(F.lit(LOADED), n_loaded, refusal, F.col("_n") - n_loaded)
+    verdicts = joined.select(*columns, F.explode(shares).alias(OUTCOME, "_times"))
     return repeat_rows(verdicts, "_times")
 
 
 def dangling_keys(children: DataFrame, foreign_key: str, parents: DataFrame, key: str) -> DataFrame:
-    """Each non-null ``foreign_key`` without a parent, with ``n_rows``, the children that hold it."""
+    """Each non-null ``foreign_key`` without a parent, and ``n_rows``, the children holding it."""
     held = children.dropna(subset=foreign_key).groupBy(named(foreign_key))
     known = parents.select(named(key).alias(foreign_key))
     return held.agg(F.count("*").alias("n_rows")).join(known, foreign_key, "left_anti")

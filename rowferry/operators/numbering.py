@@ -1,10 +1,24 @@
 """Consecutive numbers for the rows of a table of any size."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import named
 from rowferry.operators.ordered import SLICE, Running, slice_in_order, with_running
+from rowferry.sources.memory import from_rows
+
+# The most files whose first numbers are broadcast: about 10 MB of file names.
+MAX_BROADCAST_FILES = 2**17
+
+
+class Numbered(NamedTuple):
+    """Rows with their numbers, and the number that a further row would get."""
+
+    rows: DataFrame
+    next_number: int
 
 
 def number_in_order(rows: DataFrame, key: str, output: str, first: int = 1) -> DataFrame:
@@ -13,20 +27,23 @@ def number_in_order(rows: DataFrame, key: str, output: str, first: int = 1) -> D
     return counted.withColumn(output, F.col("_before") + first).drop(SLICE, "_before")
 
 
-def number_by_file(stored: DataFrame, output: str, first: int = 1) -> DataFrame:
-    """Number rows that come straight from one Parquet folder, without shuffling them.
+def number_by_file(
+    stored: DataFrame, output: str, first: int = 1, max_files: int = MAX_BROADCAST_FILES
+) -> Numbered:
+    """Number rows that come straight from one Parquet folder.
 
     A row's file and its place in that file never change, so neither does its number, even among
-    equal rows or after a retry.
+    equal rows or after a retry. Rows are shuffled only if there are more than ``max_files`` files.
     """
-    placed = stored.select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    # One row per file: no more than the file listing that Spark holds for the scan itself.
-    sizes = placed.groupBy("_file").count()
-    offset = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = sizes.select("_file", offset.alias("_offset"))
-    number = F.col("_offset") + F.col("_row") + first
-    return placed.join(F.broadcast(offsets), "_file").select(
-        number.alias(output), *map(named, stored.columns)
-    )
+    placed = stored.withColumn("_place", F.struct("_metadata.file_name", "_metadata.row_index"))
+    columns = [named(name) for name in (output, *stored.columns)]
+    sizes = dict(sorted(placed.groupBy("_place.file_name").count().take(max_files + 1)))
+    if len(sizes) > max_files:
+        numbered = number_in_order(placed, "_place", output, first)
+        return Numbered(numbered.select(columns), first + stored.count())
+
+    *starts, next_number = accumulate(sizes.values(), initial=first)
+    files = from_rows(stored.sparkSession, zip(sizes, starts), "_file string, _start bigint")
+    joined = placed.join(F.broadcast(files), F.col("_place.file_name") == F.col("_file"))
+    numbered = joined.withColumn(output, F.col("_start") + F.col("_place.row_index"))
+    return Numbered(numbered.select(columns), next_number)

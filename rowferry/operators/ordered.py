@@ -66,9 +66,9 @@ def slice_in_order(
     place = named(order[0]) if len(order) == 1 else F.struct(*map(named, order))
     places = (rows if like is None else like).select(place.alias("place"))
     sample, _ = planning_sample(places, slices * _SAMPLED_PER_SLICE)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0
-    )
+    # The sample's size follows from the number of slices, not from the table.
+    in_order = F.sort_array(F.collect_list("place"))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0)
     [(text,)] = sample.agg(F.to_json(spaced, LOSSLESS_JSON)).collect()
     cuts = Cuts(json.loads(text)[: slices - 1], places.schema["place"].dataType)
     return cuts.locate(rows, place, SLICE)

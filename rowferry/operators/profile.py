@@ -4,13 +4,14 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowferry.functions.columns import named, sum_or_zero
 from rowferry.functions.hashing import in_sample
 from rowferry.operators.reconcile import N_SOURCE, N_TARGET, tally
+from rowferry.operators.skew import by_task_group
 
 # The chance that an estimate from a sample lies outside its stated error.
 _FAILURE_CHANCE = 1e-9
@@ -48,17 +49,21 @@ def approx_distinct_counts(
     One scan, and only sketches are shuffled. The standard error is 0.8% at 14 bits.
     """
 
-    def summary(name: str):
+    def sketch(name: str) -> Column:
         # The sketch takes few types and skips empty strings, so it is fed hashes.
         hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
+        distinct = F.hll_sketch_agg(hashed, precision_bits)
+        return F.struct(F.count(named(name)).alias("n"), distinct.alias("sketch")).alias(name)
+
+    def summary(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(named(name)).alias("n_values"),
-            estimate.alias("approx_distinct"),
+            sum_or_zero(named(name)["n"]).alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg(named(name)["sketch"])).alias("approx_distinct"),
         )
 
-    return rows.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
+    sketches = by_task_group(rows).agg(*map(sketch, columns))
+    return sketches.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:

@@ -6,9 +6,8 @@ shuffle and the rows of a hot key spread by their values, so neither can crowd a
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rowferry.functions.columns import named, sum_or_zero
+from rowferry.functions.columns import any_of, named, sum_or_zero
 from rowferry.functions.hashing import row_fingerprint
 from rowferry.functions.keys import range_start
 from rowferry.operators.ordered import SLICE, slice_in_order
@@ -43,15 +42,19 @@ def tally(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _checksums_differ(schema: StructType) -> Column:
-    """Compare the row counts and the sums of 64-bit row hashes within a group of stacked rows."""
-    fingerprint = row_fingerprint(schema).cast("decimal(20,0)")
-    return (sum_or_zero(_sign()) != 0) | (sum_or_zero(_sign() * fingerprint) != 0)
+def _compare_checksums(source: DataFrame, target: DataFrame, *by: Column) -> DataFrame:
+    """Per group: whether the tables ``differ`` in their row counts or their sums of row hashes."""
+    hashed = _stacked(source, target).withColumn("_hash", row_fingerprint(source.schema))
+    # Summed in 16-bit parts, hashes cannot overflow and need no slow decimal arithmetic.
+    parts = [F.shiftright("_hash", shift).bitwiseAND(0xFFFF) for shift in range(0, 64, 16)]
+    sign = _sign()
+    differ = any_of(sum_or_zero(sign * part) != 0 for part in [F.lit(1), *parts])
+    return hashed.groupBy(*by).agg(differ.alias("differ"))
 
 
 def checksums_agree(source: DataFrame, target: DataFrame) -> bool:
-    """Compare both tables in all columns by checksum, without shuffling a row."""
-    [(differ,)] = _stacked(source, target).agg(_checksums_differ(source.schema)).collect()
+    """Compare both tables in all columns by a 64-bit checksum, without shuffling a row."""
+    [(differ,)] = _compare_checksums(source, target).collect()
     return not differ
 
 
@@ -61,13 +64,11 @@ def drifted_ranges(source: DataFrame, target: DataFrame, key: str, width: int) -
     Only one checksum per range and task is shuffled, which makes this far cheaper than
     `reconcile_ranges`. In exchange it does not say by how many rows a range is off.
     """
+    lower = F.col("lower_bound")
     return (
-        _stacked(source, target)
-        .where(named(key).isNotNull())
-        .groupBy(range_start(named(key), width).alias("lower_bound"))
-        .agg(_checksums_differ(source.schema).alias("differ"))
-        .where("differ")
-        .select("lower_bound", (F.col("lower_bound") + width).alias("upper_bound"))
+        _compare_checksums(source, target, range_start(named(key), width).alias("lower_bound"))
+        .where(F.col("differ") & lower.isNotNull())
+        .select(lower, (lower + width).alias("upper_bound"))
     )
 
 

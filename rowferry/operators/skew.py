@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import named
+from rowferry.functions.keys import quotient
 
 # More slices than shuffle partitions, so that hashing slices onto partitions evens out.
 _SLICES_PER_PARTITION = 4
@@ -14,6 +15,7 @@ MAX_SLICES = 2**16
 _SAMPLED_PER_SLICE = 100
 _SAMPLE_SEED = 1
 _COPIES_PER_CHUNK = 100_000
+_TASKS_PER_GROUP = 1000
 
 
 class HotKeys(NamedTuple):
@@ -84,6 +86,15 @@ def _join(
     return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def by_task_group(rows: DataFrame) -> GroupedData:
+    """Group rows by the tasks that hold them, for the first of two levels of merging sketches.
+
+    An ungrouped aggregate sends the sketch of every task to one reducer, which for a scan of a
+    million tasks is many gigabytes.
+    """
+    return rows.groupBy(quotient(F.spark_partition_id(), _TASKS_PER_GROUP).alias("_task_group"))
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Undo a tally: give each row as often as its ``count`` column says, without that column.
 

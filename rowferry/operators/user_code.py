@@ -8,7 +8,6 @@ import operator
 from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from rowferry.batches import batch_of, travel_with_tasks, tuples_of, values_of
+from rowferry.batches import batch_of, in_lists_of, travel_with_tasks, tuples_of, values_of
 from rowferry.functions.columns import named
 from rowferry.schemas import Schema, without_limits
 
@@ -63,8 +62,7 @@ def flat_map(rows: DataFrame, step: Step, schema: Schema) -> DataFrame:
             step.close()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        produced = outputs(batches)
-        while ready := list(islice(produced, _OUTPUT_BATCH_ROWS)):
+        for ready in in_lists_of(_OUTPUT_BATCH_ROWS, outputs(batches)):
             yield batch_of(ready, arrow_schema)
 
     return rows.mapInArrow(run, output)

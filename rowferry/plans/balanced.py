@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import named
 from rowferry.functions.keys import quotient
 from rowferry.operators.ordered import SLICE, slice_in_order
+from rowferry.operators.skew import by_task_group
 
 # Many more slices than ranges, so that few slices hold a boundary.
 _SLICES = 1024
@@ -38,7 +39,7 @@ def _ranges_by_rank(
     that hold a boundary are shuffled key by key.
     """
     all_keys = rows.select(named(key).cast("bigint").alias("key"))
-    keys = slice_in_order(all_keys.dropna(), ["key"], at_least=_SLICES)
+    keys = slice_in_order(all_keys.dropna(), ["key"], like=all_keys, at_least=_SLICES)
     n_rows, start, total = F.col("n_rows"), F.col("start"), F.col("total")
 
     # One row per slice: small enough to sort and broadcast.
@@ -57,7 +58,11 @@ def _ranges_by_rank(
     pieces = (
         keys.join(F.broadcast(slices), SLICE)
         .groupBy(SLICE, start, total, F.when(F.col("is_cut"), F.col("key")))
-        .agg(F.min("key").alias("min_key"), F.max("key").alias("max_key"), F.count("*").alias("n_rows"))
+        .agg(
+            F.min("key").alias("min_key"),
+            F.max("key").alias("max_key"),
+            F.count("*").alias("n_rows"),
+        )
     )
     below = start + F.sum(n_rows).over(Window.partitionBy(SLICE).orderBy("min_key")) - n_rows
     return (
@@ -82,7 +87,11 @@ def approx_split_points(
     if n_parts < 2:
         raise ValueError("there must be at least two parts")
     value = named(key).cast("bigint")
-    sketched = rows.agg(F.kll_sketch_agg_bigint(value, sketch_size).alias("sketch"), F.count(value).alias("n"))
+    sketched = (
+        by_task_group(rows)
+        .agg(F.kll_sketch_agg_bigint(value, sketch_size).alias("sketch"), F.count(value).alias("n"))
+        .agg(F.kll_merge_agg_bigint("sketch", sketch_size).alias("sketch"), F.sum("n").alias("n"))
+    )
     ranks = F.lit([cut / n_parts for cut in range(1, n_parts)])
     cuts = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_bigint("sketch", ranks))
     return sketched.select(F.posexplode(cuts).alias("offset", "cut_key")).select(

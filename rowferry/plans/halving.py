@@ -51,7 +51,11 @@ def _weighted_points(keys: DataFrame, root: tuple[int, int], limit: int, depth:
         cells = checkpointed(
             _descend(keys, root, depth)
             .groupBy("lower_bound", "upper_bound")
-            .agg(F.min("key").alias("key"), F.max("key").alias("last_key"), F.count("*").alias("n_rows"))
+            .agg(
+                F.min("key").alias("key"),
+                F.max("key").alias("last_key"),
+                F.count("*").alias("n_rows"),
+            )
         )
         levels = F.when(overfull, deepest).otherwise(depth)
         settled.append(cells.where(~crowded).select("key", "n_rows", levels.alias("levels")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import named, sum_or_zero
 from rowferry.functions.keys import WORD_SIZE, bit_of, bits_up_to, range_start, word_of
 from rowferry.operators.ordered import Running, slice_in_order, with_running
+from rowferry.storage import checkpointed
 
 
 def key_bounds(rows: DataFrame, key: str) -> DataFrame:
@@ -58,12 +59,9 @@ def key_range_profile(rows: DataFrame, key: str, width: int) -> DataFrame:
 
 def key_gaps(rows: DataFrame, key: str) -> DataFrame:
     """The unused half-open stretches between the smallest and the largest key."""
-    keyed = rows.where(named(key).isNotNull())
-    like = keyed.select(word_of(named(key)).alias("word"))
+    stored = checkpointed(_words(rows.where(named(key).isNotNull()), key).drop("n_rows"))
     words = with_running(
-        slice_in_order(_words(keyed, key), ["word"], like),
-        ["word"],
-        previous_key=Running("max", F.col("max_key")),
+        slice_in_order(stored, ["word"]), ["word"], previous_key=Running("max", F.col("max_key"))
     )
 
     # A gap ends at each key whose predecessor is absent. It reaches back to an earlier word for a

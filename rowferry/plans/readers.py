@@ -42,7 +42,9 @@ def balanced_conditions(fetch: Fetch, table: str, keys: Sequence[str], readers:
     return [" OR ".join(f"({piece.condition})" for piece in load) for load in loads if load]
 
 
-def _cut(fetch: Fetch, table: str, whole: _Piece, keys: Sequence[str], share: float) -> list[_Piece]:
+def _cut(
+    fetch: Fetch, table: str, whole: _Piece, keys: Sequence[str], share: float
+) -> list[_Piece]:
     if whole.n_rows <= share or not keys:
         return [whole]
     key, further_keys = keys[0], keys[1:]

@@ -27,14 +27,19 @@ def copy_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copied_and_analyzed(space: Workspace, source: Source) -> DataFrame:
-    """One row per copied row of any source of names, and one per line of its analysis."""
+    """Copy any source of names to a new table and analyse it; `both_branches` as stored."""
     target = space.table("target", NAMES)
     copy.copy_and_analyze(source, target, "id", space.path("hits"))
-    copied = target.read().select(F.lit("copy").alias("branch"), "*")
-    hits = read_lines(space.spark, space.path("hits")).select(
+    return both_branches(target.read(), space.path("hits"))
+
+
+def both_branches(copied: DataFrame, text_folder: str) -> DataFrame:
+    """One row per copied row, and one per line of the analysis."""
+    hits = read_lines(copied.sparkSession, text_folder).select(
         F.lit("hits").alias("branch"), F.col("line").cast("bigint").alias("n_h")
     )
-    return copied.unionByName(hits, allowMissingColumns=True)
+    copies = copied.select(F.lit("copy").alias("branch"), "*")
+    return copies.unionByName(hits, allowMissingColumns=True)
 
 
 TARGET_PLUS_SOURCE_SQL = "SELECT * FROM target_names UNION ALL SELECT * FROM source_names"
@@ -202,7 +207,7 @@ def copy_rekeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
     family = _names_with_profiles(space)
     target, profiles = space.working_copy("target_names"), space.table("profiles")
-    last_earlier_id = target.key_bounds("id").max_key or 0
+    last_earlier_id = target.max_key("id") or 0
     related.copy_rekeyed(family, target, profiles, space.table("id_map"))
     before = family.read_children().select("profile_id", F.col("name_id").alias("old_name_id"))
     after = profiles.read().select("profile_id", F.col("name_id").alias("new_name_id"))

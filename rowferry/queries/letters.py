@@ -38,7 +38,8 @@ SELECT doc_id, len(regexp_extract_all(text, 'h')) AS n_h FROM documents WHERE co
 
 def letter_hits_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of h in the whole text of each document that has one."""
-    return letters.letter_hits(Workspace(spark, data_dir).read("documents"), "text", keep=["doc_id"])
+    documents = Workspace(spark, data_dir).read("documents")
+    return letters.letter_hits(documents, "text", keep=["doc_id"])
 
 
 NAMES_PER_COUNT_SQL = """

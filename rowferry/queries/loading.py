@@ -29,7 +29,7 @@ FROM range(1, {N_SEEDED_NAMES + 1}) numbers(n)
 def _keyed_source(space: Workspace) -> tuple[Table, int]:
     """A writable table with the source's rows and declared columns, and its largest id."""
     table = space.working_copy("source_names", seed.NAME_COLUMNS)
-    return table, table.key_bounds("id").max_key or 0
+    return table, table.max_key("id") or 0
 
 
 def seed_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,8 @@ COLUMN_FIGURES_SQL = " UNION ALL ".join(
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and text lengths of the profiles' plain columns."""
-    return profile.column_profile(Workspace(spark, data_dir).read("name_profiles"), PROFILED_COLUMNS)
+    profiles = Workspace(spark, data_dir).read("name_profiles")
+    return profile.column_profile(profiles, PROFILED_COLUMNS)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """The letter analysis written as a caller's own Python code, one way per extension point."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +15,13 @@ class LetterPositions(Step):
     def __init__(self, letter: str):
         self.letter = letter
 
-    def process(self, row: tuple) -> Iterator[tuple]:
-        if row.first_name and self.letter in row.first_name:
-            places = (place for place, found in enumerate(row.first_name, 1) if found == self.letter)
-            for hit_no, place in enumerate(places, 1):
-                yield row.id, place, hit_no
+    def process(self, row: tuple) -> list[tuple]:
+        name, hits = row.first_name or "", []
+        place = name.find(self.letter) + 1
+        while place:
+            hits.append((row.id, place, len(hits) + 1))
+            place = name.find(self.letter, place) + 1
+        return hits
 
 
 H_POSITIONS_SQL = """

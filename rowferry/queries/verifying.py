@@ -17,7 +17,7 @@ def _source_and_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 FINDINGS_PER_ID_SQL = """
 WITH compared AS (
   SELECT coalesce(s.id, t.id) AS id, count(s.id) > 0 AS in_source, count(t.stored) AS n_target,
-         count(t.stored) FILTER (s.id IS NOT NULL AND s.first_name IS NOT DISTINCT FROM t.first_name)
+         count(*) FILTER (s.id = t.id AND s.first_name IS NOT DISTINCT FROM t.first_name)
            AS n_matching
   FROM source_names s FULL JOIN (SELECT *, true AS stored FROM target_names) t ON s.id = t.id
   GROUP BY 1

@@ -60,9 +60,8 @@ def fit_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
     if len(rows.columns) != len(schema):
         raise ValueError(f"cannot write the columns {rows.columns} into {schema.names}")
     typed = rows.toDF(*schema.names).to(without_limits(schema))
-    return typed.select(
-        [
-            refuse_long_values(named(field.name), StructType([field])).alias(field.name)
-            for field in schema
-        ]
-    )
+    checked = {
+        name: refuse_long_values(named(name), StructType([schema[name]]))
+        for name in length_limits(schema)
+    }
+    return typed.withColumns(checked) if checked else typed

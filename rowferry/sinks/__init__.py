@@ -1 +1 @@
-"""Where rows go, besides a single table: SQL statements, text folders and several tables at once."""
+"""Where rows go, besides one table: SQL statements, text folders and several tables at once."""

@@ -4,17 +4,26 @@ Spark's JDBC writer can only insert. Updates, deletes and upserts go through the
 client (DB-API 2.0) instead, with one connection per task.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import chain, islice
+from itertools import chain
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rowferry.batches import travel_with_tasks, tuples_of
+from rowferry.batches import in_lists_of, travel_with_tasks, tuples_of
 from rowferry.functions.columns import sum_or_zero
+from rowferry.sources.client import Connect, transaction
+from rowferry.storage import scratch
+
+_RECEIPT_COLUMNS = (
+    "writer_no INTEGER NOT NULL, batch_no INTEGER NOT NULL, PRIMARY KEY (writer_no, batch_no)"
+)
 
 
 class Written(NamedTuple):
@@ -30,16 +39,20 @@ class Statement:
 
     ``connect`` opens a connection that does not commit by itself, for example
     ``functools.partial(psycopg2.connect, ...)``. ``sql`` uses that client's placeholders, and the
-    client binds the values. ``writers`` caps the connections that are open at once.
+    client binds the values. ``writers`` caps the connections that are open at once; a single writer
+    keeps the order of the rows.
 
-    Each batch is one transaction: a batch that fails is rolled back and fails the job. A retried
-    task sends its rows again, so prefer statements that can be repeated, such as upserts.
+    Each batch is one transaction: a batch that fails is rolled back and fails the job. A batch also
+    leaves a receipt in a short-lived table, so a task that is retried after losing its executor
+    skips what it has committed. ``repeatable=True`` says that applying a row twice does no harm, as
+    with an upsert. That needs no receipts, and so no right to create a table.
     """
 
-    connect: Callable[[], Any] = field(repr=False)
+    connect: Connect = field(repr=False)
     sql: str
     batch_size: int = 10_000
     writers: int = 8
+    repeatable: bool = False
 
     def __post_init__(self) -> None:
         if min(self.batch_size, self.writers) < 1:
@@ -48,38 +61,60 @@ class Statement:
     def __call__(self, rows: DataFrame) -> Written:
         """Apply the statement to all ``rows``."""
         parameters = rows.toDF(*(f"p{index}" for index in range(len(rows.columns))))
-        sent = parameters.coalesce(self.writers).mapInArrow(
-            _sender(self.connect, self.sql, self.batch_size), "n_rows bigint, n_batches bigint"
-        )
-        [totals] = sent.agg(sum_or_zero("n_rows"), sum_or_zero("n_batches")).collect()
+        if self.repeatable:
+            return self._send(parameters.coalesce(self.writers), receipts=None)
+        with scratch(rows.sparkSession) as folder:
+            # Stored with their order, the rows fall into the same batches in every attempt.
+            stored = folder.stage(parameters.withColumn("place", F.monotonically_increasing_id()))
+            shares = stored.read().coalesce(self.writers).sortWithinPartitions("place")
+            with _receipts_table(self.connect) as receipts:
+                return self._send(shares.drop("place"), receipts)
+
+    def _send(self, shares: DataFrame, receipts: str | None) -> Written:
+        send = _sender(self.connect, self.sql, self.batch_size, receipts)
+        sent = shares.mapInArrow(send, "n_rows bigint")
+        [totals] = sent.agg(sum_or_zero("n_rows"), F.count("*")).collect()
         return Written(*totals)
 
 
-def _sender(connect: Callable[[], Any], sql: str, batch_size: int) -> Callable:
+@contextmanager
+def _receipts_table(connect: Connect) -> Iterator[str]:
+    def execute(sql: str) -> None:
+        with closing(connect()) as connection, transaction(connection) as cursor:
+            cursor.execute(sql)
+
+    name = f"rowferry_sent_{uuid.uuid4().hex[:12]}"
+    execute(f"CREATE TABLE {name} ({_RECEIPT_COLUMNS})")
+    try:
+        yield name
+    finally:
+        execute(f"DROP TABLE {name}")
+
+
+def _sender(connect: Connect, sql: str, batch_size: int, receipts: str | None) -> Callable:
+    """What each task runs. It gives the size of every batch that is committed."""
+
     def send(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer_no = TaskContext.get().partitionId()
         rows = chain.from_iterable(map(tuples_of, arriving))
-        batch = list(islice(rows, batch_size))
-        if not batch:
-            return
-        n_rows = n_batches = 0
         with closing(connect()) as connection:
-            while batch:
-                _commit_batch(connection, sql, batch)
-                n_rows, n_batches = n_rows + len(batch), n_batches + 1
-                batch = list(islice(rows, batch_size))
-        yield pa.record_batch({"n_rows": [n_rows], "n_batches": [n_batches]})
+            n_committed = _count_receipts(connection, receipts, writer_no) if receipts else 0
+            for batch_no, batch in enumerate(in_lists_of(batch_size, rows)):
+                if batch_no >= n_committed:
+                    with transaction(connection) as cursor:
+                        if receipts:
+                            cursor.execute(f"INSERT INTO {receipts} VALUES {writer_no, batch_no}")
+                        cursor.executemany(sql, batch)
+                yield pa.record_batch({"n_rows": [len(batch)]})
 
     return send
 
 
-def _commit_batch(connection: Any, sql: str, batch: list[tuple]) -> None:
-    try:
-        with closing(connection.cursor()) as cursor:
-            cursor.executemany(sql, batch)
-        connection.commit()
-    except BaseException:
-        connection.rollback()
-        raise
+def _count_receipts(connection: Any, receipts: str, writer_no: int) -> int:
+    with transaction(connection) as cursor:
+        cursor.execute(f"SELECT COUNT(*) FROM {receipts} WHERE writer_no = {writer_no}")
+        [(n_receipts,)] = cursor.fetchall()
+    return n_receipts
 
 
 travel_with_tasks(__name__)

@@ -1,4 +1,4 @@
-"""Text folders, written by all tasks in parallel. An existing folder is an error, never replaced."""
+"""Text folders, written by all tasks in parallel. An existing folder is never replaced."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowferry.functions.columns import named
 from rowferry.plans.key_profile import key_bounds
 
 
@@ -47,3 +49,8 @@ class Source(ABC):
     def key_bounds(self, key: str) -> KeyBounds:
         """Row count and smallest and largest key."""
         return KeyBounds(*key_bounds(self.read(), key).first())
+
+    def max_key(self, key: str) -> int | None:
+        """The largest key, or None if no row has one. A database takes it from an index."""
+        [(largest,)] = self.read().agg(F.max(named(key))).collect()
+        return largest

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from rowferry.functions.columns import named
+from rowferry.operators.selection import between_keys
 from rowferry.plans.readers import balanced_conditions, equal_width_edges
 from rowferry.sources import sql_text
-from rowferry.sources.sql_text import Parameters
+from rowferry.sources.base import Source
+from rowferry.sources.sql_text import RANGE_PARAMETERS, Parameters
 
-RANGE_PARAMETERS = frozenset({"lower_bound", "upper_bound"})
 # Most other databases ignore case or trailing spaces when they test texts for equality.
 _COMPARES_TEXT_EXACTLY = {"postgresql"}
 
@@ -74,30 +75,30 @@ class Database:
         The database finds the bounds after applying the limits, so no reader is spent outside
         them. Without limits, rows with a null key are returned too.
         """
-        table = sql_text.table_name(table)
-        limits = [(sign, n) for sign, n in ((">", above), ("<=", up_to)) if n is not None]
+        relation = _limited(table, key, above, up_to)
         if key is None:
-            if limits:
-                raise ValueError("limits need a key column")
-            return self._scan(table)
-        key = sql_text.column_name(key)
-        wanted = " AND ".join(f"{key} {sign} {sql_text.literal(n)}" for sign, n in limits)
-        relation = sql_text.subquery(f"SELECT * FROM {table} WHERE {wanted}") if limits else table
-        return self._scan_by_key(relation, key, self._span(relation, key))
+            return self._scan(relation)
+        return self._scan_by_key(relation, key, self._span(relation, sql_text.column_name(key)))
 
-    def read_skewed_table(self, table: str, key: str, spread_by: str | None = None) -> DataFrame:
-        """Read a table in ranges of nearly equal row counts, for a clustered or repeated key.
+    def read_skewed_table(
+        self,
+        table: str,
+        key: str,
+        spread_by: str | None = None,
+        above: int | None = None,
+        up_to: int | None = None,
+    ) -> DataFrame:
+        """Like `read_table`, in ranges of nearly equal row counts, for a clustered or repeated key.
 
         The database counts the rows per stretch of keys first. A single key, or null, that holds
         more than one reader's share is divided further by ``spread_by``, a SQL expression with
         integer values such as another column.
         """
-        table, key = sql_text.table_name(table), sql_text.column_name(key)
-        if self._span(table, key) is None and spread_by is None:
-            return self._scan(table)
+        relation, key = _limited(table, key, above, up_to), sql_text.column_name(key)
+        self._require_integers(relation, key)
         keys = [key] if spread_by is None else [key, f"({spread_by})"]
-        conditions = balanced_conditions(self.fetch, table, keys, self.readers)
-        return self._scan(table, predicates=conditions)
+        conditions = balanced_conditions(self.fetch, relation, keys, self.readers)
+        return self._scan(relation, predicates=conditions)
 
     def query_by_key(
         self, sql: str, table: str, key: str, params: Parameters | None = None
@@ -108,7 +109,7 @@ class Database:
         limits inside the query keep their meaning. The query must be deterministic. If it uses
         ``%(lower_bound)s`` and ``%(upper_bound)s``, they enclose all keys of ``table``.
         """
-        params = _without_range_parameters(params)
+        params = sql_text.callers_own(params)
         span = self._span(sql_text.table_name(table), sql_text.column_name(key))
         lowest, highest = span or (0, -1)
         bounds = {"lower_bound": lowest, "upper_bound": highest + 1}
@@ -122,7 +123,7 @@ class Database:
         The query restricts itself to ``%(lower_bound)s <= key < %(upper_bound)s``. Unlike with
         `query_by_key`, its result need not hold the key, and groups and limits apply per range.
         """
-        params = _without_range_parameters(params)
+        params = sql_text.callers_own(params)
         if not RANGE_PARAMETERS <= sql_text.placeholders(sql):
             raise ValueError("without both range placeholders every range would repeat the rows")
         span = self._span(sql_text.table_name(table), sql_text.column_name(key))
@@ -168,13 +169,16 @@ class Database:
     def _relation(self, sql: str, params: Parameters) -> str:
         return sql_text.subquery(sql_text.bind(sql, params, self.dialect))
 
-    def _span(self, relation: str, key: str) -> tuple[int, int] | None:
-        sql = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}"
-        bounds = self._scan(sql_text.subquery(sql))
-        kind = bounds.schema[0].dataType
+    def _require_integers(self, relation: str, key: str) -> None:
+        kind = self.stored_schema(sql_text.subquery(f"SELECT {key} FROM {relation}"))[0].dataType
         if not (isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and not kind.scale):
             raise ValueError(f"the key column {key} must hold integers")
-        [(lowest, highest)] = bounds.collect()
+
+    def _span(self, relation: str, key: str) -> tuple[int, int] | None:
+        self._require_integers(relation, key)
+        [(lowest, highest)] = self.fetch(
+            f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}"
+        )
         return None if lowest is None else (int(lowest), int(highest))
 
     def _scan_by_key(self, relation: str, key: str, span: tuple[int, int] | None) -> DataFrame:
@@ -202,12 +206,42 @@ class Database:
         return rows.withColumns({name: F.concat(named(name), F.lit("")) for name in texts})
 
 
+@dataclass(frozen=True)
+class JdbcQuery(Source):
+    """A caller's query as the source of any job. `Database.query_by_key` says how it is read."""
+
+    database: Database = field(repr=False)
+    sql: str = field(repr=False)
+    table: str
+    key: str
+    params: Parameters | None = field(default=None, repr=False)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.database.spark
+
+    def schema(self) -> StructType:
+        return self.read().schema
+
+    def read(
+        self, key: str | None = None, above: int | None = None, up_to: int | None = None
+    ) -> DataFrame:
+        rows = self.database.query_by_key(self.sql, self.table, self.key, self.params)
+        return between_keys(rows, key, above, up_to)
+
+
 def spoken_name(stored: str) -> str:
     """Undo the capitals in which some databases store unquoted names."""
     return stored.lower() if stored.isupper() else stored
 
 
-def _without_range_parameters(params: Parameters | None) -> Parameters:
-    if taken := RANGE_PARAMETERS & set(params or {}):
-        raise ValueError(f"{sorted(taken)} are filled in by the reader, not by the caller")
-    return params or {}
+def _limited(table: str, key: str | None, above: int | None, up_to: int | None) -> str:
+    """A table as a relation, restricted to ``above < key <= up_to`` where those are given."""
+    table = sql_text.table_name(table)
+    limits = [(sign, n) for sign, n in ((">", above), ("<=", up_to)) if n is not None]
+    if not limits:
+        return table
+    if key is None:
+        raise ValueError("limits need a key column")
+    tests = [f"{sql_text.column_name(key)} {sign} {sql_text.literal(n)}" for sign, n in limits]
+    return sql_text.subquery(f"SELECT * FROM {table} WHERE {' AND '.join(tests)}")

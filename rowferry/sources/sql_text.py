@@ -13,6 +13,9 @@ from typing import Any
 
 Parameters = Mapping[str, Any]
 
+# The parameters that a parallel read fills in for each key range.
+RANGE_PARAMETERS = frozenset({"lower_bound", "upper_bound"})
+
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
 _PLACEHOLDER = re.compile(rf"%%|%\((?P<name>{_NAME})\)s")
 _QUOTED_OR_COMMENT = re.compile(
@@ -50,6 +53,13 @@ def placeholders(sql: str) -> set[str]:
     return {match["name"] for match in _PLACEHOLDER.finditer(sql) if match["name"]}
 
 
+def callers_own(params: Parameters | None) -> Parameters:
+    """Return ``params`` unless they would override the bounds of a range; raise otherwise."""
+    if taken := RANGE_PARAMETERS & set(params or {}):
+        raise ValueError(f"{sorted(taken)} are filled in by the reader, not by the caller")
+    return params or {}
+
+
 def bind(sql: str, params: Parameters, dialect: str) -> str:
     """Replace each ``%(name)s`` by a literal of its value, and ``%%`` by one percent sign."""
     for quoted in _QUOTED_OR_COMMENT.finditer(sql):

@@ -46,7 +46,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,6 +62,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
 def read_control_file(spark: SparkSession, path: str) -> str:
     """Return the text of a small file."""
     files, location = _resolve(spark, path)

@@ -53,21 +53,21 @@ class Replica:
 
 
 def follow_changes(
-    changes: DataFrame, replica: Replica, checkpoint: str, settle_every: int = 100
+    feed: DataFrame, replica: Replica, checkpoint: str, settle_every: int = 100
 ) -> DataStreamWriter:
-    """Apply each portion of ``changes`` to the replica, settling it now and then."""
+    """Apply each portion of a change ``feed`` to the replica, settling it now and then."""
 
     def handle(portion: DataFrame, load: Load) -> None:
         replica.apply(portion, load)
         if (load.number + 1) % settle_every == 0:
             replica.settle()
 
-    return for_each_portion(changes, handle, checkpoint)
+    return for_each_portion(feed, handle, checkpoint)
 
 
 def copy_live_source(
     source: Source,
-    changes: DataFrame,
+    feed: DataFrame,
     replica: Replica,
     plan: Table,
     checkpoint: str,
@@ -79,12 +79,12 @@ def copy_live_source(
     different moments: a key that changes meanwhile ends at its latest change whichever state was
     copied, and all other keys were right when read.
 
-    Call this repeatedly; the copy is done once and later calls only follow the feed. To switch over,
-    pause the writers and call it until it returns 0. ``replica.rows`` then equals the source.
+    Call this repeatedly; the copy is done once and later calls only follow the feed. To switch
+    over, pause the writers and call it until it returns 0. ``replica.rows`` then equals the source.
     """
     key = replica.log.key
     copy_resumable(source, replica.rows, key, plan, n_ranges)
-    drain(follow_changes(changes, replica, checkpoint))
+    drain(follow_changes(feed, replica, checkpoint))
     n_differing = count_differing(source.read(key), replica.read())
     if not n_differing:
         replica.settle()

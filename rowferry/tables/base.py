@@ -49,7 +49,7 @@ class Table(Source):
 
     @abstractmethod
     def appending(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Append ``rows`` and lend out a stored copy, so further use does not compute them again."""
+        """Append ``rows`` and lend out a stored copy, so that they are computed only once."""
 
     @abstractmethod
     def append_generating_key(self, rows: DataFrame, key: str, load: Load | None = None) -> None:

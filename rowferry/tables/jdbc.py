@@ -44,13 +44,25 @@ class JdbcTable(Table):
 
     ``staged=False`` appends directly instead. That halves the database's work and needs no right
     to create tables, but a failure can leave rows missing or repeated.
+
+    Reads are split into key ranges of equal width. For an uneven key, ``balanced=True`` splits them
+    by row count instead, and ``spread_by`` divides a hot key; see `Database.read_skewed_table`.
     """
 
-    def __init__(self, database: Database, name: str, staged: bool = True):
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        staged: bool = True,
+        balanced: bool = False,
+        spread_by: str | None = None,
+    ):
         self.spark = database.spark
         self.database = database
         self.name = sql_text.table_name(name)
         self.staged = staged
+        self.balanced = balanced or spread_by is not None
+        self.spread_by = spread_by
 
     def __repr__(self) -> str:
         return f"JdbcTable({self.name!r})"
@@ -79,6 +91,8 @@ class JdbcTable(Table):
     def read(
         self, key: str | None = None, above: int | None = None, up_to: int | None = None
     ) -> DataFrame:
+        if self.balanced and key is not None:
+            return self.database.read_skewed_table(self.name, key, self.spread_by, above, up_to)
         return self.database.read_table(self.name, key, above, up_to)
 
     def count(self) -> int:
@@ -93,6 +107,11 @@ class JdbcTable(Table):
         )
         return KeyBounds(*(None if value is None else int(value) for value in bounds))
 
+    def max_key(self, key: str) -> int | None:
+        key = sql_text.column_name(key)
+        [(largest,)] = self.database.fetch(f"SELECT MAX({key}) AS max_key FROM {self.name}")
+        return None if largest is None else int(largest)
+
     def last_load(self, name: str) -> int | None:
         ledger = self._sibling(LEDGER)
         if not ledger.exists():

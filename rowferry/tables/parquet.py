@@ -28,6 +28,8 @@ class _Version(NamedTuple):
     schema: StructType
     folders: list[str]
     loads: dict[str, int]
+    # The next value of a generated key, known for as long as only such appends follow each other.
+    next_keys: dict[str, int]
 
 
 class ParquetTable(Table):
@@ -48,7 +50,7 @@ class ParquetTable(Table):
         return self._current().schema
 
     def create(self, schema: Schema, generated_key: str | None = None) -> bool:
-        return not self.exists() and self._store(_Version(0, declared(schema), [], {}))
+        return not self.exists() and self._store(_Version(0, declared(schema), [], {}, {}))
 
     def create_from(self, files: ParquetFiles, schema: Schema | None = None) -> bool:
         """Create the table, unless it exists, with the rows of ``files`` as its first content.
@@ -56,7 +58,7 @@ class ParquetTable(Table):
         The files are listed, not copied, so this is free at any size. They are never changed and
         have to stay in place until the table is next replaced.
         """
-        first = _Version(0, declared(schema or files.schema()), [files.path], {})
+        first = _Version(0, declared(schema or files.schema()), [files.path], {}, {})
         return not self.exists() and self._store(first)
 
     def read(
@@ -96,11 +98,11 @@ class ParquetTable(Table):
         if self.has_load(load):
             return
         values = fit_by_position(rows, without_column(base.schema, key))
-        last_key = self.key_bounds(key).max_key or 0
+        first = base.next_keys[key] if key in base.next_keys else (self.max_key(key) or 0) + 1
         with storage.scratch(self.spark) as scratch:
-            keyed = number_by_file(scratch.stage(values).read(), key, first=last_key + 1)
+            keyed, next_key = number_by_file(scratch.stage(values).read(), key, first)
             folder = self._write(base, keyed.select(*map(named, base.schema.names)))
-        self._publish(base, [*base.folders, folder], load)
+        self._publish(base, [*base.folders, folder], load, {key: next_key})
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, expected_rows: int | None = None
@@ -142,9 +144,15 @@ class ParquetTable(Table):
         fit_by_position(rows, base.schema).write.parquet(folder)
         return folder
 
-    def _publish(self, base: _Version, folders: list[str], load: Load | None) -> None:
+    def _publish(
+        self,
+        base: _Version,
+        folders: list[str],
+        load: Load | None,
+        next_keys: dict[str, int] | None = None,
+    ) -> None:
         loads = {**base.loads, load.name: load.number} if load else base.loads
-        if not self._store(_Version(base.number + 1, base.schema, folders, loads)):
+        if not self._store(_Version(base.number + 1, base.schema, folders, loads, next_keys or {})):
             raise ConcurrentWriteError(f"{self} was changed by another writer")
 
     def _store(self, version: _Version) -> bool:

@@ -1,5 +1,8 @@
 import os
+import sqlite3
 import uuid
+from contextlib import closing
+from functools import partial
 
 import pytest
 
@@ -15,8 +18,11 @@ def spark(tmp_path_factory):
     session = build_session(
         "rowferry-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Most plans run once on a few rows, too briefly for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -62,6 +68,15 @@ def new_database(spark):
     )
 
 
+@pytest.fixture
+def connect(tmp_path):
+    """Open a file database, which has the empty table ``names``, through its Python client."""
+    opener = partial(sqlite3.connect, str(tmp_path / "names.db"), timeout=60)
+    with closing(opener()) as connection:
+        connection.execute("CREATE TABLE names (id INTEGER UNIQUE, first_name TEXT)")
+    return opener
+
+
 def _filled(table, rows, schema):
     if rows is not None:
         table.create(schema)

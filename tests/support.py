@@ -1,7 +1,7 @@
 """Comparing results, and looking at plans."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,6 +57,12 @@ def assert_matches_sql(result, sql, data_dir):
     assert not (surplus or lacking), f"surplus {surplus[:3]}, lacking {lacking[:3]}"
 
 
+def stored(connect, sql="SELECT * FROM names ORDER BY id"):
+    """The result of a query on the file database."""
+    with closing(connect()) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -10,12 +10,15 @@ from rowferry.operators.changes import history, replayed
 from tests.made_up_tables import HOT_ID, made_up_changes
 from tests.support import bag
 
-CHANGES = "change_id bigint, change_kind string, id bigint, first_name string, changed_at timestamp_ntz"
+CHANGES = (
+    "change_id bigint, change_kind string, id bigint, first_name string, changed_at timestamp_ntz"
+)
 STORED = [(key, f"stored {key}") for key in [*range(0, 120, 2), HOT_ID]]
 
 
 def in_commit_order(changes):
-    valid = {row for row in changes if row[1] in ("insert", "update", "delete") and row[2] is not None}
+    kinds = ("insert", "update", "delete")
+    valid = {row for row in changes if row[1] in kinds and row[2] is not None}
     return sorted(valid, key=lambda row: (row[4], row[0]))
 
 

@@ -3,16 +3,20 @@
 import pytest
 
 from rowferry import ParquetTable
-from rowferry.cli import COMMANDS, main
+from rowferry.cli import main
+from rowferry.commands import COMMANDS
 from rowferry.errors import VerificationError
-from tests.support import ODD_ROWS, bag
+from tests.support import NAMES, ODD_ROWS, bag
 
 
 @pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
-    assert "--batch-size" in capsys.readouterr().out
+    usage = capsys.readouterr().out.partition("\n\n")[0]
+    positionals = [word for word in usage.split()[3:] if word.isidentifier() and word.islower()]
+    assert "--batch-size" in usage
+    assert positionals and len(set(positionals)) == len(positionals)
 
 
 def test_seed_copy_and_verify_between_two_databases(jdbc_table, monkeypatch, tmp_path):
@@ -41,3 +45,53 @@ def test_plain_parquet_files_can_be_a_source(spark, frame, tmp_path):
 def test_an_unknown_database_names_the_missing_setting(spark):
     with pytest.raises(SystemExit, match="ROWFERRY_NOWHERE_URL"):
         main(["seed", "db:nowhere:names", "1"])
+
+
+def test_a_query_with_parameters_is_copied_by_balanced_readers(
+    jdbc_table, parquet_table, monkeypatch
+):
+    source, target = jdbc_table(ODD_ROWS), parquet_table([])
+    monkeypatch.setenv("ROWFERRY_SHOP_URL", source.database.url)
+    query = "SELECT * FROM names WHERE id < %(below)s OR first_name = %(name)s"
+    params = ["--params", "below=0", 'name="O\'Shea"']
+    main(["copy-query", query, "db:shop:names", target.path, "id", *params])
+    main(["load", "db:shop:names:id", target.path, "--balanced"])
+    assert bag(target.read()) == bag(ODD_ROWS + ODD_ROWS[:3] + [(29, "O'Shea")])
+
+
+def test_several_tables_are_copied_by_a_pattern(frame, tmp_path, capsys):
+    frame(ODD_ROWS).write.parquet(str(tmp_path / "old" / "names"))
+    frame([(1,)], "n int").write.parquet(str(tmp_path / "old" / "numbers"))
+    main(["copy-tables", f"{tmp_path}/old/{{}}", f"{tmp_path}/new/{{}}", "names:id", "numbers:n"])
+    assert capsys.readouterr().out.count("n_differing=0") == 2
+
+
+def test_a_change_log_is_described_by_options(parquet_table):
+    table = parquet_table([(1, "old"), (2, "kept")])
+    columns = "op string, at int, n int, id bigint, first_name string"
+    changes = parquet_table([("update", 2, 1, 1, "new"), ("update", 1, 2, 1, "older")], columns)
+    main(["upsert", table.path, changes.path, "--kind", "op", "--time", "at", "--number", "n"])
+    assert bag(table.read()) == bag([(1, "new"), (2, "kept")])
+
+
+def test_exported_records_are_loaded_again(parquet_table, tmp_path):
+    table, quarantine = parquet_table([]), parquet_table()
+    main(["export-json", parquet_table(ODD_ROWS).path, f"{tmp_path}/records"])
+    main(["load-json", f"text:{tmp_path}/records", "line", NAMES, table.path, quarantine.path])
+    assert (bag(table.read()), quarantine.count()) == (bag(ODD_ROWS), 0)
+
+
+def test_a_report_is_shown_or_stored(spark, parquet_table, tmp_path, capsys):
+    table = parquet_table([(1, "a"), (5, "b")])
+    main(["key-gaps", table.path, "id"])
+    assert "n_missing" in capsys.readouterr().out
+    main(["key-gaps", table.path, "id", "--to", f"{tmp_path}/gaps"])
+    assert spark.read.parquet(f"{tmp_path}/gaps").collect() == [(2, 5, 3)]
+
+
+def test_a_stream_takes_what_has_arrived_since_its_last_run(frame, parquet_table, tmp_path):
+    table, inbox, progress = parquet_table([]), f"{tmp_path}/inbox", f"{tmp_path}/progress"
+    for rows in (ODD_ROWS[:20], ODD_ROWS[10:]):
+        frame(rows).write.parquet(inbox, "append")
+        main(["stream-land-once", inbox, table.path, "id", progress, "--stream-schema", NAMES])
+    assert bag(table.read()) == bag(ODD_ROWS)

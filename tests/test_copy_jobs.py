@@ -38,9 +38,13 @@ def count_rows_read(spark, monkeypatch, source):
     """An accumulator of the rows that leave ``source`` with their names."""
     n_read, read = spark.sparkContext.accumulator(0), source.read
 
+    def tick(name):
+        n_read.add(1)
+        return name
+
     def counted(*limits, **named_limits):
         rows = read(*limits, **named_limits)
-        return map_values(rows, lambda name: n_read.add(1) or name, ["first_name"], "first_name", "string")
+        return map_values(rows, tick, ["first_name"], "first_name", "string")
 
     monkeypatch.setattr(source, "read", counted)
     return n_read
@@ -118,11 +122,14 @@ def test_rounds_carry_on_after_the_last_finished_one(any_table, monkeypatch):
     stop_at_append(monkeypatch, target, 3, after_writing=False)
     with pytest.raises(Stopped):
         copy_in_rounds(source, target, "id", 30)
-    assert copy_in_rounds(source, target, "id", 30) == [(3, 180, 267, 30, 90), (4, 270, 297, 10, 100)]
+    remaining = copy_in_rounds(source, target, "id", 30)
+    assert remaining == [(3, 180, 267, 30, 90), (4, 270, 297, 10, 100)]
     assert bag(target.read()) == bag(ROWS)
 
 
-def test_several_tables_are_copied_and_a_bad_copy_is_reported(jdbc_table, parquet_table, monkeypatch):
+def test_several_tables_are_copied_and_a_bad_copy_is_reported(
+    jdbc_table, parquet_table, monkeypatch
+):
     lossy = parquet_table()
     append = lossy.append
     monkeypatch.setattr(lossy, "append", lambda rows: append(rows.replace("name 5", "name  5")))
@@ -155,7 +162,8 @@ def test_a_sample_is_repeatable_and_has_no_orphans(parquet_table, large_tables):
     samples = []
     for parents, lot in [(ROWS, 1), (ROWS[::-1], 1), (ROWS, 2)]:
         names, profiles = parquet_table(), parquet_table()
-        related.copy_sample(family_of(parquet_table(parents), child_table), names, profiles, 0.3, lot)
+        family = family_of(parquet_table(parents), child_table)
+        related.copy_sample(family, names, profiles, 0.3, lot)
         samples.append({row.id for row in names.read().collect()})
         assert bag(profiles.read()) == bag(row for row in children if row[1] in samples[-1])
     assert samples[0] == samples[1] != samples[2]
@@ -193,4 +201,5 @@ def test_the_whole_flow_runs_from_nothing(spark, any_table, tmp_path):
     copied = target.read().collect()
     assert sorted(row.id for row in copied) == list(range(1, 501))
     assert bag(copied) == bag(source.read())
-    assert read_lines(spark, str(tmp_path / "hits")).count() == sum("h" in name for _, name in copied)
+    n_hits = sum("h" in name for _, name in copied)
+    assert read_lines(spark, str(tmp_path / "hits")).count() == n_hits

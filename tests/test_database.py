@@ -5,7 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry import Database, JdbcTable
+from rowferry import Database, JdbcQuery, JdbcTable
+from rowferry.jobs.copy import copy_above
 from tests.support import ODD_ROWS, bag, plan_of
 
 KEY_SETS = {
@@ -49,8 +50,24 @@ def test_a_hot_key_and_far_clusters_are_spread_over_the_readers(jdbc_table):
     assert max(rows_per_reader(read)) <= 1.5 * len(rows) / 8
 
 
+def test_a_balanced_table_spreads_the_rows_within_its_limits(jdbc_table):
+    rows = [(key, "h") for key in [*range(900), 10**9]]
+    table = JdbcTable(jdbc_table(rows, readers=4).database, "names", balanced=True)
+    read = table.read("id", above=99)
+    assert bag(read) == bag(rows[100:])
+    assert max(rows_per_reader(read)) <= 1.5 * 801 / 4
+
+
+def test_a_query_is_a_source_for_any_job(jdbc_table, parquet_table):
+    database, target = jdbc_table([(key, "h") for key in range(9)]).database, parquet_table([])
+    query = f"SELECT id, first_name || %(mark)s AS first_name FROM names WHERE {IN_RANGE}"
+    copy_above(JdbcQuery(database, query, "names", "id", {"mark": "!"}), target, "id", 6)
+    assert bag(target.read()) == bag([(7, "h!"), (8, "h!")])
+
+
 def test_limits_reach_the_database_and_all_readers_work_within_them(jdbc_table):
-    read = jdbc_table([(key, "h") for key in range(1000)], readers=4).read("id", above=899, up_to=979)
+    table = jdbc_table([(key, "h") for key in range(1000)], readers=4)
+    read = table.read("id", above=899, up_to=979)
     assert sorted(row.id for row in read.collect()) == list(range(900, 980))
     assert rows_per_reader(read) == [20] * 4
 
@@ -88,7 +105,8 @@ def test_a_group_that_spans_ranges_comes_once(jdbc_table):
 
 def test_a_query_per_range_need_not_return_the_key(jdbc_table):
     database = jdbc_table([(key, "h") for key in range(100)], readers=4).database
-    counts = database.query_per_range(f"SELECT COUNT(*) AS n FROM names WHERE {IN_RANGE}", "names", "id")
+    query = f"SELECT COUNT(*) AS n FROM names WHERE {IN_RANGE}"
+    counts = database.query_per_range(query, "names", "id")
     assert bag(counts) == bag([(25,)] * 4)
     with pytest.raises(ValueError, match="placeholders"):
         database.query_per_range("SELECT * FROM names", "names", "id")
@@ -96,13 +114,15 @@ def test_a_query_per_range_need_not_return_the_key(jdbc_table):
 
 def test_a_query_goes_to_the_database_it_was_asked_of(jdbc_table):
     one, other = jdbc_table([(1, "one")]), jdbc_table([(2, "other")])
-    assert one.database.query("SELECT * FROM names").first().asDict() == {"id": 1, "first_name": "one"}
+    [row] = one.database.query("SELECT * FROM names").collect()
+    assert row.asDict() == {"id": 1, "first_name": "one"}
     assert bag(other.database.query("SELECT * FROM names")) == bag([(2, "other")])
 
 
 def test_bad_names_and_keys_are_refused(jdbc_table):
     database = jdbc_table([(1, "h")]).database
-    for table, key in [("names; DROP TABLE names", "id"), ("names", "id)--"), ("names", "first_name")]:
+    refused = [("names; DROP TABLE names", "id"), ("names", "id)--"), ("names", "first_name")]
+    for table, key in refused:
         for read in (database.read_table, database.read_skewed_table):
             with pytest.raises(ValueError):
                 read(table, key)

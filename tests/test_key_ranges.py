@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from rowferry.operators.key_sets import missing_keys, rows_with_keys
 from rowferry.operators.ranges import Coverage, range_totals, requested_ranges
 from rowferry.operators.selection import in_key_range
 from rowferry.plans.balanced import balanced_key_ranges, ranges_of_size
@@ -55,7 +56,8 @@ def test_halving_matches_recursion(rows, keys, limit):
             return [(lower, upper, depth, len(inside))] if inside else []
         middle = lower + (upper - lower) // 2
         cut = bisect_left(inside, middle)
-        return halve(inside[:cut], lower, middle, depth + 1) + halve(inside[cut:], middle, upper, depth + 1)
+        left = halve(inside[:cut], lower, middle, depth + 1)
+        return left + halve(inside[cut:], middle, upper, depth + 1)
 
     ids = present(keys)
     expected = halve(ids, ids[0], ids[-1] + 1, 0) if ids else []
@@ -84,10 +86,18 @@ def test_profile_counts_rows_and_keys_per_range(rows, keys):
 
 
 def test_gaps_lie_between_neighbours(rows, keys):
-    gaps = [(low + 1, high, high - low - 1) for low, high in pairwise(present(keys)) if high - low > 1]
+    neighbours = pairwise(present(keys))
+    gaps = [(low + 1, high, high - low - 1) for low, high in neighbours if high - low > 1]
     assert bag(key_gaps(rows, "id")) == bag(gaps)
 
 
+def test_missing_keys_pick_the_rows_that_a_target_lacks(frame, keys):
+    ids, loaded = set(present(keys)), keys[::3] + [-(2**63), 2**63 - 1]
+    source, target = (frame([(key,) for key in side], "id bigint") for side in (ids, loaded))
+    lacking = rows_with_keys(source, "id", missing_keys(source, target, "id"))
+    assert bag(lacking) == bag((key,) for key in ids - set(loaded))
+
+
 def made_up_requests(ids):
     near = random.Random(5)
     requests = [(None, 5, None), (5, None, None), (9, 3, None), (0, 9, 2**63 - 1), (0, 1, None)]
@@ -95,13 +105,15 @@ def made_up_requests(ids):
         place = near.randrange(len(ids))
         lower = ids[place] + near.randrange(-1, 2)
         upper = ids[min(place + near.choice([0, 1, 2, 30]), len(ids) - 1)] + near.randrange(2)
-        requests += [(lower, upper, near.choice([None, lower, lower - 5])), (upper, upper + 1, None)]
+        above = near.choice([None, lower, lower - 5])
+        requests += [(lower, upper, above), (upper, upper + 1, None)]
     return [(number, *request) for number, request in enumerate(requests)]
 
 
 def selects(request, key):
     _, lower, upper, above = request
-    return None not in (key, lower, upper) and lower <= key < upper and (above is None or key > above)
+    in_range = None not in (key, lower, upper) and lower <= key < upper
+    return in_range and (above is None or key > above)
 
 
 @pytest.mark.parametrize("max_inline", [0, 1000])
@@ -124,7 +136,8 @@ def test_few_ranges_filter_without_a_shuffle_or_join(spark, frame):
 def test_totals_match_a_filter_per_request(frame, rows, keys, max_inline):
     requests = made_up_requests(present(keys) or [0]) + [(-1, -(2**63), 2**63 - 1, None)]
     ranges = requested_ranges(frame(requests, REQUESTS))
-    totals = range_totals(rows, "id", ranges, "request_id", max_inline, n_odd=F.pmod("id", F.lit(2)))
+    is_odd = F.pmod("id", F.lit(2))
+    totals = range_totals(rows, "id", ranges, "request_id", max_inline, n_odd=is_odd)
     expected = []
     for request in requests:
         found = [key for key in keys if selects(request, key)]

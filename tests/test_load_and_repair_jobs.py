@@ -32,9 +32,9 @@ def test_inserting_new_values_again_adds_nothing(frame, any_table):
 
 
 def test_counts_take_each_load_once_in_any_order(frame, any_table):
-    counts = any_table()
+    counts, rows = any_table(), frame([(1, "h"), (2, "h"), (3, None)])
     for name in ["second", "first", "second", "first"]:
-        load.accumulate_counts(frame([(1, "h"), (2, "h"), (3, None)]), "first_name", counts, Load(name))
+        load.accumulate_counts(rows, "first_name", counts, Load(name))
     assert bag(counts.read()) == bag([("h", 4)])
 
 
@@ -44,9 +44,9 @@ def test_a_database_with_a_primary_key_accepts_what_is_not_set_aside(frame, jdbc
     rows = [(1, None), (1, "b"), (1, "b"), (1, "aaaa"), (2, None), (None, "aaaa")]
     load.load_with_quarantine(frame(rows), table, "id", quarantine)
     assert bag(table.read()) == bag([(1, "b"), (2, None)])
-    assert bag(quarantine.read()) == bag(
-        [(1, None, "repeated_key"), (1, "b", "repeated_key"), (1, "aaaa", "too_long"), (None, "aaaa", "null_key")]
-    )
+    repeated = [(1, None, "repeated_key"), (1, "b", "repeated_key")]
+    unfit = [(1, "aaaa", "too_long"), (None, "aaaa", "null_key")]
+    assert bag(quarantine.read()) == bag(repeated + unfit)
 
 
 def test_backfill_and_reload_can_be_repeated(frame, any_table):
@@ -118,7 +118,8 @@ def test_held_out_labels_do_not_influence_the_model(frame):
 
     def trained(flip_held_out):
         labels = [(key, (key % 2 == 0) != (flip_held_out and key % 5 == 0)) for key in range(200)]
-        return train_detector(names, frame(labels, "id bigint, is_filler boolean"), "id", "first_name")
+        verdicts = frame(labels, "id bigint, is_filler boolean")
+        return train_detector(names, verdicts, "id", "first_name")
 
     honest, misled = trained(False), trained(True)
     assert misled.model.intercept == pytest.approx(honest.model.intercept)

@@ -61,7 +61,8 @@ def test_exported_records_decode_to_the_source(spark, tables):
 
 
 def test_loaded_records_agree_with_pythons_json_parser(spark, tables):
-    expected = [(number, *outcome_of_line(line)) for number, line in sql_rows("FROM name_lines", tables)]
+    lines = sql_rows("FROM name_lines", tables)
+    expected = [(number, *outcome_of_line(line)) for number, line in lines]
     assert bag(records.load_named_records(spark, tables)) == bag(expected)
 
 
@@ -98,7 +99,8 @@ def test_frequent_names_are_complete_and_never_rare(spark, tables):
 
 def test_drift_estimates_are_within_half_a_percent(spark, tables):
     [drift] = verifying.approx_copy_drift(spark, tables).collect()
-    source, target = sql_rows("FROM source_names", tables), set(sql_rows("FROM target_names", tables))
+    source = sql_rows("FROM source_names", tables)
+    target = set(sql_rows("FROM target_names", tables))
     present = {key for key, _ in target}
     n_missing = sum(key not in present for key, _ in source)
     n_stale = sum(row not in target for row in source) - n_missing

@@ -14,7 +14,10 @@ from rowferry.sources.files import read_json_records, read_lines, read_tab_separ
 from rowferry.sources.memory import from_values
 from tests.support import NAMES, ODD_ROWS, bag, plan_of
 
-TYPED = "text string, flag boolean, score double, amount decimal(18,2), day date, at timestamp_ntz, badge binary"
+TYPED = (
+    "text string, flag boolean, score double, amount decimal(18,2), day date, at timestamp_ntz, "
+    "badge binary"
+)
 TYPED_ROWS = [
     (
         "a\\\t",
@@ -76,7 +79,8 @@ def test_json_lines_are_judged_strictly_and_without_python(frame):
 
 def test_json_members_are_checked_against_other_types(spark):
     lines = ['{"n":1,"x":2,"ok":true,"day":"2024-03-01"}', '{"n":2147483648}', '{"day":"soon"}']
-    checked = check_json_lines(from_values(spark, lines), "value", "n int, x double, ok boolean, day date")
+    schema = "n int, x double, ok boolean, day date"
+    checked = check_json_lines(from_values(spark, lines), "value", schema)
     assert [row[1:] for row in checked.collect()] == [
         ("loaded", 1, 2.0, True, dt.date(2024, 3, 1)),
         ("bad_n", None, None, None, None),
@@ -92,7 +96,9 @@ def test_refused_lines_are_kept_whole_in_the_quarantine(frame, any_table):
     assert bag(quarantine.read()) == bag([(2, '{"id":7', "malformed"), (3, None, "malformed")])
 
 
-@pytest.mark.parametrize("rows, schema", [(ODD_ROWS * 2 + [(None, None)], NAMES), (TYPED_ROWS, TYPED)])
+@pytest.mark.parametrize(
+    "rows, schema", [(ODD_ROWS * 2 + [(None, None)], NAMES), (TYPED_ROWS, TYPED)]
+)
 @pytest.mark.parametrize(
     "write, read",
     [(write_tab_separated, read_tab_separated), (write_json_records, read_json_records)],

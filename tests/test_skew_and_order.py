@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.operators.numbering import number_in_order
+from rowferry.operators.numbering import number_by_file, number_in_order
 from rowferry.operators.ordered import SLICE, Running, slice_in_order, with_running
 from rowferry.operators.skew import find_hot_keys, lookup_join, repeat_rows
 from tests.support import bag, plan_of, settings
@@ -78,8 +78,8 @@ def test_running_aggregates_cross_slice_borders(frame):
     )
     totals = [0, *itertools.accumulate(values)]
     assert bag(swept.select("place", "total", "peak", "ahead")) == bag(
-        (place, totals[place], max(values[:place], default=None), min(values[place + 1 :], default=None))
-        for place in range(len(values))
+        (at, totals[at], max(values[:at], default=None), min(values[at + 1 :], default=None))
+        for at in range(len(values))
     )
 
 
@@ -98,3 +98,14 @@ def test_numbers_follow_the_key(spark):
     numbered = number_in_order(spark.range(5000, -5000, -5).repartition(7), "id", "n", first=100)
     assert numbered.count() == 2000
     assert numbered.where("n <> 100 + (id + 4995) / 5").isEmpty()
+
+
+@pytest.mark.parametrize("max_files", [2, 5])
+def test_equal_rows_are_numbered_alike_below_and_beyond_the_broadcast_limit(
+    spark, tmp_path, max_files
+):
+    spark.range(0, 500, numPartitions=5).selectExpr("id div 7").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    rows, next_number = number_by_file(stored, "n", first=10, max_files=max_files)
+    assert (sorted(rows.collect()), next_number) == ([(n + 10, n // 7) for n in range(500)], 510)
+    assert ("hashpartitioning" in plan_of(rows)) == (max_files < 5)

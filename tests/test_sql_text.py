@@ -16,8 +16,10 @@ HOSTILE = ["'; DROP TABLE names; --", "\\'; SELECT 1; --", "' OR '1'='1", "%(oth
 @pytest.mark.parametrize("dialect", ["derby", "postgresql"])
 def test_values_come_back_as_they_were_given(dialect):
     moment = dt.datetime(2024, 3, 1, 9, 50, 28, 968_192)
-    for value in [*ODD_NAMES, *HOSTILE, True, -5, 2**63 - 1, 0.1, Decimal("-1.50"), moment, moment.date()]:
-        assert duckdb.sql(bind("SELECT %(value)s", {"value": value}, dialect)).fetchall() == [(value,)]
+    numbers = [True, -5, 2**63 - 1, 0.1, Decimal("-1.50")]
+    for value in [*ODD_NAMES, *HOSTILE, *numbers, moment, moment.date()]:
+        sql = bind("SELECT %(value)s", {"value": value}, dialect)
+        assert duckdb.sql(sql).fetchall() == [(value,)]
 
 
 def test_a_negative_number_cannot_start_a_comment():
@@ -29,7 +31,11 @@ def test_a_tuple_becomes_a_list():
 
 
 @pytest.mark.parametrize(
-    "sql", ["'%(x)s'", "'it''s %(x)s'", '"%(x)s"', "-- %(x)s", "/* %(x)s */", "$a$ %(x)s $a$", "E'\\' %(x)s'"]
+    "sql",
+    [
+        *("'%(x)s'", "'it''s %(x)s'", '"%(x)s"', "$a$ %(x)s $a$", "E'\\' %(x)s'"),
+        *("-- %(x)s", "/* %(x)s */"),
+    ],
 )
 def test_a_placeholder_in_quotes_or_a_comment_is_refused(sql):
     with pytest.raises(ValueError, match="inside quotes"):
@@ -52,7 +58,9 @@ def test_a_backslash_is_refused_where_its_meaning_depends_on_the_server():
         literal("a\\b", "mysql")
 
 
-@pytest.mark.parametrize("name", ["", "1st", "a b", "a;b", "a--", 'a"', "(select 1) t", "a\n", "a.b.c.d"])
+@pytest.mark.parametrize(
+    "name", ["", "1st", "a b", "a;b", "a--", 'a"', "(select 1) t", "a\n", "a.b.c.d"]
+)
 @pytest.mark.parametrize("check", [column_name, table_name])
 def test_invalid_names_are_refused(check, name):
     with pytest.raises(ValueError, match="not a valid"):

@@ -41,26 +41,33 @@ def crash_after(monkeypatch, table, write, writer):
         original(*args)
         raise RuntimeError("lost before progress was stored")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+    with monkeypatch.context() as patch:
         patch.setattr(table, write, write_and_crash)
-        drain(writer)
+        with pytest.raises(StreamingQueryException, match="lost before"):
+            drain(writer)
 
 
 def test_a_crash_between_two_outputs_repeats_nothing(feed, any_table, monkeypatch):
     names, target, hits = feed(NAMES), any_table([]), any_table([], "id bigint, n_h bigint")
-    job = loads.copy_and_analyze_stream(names.stream, target, hits, "id", "first_name", names.checkpoint)
+    job = loads.copy_and_analyze_stream(
+        names.stream, target, hits, "id", "first_name", names.checkpoint
+    )
     names.send(ODD_ROWS[10:])
     crash_after(monkeypatch, target, "append", job)
     assert (target.count(), hits.count()) == (len(ODD_ROWS) - 10, 0)
     names.send(ODD_ROWS[:10])
     drain(job)
     assert bag(target.read()) == bag(ODD_ROWS)
-    assert bag(hits.read()) == bag((key, name.count("h")) for key, name in ODD_ROWS if "h" in (name or ""))
+    assert bag(hits.read()) == bag(
+        (key, name.count("h")) for key, name in ODD_ROWS if "h" in (name or "")
+    )
 
 
 def test_keys_stay_as_stored_and_rise_with_each_portion(feed, parquet_table, monkeypatch):
     names, table, quarantine = feed("first_name string"), parquet_table([]), parquet_table()
-    job = loads.load_stream_with_generated_keys(names.stream, table, "id", quarantine, names.checkpoint)
+    job = loads.load_stream_with_generated_keys(
+        names.stream, table, "id", quarantine, names.checkpoint
+    )
     names.send([("a",), ("a",), ("h" * 1001,)])
     crash_after(monkeypatch, table, "append_generating_key", job)
     names.send([(None,)])
@@ -71,7 +78,8 @@ def test_keys_stay_as_stored_and_rise_with_each_portion(feed, parquet_table, mon
 
 def test_a_change_lands_once_even_from_a_new_stream(feed, parquet_table, monkeypatch):
     table = parquet_table([], CHANGES)
-    first, second, third = (9, None, None, None, at(5)), (3, "touch", 1, "h", at(1)), (5, "delete", 1, None, at(0))
+    first, second = (9, None, None, None, at(5)), (3, "touch", 1, "h", at(1))
+    third = (5, "delete", 1, None, at(0))
     changes = feed(CHANGES)
     job = loads.land_once(changes.stream, table, "change_id", changes.checkpoint)
     for portion in ([first, first], [], [second, first]):
@@ -84,12 +92,16 @@ def test_a_change_lands_once_even_from_a_new_stream(feed, parquet_table, monkeyp
     assert bag(table.read()) == bag([first, second, third])
 
 
-def test_late_and_repeated_changes_count_once_in_their_own_hour(spark, feed, parquet_table, monkeypatch):
+def test_late_and_repeated_changes_count_once_in_their_own_hour(
+    spark, feed, parquet_table, monkeypatch
+):
     early = (1, "insert", None, "hannah", at(2, 30))
     # That night the zone has no hour from two to three, which must not move any change.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         changes, table = feed(CHANGES), parquet_table()
-        job = totals.keep_hourly_letter_totals(changes.stream, table, "first_name", changes.checkpoint)
+        job = totals.keep_hourly_letter_totals(
+            changes.stream, table, "first_name", changes.checkpoint
+        )
         changes.send([early, (2, "update", 1, None, at(23)), (3, "delete", 1, "h", at(4))])
         crash_after(monkeypatch, table, "rewrite", job)
         changes.send([early, (4, "update", 1, "Hugh", at(2, 59))])
@@ -120,7 +132,11 @@ def test_a_live_source_is_caught_up_with(feed, frame, parquet_table, monkeypatch
     def append_while_the_source_changes(rows, load):
         append(rows, load)
         step = load.number
-        writes = [("update", step, "copied already"), ("delete", 39 - step, None), ("insert", -step, "new")]
+        writes = [
+            ("update", step, "copied already"),
+            ("delete", 39 - step, None),
+            ("insert", -step, "new"),
+        ]
         for offset, (kind, key, name) in enumerate(writes):
             state[key] = name
             held_back.append((step * 10 + offset, kind, key, name, at(step)))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def test_append_matches_by_position_and_keeps_every_value(frame, any_table):
 
 def test_a_missing_table_is_never_created_by_a_write(frame, any_table):
     table = any_table()
-    for write in (table.append, table.replace, lambda rows: table.append_generating_key(rows, "id")):
+    for write in (table.append, table.replace, partial(table.append_generating_key, key="id")):
         with pytest.raises(MissingTableError):
             write(frame([(1, "h")]))
     assert not table.exists()
@@ -102,6 +103,19 @@ def test_generated_keys_continue_without_gaps(frame, any_table):
     assert bag(table.read("id", up_to=len(names))) == first_load
 
 
+def test_generated_keys_look_at_the_table_only_after_another_kind_of_write(
+    frame, parquet_table, monkeypatch
+):
+    table, name = parquet_table([(5, "old")]), frame([("new",)], "value string")
+    table.append_generating_key(name, "id")
+    with monkeypatch.context() as patch:
+        patch.setattr(ParquetTable, "max_key", None)
+        reopened(table).append_generating_key(name, "id")
+    table.append(frame([(20, "given")]))
+    table.append_generating_key(name, "id")
+    assert sorted(row.id for row in table.read().collect()) == [5, 6, 7, 20, 21]
+
+
 def test_routing_gives_each_table_its_rows_and_columns(frame, any_table):
     even, odd, unused = any_table([]), any_table([], "id int"), any_table([])
     rows = frame([(key, "h") for key in range(6)])
@@ -112,7 +126,9 @@ def test_routing_gives_each_table_its_rows_and_columns(frame, any_table):
     assert unused.read().collect() == []
 
 
-@pytest.mark.parametrize("row, complaint", [((2, "h"), "no table"), ((1, "h" * 1001), "longer than")])
+@pytest.mark.parametrize(
+    "row, complaint", [((2, "h"), "no table"), ((1, "h" * 1001), "longer than")]
+)
 def test_a_row_that_cannot_be_routed_changes_no_table(frame, parquet_table, row, complaint):
     tables = {0: parquet_table([]), 1: parquet_table([])}
     with pytest.raises(Exception, match=complaint):
@@ -157,10 +173,13 @@ def test_a_table_made_from_files_never_touches_them(spark, frame, parquet_table,
 
 
 def test_column_types_survive_a_database(jdbc_table):
-    schema = "id bigint, ok boolean, n int, x double, d decimal(18,2), born date, seen timestamp_ntz, b binary"
-    moment = dt.datetime(2024, 3, 1, 9, 50, 28, 968_192)
+    schema = (
+        "id bigint, ok boolean, n int, x double, d decimal(18,2), born date, seen timestamp_ntz, "
+        "b binary"
+    )
+    day, moment = dt.date(1900, 1, 1), dt.datetime(2024, 3, 1, 9, 50, 28, 968_192)
     rows = [
-        (1, True, -7, 0.1, Decimal("9999999999999999.99"), dt.date(1900, 1, 1), moment, b"\x00\xff"),
+        (1, True, -7, 0.1, Decimal("9999999999999999.99"), day, moment, b"\x00\xff"),
         (2, None, None, None, None, None, None, None),
     ]
     table = jdbc_table(rows, schema)
@@ -193,7 +212,12 @@ def test_rows_repeated_by_a_retried_task_never_reach_the_table(frame, jdbc_table
 def test_a_rewrite_sends_a_database_only_the_keys_that_differ(jdbc_table, monkeypatch):
     rows = [(key, "h") for key in range(100)]
     table, send, sent = jdbc_table(rows + [(7, "h"), (None, "x"), (None, "x")]), JdbcTable._send, []
-    monkeypatch.setattr(JdbcTable, "_send", lambda to, rows: sent.append(rows.count()) or send(to, rows))
+
+    def counting_send(staging, outgoing):
+        sent.append(outgoing.count())
+        send(staging, outgoing)
+
+    monkeypatch.setattr(JdbcTable, "_send", counting_send)
     table.rewrite(lambda stored: stored.distinct(), "id")
     assert bag(table.read()) == bag(rows + [(None, "x")])
     assert max(sent) == 2

@@ -1,8 +1,4 @@
-"""The caller's own steps, statements and jobs."""
-
-import sqlite3
-from contextlib import closing
-from functools import partial
+"""The caller's own steps and jobs."""
 
 import pytest
 from pyspark.errors import PythonException
@@ -10,46 +6,7 @@ from pyspark.errors import PythonException
 from rowferry import Statement, Step
 from rowferry.jobs.user_job import map_with_quarantine, run_job
 from rowferry.operators.user_code import flat_map, keep_where, map_values, try_map_values
-from tests.support import ODD_ROWS, bag, plan_of
-
-
-@pytest.fixture
-def connect(tmp_path):
-    opener = partial(sqlite3.connect, str(tmp_path / "target.db"), timeout=60)
-    with closing(opener()) as connection:
-        connection.execute("CREATE TABLE names (id INTEGER UNIQUE, first_name TEXT)")
-    return opener
-
-
-def stored(connect):
-    with closing(connect()) as connection:
-        return connection.execute("SELECT * FROM names ORDER BY id").fetchall()
-
-
-@pytest.mark.parametrize("n_rows, n_batches", [(0, 0), (1, 1), (10_000, 1), (10_001, 2), (20_001, 3)])
-def test_a_statement_commits_per_batch(spark, connect, n_rows, n_batches):
-    insert = Statement(connect, "INSERT INTO names (id) VALUES (?)", writers=1)
-    assert insert(spark.range(n_rows)) == (n_rows, n_batches)
-    assert len(stored(connect)) == n_rows
-
-
-def test_insert_update_delete_and_upsert_take_values_as_they_are(frame, connect):
-    rows = ODD_ROWS + [(2**63 - 1, "'); DROP TABLE names; --")]
-    Statement(connect, "INSERT INTO names VALUES (?, ?)", batch_size=4)(frame(rows))
-    assert stored(connect) == rows
-    Statement(connect, "DELETE FROM names WHERE id = ?")(frame(rows[2:]).select("id"))
-    update = Statement(connect, "UPDATE names SET first_name = ? WHERE id = ? OR id = -?")
-    update(frame([(20, "O'Shea"), (None, "nobody")]).select("first_name", "id", "id"))
-    upsert = "INSERT INTO names VALUES (?, ?) ON CONFLICT DO UPDATE SET first_name = excluded.first_name"
-    Statement(connect, upsert)(frame([(-13, None), (5, "new")]))
-    assert stored(connect) == [(-20, "O'Shea"), (-13, None), (5, "new")]
-
-
-def test_a_failed_batch_leaves_nothing_and_fails_the_job(frame, connect):
-    insert = Statement(connect, "INSERT INTO names VALUES (?, ?)", batch_size=2, writers=1)
-    with pytest.raises(PythonException, match="UNIQUE"):
-        insert(frame([(1, "a"), (2, "b"), (3, "c"), (1, "again"), (4, "d")]))
-    assert stored(connect) == [(1, "a"), (2, "b")]
+from tests.support import bag, plan_of, stored
 
 
 def test_a_step_starts_and_finishes_once_per_share_of_the_rows(spark):
@@ -83,8 +40,11 @@ def test_a_step_is_closed_after_a_failure(spark, tmp_path):
 
 
 def test_a_mapping_sees_nulls_and_exact_integers_and_runs_once(frame):
+    def two_more(key, name):
+        return key and name and key + 2
+
     rows = frame([(2**62 + 1, "h"), (None, "h"), (4, None)]).repartition(1)
-    mapped = map_values(rows, lambda key, name: key and name and key + 2, ["id", "first_name"], "next", "bigint")
+    mapped = map_values(rows, two_more, ["id", "first_name"], "next", "bigint")
     kept = keep_where(mapped, lambda value: value, ["next"])
     assert plan_of(kept).count("ArrowEvalPython") == 2
     assert bag(kept) == bag([(2**62 + 1, "h", 2**62 + 3)])
@@ -108,7 +68,9 @@ def test_failed_rows_go_whole_to_the_quarantine(frame, any_table):
     assert (key, name, error.split(":")[0]) == (2, "twelve", "ValueError")
 
 
-def test_a_job_with_two_sinks_reads_and_maps_each_row_once(spark, jdbc_table, parquet_table, connect):
+def test_a_job_with_two_sinks_reads_and_maps_each_row_once(
+    spark, jdbc_table, parquet_table, connect
+):
     calls = spark.sparkContext.accumulator(0)
 
     def shout(name):
@@ -116,7 +78,9 @@ def test_a_job_with_two_sinks_reads_and_maps_each_row_once(spark, jdbc_table, pa
         return name.upper()
 
     source, copy = jdbc_table([(key, "h") for key in range(10)]).database, parquet_table([])
-    query = "SELECT * FROM names WHERE id >= %(lower_bound)s AND id < %(upper_bound)s AND id > %(n)s"
+    query = """
+        SELECT * FROM names WHERE id >= %(lower_bound)s AND id < %(upper_bound)s AND id > %(n)s
+    """
     written, _ = run_job(
         source.query_by_key(query, "names", "id", {"n": 6}),
         [lambda rows: map_values(rows, shout, ["first_name"], "first_name", "string")],
