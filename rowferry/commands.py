@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from rowferry.addresses import Addresses
 from rowferry.errors import VerificationError
 from rowferry.jobs import copy, load, merge, related, repair, restartable, seed
-from rowferry.operators import constraints, letters, profile, reconcile
+from rowferry.operators import constraints, letters, profile, reconcile, runs
 from rowferry.plans import balanced, halving, key_profile
 from rowferry.sinks import text
 from rowferry.sources.database import JdbcQuery
@@ -101,7 +101,7 @@ REPORTS: dict[str, Callable] = {
     "drift": profile.approx_copy_drift,
     "reconcile-rows": reconcile.reconcile_rows,
     "reconcile-ranges": reconcile.reconcile_ranges,
-    "lost-and-repeated": reconcile.lost_and_repeated_runs,
+    "lost-and-repeated": runs.lost_and_repeated_runs,
 }
 
 # These read the Parquet files that arrive in a folder.

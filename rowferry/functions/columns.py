@@ -21,3 +21,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, behind a barrier that the optimiser does not copy its expression through.
+
+    Without one, a filter that sinks through a chain of projections doubles in size at every link.
+    """
+    return F.explode(F.array(value))

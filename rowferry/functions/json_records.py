@@ -1,7 +1,6 @@
 """Rows as JSON objects, and strict decoding of such objects against declared column types."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,13 +24,6 @@ _ACCEPTED_KINDS = {
 }
 
 
-class Member(NamedTuple):
-    """One member of a record: its decoded value, and whether it fits its column."""
-
-    value: Column
-    fits: Column
-
-
 def json_record(columns: Sequence[str]) -> Column:
     """A one-line JSON object that pairs each value, nulls included, with its column's name."""
     return F.to_json(F.struct(*map(named, columns)), LOSSLESS_JSON)
@@ -44,36 +36,38 @@ def parse_with_end_mark(line: Column) -> Column:
     string as long as the whole line, which the line cannot hold itself, so it comes second only if
     the line is exactly one value.
     """
-    end_mark = F.repeat(F.lit("x"), F.octet_length(line))
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), end_mark, F.lit('"]')))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), _end_mark(line), F.lit('"]')))
 
 
 def sole_object(parsed: Column, line: Column) -> Column:
     """The members of the line by name, or null unless the line is exactly one JSON object."""
-    second = F.try_variant_get(parsed, "$[1]", "variant")
-    is_end_mark = (F.schema_of_variant(second) == "STRING") & (
-        F.octet_length(second.cast("string")) == F.octet_length(line)
-    )
-    return F.when(is_end_mark, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+    is_alone = F.try_variant_get(parsed, "$[1]", "string") == _end_mark(line)
+    return F.when(is_alone, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+
 
+def has_value(members: Column, name: str) -> Column:
+    """True if there is a member of exactly this name and it is not JSON's null; never null."""
+    member = F.try_element_at(members, F.lit(name))
+    return member.isNotNull() & ~F.is_variant_null(member)
 
-def decode_member(members: Column, field: T.StructField) -> Member:
-    """Decode the member named exactly like ``field``. An absent or null member is null.
+
+def decode_member(members: Column, field: T.StructField) -> Column:
+    """The member named exactly like ``field``; null if it has no value or does not fit the column.
 
     Nothing is coerced: a quoted number does not fit a numeric column, nor ``1.0`` an integer one,
     nor a longer text a ``varchar(n)``.
     """
     member = F.try_element_at(members, F.lit(field.name))
     kind = F.substring_index(F.schema_of_variant(member), "(", 1)
-    limited = isinstance(field.dataType, T.VarcharType)
-    value = F.when(
-        kind.isin(_accepted_kinds(field.dataType)),
-        member.try_cast("string" if limited else field.dataType),
-    )
-    decoded = value.isNotNull()
-    if limited:
-        decoded &= F.length(value) <= field.dataType.length
-    return Member(value, member.isNull() | F.is_variant_null(member) | decoded)
+    is_accepted = kind.isin(_accepted_kinds(field.dataType))
+    if not isinstance(field.dataType, T.VarcharType):
+        return F.when(is_accepted, member.try_cast(field.dataType))
+    text = member.try_cast("string")
+    return F.when(is_accepted & (F.length(text) <= field.dataType.length), text)
+
+
+def _end_mark(line: Column) -> Column:
+    return F.repeat(F.lit("x"), F.octet_length(line))
 
 
 def _accepted_kinds(data_type: T.DataType) -> list[str]:

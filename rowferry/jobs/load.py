@@ -46,10 +46,11 @@ def insert_new_values(rows: DataFrame, table: Table, key: str) -> None:
     ``rows`` has all columns but ``key``. Rows with a null are skipped. A rerun adds nothing.
     """
     columns = without_column(table.schema(), key)
-    offered = rows.toDF(*columns.names).dropna().where(~is_too_long(columns))
-    stored = table.read(key).select(*map(named, columns.names))
-    new = offered.distinct().join(stored.distinct(), columns.names, "left_anti")
-    table.append_generating_key(new, key)
+    offered = rows.toDF(*columns.names).dropna().where(~is_too_long(columns)).distinct()
+    stored = table.read(key).select(*map(named, columns.names)).distinct()
+    # If few values are offered, Spark moves this join into the scan and the table is not shuffled.
+    known = stored.join(offered, columns.names, "left_semi")
+    table.append_generating_key(offered.join(known, columns.names, "left_anti"), key)
 
 
 def load_with_quarantine(rows: DataFrame, table: Table, key: str, quarantine: Table) -> None:

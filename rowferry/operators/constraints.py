@@ -5,8 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import any_of, named
-from rowferry.functions.json_records import decode_member, parse_with_end_mark, sole_object
+from rowferry.functions.columns import any_of, computed_once, named
+from rowferry.functions.json_records import (
+    decode_member,
+    has_value,
+    parse_with_end_mark,
+    sole_object,
+)
 from rowferry.operators.skew import find_hot_keys, repeat_rows
 from rowferry.schemas import Schema, declared, length_limits
 
@@ -75,17 +80,20 @@ def check_json_lines(
     ``bad_<column>`` for the first member that does not fit its column, then ``loaded``. ``reasons``
     gives columns another word than ``bad_<column>``.
     """
-    line, fields = named(column), declared(schema)
-    parsed = lines.withColumn("_members", parse_with_end_mark(line)).withColumn(
-        "_members", sole_object(F.col("_members"), line)
+    line, members, fields = named(column), F.col("_members"), declared(schema)
+    values = F.struct(*(decode_member(members, field).alias(field.name) for field in fields))
+    decoded = (
+        lines.withColumn("_members", parse_with_end_mark(line))
+        .withColumn("_members", sole_object(members, line))
+        .withColumn("_values", computed_once(values))
     )
-    members = {field.name: decode_member(F.col("_members"), field) for field in fields}
-    outcome = F.when(F.col("_members").isNull(), MALFORMED)
-    for name, member in members.items():
-        outcome = outcome.when(~member.fits, (reasons or {}).get(name, f"bad_{name}"))
+    outcome = F.when(members.isNull(), MALFORMED)
+    for name in fields.names:
+        misfits = has_value(members, name) & F.col("_values")[name].isNull()
+        outcome = outcome.when(misfits, (reasons or {}).get(name, f"bad_{name}"))
     loads = F.col(OUTCOME) == LOADED
     return (
-        parsed.withColumn(OUTCOME, outcome.otherwise(LOADED))
-        .withColumns({name: F.when(loads, member.value) for name, member in members.items()})
-        .drop("_members")
+        decoded.withColumn(OUTCOME, outcome.otherwise(LOADED))
+        .withColumns({name: F.when(loads, F.col("_values")[name]) for name in fields.names})
+        .drop("_members", "_values")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from rowferry.functions.columns import named
+from rowferry.functions.columns import computed_once, named
 from rowferry.functions.json_records import LOSSLESS_JSON
 from rowferry.operators.skew import MAX_SLICES, planning_sample, slice_count
 
@@ -46,14 +46,6 @@ class Cuts:
         return rows.withColumn(output, computed_once(node))
 
 
-def computed_once(value: Column) -> Column:
-    """``value``, behind a barrier that later filters are not pushed through.
-
-    A filter that sinks through a chain of projections doubles in size at every link.
-    """
-    return F.explode(F.array(value))
-
-
 def slice_in_order(
     rows: DataFrame, order: Sequence[str], like: DataFrame | None = None, at_least: int = 1
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from rowferry.functions.columns import named, sum_or_zero
 from rowferry.functions.keys import bit_of, bits_up_to, place_in_word, word_of
 from rowferry.operators.ordered import SLICE, Cuts, Running, slice_in_order, with_running
 from rowferry.operators.selection import in_key_range
-from rowferry.operators.skew import find_hot_keys, lookup_join
+from rowferry.operators.skew import lookup_join
 from rowferry.storage import checkpointed
 
 # The most range ends that are made part of a plan: 2 MB of keys.
@@ -108,7 +108,7 @@ class Coverage:
             ["_word"],
             _n_earlier=Running("sum", F.bit_count("_bitmap")),
         )
-        n_in_word = F.bit_count(bits_up_to(F.col("_bitmap"), place_in_word(named(key))))
+        n_in_word = _bits_at_or_below(named(key))
         return lookup_join(worded, swept.drop(SLICE), ["_word"], "left").withColumn(
             "_n_edges", F.coalesce(F.col("_n_earlier") + n_in_word, F.lit(0))
         )
@@ -130,7 +130,7 @@ def range_totals(
     sums = {"n_rows": F.lit(1), **measures}
     usable = F.coalesce(F.col("lower_bound") < F.col("upper_bound"), F.lit(False))
     ends = _ends(ranges.where(usable), range_id).withColumn("is_row", F.lit(False))
-    stretches = _stretches(rows, key, _inline(ends, max_inline), sums)
+    stretches = _stretches(rows, key, ends, _inline(ends, max_inline), sums)
 
     # The range's id is part of the order so that a much-used bound can span several slices.
     order = ["point", "is_row", range_id]
@@ -157,26 +157,33 @@ def range_totals(
     return totals.select(range_id, "n_rows", *bounds, *measures)
 
 
-def _stretches(rows: DataFrame, key: str, cuts: Cuts | None, sums: dict[str, Column]) -> DataFrame:
+def _stretches(
+    rows: DataFrame, key: str, ends: DataFrame, cuts: Cuts | None, sums: dict[str, Column]
+) -> DataFrame:
     """Subtotals of rows that no range end separates, from ``point`` to ``last_key``.
 
-    With the ends at hand that is everything between two of them, and hardly anything is shuffled.
-    Otherwise only the rows of hot keys are summed up, and each other row stands for itself.
+    With the ends at hand as ``cuts``, that is everything between two of them, and hardly anything
+    is shuffled. Otherwise each row looks up the ends in its word, and a stretch stays within that.
     """
-    value = named(key).cast("bigint")
-    single = rows.where(value.isNotNull()).select(
-        value.alias("point"),
-        value.alias("last_key"),
-        *(measure.alias(name) for name, measure in sums.items()),
+    point, value = F.col("point"), named(key).cast("bigint")
+    measured = rows.where(value.isNotNull()).select(
+        value.alias("point"), *(measure.alias(name) for name, measure in sums.items())
     )
-    subtotals = [
-        F.min("point").alias("point"),
-        F.max("point").alias("last_key"),
-        *(F.sum(name).alias(name) for name in sums),
-    ]
     if cuts is not None:
-        located = cuts.locate(single, F.col("point"), "_stretch")
-        return checkpointed(located.groupBy("_stretch").agg(*subtotals).drop("_stretch"))
-    hot = find_hot_keys(single, ["point"])
-    crowded = single.where(hot.test).groupBy(F.col("point").alias("_stretch")).agg(*subtotals)
-    return single.where(~hot.test).union(crowded.drop("_stretch"))
+        grouped = cuts.locate(measured, point, "_stretch").groupBy("_stretch")
+    else:
+        word = word_of(point).alias("_word")
+        marks = ends.groupBy(word).agg(F.bit_or(bit_of(point)).alias("_bitmap"))
+        marked = lookup_join(measured.select("*", word), marks, ["_word"], "left")
+        grouped = marked.groupBy("_word", _bits_at_or_below(point).alias("_stretch"))
+    subtotals = grouped.agg(
+        F.min(point).alias("point"),
+        F.max(point).alias("last_key"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+    return checkpointed(subtotals.select("point", "last_key", *sums))
+
+
+def _bits_at_or_below(key: Column) -> Column:
+    """How many keys in the ``_bitmap`` of this key's word are at or below it."""
+    return F.bit_count(bits_up_to(F.col("_bitmap"), place_in_word(key)))

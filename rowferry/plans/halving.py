@@ -8,17 +8,18 @@ The ranges are then read off the ancestors of those points.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import named, sum_or_zero
-from rowferry.operators.ordered import computed_once
+from rowferry.functions.columns import named
 from rowferry.operators.ranges import Coverage
 from rowferry.plans.key_profile import key_bounds
 from rowferry.sources.memory import from_rows
 from rowferry.storage import checkpointed
 
-_RANGE_COLUMNS = "lower_bound bigint, upper_bound bigint, split_depth int, n_rows bigint"
+_BOUNDS = "lower_bound bigint, upper_bound bigint"
 # The first pass goes this far below the depth at which evenly spread keys would fit.
 _SPARE_LEVELS = 5
 _LATER_LEVELS = 12
@@ -34,7 +35,7 @@ def split_until_fit(rows: DataFrame, key: str, limit: int) -> DataFrame:
     [(n_rows, _, lowest, highest)] = key_bounds(keys, "key").collect()
     if n_rows <= limit or lowest == highest:
         whole = [(lowest, highest + 1, 0, n_rows)] if n_rows else []
-        return from_rows(rows.sparkSession, whole, _RANGE_COLUMNS)
+        return from_rows(rows.sparkSession, whole, f"{_BOUNDS}, split_depth int, n_rows bigint")
     root = (lowest, highest + 1)
     first_depth = (n_rows // max(limit, 1)).bit_length() + _SPARE_LEVELS
     return _final_ranges(_weighted_points(keys, root, limit, first_depth), root, limit)
@@ -42,77 +43,62 @@ def split_until_fit(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 def _weighted_points(keys: DataFrame, root: tuple[int, int], limit: int, depth: int) -> DataFrame:
     """One ``key`` with ``n_rows`` per cell that needs no closer look, good down to ``levels``."""
-    deepest = _deepest(root)
+    deepest = (root[1] - root[0] - 1).bit_length()
     overfull = F.col("n_rows") > limit
-    crowded = overfull & (F.col("key") < F.col("last_key"))
+    crowded = overfull & (F.col("spread") > 0)
     settled = []
     while True:
         depth = min(depth, deepest)
         cells = checkpointed(
-            _descend(keys, root, depth)
-            .groupBy("lower_bound", "upper_bound")
-            .agg(
+            keys.groupBy(_range_at(root, F.lit(depth)).alias("cell")).agg(
                 F.min("key").alias("key"),
-                F.max("key").alias("last_key"),
+                (F.max("key") - F.min("key")).alias("spread"),
                 F.count("*").alias("n_rows"),
             )
         )
         levels = F.when(overfull, deepest).otherwise(depth)
         settled.append(cells.where(~crowded).select("key", "n_rows", levels.alias("levels")))
-        remaining = Coverage.of_disjoint(cells.where(crowded)) if depth < deepest else None
-        if remaining is None or remaining.is_empty:
+        [(widest,)] = cells.where(crowded).agg(F.max("spread")).collect()
+        if widest is None:
             return reduce(DataFrame.union, settled)
-        keys, depth = remaining.inside(keys, "key"), depth + _LATER_LEVELS
+        keys = Coverage.of_disjoint(cells.where(crowded).select("cell.*")).inside(keys, "key")
+        # Levels whose ranges are wider than any remaining cluster of keys would tell nothing new.
+        depth = max(depth, deepest - widest.bit_length()) + _LATER_LEVELS
 
 
 def _final_ranges(points: DataFrame, root: tuple[int, int], limit: int) -> DataFrame:
-    lower, upper, n_rows = F.col("lower_bound"), F.col("upper_bound"), F.col("n_rows")
-    middle = _middle(lower, upper)
-    gets_cut = (n_rows > limit) & (lower < upper - 1)
-    paths = points.withColumn("depth", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
-    cut = (
-        _descend(paths, root, _deepest(root), stop_at=F.col("depth"))
-        .groupBy("depth", lower, upper)
-        .agg(
-            F.sum(n_rows).alias("n_rows"),
-            sum_or_zero(F.when(F.col("key") < middle, n_rows)).alias("n_left"),
-        )
-        .where(gets_cut)
-    )
-    depth, n_left = F.col("depth") + 1, F.col("n_left")
-    halves = F.stack(F.lit(2), lower, middle, depth, n_left, middle, upper, depth, n_rows - n_left)
-    children = cut.select(halves.alias("lower_bound", "upper_bound", "split_depth", "n_rows"))
-    return children.where((n_rows > 0) & ~gets_cut)
-
-
-def _descend(
-    rows: DataFrame, root: tuple[int, int], levels: int, stop_at: Column | None = None
-) -> DataFrame:
-    """Add the bounds of the range that holds ``key`` after ``levels`` halvings, or ``stop_at``."""
-    lower, upper = F.col("lower_bound"), F.col("upper_bound")
-    middle = _middle(lower, upper)
-    goes_right = F.col("key") >= middle
-    kept = rows.columns
-    rows = rows.withColumns(
-        {"lower_bound": F.lit(root[0]).cast("bigint"), "upper_bound": F.lit(root[1]).cast("bigint")}
+    """The ranges on the points' paths that are not cut although their parents are."""
+
+    def gets_cut(bounds: str, n_rows: str) -> Column:
+        is_wide = F.col(bounds)["lower_bound"] < F.col(bounds)["upper_bound"] - 1
+        return is_wide & (F.col(n_rows) > limit)
+
+    depth = F.col("split_depth")
+    parent, own = _range_at(root, depth - 1).alias("parent"), _range_at(root, depth).alias("own")
+    return (
+        points.withColumn("split_depth", F.explode(F.sequence(F.lit(1), "levels")))
+        .groupBy(depth, parent, own)
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .withColumn("n_in_parent", F.sum("n_rows").over(Window.partitionBy(depth, "parent")))
+        .where(gets_cut("parent", "n_in_parent") & ~gets_cut("own", "n_rows"))
+        .select("own.*", depth, "n_rows")
     )
-    for level in range(levels):
-        moves = F.lit(True) if stop_at is None else stop_at > level
-        rows = rows.withColumns(
-            {
-                "lower_bound": F.when(moves & goes_right, middle).otherwise(lower),
-                "upper_bound": F.when(moves & ~goes_right, middle).otherwise(upper),
-            }
-        )
-    bounds = computed_once(F.struct(lower, upper)).alias("bounds")
-    return rows.select(*kept, bounds).select(*kept, "bounds.*")
 
 
-def _middle(lower: Column, upper: Column) -> Column:
-    """``lower + (upper - lower) // 2`` in a form that cannot overflow."""
-    return lower.bitwiseAND(upper) + F.shiftright(lower.bitwiseXOR(upper), 1)
+def _range_at(root: tuple[int, int], depth: Column) -> Column:
+    """The bounds of the range that holds ``key`` after ``depth`` halvings of ``root``.
 
+    Spark has no compiled loop, and NumPy beats a chain of up to 64 projections.
+    """
 
-def _deepest(root: tuple[int, int]) -> int:
-    """The depth by which every range has width 1."""
-    return (root[1] - root[0] - 1).bit_length()
+    def descend(key_batch: pa.Array, depth_batch: pa.Array) -> pa.Array:
+        keys, depths = key_batch.to_numpy(), depth_batch.to_numpy()
+        lower, upper = (np.full_like(keys, bound) for bound in root)
+        for level in range(depths.max(initial=0)):
+            # This is lower + (upper - lower) // 2 in a form that cannot overflow.
+            middle, moves = (lower & upper) + ((lower ^ upper) >> 1), level < depths
+            lower = np.where(moves & (keys >= middle), middle, lower)
+            upper = np.where(moves & (keys < middle), middle, upper)
+        return pa.StructArray.from_arrays([lower, upper], ["lower_bound", "upper_bound"])
+
+    return F.arrow_udf(descend, _BOUNDS)("key", depth)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.jobs import repair
-from rowferry.operators import profile, reconcile
+from rowferry.operators import profile, reconcile, runs
 from rowferry.operators.constraints import dangling_keys
 from rowferry.operators.skew import lookup_join
 from rowferry.queries.workspace import Workspace
@@ -71,8 +71,8 @@ FROM runs WHERE n_copies <> 1 GROUP BY n_copies, run
 
 def lost_and_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of source rows that earlier loads lost or wrote more than once."""
-    runs = reconcile.lost_and_repeated_runs(*_source_and_target(spark, data_dir), "id")
-    return runs.withColumnsRenamed({"first_key": "first_id", "last_key": "last_id"})
+    found = runs.lost_and_repeated_runs(*_source_and_target(spark, data_dir), "id")
+    return found.withColumnsRenamed({"first_key": "first_id", "last_key": "last_id"})
 
 
 def approx_copy_drift(spark: SparkSession, data_dir: str) -> DataFrame:

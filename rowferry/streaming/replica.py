@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.jobs.restartable import copy_resumable
 from rowferry.operators.changes import DEFAULT_LOG, ChangeLog, latest_changes, overlaid
-from rowferry.operators.reconcile import count_differing
+from rowferry.operators.reconcile import checksums_agree
 from rowferry.sources.base import Source
 from rowferry.streaming.portions import drain, for_each_portion
 from rowferry.tables.base import Load, Table
@@ -72,21 +72,21 @@ def copy_live_source(
     plan: Table,
     checkpoint: str,
     n_ranges: int = 16,
-) -> int:
-    """Copy a source that is being written to, catch up, and return the rows that still differ.
+) -> bool:
+    """Copy a source that is being written to, follow its feed, and tell if the copy has caught up.
 
     The feed must start before the copy does and carry whole rows. Key ranges may then be read at
     different moments: a key that changes meanwhile ends at its latest change whichever state was
     copied, and all other keys were right when read.
 
     Call this repeatedly; the copy is done once and later calls only follow the feed. To switch
-    over, pause the writers and call it until it returns 0. ``replica.rows`` then equals the source.
+    over, pause the writers and call it until it says yes. ``replica.rows`` then equals the source.
     """
     key = replica.log.key
     copy_resumable(source, replica.rows, key, plan, n_ranges)
     drain(follow_changes(feed, replica, checkpoint))
-    n_differing = count_differing(source.read(key), replica.read())
-    if not n_differing:
+    caught_up = checksums_agree(source.read(key), replica.read())
+    if caught_up:
         replica.settle()
-    logger.info("%s is %d rows away from %s", replica.rows, n_differing, source)
-    return n_differing
+    logger.info("%s %s %s", replica.rows, "equals" if caught_up else "is behind", source)
+    return caught_up

@@ -3,13 +3,14 @@
 import random
 from bisect import bisect_left
 from collections import defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from rowferry.operators.key_sets import missing_keys, rows_with_keys
 from rowferry.operators.ranges import Coverage, range_totals, requested_ranges
+from rowferry.operators.runs import lost_and_repeated_runs
 from rowferry.operators.selection import in_key_range
 from rowferry.plans.balanced import balanced_key_ranges, ranges_of_size
 from rowferry.plans.halving import split_until_fit
@@ -98,6 +99,19 @@ def test_missing_keys_pick_the_rows_that_a_target_lacks(frame, keys):
     assert bag(lacking) == bag((key,) for key in ids - set(loaded))
 
 
+@pytest.mark.parametrize("batch", [1, 100])
+def test_runs_match_a_walk_along_the_source(frame, keys, batch):
+    ids = sorted(set(present(keys)))
+    copies = {key: [0, 1, 2, 2, 0, 0, 3, 1][place // batch % 8] for place, key in enumerate(ids)}
+    loaded = [key for key in ids for _ in range(copies[key])] + [None, 2**63 - 1] * 2
+    loaded += [key + 1 for key in ids[::9] if key + 1 not in copies] * 2
+    source, target = (frame([(key,) for key in side], "id bigint") for side in (ids, loaded))
+    runs = [(n, list(run)) for n, run in groupby(ids, copies.get) if n != 1]
+    assert bag(lost_and_repeated_runs(source, target, "id")) == bag(
+        (run[0], run[-1], len(run), n) for n, run in runs
+    )
+
+
 def made_up_requests(ids):
     near = random.Random(5)
     requests = [(None, 5, None), (5, None, None), (9, 3, None), (0, 9, 2**63 - 1), (0, 1, None)]

@@ -144,7 +144,7 @@ def test_a_live_source_is_caught_up_with(feed, frame, parquet_table, monkeypatch
         source.replace(frame(list(state.items())))
 
     monkeypatch.setattr(copy.rows, "append", append_while_the_source_changes)
-    assert replica.copy_live_source(source, changes.stream, copy, plan, changes.checkpoint, 4) > 0
+    assert not replica.copy_live_source(source, changes.stream, copy, plan, changes.checkpoint, 4)
     changes.send(held_back)
-    assert replica.copy_live_source(source, changes.stream, copy, plan, changes.checkpoint, 4) == 0
+    assert replica.copy_live_source(source, changes.stream, copy, plan, changes.checkpoint, 4)
     assert bag(copy.rows.read()) == bag(state.items())
