@@ -2,13 +2,18 @@
 
 import json
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame
 
 from rowferry.addresses import Addresses
+from rowferry.batches import travel_with_tasks
 from rowferry.errors import VerificationError
-from rowferry.jobs import copy, load, merge, related, repair, restartable, seed
+from rowferry.jobs import copy, load, merge, related, repair, restartable, seed, user_job
 from rowferry.operators import constraints, letters, profile, reconcile, runs
 from rowferry.plans import balanced, halving, key_profile
 from rowferry.sinks import text
+from rowferry.sinks.statement import Statement, Written
 from rowferry.sources.database import JdbcQuery
 from rowferry.streaming import loads, replica, totals
 from rowferry.tables.base import Table
@@ -44,6 +49,29 @@ def copy_tables(
     return reports
 
 
+def run_job(
+    addresses: Addresses,
+    rows: DataFrame,
+    connect: str,
+    statements: Sequence[str],
+    steps: Sequence[str] = (),
+) -> list[Written]:
+    """Pass rows through your own steps, and apply each of your SQL statements to every result row.
+
+    Give functions as MODULE:NAME. ``connect`` opens a DB-API connection to the target, and each
+    step takes and returns a DataFrame.
+    """
+    opener, limits = _users_function(connect), (addresses.batch_size, addresses.writers)
+    sinks = [Statement(opener, sql, *limits, repeatable=not addresses.staged) for sql in statements]
+    return user_job.run_job(rows, [_users_function(step) for step in steps], sinks)
+
+
+def _users_function(name: str) -> Callable:
+    function = resolve_name(name)
+    travel_with_tasks(name.partition(":")[0])
+    return function
+
+
 JOBS: dict[str, Callable] = {
     "copy": copy.copy_table,
     "copy-and-analyze": copy.copy_and_analyze,
@@ -60,6 +88,7 @@ JOBS: dict[str, Callable] = {
     "copy-sample": related.copy_sample,
     "copy-rekeyed": related.copy_rekeyed,
     "refresh": copy.copy_full_refresh,
+    "run": run_job,
     "seed": seed.seed_table,
     "seed-then-copy": seed.seed_then_copy,
     "load": load.create_and_load,

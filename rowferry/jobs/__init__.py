@@ -1 +1,5 @@
-"""Jobs from sources to tables. Each runs when called, on database and Parquet tables alike."""
+"""Jobs from sources to tables. Each runs when called, on database and Parquet tables alike.
+
+A job that appends adds its rows again when it is rerun, unless it is given a `Load`: then each of
+its tables takes the rows once, wherever an earlier attempt stopped.
+"""

@@ -22,20 +22,22 @@ from rowferry.plans.key_profile import key_summary
 from rowferry.sinks.routing import route
 from rowferry.sinks.text import write_lines
 from rowferry.sources.base import Source
-from rowferry.tables.base import Table
+from rowferry.tables.base import Load, Table
 
 log = logging.getLogger(__name__)
 
 
-def copy_table(source: Source, target: Table, key: str) -> None:
+def copy_table(source: Source, target: Table, key: str, load: Load | None = None) -> None:
     """Append every source row to an existing target, whether or not it has the row already."""
-    target.append(source.read(key))
+    target.append(source.read(key), load)
     log.info("copied %s to %s", source, target)
 
 
-def copy_above(source: Source, target: Table, key: str, threshold: int | None) -> None:
+def copy_above(
+    source: Source, target: Table, key: str, threshold: int | None, load: Load | None = None
+) -> None:
     """Append the rows whose key is strictly above ``threshold``. No others leave the source."""
-    target.append(source.read(key, above=threshold))
+    target.append(source.read(key, above=threshold), load)
     log.info("copied %s above %s to %s", source, threshold, target)
 
 
@@ -75,15 +77,18 @@ def copy_routed(
     no_text: Table,
     letter: str = "h",
     output: str = "n_h",
+    load: Load | None = None,
 ) -> None:
     """Add each row's count of ``letter`` and send it to a table by that: above 0, 0 or null."""
     counted = source.read(key).withColumn(output, count_letter(named(column), letter))
-    route(counted, named(output) > 0, {True: hits, False: no_hits, None: no_text})
+    route(counted, named(output) > 0, {True: hits, False: no_hits, None: no_text}, load)
 
 
-def copy_requested_ranges(source: Source, target: Table, key: str, requests: DataFrame) -> None:
+def copy_requested_ranges(
+    source: Source, target: Table, key: str, requests: DataFrame, load: Load | None = None
+) -> None:
     """Append the rows that at least one of the range ``requests`` asks for, each row once."""
-    target.append(Coverage.of(requested_ranges(requests)).inside(source.read(key), key))
+    target.append(Coverage.of(requested_ranges(requests)).inside(source.read(key), key), load)
 
 
 def copy_full_refresh(source: Source, target: Table, key: str) -> None:

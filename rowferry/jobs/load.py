@@ -22,10 +22,12 @@ from rowferry.sinks.routing import route
 from rowferry.tables.base import Load, Table
 
 
-def create_and_load(rows: DataFrame, table: Table, schema: Schema | None = None) -> bool:
+def create_and_load(
+    rows: DataFrame, table: Table, schema: Schema | None = None, load: Load | None = None
+) -> bool:
     """Append ``rows``, first creating the table if it is absent. Tell whether it was created."""
     was_created = table.create(schema or rows.schema)
-    table.append(rows)
+    table.append(rows, load)
     return was_created
 
 
@@ -53,14 +55,16 @@ def insert_new_values(rows: DataFrame, table: Table, key: str) -> None:
     table.append_generating_key(offered.join(known, columns.names, "left_anti"), key)
 
 
-def load_with_quarantine(rows: DataFrame, table: Table, key: str, quarantine: Table) -> None:
+def load_with_quarantine(
+    rows: DataFrame, table: Table, key: str, quarantine: Table, load: Load | None = None
+) -> None:
     """Fill an empty table whose primary key is ``key``; refused rows keep their ``outcome``."""
     columns = table.schema()
-    if table.count():
+    if not table.has_load(load) and table.count():
         raise ValueError(f"{table} already holds rows, whose keys these could repeat")
     checked = check_primary_key(rows.toDF(*columns.names), key, columns)
     quarantine.create(checked.schema)
-    route(checked, F.col(OUTCOME) == LOADED, {True: table, False: quarantine})
+    route(checked, F.col(OUTCOME) == LOADED, {True: table, False: quarantine}, load)
 
 
 def load_json_lines(
@@ -70,6 +74,7 @@ def load_json_lines(
     table: Table,
     quarantine: Table,
     reasons: Mapping[str, str] | None = None,
+    load: Load | None = None,
 ) -> None:
     """Decode the JSON in ``column`` against ``schema``; other lines keep their ``outcome``.
 
@@ -81,7 +86,7 @@ def load_json_lines(
     loads = F.col(OUTCOME) == LOADED
     if column not in table.schema().names:
         checked = checked.withColumn(column, F.when(~loads, named(column)))
-    route(checked, loads, {True: table, False: quarantine})
+    route(checked, loads, {True: table, False: quarantine}, load)
 
 
 def accumulate_counts(rows: DataFrame, column: str, counts: Table, load: Load) -> None:

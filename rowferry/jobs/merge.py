@@ -49,7 +49,7 @@ def apply_changes(
 
     Strict statements can act differently the second time, so name a ``load`` if this may be rerun.
     """
-    table.schema()
+    table.require()
     quarantine.create(changes.schema)
     quarantine.append(changes.where(~log.is_valid()), load)
     table.rewrite(lambda rows: replayed(rows, changes, log), log.key, load)

@@ -18,7 +18,7 @@ from rowferry.operators.skew import lookup_join
 from rowferry.schemas import fit_by_position
 from rowferry.sources.base import Source
 from rowferry.storage import scratch
-from rowferry.tables.base import Table
+from rowferry.tables.base import Load, Table
 
 
 class Family(NamedTuple):
@@ -71,24 +71,38 @@ def copy_sample(
         create_and_load(children, child_target, family.children.schema())
 
 
-def copy_rekeyed(family: Family, parent_target: Table, child_target: Table, key_map: Table) -> None:
+def copy_rekeyed(
+    family: Family,
+    parent_target: Table,
+    child_target: Table,
+    key_map: Table,
+    load: Load | None = None,
+) -> None:
     """Append the parents to a target under new keys, and copy the children pointing at those.
 
-    New keys follow the target's largest, in the order of the old ones. ``key_map`` receives
-    ``old_key`` and ``new_key``. A child without a parent gets a null foreign key.
+    New keys follow the target's largest, in the order of the old ones. The content of ``key_map``
+    becomes this copy's ``old_key`` and ``new_key``. A child without a parent gets a null.
     """
-    earlier = parent_target.max_key(family.key) or 0
-    numbered = number_in_order(family.read_parents(), family.key, "new_key", first=earlier + 1)
+    if not parent_target.has_load(load):
+        _append_rekeyed_parents(family, parent_target, key_map, load)
+    lookup = key_map.read("old_key").withColumnRenamed("old_key", family.foreign_key)
+    repointed = lookup_join(family.read_children(), lookup, [family.foreign_key], "left")
+    create_and_load(_with_new_key(repointed, family.foreign_key), child_target, load=load)
+
+
+def _append_rekeyed_parents(
+    family: Family, target: Table, key_map: Table, load: Load | None
+) -> None:
+    first = (target.max_key(family.key) or 0) + 1
+    numbered = number_in_order(family.read_parents(), family.key, "new_key", first)
     moved = _with_new_key(numbered.withColumn("old_key", named(family.key)), family.key)
-    columns = StructType([*parent_target.schema(), moved.schema["old_key"]])
-    with scratch(parent_target.spark) as folder:
+    columns = StructType([*target.schema(), moved.schema["old_key"]])
+    with scratch(target.spark) as folder:
         staged = folder.stage(fit_by_position(moved, columns))
         pairs = staged.read().select("old_key", named(family.key).alias("new_key"))
-        create_and_load(pairs, key_map)
-        parent_target.append_staged(staged)
-    lookup = key_map.read("new_key", above=earlier).withColumnRenamed("old_key", family.foreign_key)
-    repointed = lookup_join(family.read_children(), lookup, [family.foreign_key], "left")
-    create_and_load(_with_new_key(repointed, family.foreign_key), child_target)
+        key_map.create(pairs.schema)
+        key_map.replace(pairs)
+        target.append_staged(staged, load)
 
 
 def _with_new_key(rows: DataFrame, column: str) -> DataFrame:

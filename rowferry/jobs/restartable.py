@@ -28,7 +28,7 @@ def copy_resumable(
     The first call stores the ranges in ``plan``. The target records each range together with its
     rows, so a range is either finished, and then never read again, or has left nothing behind.
     """
-    target.schema()
+    target.require()
     ranges = _planned_ranges(source, key, plan, n_ranges)
     for copy_id, range_no, above, up_to in ranges:
         load = Load(copy_id, range_no)

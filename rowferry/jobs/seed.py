@@ -17,7 +17,6 @@ def seed_table(
 
     The names are made on the executors. With a ``seed`` they can be drawn again, also in SQL.
     """
-    table.schema()
     spark = table.spark
     n_tasks = max(spark.sparkContext.defaultParallelism, n_names // _NAMES_PER_TASK)
     if seed is None:

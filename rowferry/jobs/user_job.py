@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 from rowferry.operators.user_code import ERROR_TEXT, try_map_values
 from rowferry.sinks.routing import route
 from rowferry.storage import scratch
-from rowferry.tables.base import Table
+from rowferry.tables.base import Load, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame], Any]
@@ -40,6 +40,7 @@ def map_with_quarantine(
     data_type: DataType | str,
     results: Table,
     quarantine: Table,
+    load: Load | None = None,
 ) -> None:
     """Store ``output = function(*inputs)`` per row, and set aside the rows on which it fails.
 
@@ -48,4 +49,4 @@ def map_with_quarantine(
     """
     attempted = try_map_values(rows, function, inputs, output, data_type)
     quarantine.create(attempted.drop(output).schema)
-    route(attempted, F.col(ERROR_TEXT).isNull(), {True: results, False: quarantine})
+    route(attempted, F.col(ERROR_TEXT).isNull(), {True: results, False: quarantine}, load)

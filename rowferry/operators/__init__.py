@@ -1 +1 @@
-"""Steps from DataFrame to DataFrame. They store nothing and chain with ``DataFrame.transform``."""
+"""Steps from DataFrame to DataFrame. They change no table, and chain with ``transform``."""

@@ -42,7 +42,9 @@ def planning_sample(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that outweigh one slice of ``rows``. There are at most `MAX_SLICES`."""
     slices = slice_count(rows.sparkSession)
-    probe = named(keys[0]) if len(keys) == 1 else F.xxhash64(*map(named, keys))
+    # A hash depends on the type, and the test may be used on a table with wider or narrower keys.
+    typed = [named(name).try_cast(rows.schema[name].dataType) for name in keys]
+    probe = typed[0] if len(keys) == 1 else F.xxhash64(*typed)
     sample, size = planning_sample(rows.select(probe.alias("probe")), slices * _SAMPLED_PER_SLICE)
     frequent = sample.groupBy("probe").count().where(F.col("count") > max(size / slices, 1))
     values = [row.probe for row in frequent.limit(slices).collect()]

@@ -142,6 +142,13 @@ class Database:
         """The columns of a relation, spelt as the database spells them."""
         return self.spark.read.jdbc(self.url, relation, properties=self.properties).schema
 
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, such as DDL, in one transaction."""
+        with self.transaction() as connection:
+            cursor = connection.createStatement()
+            for statement in statements:
+                cursor.execute(statement)
+
     @contextmanager
     def transaction(self) -> Iterator:
         """A ``java.sql.Connection`` for control statements, committed if the block succeeds."""

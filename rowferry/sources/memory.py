@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.batches import to_arrow_table
 from rowferry.schemas import Schema, without_limits
@@ -20,3 +21,9 @@ def from_values(
 ) -> DataFrame:
     """A one-column dataset of bare values, ready for any sink."""
     return from_rows(spark, [(value,) for value in values], f"value {data_type}").toDF(column)
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty dataset, which the optimiser removes from any plan."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in without_limits(schema)]
+    return spark.range(1).select(nulls).limit(0)

@@ -1,13 +1,11 @@
 """Appending a stream to tables without losing or repeating a row across restarts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowferry.functions.columns import named
 from rowferry.jobs.load import load_with_generated_keys
 from rowferry.operators.letters import letter_hits
-from rowferry.streaming.portions import for_each_portion
+from rowferry.streaming.portions import for_each_portion, not_yet_in
 from rowferry.tables.base import Load, Table
 
 
@@ -41,19 +39,9 @@ def load_stream_with_generated_keys(
 
 
 def land_once(stream: DataFrame, table: Table, key: str, checkpoint: str) -> DataStreamWriter:
-    """Append one row per value of a never-null integer ``key``, however far apart repeats arrive.
-
-    No watermark could allow for that, and a state store would grow into a second copy of all keys.
-    Each portion is checked against the table itself, reading only the key column and only the
-    stretch of keys that the portion spans.
-    """
+    """Append one row per value of a never-null ``key``, however far apart its repeats arrive."""
 
     def handle(rows: DataFrame, load: Load) -> None:
-        [(lowest, highest)] = rows.agg(F.min(named(key)), F.max(named(key))).collect()
-        if lowest is None:
-            return
-        landed = table.read(key).where(named(key).between(lowest, highest)).select(named(key))
-        new = rows.distinct().join(landed, key, "left_anti")
-        table.append(new.select(*map(named, rows.columns)), load)
+        table.append(not_yet_in(table, rows, key), load)
 
     return for_each_portion(stream, handle, checkpoint)

@@ -7,50 +7,48 @@ from pyspark.sql.streaming import DataStreamWriter
 from rowferry.functions.columns import named, sum_or_zero
 from rowferry.functions.letters import count_letter
 from rowferry.operators.changes import DEFAULT_LOG, INSERT, UPDATE, ChangeLog
-from rowferry.streaming.portions import for_each_portion
+from rowferry.storage import scratch
+from rowferry.streaming.portions import for_each_portion, not_yet_in
 from rowferry.tables.base import Load, Table
 
 
-def hourly_letter_totals(
-    changes: DataFrame, column: str, letter: str = "h", log: ChangeLog = DEFAULT_LOG
-) -> DataFrame:
-    """Per clock hour: inserts and updates, those that have ``letter``, and its occurrences.
-
-    Each change counts once. This works on a table as well as on a stream.
-    """
-    counted = changes.where(named(log.kind).isin(INSERT, UPDATE)).select(
-        named(log.number), named(log.time), count_letter(named(column), letter).alias("n")
-    )
-    # Unlike date_trunc, a window leaves a timestamp without time zone as it is.
-    return (
-        counted.dropDuplicates([log.number])
-        .groupBy(F.window(named(log.time), "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_changes"),
-            F.count_if(F.col("n") > 0).alias("n_hits"),
-            sum_or_zero("n").alias("n_letters"),
-        )
-    )
-
-
 def keep_hourly_letter_totals(
     changes: DataFrame,
-    table: Table,
+    totals: Table,
+    counted: Table,
     column: str,
     checkpoint: str,
     letter: str = "h",
     log: ChangeLog = DEFAULT_LOG,
 ) -> DataStreamWriter:
-    """Keep ``table`` at the `hourly_letter_totals` of all changes so far.
+    """Keep per clock hour: inserts and updates, those that have ``letter``, and its occurrences.
 
-    There is no watermark, because a change counts in its own hour however late it is. Spark's state
-    thus holds one number per change; use the RocksDB state store for a large feed.
+    A change counts once and in its own hour, however late or often it arrives. For that,
+    ``counted`` holds the numbers of the changes so far. Both tables are created if absent.
     """
-    totals = hourly_letter_totals(changes, column, letter, log)
-    table.create(totals.schema)
+    # Unlike date_trunc, a window leaves a timestamp without time zone as it is.
+    written = changes.where(named(log.kind).isin(INSERT, UPDATE)).select(
+        named(log.number).alias("number"),
+        F.window(named(log.time), "1 hour")["start"].alias("hour_start"),
+        count_letter(named(column), letter).alias("n"),
+    )
+    totals.create(_per_hour(written).schema)
+    counted.create(written.select("number").schema)
 
-    def handle(changed_hours: DataFrame, _: Load) -> None:
-        # Totals only grow, so the greater of two is the newer, and a replay changes nothing.
-        table.rewrite(lambda stored: stored.union(changed_hours).groupBy("hour_start").max())
+    def handle(portion: DataFrame, load: Load) -> None:
+        with scratch(portion.sparkSession) as folder:
+            new = folder.stage(not_yet_in(counted, portion, "number"))
+            added = _per_hour(new.read())
+            # The totals go first: until they have the portion, its changes must look new.
+            totals.rewrite(lambda old: old.union(added).groupBy("hour_start").sum(), load=load)
+            counted.append_staged(new, load)
 
-    return for_each_portion(totals, handle, checkpoint).outputMode("update")
+    return for_each_portion(written, handle, checkpoint)
+
+
+def _per_hour(written: DataFrame) -> DataFrame:
+    return written.groupBy("hour_start").agg(
+        F.count("*").alias("n_changes"),
+        F.count_if(F.col("n") > 0).alias("n_hits"),
+        sum_or_zero("n").alias("n_letters"),
+    )

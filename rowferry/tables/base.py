@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rowferry.errors import VerificationError
+from rowferry.errors import MissingTableError, VerificationError
 from rowferry.functions.columns import named
 from rowferry.schemas import Schema
 from rowferry.sources.base import Source
@@ -68,6 +68,11 @@ class Table(Source):
     def last_load(self, name: str) -> int | None:
         """The highest number recorded for loads of this name."""
 
+    def require(self) -> None:
+        """Raise `MissingTableError` unless the table is there."""
+        if not self.exists():
+            raise MissingTableError(f"{self} does not exist")
+
     def has_load(self, load: Load | None) -> bool:
         """Tell whether this load has taken effect already."""
         if load is None:

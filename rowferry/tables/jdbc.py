@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType, VarcharType
 
-from rowferry.errors import MissingTableError, VerificationError
+from rowferry.errors import VerificationError
 from rowferry.functions.columns import named
 from rowferry.operators.reconcile import differing_keys
 from rowferry.operators.skew import lookup_join
@@ -17,7 +17,7 @@ from rowferry.schemas import Schema, declared, fit_by_position, length_limits, w
 from rowferry.sources import sql_text
 from rowferry.sources.base import KeyBounds
 from rowferry.sources.database import Database, spoken_name
-from rowferry.sources.memory import from_rows
+from rowferry.sources.memory import no_rows
 from rowferry.storage import scratch
 from rowferry.tables.base import Load, Table
 
@@ -183,8 +183,7 @@ class JdbcTable(Table):
         return JdbcTable(self.database, qualifiers + dot + name)
 
     def _stored_schema(self) -> StructType:
-        if not self.exists():
-            raise MissingTableError(f"{self} does not exist")
+        self.require()
         return self.database.stored_schema(self.name)
 
     def _create_plain(self, schema: StructType) -> None:
@@ -193,7 +192,7 @@ class JdbcTable(Table):
             stored = StructType(
                 [StructField(_as_stored(catalog, field.name), field.dataType) for field in schema]
             )
-        writer = from_rows(self.spark, [], stored).write
+        writer = no_rows(self.spark, stored).write
         if limits := length_limits(stored):
             types = ", ".join(f"`{name}` VARCHAR({n})" for name, n in limits.items())
             writer = writer.option("createTableColumnTypes", types)
@@ -210,7 +209,7 @@ class JdbcTable(Table):
             if field.name == key:
                 column += " GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
             columns.append(column)
-        self._execute([f"CREATE TABLE {self.name} ({', '.join(columns)})"])
+        self.database.execute(f"CREATE TABLE {self.name} ({', '.join(columns)})")
 
     def _as_spelt(self, rows: DataFrame) -> DataFrame:
         """``rows`` under the database's spelling of the column names."""
@@ -236,7 +235,7 @@ class JdbcTable(Table):
         names = ", ".join(mark + name.replace(mark, mark * 2) + mark for name in rows.columns)
         with self._staging(rows) as staging:
             insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
-            self._execute([*self._ledger_entry(load), *first, insert])
+            self.database.execute(*self._ledger_entry(load), *first, insert)
 
     @contextmanager
     def _staging(self, kept: DataFrame) -> Iterator[str]:
@@ -252,7 +251,7 @@ class JdbcTable(Table):
                     return
                 log.warning("a retried task repeated rows meant for %s; staging them again", self)
             finally:
-                self._execute([f"DROP TABLE {staging.name}"])
+                self.database.execute(f"DROP TABLE {staging.name}")
         raise VerificationError(f"the rows for {self} could not be staged exactly once")
 
     def _ledger_entry(self, load: Load | None) -> list[str]:
@@ -261,16 +260,10 @@ class JdbcTable(Table):
             return []
         ledger = self._sibling(LEDGER)
         if not ledger.exists():
-            self._execute([f"CREATE TABLE {ledger.name} ({_LEDGER_COLUMNS})"])
+            self.database.execute(f"CREATE TABLE {ledger.name} ({_LEDGER_COLUMNS})")
         entry = sql_text.literal((self._ledger_name, *load), self.database.dialect)
         return [f"INSERT INTO {ledger.name} VALUES {entry}"]
 
-    def _execute(self, statements: list[str]) -> None:
-        with self.database.transaction() as connection:
-            cursor = connection.createStatement()
-            for statement in statements:
-                cursor.execute(statement)
-
 
 def _as_stored(catalog, name: str) -> str:
     """An unquoted name as the database keeps it."""

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rowferry import storage
-from rowferry.errors import ConcurrentWriteError, MissingTableError
+from rowferry.errors import ConcurrentWriteError
 from rowferry.functions.columns import named
 from rowferry.operators.numbering import number_by_file
 from rowferry.operators.selection import between_keys
 from rowferry.schemas import Schema, declared, fit_by_position, without_column, without_limits
 from rowferry.sources.files import ParquetFiles
+from rowferry.sources.memory import no_rows
 from rowferry.tables.base import Load, Table
 
 
@@ -134,6 +135,8 @@ class ParquetTable(Table):
         return list(self._current().folders)
 
     def _scan(self, version: _Version, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, version.schema)
         return self.spark.read.schema(without_limits(version.schema)).parquet(*folders)
 
     def _new_folder(self) -> str:
@@ -163,8 +166,8 @@ class ParquetTable(Table):
         return stored
 
     def _current(self) -> _Version:
-        if self._known is None and not self.exists():
-            raise MissingTableError(f"{self} does not exist")
+        if self._known is None:
+            self.require()
         number = self._known.number if self._known else 0
         # Versions have no gaps, so growing strides find the last one without listing the folder.
         while self._has_version(number + 1):

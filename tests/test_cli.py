@@ -6,7 +6,7 @@ from rowferry import ParquetTable
 from rowferry.cli import main
 from rowferry.commands import COMMANDS
 from rowferry.errors import VerificationError
-from tests.support import NAMES, ODD_ROWS, bag
+from tests.support import NAMES, ODD_ROWS, bag, stored
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -95,3 +95,17 @@ def test_a_stream_takes_what_has_arrived_since_its_last_run(frame, parquet_table
         frame(rows).write.parquet(inbox, "append")
         main(["stream-land-once", inbox, table.path, "id", progress, "--stream-schema", NAMES])
     assert bag(table.read()) == bag(ODD_ROWS)
+
+
+def test_a_users_module_supplies_the_connection_and_the_steps(
+    parquet_table, connect, monkeypatch, tmp_path
+):
+    (tmp_path / "my_job.py").write_text(
+        "import sqlite3\n"
+        f"def connect(): return sqlite3.connect({connect.args[0]!r}, timeout=60)\n"
+        "def negative(rows): return rows.where('id < 0')\n"
+    )
+    monkeypatch.syspath_prepend(tmp_path)
+    rows, insert = parquet_table(ODD_ROWS).path, "INSERT INTO names VALUES (?, ?)"
+    main(["run", rows, "my_job:connect", insert, "--steps", "my_job:negative"])
+    assert stored(connect) == ODD_ROWS[:3]

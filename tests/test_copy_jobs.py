@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rowferry import Load
 from rowferry.errors import MissingTableError
 from rowferry.functions.letters import ALPHABET
 from rowferry.jobs import copy, related, seed
@@ -78,6 +79,13 @@ def test_readers_and_batch_size_do_not_matter(jdbc_table, readers, batch_size):
     assert bag(target.read()) == bag(ROWS + ODD_ROWS)
 
 
+def test_a_named_copy_can_be_rerun(parquet_table):
+    source, target = parquet_table(ROWS), parquet_table([])
+    for day in ("monday", "monday", "tuesday"):
+        copy.copy_table(source, target, "id", Load(day))
+    assert bag(target.read()) == bag(ROWS * 2)
+
+
 def test_the_threshold_itself_is_not_copied(any_table):
     source, target = any_table(ROWS), any_table([])
     copy.copy_above(source, target, "id", 291)
@@ -132,7 +140,7 @@ def test_several_tables_are_copied_and_a_bad_copy_is_reported(
 ):
     lossy = parquet_table()
     append = lossy.append
-    monkeypatch.setattr(lossy, "append", lambda rows: append(rows.replace("name 5", "name  5")))
+    monkeypatch.setattr(lossy, "append", lambda rows, _: append(rows.replace("name 5", "name  5")))
     reports = copy.copy_tables(
         [
             copy.TableCopy("sound", parquet_table(ROWS * 2), jdbc_table(), "id"),
@@ -169,11 +177,14 @@ def test_a_sample_is_repeatable_and_has_no_orphans(parquet_table, large_tables):
     assert samples[0] == samples[1] != samples[2]
 
 
-def test_rekeying_writes_parents_children_and_the_key_map(any_table):
+def test_rekeying_writes_parents_children_and_key_map_once_despite_a_stop(any_table, monkeypatch):
     children = any_table([(1, 9), (2, 9), (3, 4), (4, None)], "child_id bigint, name_id bigint")
     family = family_of(any_table([(9, "nine"), (-2, None)]), children)
     names, profiles, key_map = any_table([(50, "earlier")]), any_table(), any_table()
-    related.copy_rekeyed(family, names, profiles, key_map)
+    stop_at_append(monkeypatch, profiles, 1, after_writing=False)
+    with pytest.raises(Stopped):
+        related.copy_rekeyed(family, names, profiles, key_map, Load("move"))
+    related.copy_rekeyed(family, names, profiles, key_map, Load("move"))
     assert bag(names.read()) == bag([(50, "earlier"), (51, None), (52, "nine")])
     assert bag(key_map.read()) == bag([(-2, 51), (9, 52)])
     assert bag(profiles.read()) == bag([(1, 52), (2, 52), (3, None), (4, None)])

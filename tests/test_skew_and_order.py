@@ -48,6 +48,12 @@ def test_lookup_join_can_match_nulls_on_several_columns(frame, large_tables):
     assert bag(kept) == bag([(1, "a"), (None, None)])
 
 
+def test_hot_rows_find_a_lookup_row_whose_key_has_a_wider_type(frame, large_tables):
+    rows = frame([(0, "hot")] * 50 + [(1, "a")], "id int, first_name string")
+    kept = lookup_join(rows, frame([(0, "hot"), (2**40, "a")]), rows.columns, "left_anti")
+    assert bag(kept) == bag([(1, "a")])
+
+
 def test_a_small_lookup_needs_no_shuffle(spark, skewed):
     joined = lookup_join(skewed, spark.range(10).toDF("key"), ["key"], "left_anti")
     assert "hashpartitioning" not in plan_of(joined)

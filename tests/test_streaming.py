@@ -100,7 +100,7 @@ def test_late_and_repeated_changes_count_once_in_their_own_hour(
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         changes, table = feed(CHANGES), parquet_table()
         job = totals.keep_hourly_letter_totals(
-            changes.stream, table, "first_name", changes.checkpoint
+            changes.stream, table, parquet_table(), "first_name", changes.checkpoint
         )
         changes.send([early, (2, "update", 1, None, at(23)), (3, "delete", 1, "h", at(4))])
         crash_after(monkeypatch, table, "rewrite", job)
