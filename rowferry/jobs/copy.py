@@ -1,7 +1,7 @@
 """Copying a table, or part of it.
 
 ``key`` names an integer column by whose ranges a database source is read in parallel. Columns are
-matched by position, and no copy here shuffles the rows it moves.
+matched by position. Rows are not shuffled, except to match them with very many requested ranges.
 """
 
 import logging
@@ -53,6 +53,7 @@ def copy_and_analyze(
     text_folder: str,
     column: str | None = None,
     letter: str = "h",
+    load: Load | None = None,
 ) -> None:
     """Copy the source and, from the same read, write each positive count of ``letter`` as a line.
 
@@ -63,7 +64,7 @@ def copy_and_analyze(
         raise FileExistsError(f"{text_folder} exists already")
     rows = source.read(key)
     column = rows.schema[column or 1].name
-    with target.appending(rows) as copied:
+    with target.appending(rows, load) as copied:
         write_lines(letter_hits(copied, column, letter), text_folder)
     log.info("copied %s to %s and wrote its letter counts to %s", source, target, text_folder)
 

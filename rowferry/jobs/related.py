@@ -33,42 +33,47 @@ class Family(NamedTuple):
     child_key: str
     foreign_key: str
 
-    def read_parents(self) -> DataFrame:
-        """All parent rows."""
-        return self.parents.read(self.key)
 
-    def read_children(self) -> DataFrame:
-        """All child rows."""
-        return self.children.read(self.child_key)
-
-
-def copy_joined(family: Family, target: Table, child_columns: Sequence[str] | None = None) -> None:
+def copy_joined(
+    family: Family,
+    target: Table,
+    child_columns: Sequence[str] | None = None,
+    load: Load | None = None,
+) -> None:
     """Load each child with its parent's other columns and ``has_source``; orphans stay."""
-    children = family.read_children()
     parents = (
-        family.read_parents()
+        family.parents.read(family.key)
         .withColumnRenamed(family.key, family.foreign_key)
         .withColumn("has_source", F.lit(True))
     )
-    chosen = children.select(*map(named, child_columns or children.columns))
-    joined = lookup_join(chosen, parents, [family.foreign_key], "left")
-    create_and_load(joined.fillna({"has_source": False}), target)
+    with family.children.frozen(family.child_key) as children:
+        chosen = children.select(*map(named, child_columns or children.columns))
+        joined = lookup_join(chosen, parents, [family.foreign_key], "left")
+        create_and_load(joined.fillna({"has_source": False}), target, load=load)
 
 
 def copy_sample(
-    family: Family, parent_target: Table, child_target: Table, fraction: float, seed: int
+    family: Family,
+    parent_target: Table,
+    child_target: Table,
+    fraction: float,
+    seed: int,
+    load: Load | None = None,
 ) -> None:
     """Copy a repeatable random ``fraction`` of the parents with all their children and no others.
 
     Children are first thinned by the same hash as their parents, so only the sample is joined.
     """
     parent_target.create(family.parents.schema())
-    parents = family.read_parents().where(in_sample(family.key, fraction, seed))
-    candidates = family.read_children().where(in_sample(family.foreign_key, fraction, seed))
-    with parent_target.appending(parents) as chosen:
+    parents = family.parents.read(family.key).where(in_sample(family.key, fraction, seed))
+    with (
+        parent_target.appending(parents, load) as chosen,
+        family.children.frozen(family.child_key) as children,
+    ):
         keys = chosen.select(named(family.key).alias(family.foreign_key))
-        children = lookup_join(candidates, keys, [family.foreign_key], "left_semi")
-        create_and_load(children, child_target, family.children.schema())
+        candidates = children.where(in_sample(family.foreign_key, fraction, seed))
+        kept = lookup_join(candidates, keys, [family.foreign_key], "left_semi")
+        create_and_load(kept, child_target, family.children.schema(), load)
 
 
 def copy_rekeyed(
@@ -84,22 +89,23 @@ def copy_rekeyed(
     becomes this copy's ``old_key`` and ``new_key``. A child without a parent gets a null.
     """
     if not parent_target.has_load(load):
-        _append_rekeyed_parents(family, parent_target, key_map, load)
+        with family.parents.frozen(family.key) as parents:
+            _append_rekeyed(parents, family.key, parent_target, key_map, load)
     lookup = key_map.read("old_key").withColumnRenamed("old_key", family.foreign_key)
-    repointed = lookup_join(family.read_children(), lookup, [family.foreign_key], "left")
-    create_and_load(_with_new_key(repointed, family.foreign_key), child_target, load=load)
+    with family.children.frozen(family.child_key) as children:
+        repointed = lookup_join(children, lookup, [family.foreign_key], "left")
+        create_and_load(_with_new_key(repointed, family.foreign_key), child_target, load=load)
 
 
-def _append_rekeyed_parents(
-    family: Family, target: Table, key_map: Table, load: Load | None
+def _append_rekeyed(
+    parents: DataFrame, key: str, target: Table, key_map: Table, load: Load | None
 ) -> None:
-    first = (target.max_key(family.key) or 0) + 1
-    numbered = number_in_order(family.read_parents(), family.key, "new_key", first)
-    moved = _with_new_key(numbered.withColumn("old_key", named(family.key)), family.key)
+    numbered = number_in_order(parents, key, "new_key", first=(target.max_key(key) or 0) + 1)
+    moved = _with_new_key(numbered.withColumn("old_key", named(key)), key)
     columns = StructType([*target.schema(), moved.schema["old_key"]])
     with scratch(target.spark) as folder:
         staged = folder.stage(fit_by_position(moved, columns))
-        pairs = staged.read().select("old_key", named(family.key).alias("new_key"))
+        pairs = staged.read().select("old_key", named(key).alias("new_key"))
         key_map.create(pairs.schema)
         key_map.replace(pairs)
         target.append_staged(staged, load)

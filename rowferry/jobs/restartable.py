@@ -74,7 +74,7 @@ def copy_in_rounds(source: Source, target: Table, key: str, round_size: int) ->
         for planned in sorted(ranges_of_size(waiting, key, round_size).collect()):
             round_no += 1
             target.append(source.read(key, threshold, planned.max_key), Load(_ROUNDS, round_no))
-            n_copied = target.count() - n_stored
+            n_copied = target.count(key, above=threshold)
             threshold, n_stored = planned.max_key, n_stored + n_copied
             rounds.append(Round(round_no, planned.min_key, planned.max_key, n_copied, n_stored))
             log.info("%s: %s", target, rounds[-1])

@@ -4,14 +4,19 @@ import secrets
 
 from rowferry.functions.letters import random_letters
 from rowferry.jobs.copy import copy_and_analyze
-from rowferry.tables.base import Table
+from rowferry.tables.base import Load, Table
 
 NAME_COLUMNS = "id bigint, first_name varchar(1000)"
 _NAMES_PER_TASK = 5_000_000
 
 
 def seed_table(
-    table: Table, n_names: int, key: str = "id", length: int = 5, seed: int | None = None
+    table: Table,
+    n_names: int,
+    key: str = "id",
+    length: int = 5,
+    seed: int | None = None,
+    load: Load | None = None,
 ) -> None:
     """Append ``n_names`` random names to an existing table, which assigns their keys.
 
@@ -24,7 +29,7 @@ def seed_table(
     else:
         name = random_letters("id", length, seed)
     names = spark.range(1, n_names + 1, numPartitions=n_tasks).select(name.alias("name"))
-    table.append_generating_key(names, key)
+    table.append_generating_key(names, key, load)
 
 
 def seed_then_copy(

@@ -42,8 +42,8 @@ def _ends(ranges: DataFrame, *kept: str) -> DataFrame:
 
 def _inline(ends: DataFrame, max_inline: int) -> Cuts | None:
     """The points of ``ends`` as cuts, or None if there are too many."""
-    points = ends.select("point").orderBy("point").limit(max_inline + 1).toArrow()["point"]
-    return Cuts(points.to_pylist(), LongType()) if len(points) <= max_inline else None
+    points = ends.select("point").limit(max_inline + 1).toArrow()["point"]
+    return Cuts(sorted(points.to_pylist()), LongType()) if len(points) <= max_inline else None
 
 
 class Coverage:

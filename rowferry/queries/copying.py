@@ -209,7 +209,7 @@ def copy_rekeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     target, profiles = space.working_copy("target_names"), space.table("profiles")
     last_earlier_id = target.max_key("id") or 0
     related.copy_rekeyed(family, target, profiles, space.table("id_map"))
-    before = family.read_children().select("profile_id", F.col("name_id").alias("old_name_id"))
+    before = family.children.read().select("profile_id", F.col("name_id").alias("old_name_id"))
     after = profiles.read().select("profile_id", F.col("name_id").alias("new_name_id"))
     moved = target.read("id", above=last_earlier_id).withColumnRenamed("id", "new_name_id")
     return before.join(lookup_join(after, moved, ["new_name_id"], "left"), "profile_id")

@@ -1,6 +1,8 @@
 """What a job may ask of the place it reads from."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import named
 from rowferry.plans.key_profile import key_bounds
+from rowferry.storage import scratch
 
 
 class KeyBounds(NamedTuple):
@@ -24,6 +27,7 @@ class Source(ABC):
     """Rows that can be read as a whole or by a stretch of an integer key."""
 
     spark: SparkSession
+    rereads_are_stable = False
 
     @abstractmethod
     def schema(self) -> StructType:
@@ -42,9 +46,21 @@ class Source(ABC):
         way the limits are applied where the rows are stored.
         """
 
-    def count(self) -> int:
-        """The number of rows."""
-        return self.read().count()
+    @contextmanager
+    def frozen(self, key: str | None = None) -> Iterator[DataFrame]:
+        """All rows, for work that scans them several times and must see the same ones each time.
+
+        A database is read once, into a scratch folder. Files are simply read again.
+        """
+        if self.rereads_are_stable:
+            yield self.read(key)
+        else:
+            with scratch(self.spark) as folder:
+                yield folder.stage(self.read(key)).read()
+
+    def count(self, key: str | None = None, above: int | None = None) -> int:
+        """The number of rows, or only of those with ``key > above``."""
+        return self.read(key, above).count()
 
     def key_bounds(self, key: str) -> KeyBounds:
         """Row count and smallest and largest key."""

@@ -75,7 +75,7 @@ class Database:
         The database finds the bounds after applying the limits, so no reader is spent outside
         them. Without limits, rows with a null key are returned too.
         """
-        relation = _limited(table, key, above, up_to)
+        relation = sql_text.limited(table, key, above, up_to)
         if key is None:
             return self._scan(relation)
         return self._scan_by_key(relation, key, self._span(relation, sql_text.column_name(key)))
@@ -94,7 +94,7 @@ class Database:
         more than one reader's share is divided further by ``spread_by``, a SQL expression with
         integer values such as another column.
         """
-        relation, key = _limited(table, key, above, up_to), sql_text.column_name(key)
+        relation, key = sql_text.limited(table, key, above, up_to), sql_text.column_name(key)
         self._require_integers(relation, key)
         keys = [key] if spread_by is None else [key, f"({spread_by})"]
         conditions = balanced_conditions(self.fetch, relation, keys, self.readers)
@@ -240,15 +240,3 @@ class JdbcQuery(Source):
 def spoken_name(stored: str) -> str:
     """Undo the capitals in which some databases store unquoted names."""
     return stored.lower() if stored.isupper() else stored
-
-
-def _limited(table: str, key: str | None, above: int | None, up_to: int | None) -> str:
-    """A table as a relation, restricted to ``above < key <= up_to`` where those are given."""
-    table = sql_text.table_name(table)
-    limits = [(sign, n) for sign, n in ((">", above), ("<=", up_to)) if n is not None]
-    if not limits:
-        return table
-    if key is None:
-        raise ValueError("limits need a key column")
-    tests = [f"{sql_text.column_name(key)} {sign} {sql_text.literal(n)}" for sign, n in limits]
-    return sql_text.subquery(f"SELECT * FROM {table} WHERE {' AND '.join(tests)}")

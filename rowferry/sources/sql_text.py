@@ -102,6 +102,18 @@ def subquery(sql: str) -> str:
     return f"({sql.strip().rstrip(';')}\n) q"
 
 
+def limited(table: str, key: str | None, above: int | None, up_to: int | None) -> str:
+    """A table as a relation, restricted to ``above < key <= up_to`` where those are given."""
+    table = table_name(table)
+    limits = [(sign, n) for sign, n in ((">", above), ("<=", up_to)) if n is not None]
+    if not limits:
+        return table
+    if key is None:
+        raise ValueError("limits need a key column")
+    tests = [f"{column_name(key)} {sign} {literal(n)}" for sign, n in limits]
+    return subquery(f"SELECT * FROM {table} WHERE {' AND '.join(tests)}")
+
+
 def _signed(number: str) -> str:
     # Brackets keep "1-%(n)s" from turning into a comment.
     return f"({number})" if number.startswith("-") else number

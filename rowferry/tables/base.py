@@ -48,7 +48,9 @@ class Table(Source):
         """Add ``rows``."""
 
     @abstractmethod
-    def appending(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    def appending(
+        self, rows: DataFrame, load: Load | None = None
+    ) -> AbstractContextManager[DataFrame]:
         """Append ``rows`` and lend out a stored copy, so that they are computed only once."""
 
     @abstractmethod

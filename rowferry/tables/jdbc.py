@@ -18,7 +18,7 @@ from rowferry.sources import sql_text
 from rowferry.sources.base import KeyBounds
 from rowferry.sources.database import Database, spoken_name
 from rowferry.sources.memory import no_rows
-from rowferry.storage import scratch
+from rowferry.storage import StagedRows, scratch
 from rowferry.tables.base import Load, Table
 
 log = logging.getLogger(__name__)
@@ -95,8 +95,9 @@ class JdbcTable(Table):
             return self.database.read_skewed_table(self.name, key, self.spread_by, above, up_to)
         return self.database.read_table(self.name, key, above, up_to)
 
-    def count(self) -> int:
-        [(n_rows,)] = self.database.fetch(f"SELECT COUNT(*) AS n_rows FROM {self.name}")
+    def count(self, key: str | None = None, above: int | None = None) -> int:
+        relation = sql_text.limited(self.name, key, above, None)
+        [(n_rows,)] = self.database.fetch(f"SELECT COUNT(*) AS n_rows FROM {relation}")
         return int(n_rows)
 
     def key_bounds(self, key: str) -> KeyBounds:
@@ -130,16 +131,18 @@ class JdbcTable(Table):
         self._insert(fit_by_position(rows, without_column(self.schema(), key)), load)
 
     @contextmanager
-    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def appending(self, rows: DataFrame, load: Load | None = None) -> Iterator[DataFrame]:
         fitted = fit_by_position(rows, self.schema())
         with scratch(self.spark) as folder:
             kept = folder.stage(fitted).read()
-            if self.staged:
-                self._transfer(kept, None)
-            else:
-                self._send(self._as_spelt(kept))
+            self._insert(kept, load, is_stored=True)
             yield kept.toDF(*rows.columns)
 
+    def append_staged(self, staged: StagedRows, load: Load | None = None) -> None:
+        schema = self.schema()
+        picked = staged.read().select(*map(named, schema.names))
+        self._insert(fit_by_position(picked, schema), load, is_stored=True)
+
     def replace(
         self, rows: DataFrame, load: Load | None = None, expected_rows: int | None = None
     ) -> None:
@@ -216,12 +219,12 @@ class JdbcTable(Table):
         spelling = {spoken_name(name): name for name in self._stored_schema().names}
         return rows.toDF(*(spelling[name] for name in rows.columns))
 
-    def _insert(self, rows: DataFrame, load: Load | None) -> None:
+    def _insert(self, rows: DataFrame, load: Load | None, is_stored: bool = False) -> None:
         if load is None and not self.staged:
             self._send(self._as_spelt(rows))
         elif not self.has_load(load):
             with scratch(self.spark) as folder:
-                self._transfer(folder.stage(rows).read(), load)
+                self._transfer(rows if is_stored else folder.stage(rows).read(), load)
 
     def _send(self, rows: DataFrame) -> None:
         writer = rows.write.option("numPartitions", self.database.writers)

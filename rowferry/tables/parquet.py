@@ -36,6 +36,8 @@ class _Version(NamedTuple):
 class ParquetTable(Table):
     """A table in a folder that all executors reach. It expects one writer at a time."""
 
+    rereads_are_stable = True
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = storage.absolute(spark, path)
@@ -77,11 +79,14 @@ class ParquetTable(Table):
             self._publish(base, [*base.folders, self._write(base, rows)], load)
 
     @contextmanager
-    def appending(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def appending(self, rows: DataFrame, load: Load | None = None) -> Iterator[DataFrame]:
         base = self._current()
-        folder = self._write(base, rows)
-        self._publish(base, [*base.folders, folder], None)
-        yield self._scan(base, [folder]).toDF(*rows.columns)
+        if self.has_load(load):
+            yield rows
+        else:
+            folder = self._write(base, rows)
+            self._publish(base, [*base.folders, folder], load)
+            yield self._scan(base, [folder]).toDF(*rows.columns)
 
     def append_staged(self, staged: storage.StagedRows, load: Load | None = None) -> None:
         base = self._current()

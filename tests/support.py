@@ -8,6 +8,8 @@ import duckdb
 from pyspark.sql.pandas.types import from_arrow_schema
 
 NAMES = "id bigint, first_name varchar(1000)"
+# Settings under which small shuffles keep their partitions, as large ones would.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 # Made up for the tests: names that careless handling would change.
 ODD_NAMES = [
@@ -63,6 +65,12 @@ def stored(connect, sql="SELECT * FROM names ORDER BY id"):
         return connection.execute(sql).fetchall()
 
 
+def largest_share(rows, by):
+    """The share of the rows that the largest group has."""
+    counts = [n for _, n in rows.groupBy(by).count().collect()]
+    return max(counts) / sum(counts)
+
+
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

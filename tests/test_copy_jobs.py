@@ -63,6 +63,13 @@ def test_copy_and_analysis_share_one_read(spark, any_table, monkeypatch, tmp_pat
     assert n_read.value == len(rows)
 
 
+def test_a_named_rerun_makes_up_for_the_analysis_without_copying_again(spark, any_table, tmp_path):
+    source, target = any_table([(7, "hannah")]), any_table([])
+    for folder in ("first", "second"):
+        copy.copy_and_analyze(source, target, "id", str(tmp_path / folder), load=Load("once"))
+    assert (target.count(), read_lines(spark, str(tmp_path / "second")).collect()) == (1, [("2",)])
+
+
 def test_mistakes_are_found_before_anything_is_written(any_table, tmp_path):
     source, target = any_table(ROWS), any_table([])
     with pytest.raises(MissingTableError):

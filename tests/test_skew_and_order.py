@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 from rowferry.operators.numbering import number_by_file, number_in_order
 from rowferry.operators.ordered import SLICE, Running, slice_in_order, with_running
 from rowferry.operators.skew import find_hot_keys, lookup_join, repeat_rows
-from tests.support import bag, plan_of, settings
-
-UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
-
-def largest_share(rows, by):
-    counts = [n for _, n in rows.groupBy(by).count().collect()]
-    return max(counts) / sum(counts)
+from tests.support import UNMERGED, bag, largest_share, plan_of, settings
 
 
 @pytest.fixture

@@ -37,8 +37,8 @@ def crash_after(monkeypatch, table, write, writer):
     """Run the stream until the table's next write has taken effect, and fail it there."""
     original = getattr(table, write)
 
-    def write_and_crash(*args):
-        original(*args)
+    def write_and_crash(*args, **named_args):
+        original(*args, **named_args)
         raise RuntimeError("lost before progress was stored")
 
     with monkeypatch.context() as patch:

@@ -136,6 +136,13 @@ def test_a_row_that_cannot_be_routed_changes_no_table(frame, parquet_table, row,
     assert [table.count() for table in tables.values()] == [0, 0]
 
 
+def test_frozen_rows_do_not_follow_later_writes(frame, any_table):
+    table = any_table([(1, "old")])
+    with table.frozen("id") as rows:
+        table.replace(frame([(2, "new")]))
+        assert bag(rows) == bag([(1, "old")])
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(frame, parquet_table):
     table = parquet_table([(1, "old")])
     reading = table.read()
