@@ -20,6 +20,11 @@ def count_letter(text: Column | str, letter: str) -> Column:
     return occurrences(text, F.lit(letter))
 
 
+def has_letter(text: Column | str, letter: str) -> Column:
+    """True where `count_letter` is above 0. This stops at the first hit."""
+    return F.contains(text, F.lit(letter)) & F.lit(len(letter) == 1)
+
+
 def occurrences(text: Column | str, character: Column) -> Column:
     """How often a non-empty ``character`` occurs, measured by the bytes its removal saves."""
     saved = F.octet_length(text) - F.octet_length(F.replace(text, character))

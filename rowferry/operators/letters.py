@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import named
-from rowferry.functions.letters import ALPHABET, characters, count_letter, occurrences
-from rowferry.operators.selection import keep_positive
+from rowferry.functions.letters import ALPHABET, characters, count_letter, has_letter, occurrences
 from rowferry.sources.memory import from_values
 
 
@@ -15,8 +14,8 @@ def letter_hits(
     rows: DataFrame, column: str, letter: str = "h", keep: Sequence[str] = (), output: str = "n_h"
 ) -> DataFrame:
     """The positive counts of ``letter``, one per row that has it, after the columns in ``keep``."""
-    counts = rows.select(*map(named, keep), count_letter(named(column), letter).alias(output))
-    return keep_positive(counts, output)
+    hits = rows.where(has_letter(named(column), letter))
+    return hits.select(*map(named, keep), count_letter(named(column), letter).alias(output))
 
 
 def letter_count_histogram(

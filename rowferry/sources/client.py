@@ -5,7 +5,8 @@ binds parameters itself, so they may have any type that it knows.
 """
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -13,9 +14,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rowferry.batches import batch_of, travel_with_tasks, tuples_of
+from rowferry.batches import batch_of, travel_with_tasks
 from rowferry.plans.readers import equal_width_edges
 from rowferry.schemas import Schema, without_limits
 from rowferry.sources import sql_text
@@ -95,19 +98,49 @@ class Client:
         return lowest, highest
 
     def _run_for_each(self, sql: str, schema: Schema, bindings: Sequence[dict]) -> DataFrame:
-        columns = without_limits(schema)
-        connect, batch_size, arrow_schema = self.connect, self.batch_size, to_arrow_schema(columns)
-        readers = min(self.readers, len(bindings))
-
-        def read(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            [(reader_no,)] = [row for batch in arriving for row in tuples_of(batch)]
-            with closing(connect()) as connection, closing(connection.cursor()) as cursor:
-                for params in bindings[reader_no::readers]:
-                    cursor.execute(sql, params)
-                    while rows := cursor.fetchmany(batch_size):
-                        yield batch_of(list(map(tuple, rows)), arrow_schema)
-
-        return self.spark.range(0, readers, numPartitions=readers).mapInArrow(read, columns)
+        columns, format_name = without_limits(schema), f"rowferry_{uuid.uuid4().hex}"
+        shares = [bindings[number :: self.readers] for number in range(self.readers)]
+        reader = _Reader(self.connect, sql, shares, to_arrow_schema(columns), self.batch_size)
+
+        # Options can only be text and show up in plans, so each read is a format of its own.
+        class Query(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return format_name
+
+            def reader(self, schema: StructType) -> DataSourceReader:
+                return reader
+
+        self.spark.dataSource.register(Query)
+        return self.spark.read.format(format_name).schema(columns).load()
+
+
+class _Reader(DataSourceReader):
+    """One task per share of the parameter sets, which it runs over one connection."""
+
+    def __init__(
+        self,
+        connect: Connect,
+        sql: str,
+        shares: Sequence[Sequence[dict]],
+        schema: pa.Schema,
+        batch_size: int,
+    ):
+        self.connect = connect
+        self.sql = sql
+        self.shares = shares
+        self.schema = schema
+        self.batch_size = batch_size
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(share) for share in self.shares if share]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            for params in partition.value:
+                cursor.execute(self.sql, params)
+                while rows := cursor.fetchmany(self.batch_size):
+                    yield batch_of(list(map(tuple, rows)), self.schema)
 
 
 travel_with_tasks(__name__)

@@ -7,6 +7,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rowferry import Client, Statement
+from rowferry.operators.skew import fits_broadcast
 from tests.support import NAMES, ODD_ROWS, bag, stored
 
 IN_RANGE = "SELECT * FROM names WHERE id >= :lower_bound AND id < :upper_bound"
@@ -66,6 +67,10 @@ def test_a_crowded_stretch_of_keys_is_shared_by_all_readers(spark, connect):
     assert max(n for _, n in read.groupBy(F.spark_partition_id()).count().collect()) < 260
 
 
+def test_a_result_of_unknown_size_is_not_taken_for_small(spark, connect):
+    assert not fits_broadcast(Client(spark, connect).query("SELECT * FROM names", NAMES))
+
+
 def test_the_client_binds_parameters_as_values(spark, connect):
     fill(connect, ODD_ROWS)
     client, ranged = Client(spark, connect, readers=2), f"{IN_RANGE} AND first_name = :name"
