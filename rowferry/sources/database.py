@@ -92,7 +92,7 @@ class Database:
 
         The database counts the rows per stretch of keys first. A single key, or null, that holds
         more than one reader's share is divided further by ``spread_by``, a SQL expression with
-        integer values such as another column.
+        integer values: another column, or the row's place in storage.
         """
         relation, key = sql_text.limited(table, key, above, up_to), sql_text.column_name(key)
         self._require_integers(relation, key)
