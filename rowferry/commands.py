@@ -18,6 +18,7 @@ from rowferry.sources.database import JdbcQuery
 from rowferry.streaming import loads, replica, totals
 from rowferry.tables.base import Table
 from rowferry.tables.jdbc import JdbcTable
+from rowferry.tables.parquet import ParquetTable
 
 
 def copy_query(sql: str, table: Table, target: Table, key: str, params: Sequence[str] = ()) -> None:
@@ -49,6 +50,11 @@ def copy_tables(
     return reports
 
 
+def compact(addresses: Addresses, path: str) -> None:
+    """Rewrite the many small loads of a Parquet table into files of a good size."""
+    ParquetTable(addresses.spark, path).compact()
+
+
 def run_job(
     addresses: Addresses,
     rows: DataFrame,
@@ -110,6 +116,7 @@ JOBS: dict[str, Callable] = {
     "repair-ranges": repair.repair_drifted_ranges,
     "dedupe": repair.dedupe_target,
     "mirror": repair.mirror_target,
+    "compact": compact,
 }
 
 # These return rows, which are shown or stored.

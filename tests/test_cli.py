@@ -95,6 +95,8 @@ def test_a_stream_takes_what_has_arrived_since_its_last_run(frame, parquet_table
         frame(rows).write.parquet(inbox, "append")
         main(["stream-land-once", inbox, table.path, "id", progress, "--stream-schema", NAMES])
     assert bag(table.read()) == bag(ODD_ROWS)
+    main(["compact", table.path])
+    assert (len(table.folders_in_use()), bag(table.read())) == (1, bag(ODD_ROWS))
 
 
 def test_a_users_module_supplies_the_connection_and_the_steps(
