@@ -82,6 +82,7 @@ class JdbcTable(Table):
     def create(self, schema: Schema, generated_key: str | None = None) -> bool:
         if self.exists():
             return False
+        self._forget_loads()
         if generated_key is None:
             self._create_plain(declared(schema))
         else:
@@ -257,6 +258,13 @@ class JdbcTable(Table):
                 self.database.execute(f"DROP TABLE {staging.name}")
         raise VerificationError(f"the rows for {self} could not be staged exactly once")
 
+    def _forget_loads(self) -> None:
+        """Clear what the ledger knows of a dropped table of this name."""
+        ledger = self._sibling(LEDGER)
+        if ledger.exists():
+            name = sql_text.literal(self._ledger_name)
+            self.database.execute(f"DELETE FROM {ledger.name} WHERE table_name = {name}")
+
     def _ledger_entry(self, load: Load | None) -> list[str]:
         """The statement that records a load. Its primary key stops a concurrent twin."""
         if load is None:

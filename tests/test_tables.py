@@ -85,6 +85,17 @@ def test_a_load_takes_effect_once_even_after_a_restart(frame, any_table):
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 3]
 
 
+def test_a_table_that_is_created_anew_has_none_of_its_namesakes_loads(frame, jdbc_table):
+    table = jdbc_table([])
+    neighbour = JdbcTable(table.database, "others")
+    neighbour.create(NAMES)
+    for each in (table, neighbour):
+        each.append(frame([(1, "h")]), Load("monday"))
+    table.database.execute("DROP TABLE names")
+    table.create(NAMES)
+    assert not table.has_load(Load("monday")) and neighbour.has_load(Load("monday"))
+
+
 def test_rewrite_may_read_the_table_it_replaces(any_table):
     table = any_table([(key, "h") for key in range(50)])
     table.rewrite(lambda rows: rows.where("id >= 48"), "id")
