@@ -1,5 +1,6 @@
 """Python tuples to and from the Arrow batches in which Spark hands rows to Python code."""
 
+import datetime as dt
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
@@ -39,9 +40,37 @@ def in_lists_of(size: int, rows: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield taken
 
 
+def array_of(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Values as a column. One of the wrong type, or that the type would cut, is an error."""
+    array = pa.array(values, kind)
+    _refuse_cut_values(values, kind)
+    return array
+
+
+def _refuse_cut_values(values: Sequence, kind: pa.DataType) -> None:
+    """Arrow drops the fraction of a number and the time of a day without complaint."""
+    present = (value for value in values if value is not None)
+    if pa.types.is_integer(kind) and set(map(type, values)) - {int, type(None)}:
+        if any(value != int(value) for value in present):
+            raise TypeError("a number with a fraction does not fit an integer column")
+    elif pa.types.is_date(kind):
+        if any(isinstance(value, dt.datetime) and value.time() != dt.time() for value in present):
+            raise TypeError("a time of day does not fit a date column")
+    elif pa.types.is_map(kind):
+        entries = [entry for value in present for entry in dict(value).items()]
+        _refuse_cut_values(entries, pa.struct([kind.key_field, kind.item_field]))
+    elif pa.types.is_list(kind):
+        _refuse_cut_values([item for value in present for item in value], kind.value_type)
+    elif pa.types.is_struct(kind):
+        names = [field.name for field in kind]
+        records = (map(value.get, names) if isinstance(value, dict) else value for value in present)
+        for column, field in zip(zip(*records), kind):
+            _refuse_cut_values(column, field.type)
+
+
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    """Tuples as a batch. A tuple of the wrong length or type is an error."""
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+    """Rows as a batch. A row of the wrong length is an error, as is any value for `array_of`."""
+    return pa.RecordBatch.from_struct_array(array_of(rows, pa.struct(schema)))
 
 
 def to_arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:

@@ -1,11 +1,16 @@
 """Rows as JSON objects, and strict decoding of such objects against declared column types."""
 
+import json
+import math
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowferry.batches import travel_with_tasks, values_of
 from rowferry.functions.columns import named
 
 # Spark's defaults leave out null members and cut timestamps to milliseconds.
@@ -22,6 +27,9 @@ _ACCEPTED_KINDS = {
     T.BooleanType: ["BOOLEAN"],
     (T.StringType, T.VarcharType, T.DateType, T.TimestampType, T.TimestampNTZType): ["STRING"],
 }
+# Spark's parser gives up on over 1,000 digits or levels, so shorter lines are within its limits.
+_ALWAYS_PARSED = 1000
+_PIECES = r'(?s)"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]|[^][{}"]+'
 
 
 def json_record(columns: Sequence[str]) -> Column:
@@ -29,6 +37,49 @@ def json_record(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*map(named, columns)), LOSSLESS_JSON)
 
 
+def within_parser_limits(line: Column, names: Sequence[str]) -> Column:
+    """The line, or an equivalent for the members ``names`` if only its size stops Spark's parser.
+
+    That parser refuses very long numbers, names and strings, and very deep nesting. Long lines that
+    it refuses, and only those, get a second strict check in Python, which has no such limits.
+    """
+
+    def shorten(lines: pa.Array) -> pa.Array:
+        return pa.array([text and _essence(text, names) for text in values_of(lines)], pa.string())
+
+    refused = (F.octet_length(line) >= _ALWAYS_PARSED) & parse_with_end_mark(line).isNull()
+    return F.coalesce(F.arrow_udf(shorten, "string")(F.when(refused, line)), line)
+
+
+def _essence(line: str, names: Sequence[str]) -> str | None:
+    """The wanted members of a strict JSON object, with ``[]`` for what no column could hold."""
+    number = _bounded_number
+    # int() refuses NaN and Infinity, which Python's parser would otherwise accept.
+    parser = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=int)
+    # Each list or object is parsed by itself as it closes, so depth costs no recursion.
+    levels, outermost = [[]], None
+    for piece in re.findall(_PIECES, line):
+        if piece in ("[", "{"):
+            levels.append([])
+        levels[-1].append(piece)
+        if piece in ("]", "}") and len(levels) > 1:
+            try:
+                outermost = parser.decode("".join(levels.pop()))
+            except ValueError:
+                return None
+            levels[-1].append("[]")
+    is_alone = len(levels) == 1 and "".join(levels[0]).strip(" \t\r\n") == "[]"
+    if not (is_alone and isinstance(outermost, dict)):
+        return None
+    return json.dumps({name: outermost.get(name) for name in names})
+
+
+def _bounded_number(text: str) -> int | float | list:
+    if math.isinf(float(text)):
+        return []
+    return int(text) if text.lstrip("-").isdigit() else float(text)
+
+
 def parse_with_end_mark(line: Column) -> Column:
     """Parse ``[line, end mark]`` as a variant; null if that is not strict JSON.
 
@@ -75,3 +126,6 @@ def _accepted_kinds(data_type: T.DataType) -> list[str]:
         if isinstance(data_type, column_types):
             return kinds
     raise TypeError(f"JSON members cannot be checked against {data_type.simpleString()}")
+
+
+travel_with_tasks(__name__)

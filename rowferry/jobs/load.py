@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import named
+from rowferry.functions.json_records import within_parser_limits
 from rowferry.operators.constraints import (
     LOADED,
     OUTCOME,
+    REFUSED_COLUMN,
     check_json_lines,
     check_primary_key,
+    first_misfit,
     is_too_long,
 )
-from rowferry.schemas import Schema, without_column
+from rowferry.schemas import Schema, declared, without_column
 from rowferry.sinks.routing import route
+from rowferry.storage import read_once
 from rowferry.tables.base import Load, Table
 
 
@@ -36,10 +40,23 @@ def load_with_generated_keys(
 ) -> None:
     """Append rows that lack ``key`` and let the table assign it. Overlong rows are set aside."""
     columns = without_column(table.schema(), key)
-    values = rows.toDF(*columns.names)
-    quarantine.create(values.schema)
-    quarantine.append(values.where(is_too_long(columns)), load)
-    table.append_generating_key(values.where(~is_too_long(columns)), key, load)
+    with read_once(rows.toDF(*columns.names)) as values:
+        quarantine.create(values.schema)
+        quarantine.append(values.where(is_too_long(columns)), load)
+        table.append_generating_key(values.where(~is_too_long(columns)), key, load)
+
+
+def load_conforming(
+    rows: DataFrame, table: Table, quarantine: Table, load: Load | None = None
+) -> None:
+    """Append the columns that the table has, by name and in the types that it declares.
+
+    A row with a value that its column would round, cut or overflow is set aside unchanged, with the
+    first such column in ``refused_column``. Lists and records go into text columns as JSON.
+    """
+    checked = rows.withColumn(REFUSED_COLUMN, first_misfit(rows.schema, table.schema()))
+    quarantine.create(checked.schema)
+    route(checked, F.col(REFUSED_COLUMN).isNull(), {True: table, False: quarantine}, load)
 
 
 def insert_new_values(rows: DataFrame, table: Table, key: str) -> None:
@@ -81,7 +98,9 @@ def load_json_lines(
     Besides the members of ``schema``, the table may have other columns of ``lines``, such as a line
     number. See `check_json_lines` for the outcomes and ``reasons``.
     """
-    checked = check_json_lines(lines, column, schema, reasons)
+    parsable = within_parser_limits(named(column), declared(schema).names)
+    checked = check_json_lines(lines.withColumn("_line", parsable), "_line", schema, reasons)
+    checked = checked.drop("_line")
     quarantine.create(checked.select(*map(named, lines.columns), OUTCOME).schema)
     loads = F.col(OUTCOME) == LOADED
     if column not in table.schema().names:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import any_of, computed_once, named
 from rowferry.functions.json_records import (
@@ -13,9 +14,9 @@ from rowferry.functions.json_records import (
     sole_object,
 )
 from rowferry.operators.skew import find_hot_keys, repeat_rows
-from rowferry.schemas import Schema, declared, length_limits
+from rowferry.schemas import Schema, declared, length_limits, stored_length, would_change
 
-OUTCOME = "outcome"
+OUTCOME, REFUSED_COLUMN = "outcome", "refused_column"
 LOADED = "loaded"
 NULL_KEY, TOO_LONG, REPEATED_KEY, MALFORMED = "null_key", "too_long", "repeated_key", "malformed"
 
@@ -28,6 +29,20 @@ def is_too_long(schema: Schema) -> Column:
     )
 
 
+def first_misfit(given: StructType, wanted: StructType) -> Column:
+    """The name of the first column of ``wanted`` that cannot hold a row's value; null if all can."""
+    limits, misfits = length_limits(wanted), []
+    for field in wanted:
+        own = given[field.name]
+        if field.name in limits:
+            refuses = stored_length(own) > limits[field.name]
+        else:
+            refuses = would_change(named(own.name), own.dataType, field.dataType)
+        if refuses is not None:
+            misfits.append(F.when(refuses, field.name))
+    return F.coalesce(*misfits, F.lit(None).cast("string"))
+
+
 def check_primary_key(rows: DataFrame, key: str, schema: Schema) -> DataFrame:
     """Add each row's ``outcome`` against a table with primary key ``key``.
 
@@ -78,7 +93,8 @@ def check_json_lines(
 
     The first that applies: ``malformed`` unless the line is exactly one strict JSON object,
     ``bad_<column>`` for the first member that does not fit its column, then ``loaded``. ``reasons``
-    gives columns another word than ``bad_<column>``.
+    gives columns another word than ``bad_<column>``. Lines beyond the limits of Spark's parser are
+    malformed too, unless they went through `within_parser_limits` first.
     """
     line, members, fields = named(column), F.col("_members"), declared(schema)
     values = F.struct(*(decode_member(members, field).alias(field.name) for field in fields))

@@ -4,7 +4,6 @@ Rows reach Python in Arrow batches, and no step shuffles. Where Spark's built-in
 the same thing, a plain ``DataFrame.transform`` is several times faster.
 """
 
-import operator
 from abc import ABC, abstractmethod
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from rowferry.batches import batch_of, in_lists_of, travel_with_tasks, tuples_of, values_of
+from rowferry.batches import (
+    array_of,
+    batch_of,
+    in_lists_of,
+    travel_with_tasks,
+    tuples_of,
+    values_of,
+)
 from rowferry.functions.columns import named
 from rowferry.schemas import Schema, without_limits
 
@@ -80,7 +86,7 @@ def map_values(
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return _typed(map(function, *map(values_of, columns)), arrow_type)
+        return array_of(list(map(function, *map(values_of, columns))), arrow_type)
 
     return rows.withColumn(output, _called_once(apply, result_type, inputs))
 
@@ -106,11 +112,11 @@ def try_map_values(
     arrow_type = to_arrow_type(result_type)
 
     def check(value: Any) -> Any:
-        _typed([value], arrow_type)
+        array_of([value], arrow_type)
         return value
 
     def packed(attempts: list[tuple]) -> pa.Array:
-        values = _typed([value for value, _ in attempts], arrow_type)
+        values = array_of([value for value, _ in attempts], arrow_type)
         errors = pa.array([error for _, error in attempts], pa.string())
         return pa.StructArray.from_arrays([values, errors], ["value", "error"])
 
@@ -129,13 +135,6 @@ def try_map_values(
     )
 
 
-def _typed(values: Iterable, arrow_type: pa.DataType) -> pa.Array:
-    if pa.types.is_integer(arrow_type):
-        # Arrow would cut the fraction off a float without complaint.
-        values = (None if value is None else operator.index(value) for value in values)
-    return pa.array(list(values), arrow_type)
-
-
 def _attempt(function: Callable[..., Any], *values: Any) -> tuple[Any, str | None]:
     try:
         return function(*values), None

@@ -2,12 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
-from rowferry.functions.columns import named
+from rowferry.functions.columns import any_of, named
+from rowferry.functions.json_records import LOSSLESS_JSON
 
 Schema = StructType | str
 
+# Within each of these families, Spark converts between types even where that changes the value.
+_FAMILIES = [T.NumericType, (T.DateType, T.TimestampType, T.TimestampNTZType)]
+
 
 def declared(schema: Schema) -> StructType:
     """A schema, or DDL text such as ``id bigint, name varchar(100)``, as nullable columns."""
@@ -43,25 +48,80 @@ def without_column(schema: StructType, name: str) -> StructType:
     return StructType([field for field in schema if field.name != name])
 
 
-def refuse_long_values(value: Column, schema: StructType) -> Column:
+def stored_length(field: StructField) -> Column:
+    """The code points that a column's value has in a text column."""
+    value = named(field.name)
+    return F.length(F.to_json(value, LOSSLESS_JSON) if is_nested(field.dataType) else value)
+
+
+def refuse_long_values(value: Column, given: StructType, wanted: StructType) -> Column:
     """``value``, or an error for a row that exceeds a length limit. Nothing is ever cut."""
-    for name, limit in length_limits(schema).items():
+    for name, limit in length_limits(wanted).items():
         complaint = F.raise_error(f"a value of {name} is longer than {limit} characters")
-        value = F.when(F.length(named(name)) > limit, complaint).otherwise(value)
+        value = F.when(stored_length(given[name]) > limit, complaint).otherwise(value)
     return value
 
 
+def is_nested(kind: T.DataType) -> bool:
+    """Tell whether values of this type are lists, maps or records."""
+    return isinstance(kind, (T.ArrayType, T.MapType, StructType))
+
+
+def would_change(value: Column, given: T.DataType, wanted: T.DataType) -> Column | None:
+    """True where the type ``wanted`` would round, cut or overflow ``value``; None if it cannot."""
+    tests = []
+    if given != wanted and any(isinstance(given, f) and isinstance(wanted, f) for f in _FAMILIES):
+        tests = [~value.try_cast(wanted).try_cast(given).eqNullSafe(value)]
+    elif isinstance(given, StructType) and isinstance(wanted, StructType):
+        shared = [name for name in given.names if name in wanted.names]
+        tests = [would_change(value[n], given[n].dataType, wanted[n].dataType) for n in shared]
+    elif isinstance(given, T.ArrayType) and isinstance(wanted, T.ArrayType):
+        tests = [_any_would_change(value, given.elementType, wanted.elementType)]
+    elif isinstance(given, T.MapType) and isinstance(wanted, T.MapType):
+        tests = [
+            _any_would_change(F.map_keys(value), given.keyType, wanted.keyType),
+            _any_would_change(F.map_values(value), given.valueType, wanted.valueType),
+        ]
+    tests = [test for test in tests if test is not None]
+    return any_of(tests) if tests else None
+
+
+def _any_would_change(items: Column, given: T.DataType, wanted: T.DataType) -> Column | None:
+    if would_change(F.get(items, 0), given, wanted) is None:
+        return None
+    return F.exists(items, lambda item: would_change(item, given, wanted))
+
+
+def through_json(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Turn nested columns into JSON where ``schema`` has text at their position, and back."""
+    converted = {}
+    for own, wanted in zip(rows.schema, without_limits(schema)):
+        if is_nested(own.dataType) and wanted.dataType == StringType():
+            converted[own.name] = F.to_json(named(own.name), LOSSLESS_JSON)
+        elif is_nested(wanted.dataType) and own.dataType == StringType():
+            strictly = {"mode": "FAILFAST"}
+            converted[own.name] = F.from_json(named(own.name), wanted.dataType, strictly)
+    return rows.withColumns(converted) if converted else rows
+
+
 def fit_by_position(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` the names and types of ``schema``, column by column.
 
-    A different number of columns or an unsafe cast fails here, before anything is written. A value
-    that is too long fails the write.
+    A different number of columns, or a type that does not convert, fails here, before anything is
+    written. A value that is too long, or that its new type would round or cut, fails the write.
+    Lists and records go into a text column as JSON, and come out of one again.
     """
     if len(rows.columns) != len(schema):
         raise ValueError(f"cannot write the columns {rows.columns} into {schema.names}")
-    typed = rows.toDF(*schema.names).to(without_limits(schema))
+    renamed, exact = through_json(rows.toDF(*schema.names), schema), {}
+    for own, wanted in zip(renamed.schema, schema):
+        changes = would_change(named(own.name), own.dataType, wanted.dataType)
+        if changes is not None:
+            complaint = f"a value of {own.name} does not fit {wanted.dataType.simpleString()}"
+            exact[own.name] = F.when(changes, F.raise_error(complaint)).otherwise(named(own.name))
+    typed = (renamed.withColumns(exact) if exact else renamed).to(without_limits(schema))
     checked = {
-        name: refuse_long_values(named(name), StructType([schema[name]]))
+        name: refuse_long_values(named(name), typed.schema, StructType([schema[name]]))
         for name in length_limits(schema)
     }
     return typed.withColumns(checked) if checked else typed

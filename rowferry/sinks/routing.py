@@ -23,7 +23,7 @@ def route(
     """
     number = F.raise_error("a row has no table to go to")
     for index, (value, table) in enumerate(tables.items()):
-        accepted = refuse_long_values(F.lit(index), table.schema())
+        accepted = refuse_long_values(F.lit(index), rows.schema, table.schema())
         number = F.when(by.eqNullSafe(value), accepted).otherwise(number)
     if all(table.has_load(load) for table in tables.values()):
         return

@@ -6,7 +6,7 @@ executor neither loses them nor sends a second query to a source that may have m
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -62,6 +62,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Return the bytes in a file or below a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there."""
     files, location = _resolve(spark, path)
@@ -101,9 +107,10 @@ class StagedRows:
     folder: str
     schema: StructType
 
-    def read(self) -> DataFrame:
-        """Return the staged rows."""
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+    def read(self, file_names: Sequence[str] = ()) -> DataFrame:
+        """Return the staged rows, or those of the named files."""
+        paths = [f"{self.folder}/{name}" for name in file_names] or [self.folder]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def hand_over(self, destination: str) -> bool:
         """Give the files a lasting home. Return False if that would cross file systems."""
@@ -153,3 +160,19 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
         yield Scratch(spark, folder)
     finally:
         files.delete(made_here, True)
+
+
+@contextmanager
+def read_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Lend out ``rows`` in a form that gives the same rows, at little cost, however often it is used.
+
+    A plain scan of files has that form already. Anything else is run once into a scratch folder.
+    """
+    plan = leaf = rows._jdf.queryExecution().optimizedPlan()
+    while leaf.nodeName() in ("Project", "Filter"):
+        leaf = leaf.child()
+    if plan.deterministic() and leaf.nodeName() == "LogicalRelation" and rows.inputFiles():
+        yield rows
+    else:
+        with scratch(rows.sparkSession) as folder:
+            yield folder.stage(rows).read()

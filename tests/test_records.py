@@ -77,6 +77,29 @@ def test_json_lines_are_judged_strictly_and_without_python(frame):
     assert "Python" not in plan_of(checked)
 
 
+def test_the_size_of_a_member_does_not_decide_a_lines_outcome(frame, parquet_table):
+    digits, deep = "1" * 1200, '[{"a":' * 20_000 + '"]}"' + "}]" * 20_000
+    outcomes = {
+        f'{{"id":7,"x":{digits},"first_name":"h\\"\\u00e9"}}': "loaded",
+        f' {{"id":7,"first_name":"h\\"é","x":{deep}}}\n': "loaded",
+        f'{{"{"n" * 60_000}":1,"id":7,"first_name":"h\\"é"}}': "loaded",
+        f'{{"id":{digits}}}': "bad_id",
+        f'{{"id":7.{digits}}}': "bad_id",
+        f'{{"first_name":{deep}}}': "bad_first_name",
+        f'{{"id":7,"x":{digits},}}': "malformed",
+        f'{{"id":7,"x":[{digits},NaN]}}': "malformed",
+        f'{{"id":7,"x":{deep[:-1]}}}': "malformed",
+        f'{{"x":{digits}}}{{}}': "malformed",
+        f'{{"x":{digits}}}"': "malformed",
+        f"[{digits}]": "malformed",
+    }
+    table, quarantine = parquet_table([]), parquet_table()
+    lines = frame(enumerate(outcomes), "line_no int, line string")
+    load_json_lines(lines, "line", NAMES, table, quarantine)
+    assert bag(table.read()) == bag([(7, 'h"é')] * 3)
+    assert bag(quarantine.read()) == bag((n, *x) for n, x in enumerate(outcomes.items()) if n > 2)
+
+
 def test_json_members_are_checked_against_other_types(spark):
     lines = ['{"n":1,"x":2,"ok":true,"day":"2024-03-01"}', '{"n":2147483648}', '{"day":"soon"}']
     schema = "n int, x double, ok boolean, day date"

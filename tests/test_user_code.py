@@ -1,5 +1,7 @@
 """The caller's own steps and jobs."""
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import PythonException
 
@@ -88,3 +90,15 @@ def test_a_job_with_two_sinks_reads_and_maps_each_row_once(
     )
     assert stored(connect) == sorted(copy.read().collect()) == [(7, "H"), (8, "H"), (9, "H")]
     assert calls.value == written.n_rows == 3
+
+
+@pytest.mark.parametrize(
+    "kind, value", [("bigint", 1.9), ("array<int>", [1, 1.9]), ("date", dt.datetime(2024, 3, 1, 9))]
+)
+def test_a_steps_output_is_never_cut_to_fit(spark, kind, value):
+    class Constant(Step):
+        def process(self, row):
+            return [(value,)]
+
+    with pytest.raises(Exception, match="does not fit"):
+        flat_map(spark.range(1), Constant(), f"x {kind}").collect()
