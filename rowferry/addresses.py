@@ -28,7 +28,7 @@ class Addresses:
     writers: int = Database.writers
     batch_size: int = Database.batch_size
     staged: bool = True
-    balanced: bool = False
+    balanced: bool = True
     spread_by: str | None = None
 
     def database(self, alias: str) -> Database:

@@ -6,10 +6,8 @@ matched by position. Rows are not shuffled, except to match them with very many
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from rowferry import storage
@@ -23,6 +21,7 @@ from rowferry.sinks.routing import route
 from rowferry.sinks.text import write_lines
 from rowferry.sources.base import Source
 from rowferry.tables.base import Load, Table
+from rowferry.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +41,12 @@ def copy_above(
 
 
 def copy_incremental(source: Source, target: Table, key: str) -> None:
-    """Append the rows above the largest key that the target has stored; all, if it has none."""
-    copy_above(source, target, key, target.max_key(key))
+    """Append the rows above the largest key that the target has stored; all, if it has none.
+
+    They are added whole or not at all, since a part of them could hide the rest from the next run.
+    """
+    target.append_whole(source.read(key, above=target.max_key(key)))
+    log.info("caught %s up with %s", target, source)
 
 
 def copy_and_analyze(
@@ -89,7 +92,8 @@ def copy_requested_ranges(
     source: Source, target: Table, key: str, requests: DataFrame, load: Load | None = None
 ) -> None:
     """Append the rows that at least one of the range ``requests`` asks for, each row once."""
-    target.append(Coverage.of(requested_ranges(requests)).inside(source.read(key), key), load)
+    with source.covered(key, Coverage.of(requested_ranges(requests))) as rows:
+        target.append(rows, load)
 
 
 def copy_full_refresh(source: Source, target: Table, key: str) -> None:
@@ -105,7 +109,7 @@ def copy_to_new_table(source: Source, target: Table, key: str) -> None:
     """
     if not target.create(source.schema()) and target.count():
         raise ValueError(f"{target} already holds rows")
-    copy_table(source, target, key)
+    target.append_whole(source.read(key))
 
 
 class TableCopy(NamedTuple):
@@ -135,10 +139,7 @@ def copy_tables(copies: Sequence[TableCopy], at_once: int = 4) -> list[CopyRepor
     """
     if not copies:
         return []
-    with ThreadPoolExecutor(at_once) as pool:
-        task = inheritable_thread_target(copies[0].source.spark)
-        running = [pool.submit(task(_copy_and_verify), copy) for copy in copies]
-        return [copy.result() for copy in running]
+    return side_by_side(copies[0].source.spark, _copy_and_verify, copies, at_once)
 
 
 def _copy_and_verify(copy: TableCopy) -> CopyReport:

@@ -1,7 +1,7 @@
 """Storing the effect of a large set of changes.
 
-The jobs on tables work out the new content in Spark and store it in one step, so a stop leaves the
-table as it was. That reads the whole table; `push_changes` spares a database that.
+Spark reduces the log to its net effect per key, and the table takes that in one step, so a stop
+leaves it as it was. A database applies it in place; a Parquet table is rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -10,32 +10,35 @@ from rowferry.functions.columns import named
 from rowferry.operators.changes import (
     DEFAULT_LOG,
     DELETE,
+    INSERT,
+    UPDATE,
     ChangeLog,
-    deleted,
     history,
     latest_changes,
-    replayed,
-    updated,
-    upserted,
+    net_deletes,
+    net_overlay,
+    net_replay,
+    net_updates,
 )
 from rowferry.sinks.statement import Statement
-from rowferry.storage import scratch
+from rowferry.storage import read_once, scratch
 from rowferry.tables.base import Load, Table
 
 
 def update_by_key(table: Table, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> None:
     """Give every row its key's latest update. A rerun changes nothing."""
-    table.rewrite(lambda rows: updated(rows, changes, log), log.key)
+    table.change_by_key(net_updates(changes, log))
 
 
 def delete_by_key(table: Table, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> None:
     """Remove all rows of each key that has a delete. A rerun changes nothing."""
-    table.rewrite(lambda rows: deleted(rows, changes, log), log.key)
+    table.change_by_key(net_deletes(changes, log))
 
 
 def upsert_by_key(table: Table, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> None:
     """Write each key's latest insert or update into a keyed table. A rerun changes nothing."""
-    table.rewrite(lambda rows: upserted(rows, changes, log), log.key)
+    with read_once(changes) as kept:
+        table.change_by_key(net_overlay(latest_changes(kept, INSERT, UPDATE, log=log), log))
 
 
 def apply_changes(
@@ -51,8 +54,9 @@ def apply_changes(
     """
     table.require()
     quarantine.create(changes.schema)
-    quarantine.append(changes.where(~log.is_valid()), load)
-    table.rewrite(lambda rows: replayed(rows, changes, log), log.key, load)
+    with read_once(changes) as kept:
+        quarantine.append(kept.where(~log.is_valid()), load)
+        table.change_by_key(net_replay(kept, log), load)
 
 
 def push_changes(

@@ -10,8 +10,7 @@ from rowferry.errors import VerificationError
 from rowferry.functions.columns import named
 from rowferry.operators.key_sets import missing_keys, rows_with_keys
 from rowferry.operators.ranges import Coverage, requested_ranges
-from rowferry.operators.reconcile import N_SOURCE, count_differing, drifted_ranges, row_changes
-from rowferry.operators.skew import lookup_join, repeat_rows
+from rowferry.operators.reconcile import count_differing, drifted_ranges, row_changes
 from rowferry.sources.base import Source
 from rowferry.storage import scratch
 from rowferry.tables.base import Table
@@ -32,7 +31,7 @@ def backfill_missing_rows(source: Source, target: Table, key: str) -> None:
     with scratch(target.spark) as folder:
         missing = folder.stage(missing_keys(rows, target.read(key), key)).read()
         if not missing.isEmpty():
-            target.append(rows_with_keys(rows, key, missing))
+            target.append_whole(rows_with_keys(rows, key, missing))
 
 
 def reload_key_ranges(source: Source, target: Table, key: str, requests: DataFrame) -> None:
@@ -48,8 +47,8 @@ def repair_drifted_ranges(source: Source, target: Table, key: str, width: int) -
 
 def _reload(source: Source, target: Table, key: str, coverage: Coverage) -> None:
     if not coverage.is_empty:
-        fresh = coverage.inside(source.read(key), key)
-        target.rewrite(lambda rows: coverage.outside(rows, key).union(fresh), key)
+        with source.covered(key, coverage) as fresh:
+            target.replace_ranges(key, coverage, fresh)
 
 
 def dedupe_target(target: Table, report: Table, key: str | None = None) -> None:
@@ -72,21 +71,12 @@ def mirror_target(source: Source, target: Table, key: str, report: Table) -> Non
     ``report`` gets the fewest row insertions and deletions that it took: ``change_kind``, the row
     and ``n_rows``.
     """
-    wanted = source.read(key)
-    columns = wanted.columns
-    with scratch(target.spark) as folder:
-        changes = folder.stage(row_changes(wanted, target.read(key))).read()
-        _store_report(report, changes.drop(N_SOURCE))
+    with source.frozen(key) as wanted:
+        _store_report(report, row_changes(wanted, target.read(key)))
+        changes = report.read(key)
         if changes.isEmpty():
             return
-        touched = changes.select(*map(named, columns))
-        right_copies = repeat_rows(changes.select(*map(named, columns), N_SOURCE), N_SOURCE)
-
-        def changed(rows: DataFrame) -> DataFrame:
-            kept = lookup_join(rows.toDF(*columns), touched, columns, "left_anti", nulls_match=True)
-            return kept.union(right_copies)
-
-        target.rewrite(changed, key)
+        target.converge(wanted, changes.select(named(key)).distinct())
     verify_copy(source, target, key)
 
 

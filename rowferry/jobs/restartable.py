@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from rowferry.functions.columns import named
 from rowferry.plans.balanced import approx_split_points, ranges_of_size
 from rowferry.sources.base import Source
 from rowferry.sources.memory import from_rows
+from rowferry.storage import checkpointed, read_once
 from rowferry.tables.base import Load, Table
 
 log = logging.getLogger(__name__)
@@ -65,13 +67,13 @@ def copy_in_rounds(source: Source, target: Table, key: str, round_size: int) ->
     """Catch the target up with a keyed source, ``round_size`` rows at a time in key order.
 
     Each round is appended whole or not at all, so the target's largest key always says where to go
-    on. The ends of all rounds come from one look at the keys, and each round reads only its rows.
+    on. The ends of all rounds come from one read of the keys, and each round reads only its rows.
     """
     rounds: list[Round] = []
     n_stored, _, _, threshold = target.key_bounds(key)
     round_no = target.last_load(_ROUNDS) or 0
-    while not (waiting := source.read(key, above=threshold).dropna(subset=key)).isEmpty():
-        for planned in sorted(ranges_of_size(waiting, key, round_size).collect()):
+    while (last := source.max_key(key)) is not None and (threshold is None or threshold < last):
+        for planned in _planned_rounds(source, key, threshold, round_size):
             round_no += 1
             target.append(source.read(key, threshold, planned.max_key), Load(_ROUNDS, round_no))
             n_copied = target.count(key, above=threshold)
@@ -79,3 +81,10 @@ def copy_in_rounds(source: Source, target: Table, key: str, round_size: int) ->
             rounds.append(Round(round_no, planned.min_key, planned.max_key, n_copied, n_stored))
             log.info("%s: %s", target, rounds[-1])
     return rounds
+
+
+def _planned_rounds(source: Source, key: str, above: int | None, size: int) -> Iterator[Row]:
+    """The rounds in order, fetched one partition at a time."""
+    with read_once(source.read(key, above=above).select(named(key))) as keys:
+        ranges = checkpointed(ranges_of_size(keys, key, size))
+    return ranges.orderBy("range_no").toLocalIterator()

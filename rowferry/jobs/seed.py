@@ -2,6 +2,8 @@
 
 import secrets
 
+from pyspark.sql import functions as F
+
 from rowferry.functions.letters import random_letters
 from rowferry.jobs.copy import copy_and_analyze
 from rowferry.tables.base import Load, Table
@@ -18,18 +20,21 @@ def seed_table(
     seed: int | None = None,
     load: Load | None = None,
 ) -> None:
-    """Append ``n_names`` random names to an existing table, which assigns their keys.
+    """Append ``n_names`` random names to an existing table, under the keys after its largest.
 
     The names are made on the executors. With a ``seed`` they can be drawn again, also in SQL.
     """
-    spark = table.spark
+    spark, columns = table.spark, table.schema().names
+    if key not in columns or len(columns) != 2:
+        raise ValueError(f"{table} must have the key {key} and one column of names")
     n_tasks = max(spark.sparkContext.defaultParallelism, n_names // _NAMES_PER_TASK)
     if seed is None:
         name = random_letters("id", length, secrets.randbits(62), portable=False)
     else:
         name = random_letters("id", length, seed)
-    names = spark.range(1, n_names + 1, numPartitions=n_tasks).select(name.alias("name"))
-    table.append_generating_key(names, key, load)
+    new_key = F.col("id") + (table.next_key(key) - 1)
+    values = [(new_key if column == key else name).alias(column) for column in columns]
+    table.append(spark.range(1, n_names + 1, numPartitions=n_tasks).select(values), load)
 
 
 def seed_then_copy(

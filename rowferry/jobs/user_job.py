@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from rowferry.functions.columns import named
+from rowferry.operators.skew import lookup_join
 from rowferry.operators.user_code import ERROR_TEXT, try_map_values
 from rowferry.sinks.routing import route
-from rowferry.storage import scratch
+from rowferry.sinks.statement import Statement, Written
+from rowferry.sources.client import Client
+from rowferry.storage import read_once
 from rowferry.tables.base import Load, Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -27,11 +31,33 @@ def run_job(rows: DataFrame, steps: Sequence[Transform], sinks: Sequence[Sink])
         result = result.transform(step)
     if len(sinks) < 2:
         return [sink(result) for sink in sinks]
-    with scratch(rows.sparkSession) as folder:
-        shared = folder.stage(result).read()
+    with read_once(result) as shared:
         return [sink(shared) for sink in sinks]
 
 
+def lookup_and_load(
+    rows: DataFrame,
+    source: Client,
+    query: str,
+    parameters: Sequence[str],
+    statement: Statement,
+    types: Sequence[str] | None = None,
+) -> Written:
+    """Extend each row by the result of ``query`` and by ``has_source``, and run ``statement`` on it.
+
+    The query takes the columns ``parameters`` by position and should give at most one row. It runs
+    once per distinct set of values, however many rows have it; see `Client.query_per_row`. A row
+    for which it finds nothing gets nulls.
+    """
+    with read_once(rows) as kept:
+        answers = source.query_per_row(kept.select(*map(named, parameters)), query, types)
+        answers = answers.withColumn("has_source", F.lit(True))
+        statement.parameters_among([*rows.columns, *answers.columns])
+        with read_once(answers) as found:
+            extended = lookup_join(kept, found, parameters, "left", nulls_match=True)
+            return statement(extended.fillna({"has_source": False}))
+
+
 def map_with_quarantine(
     rows: DataFrame,
     function: Callable[..., Any],

@@ -5,7 +5,9 @@ depend only on commit order. Wherever possible they come from aggregates, which
 before the shuffle, so a hot key costs no more than any other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +54,21 @@ class ChangeLog:
 DEFAULT_LOG = ChangeLog()
 
 
+class NetChanges(NamedTuple):
+    """What a log comes down to, with at most one row per ``key`` in each of three parts.
+
+    In this order: the rows of the keys in ``deletes`` go, those of the keys in ``updates`` get new
+    values, and ``inserts`` are added where their key is then absent. ``applied_to`` gives the same
+    result from a table's rows, for a table that can only be rewritten.
+    """
+
+    key: str
+    applied_to: Callable[[DataFrame], DataFrame]
+    deletes: DataFrame | None = None
+    updates: DataFrame | None = None
+    inserts: DataFrame | None = None
+
+
 def latest_changes(changes: DataFrame, *kinds: str, log: ChangeLog = DEFAULT_LOG) -> DataFrame:
     """The last change of the given kinds for each key; of any valid kind if none is given."""
     others = [name for name in changes.columns if name != log.key]
@@ -77,8 +94,7 @@ def updated(rows: DataFrame, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -
 
 def deleted(rows: DataFrame, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> DataFrame:
     """``rows`` without any row whose key has a delete. A null key matches nothing."""
-    keys = changes.where(log.is_kind(DELETE)).select(named(log.key)).distinct()
-    return lookup_join(rows, keys, [log.key], "left_anti")
+    return lookup_join(rows, _deleted_keys(changes, log), [log.key], "left_anti")
 
 
 def overlaid(rows: DataFrame, winners: DataFrame, log: ChangeLog = DEFAULT_LOG) -> DataFrame:
@@ -89,13 +105,40 @@ def overlaid(rows: DataFrame, winners: DataFrame, log: ChangeLog = DEFAULT_LOG)
     return untouched.select(columns).union(written.select(columns))
 
 
-def upserted(rows: DataFrame, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> DataFrame:
-    """A keyed table with each key's latest insert or update written in; deletes are ignored."""
-    return overlaid(rows, latest_changes(changes, INSERT, UPDATE, log=log), log)
+def net_updates(changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> NetChanges:
+    """The effect of `updated`."""
+    updates = _written(latest_changes(changes, UPDATE, log=log), log)
+    return NetChanges(log.key, lambda rows: updated(rows, changes, log), updates=updates)
+
+
+def net_deletes(changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> NetChanges:
+    """The effect of `deleted`."""
+    keys = _deleted_keys(changes, log)
+    return NetChanges(log.key, lambda rows: deleted(rows, changes, log), deletes=keys)
+
+
+def net_overlay(winners: DataFrame, log: ChangeLog = DEFAULT_LOG) -> NetChanges:
+    """The effect of `overlaid`."""
+    keys, written = _deleted_keys(winners, log), _written(winners, log)
+    return NetChanges(log.key, lambda rows: overlaid(rows, winners, log), keys, written, written)
+
+
+def _deleted_keys(changes: DataFrame, log: ChangeLog) -> DataFrame:
+    return changes.where(log.is_kind(DELETE)).select(named(log.key)).distinct()
+
+
+def _written(winners: DataFrame, log: ChangeLog) -> DataFrame:
+    columns = map(named, [log.key, *log.values(winners)])
+    return winners.where(named(log.kind) != DELETE).select(*columns)
 
 
 def replayed(rows: DataFrame, changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> DataFrame:
-    """A keyed table after the changes ran one by one, as strict SQL statements would.
+    """A keyed table after the changes ran one by one, as strict SQL statements would."""
+    return net_replay(changes, log).applied_to(rows)
+
+
+def net_replay(changes: DataFrame, log: ChangeLog = DEFAULT_LOG) -> NetChanges:
+    """The effect of `replayed`.
 
     An insert of a present key and an update of an absent one do nothing. So only three changes per
     key matter: its last delete, the first insert after that, and its last update.
@@ -121,19 +164,25 @@ def replayed(rows: DataFrame, changes: DataFrame, log: ChangeLog = DEFAULT_LOG)
         )
     )
 
+    updated_later = F.col("_update._at") > F.col("_insert._at")
+    if_absent = F.when(updated_later, F.col("_update._values")).otherwise(F.col("_insert._values"))
     survives = F.col("_stored").isNotNull() & ~F.coalesce("_was_deleted", F.lit(False))
-    outcome = (
-        F.when(survives, F.coalesce("_update._values", "_stored"))
-        .when(F.col("_update._at") > F.col("_insert._at"), F.col("_update._values"))
-        .otherwise(F.col("_insert._values"))
-    )
-    return (
-        rows.select(key, new_values.alias("_stored"))
-        .join(decisive, log.key, "full")
-        .select(key, outcome.alias("_outcome"))
-        .where(F.col("_outcome").isNotNull())
-        .select(key, "_outcome.*")
-        .select(*map(named, rows.columns))
+    outcome = F.when(survives, F.coalesce("_update._values", "_stored")).otherwise(if_absent)
+
+    def unpacked(rows: DataFrame, record: Column) -> DataFrame:
+        present = rows.select(key, record.alias("_outcome")).where(F.col("_outcome").isNotNull())
+        return present.select(key, "_outcome.*")
+
+    def applied_to(rows: DataFrame) -> DataFrame:
+        paired = rows.select(key, new_values.alias("_stored")).join(decisive, log.key, "full")
+        return unpacked(paired, outcome).select(*map(named, rows.columns))
+
+    return NetChanges(
+        log.key,
+        applied_to,
+        deletes=decisive.where("_was_deleted").select(key),
+        updates=unpacked(decisive, F.col("_update._values")),
+        inserts=unpacked(decisive, if_absent),
     )
 
 

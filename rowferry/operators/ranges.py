@@ -11,12 +11,11 @@ from pyspark.sql.types import LongType
 from rowferry.functions.columns import named, sum_or_zero
 from rowferry.functions.keys import bit_of, bits_up_to, place_in_word, word_of
 from rowferry.operators.ordered import SLICE, Cuts, Running, slice_in_order, with_running
-from rowferry.operators.selection import in_key_range
 from rowferry.operators.skew import lookup_join
+from rowferry.plans.spans import MAX_SPANS, Span, clusters, merged, within
 from rowferry.storage import checkpointed
 
-# The most range ends that are made part of a plan: 2 MB of keys.
-MAX_INLINE_EDGES = 2**18
+MAX_INLINE_EDGES = 2 * MAX_SPANS
 
 
 def requested_ranges(requests: DataFrame) -> DataFrame:
@@ -52,12 +51,16 @@ class Coverage:
     A key is covered if an odd number of ends lie at or below it. Up to ``max_inline`` ends are
     searched right in the scan, with no shuffle. More stay distributed: they become one bitmap per
     word of 64 keys, which the rows are joined to.
+
+    ``spans`` is a short list that holds all covered keys, and no others if the coverage ``is_exact``.
     """
 
     def __init__(self, edges: DataFrame, max_inline: int = MAX_INLINE_EDGES):
         self._edges = checkpointed(edges.select("point"))
         self._cuts = _inline(self._edges, max_inline)
-        self.is_empty = self._cuts is not None and not self._cuts.values
+        self.is_exact = self._cuts is not None
+        self.spans = merged(self._exact_spans() if self.is_exact else self._outline())
+        self.is_empty = not self.spans
 
     @classmethod
     def of_disjoint(cls, ranges: DataFrame, max_inline: int = MAX_INLINE_EDGES) -> "Coverage":
@@ -79,17 +82,25 @@ class Coverage:
 
     def inside(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is covered."""
-        if self.is_empty:
-            return rows.limit(0)
-        if self._cuts is not None:
-            # The outermost ends make a plain filter that reaches the database or the files.
-            rows = in_key_range(rows, key, self._cuts.values[0], self._cuts.values[-1])
-        return self._with_parity(rows, key, 1)
+        near = within(rows, key, self.spans)
+        return near if self.is_exact else self._with_parity(near, key, 1)
 
     def outside(self, rows: DataFrame, key: str) -> DataFrame:
         """The other rows, those with a null key included."""
         return self._with_parity(rows, key, 0)
 
+    def _exact_spans(self) -> list[Span]:
+        edges = self._cuts.values
+        return [(lower, upper - 1) for lower, upper in zip(edges[::2], edges[1::2])]
+
+    def _outline(self) -> list[Span]:
+        """Each cluster of ends, reaching back to the one before if a range is still open."""
+        spans, n_earlier = [], 0
+        for first, last, n_edges in clusters(self._edges, F.col("point"), MAX_SPANS):
+            spans.append((spans[-1][1] if n_earlier % 2 else first, last))
+            n_earlier += n_edges
+        return spans
+
     def _with_parity(self, rows: DataFrame, key: str, parity: int) -> DataFrame:
         if self._cuts is None:
             located = self._locate_by_word(rows, key)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import any_of, named, sum_or_zero
 from rowferry.functions.hashing import row_fingerprint
 from rowferry.functions.keys import range_start
+from rowferry.schemas import through_json
 
 N_SOURCE, N_TARGET = "n_source", "n_target"
 
@@ -17,7 +18,7 @@ N_SOURCE, N_TARGET = "n_source", "n_target"
 def _stacked(source: DataFrame, target: DataFrame) -> DataFrame:
     """The rows of both tables under the source's column names, matched by position."""
     return source.withColumn("_is_source", F.lit(True)).union(
-        target.withColumn("_is_source", F.lit(False))
+        through_json(target, source.schema).withColumn("_is_source", F.lit(False))
     )
 
 
@@ -92,8 +93,7 @@ def differing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 def row_changes(source: DataFrame, target: DataFrame) -> DataFrame:
     """The fewest insertions and deletions of whole rows that turn the target into the source.
 
-    One row per ``change_kind`` and distinct row: ``n_rows`` copies to insert or delete, after which
-    ``n_source`` are left.
+    One row per ``change_kind`` and distinct row: ``n_rows`` copies to insert or delete.
     """
     lacking = F.col(N_SOURCE) - F.col(N_TARGET)
     return (
@@ -103,7 +103,6 @@ def row_changes(source: DataFrame, target: DataFrame) -> DataFrame:
             F.when(lacking > 0, "insert").otherwise("delete").alias("change_kind"),
             *map(named, source.columns),
             F.abs(lacking).alias("n_rows"),
-            N_SOURCE,
         )
     )
 

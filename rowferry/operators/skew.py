@@ -59,16 +59,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    nulls_match: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``lookup`` with one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup that Spark will
     broadcast anyway is joined plainly. Otherwise the rows of hot keys stay where they are and get
     their few lookup rows by broadcast, while the rest meet in an even shuffle. Adaptive skew
-    handling cannot do this when the lookup comes out of an aggregation.
+    handling cannot do this when the lookup comes out of an aggregation. Hot keys are sampled from
+    ``rows``, or from a cheaper table ``like`` it.
     """
-    hot = None if fits_broadcast(lookup) else find_hot_keys(rows, on)
+    hot = None if fits_broadcast(lookup) else find_hot_keys(rows if like is None else like, on)
     if hot is None or not hot.n_keys:
         return _join(rows, lookup, on, how, nulls_match)
     few = F.broadcast(lookup.where(hot.test))

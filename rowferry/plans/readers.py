@@ -1,12 +1,19 @@
 """Dividing a database table among parallel readers, from aggregates that the database computes."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
+from itertools import groupby
+from math import ceil
 from typing import NamedTuple
 
 Fetch = Callable[[str], list]
 
 # Stretches per reader in a histogram; finer ones pack more evenly.
 _STRETCHES_PER_READER = 16
+# A stretch that holds more than this part of a reader's share is counted again in finer ones.
+_COARSEST_STRETCH = 0.5
+_SPANS_PER_STATEMENT = 200
+_ALL_ROWS = "1 = 1"
 
 
 class _Stretch(NamedTuple):
@@ -26,16 +33,42 @@ def equal_width_edges(lowest: int, highest: int, n_ranges: int) -> list[int]:
     return sorted({lowest + width * step // n_ranges for step in range(n_ranges + 1)})
 
 
-def balanced_conditions(fetch: Fetch, table: str, keys: Sequence[str], readers: int) -> list[str]:
-    """Up to ``readers`` SQL conditions of which every possible row meets exactly one.
+def balanced_edges(fetch: Fetch, table: str, key: str, n_ranges: int) -> list[int]:
+    """Edges of about ``n_ranges`` half-open ranges with similar row counts, which hold all keys."""
+    span = _span(fetch, table, _ALL_ROWS, key)
+    if span is None:
+        return [0, 0]
+    share = span.n_rows / n_ranges
+    stretches = _merge(_histogram(fetch, table, _ALL_ROWS, key, span, share), share)
+    return [*(stretch.lowest for stretch in stretches or [span]), span.highest + 1]
+
+
+def span_conditions(key: str, spans: Sequence[tuple[int, int]], readers: int) -> list[str]:
+    """SQL conditions of bounded length for the keys in ``spans``; one per reader where possible."""
+    size = min(_SPANS_PER_STATEMENT, ceil(len(spans) / readers)) or 1
+    conditions = []
+    for some in (spans[start : start + size] for start in range(0, len(spans), size)):
+        tests = [f"{key} BETWEEN {first} AND {last}" for first, last in some if first < last]
+        if single := [str(first) for first, last in some if first == last]:
+            tests.append(f"{key} IN ({', '.join(single)})")
+        # The outer bounds let a database use its index even if it cannot for a list of ranges.
+        outer = f"{key} BETWEEN {some[0][0]} AND {some[-1][1]}"
+        conditions.append(f"{outer} AND ({' OR '.join(tests)})")
+    return conditions
+
+
+def balanced_conditions(
+    fetch: Fetch, table: str, keys: Sequence[str], readers: int, test: str = _ALL_ROWS
+) -> list[str]:
+    """Up to ``readers`` SQL conditions of which every row that passes ``test`` meets exactly one.
 
     The table is cut along the first of ``keys``. A single value that outweighs one reader's share
     is cut along the next. The counts decide only the balance, so rows written meanwhile are safe.
     """
-    [(n_rows,)] = fetch(f"SELECT COUNT(*) AS n_rows FROM {table}")
+    [(n_rows,)] = fetch(f"SELECT COUNT(*) AS n_rows FROM {table} WHERE {test}")
     if readers == 1 or not n_rows:
-        return ["1 = 1"]
-    pieces = _cut(fetch, table, _Piece("1 = 1", int(n_rows)), keys, share=int(n_rows) / readers)
+        return [test]
+    pieces = _cut(fetch, table, _Piece(test, int(n_rows)), keys, share=int(n_rows) / readers)
     loads: list[list[_Piece]] = [[] for _ in range(readers)]
     for piece in sorted(pieces, key=lambda piece: -piece.n_rows):
         min(loads, key=lambda load: sum(given.n_rows for given in load)).append(piece)
@@ -48,7 +81,9 @@ def _cut(
     if whole.n_rows <= share or not keys:
         return [whole]
     key, further_keys = keys[0], keys[1:]
-    stretches = _merge(_histogram(fetch, table, whole.condition, key, share), share)
+    span = _span(fetch, table, whole.condition, key)
+    counted = _histogram(fetch, table, whole.condition, key, span, share) if span else []
+    stretches = _merge(counted, share)
     n_null = whole.n_rows - sum(stretch.n_rows for stretch in stretches)
     pieces = [_Piece(f"{whole.condition} AND {key} IS NULL", n_null)] if stretches else [whole]
     for index, stretch in enumerate(stretches):
@@ -59,12 +94,24 @@ def _cut(
     return [part for piece in pieces for part in _cut(fetch, table, piece, further_keys, share)]
 
 
-def _histogram(fetch: Fetch, table: str, condition: str, key: str, share: float) -> list[_Stretch]:
-    """Stretches in key order, each within the share or down to a single value."""
+def _span(fetch: Fetch, table: str, condition: str, key: str) -> _Stretch | None:
+    [span] = fetch(
+        f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS n_rows "
+        f"FROM {table} WHERE {condition}"
+    )
+    if span[2] and not all(isinstance(n, (int, Decimal)) and n == int(n) for n in span):
+        raise ValueError(f"the key column {key} must hold integers")
+    return _Stretch(*map(int, span)) if span[2] else None
+
+
+def _histogram(
+    fetch: Fetch, table: str, condition: str, key: str, span: _Stretch, share: float
+) -> list[_Stretch]:
+    """Stretches in key order, each well within the share or down to a single value."""
 
     def refine(stretch: _Stretch) -> list[_Stretch]:
         lowest, highest, n_rows = stretch
-        if n_rows <= share or lowest == highest:
+        if n_rows <= _COARSEST_STRETCH * share or lowest == highest:
             return [stretch]
         width = (highest - lowest) // round(_STRETCHES_PER_READER * n_rows / share) + 1
         middle = (lowest + highest + 1) // 2
@@ -76,18 +123,15 @@ def _histogram(fetch: Fetch, table: str, condition: str, key: str, share: float)
         finer = sorted(_Stretch(*map(int, row)) for row in counted)
         return [part for each in finer for part in refine(each)]
 
-    [span] = fetch(
-        f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS n_rows "
-        f"FROM {table} WHERE {condition}"
-    )
-    return refine(_Stretch(*map(int, span))) if span[2] else []
+    return refine(span)
 
 
 def _merge(stretches: list[_Stretch], share: float) -> list[_Stretch]:
-    merged: list[_Stretch] = []
+    """Join the neighbours whose middle rows fall to one reader. A heavier value stays alone."""
+    n_before, places = 0, {}
     for stretch in stretches:
-        if merged and merged[-1].n_rows + stretch.n_rows <= share:
-            last = merged.pop()
-            stretch = _Stretch(last.lowest, stretch.highest, last.n_rows + stretch.n_rows)
-        merged.append(stretch)
-    return merged
+        reader = (n_before + stretch.n_rows / 2) // share
+        places[stretch] = (reader, stretch.n_rows > share)
+        n_before += stretch.n_rows
+    runs = (list(run) for _, run in groupby(stretches, places.get))
+    return [_Stretch(run[0].lowest, run[-1].highest, sum(s.n_rows for s in run)) for run in runs]

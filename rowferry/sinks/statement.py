@@ -5,7 +5,7 @@ client (DB-API 2.0) instead, with one connection per task.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import chain
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.batches import in_lists_of, travel_with_tasks, tuples_of
-from rowferry.functions.columns import sum_or_zero
+from rowferry.functions.columns import named, sum_or_zero
 from rowferry.sources.client import Connect, transaction
-from rowferry.storage import scratch
+from rowferry.sources.sql_text import client_placeholders
+from rowferry.storage import read_once
 
 _RECEIPT_COLUMNS = (
     "writer_no INTEGER NOT NULL, batch_no INTEGER NOT NULL, PRIMARY KEY (writer_no, batch_no)"
@@ -35,7 +36,9 @@ class Written(NamedTuple):
 
 @dataclass(frozen=True)
 class Statement:
-    """An insert, update, delete or upsert with one positional parameter per column.
+    """An insert, update, delete or upsert that is run for each row.
+
+    Named parameters take the columns of those names; positional ones take all columns in order.
 
     ``connect`` opens a connection that does not commit by itself, for example
     ``functools.partial(psycopg2.connect, ...)``. ``sql`` uses that client's placeholders, and the
@@ -60,18 +63,31 @@ class Statement:
 
     def __call__(self, rows: DataFrame) -> Written:
         """Apply the statement to all ``rows``."""
-        parameters = rows.toDF(*(f"p{index}" for index in range(len(rows.columns))))
-        if self.repeatable:
-            return self._send(parameters.coalesce(self.writers), receipts=None)
-        with scratch(rows.sparkSession) as folder:
-            # Stored with their order, the rows fall into the same batches in every attempt.
-            stored = folder.stage(parameters.withColumn("place", F.monotonically_increasing_id()))
-            shares = stored.read().coalesce(self.writers).sortWithinPartitions("place")
+        names = self.parameters_among(rows.columns)
+        chosen = rows.select(*map(named, names)) if names else rows
+        parameters = chosen.toDF(*(f"p{index}" for index in range(len(chosen.columns))))
+        if self.writers == 1:
+            parameters = parameters.withColumn("place", F.monotonically_increasing_id())
+        # Earlier steps keep all their tasks, and from files the rows fall into the same batches in
+        # every attempt of a writer.
+        with read_once(parameters) as stored:
+            shares = stored.coalesce(self.writers)
+            if self.writers == 1:
+                shares = shares.sortWithinPartitions("place").drop("place")
+            if self.repeatable:
+                return self._send(shares, names, receipts=None)
             with _receipts_table(self.connect) as receipts:
-                return self._send(shares.drop("place"), receipts)
+                return self._send(shares, names, receipts)
+
+    def parameters_among(self, columns: Sequence[str]) -> list[str]:
+        """The named parameters. Raises `ValueError` if one is not among ``columns``."""
+        names = client_placeholders(self.sql)
+        if missing := [name for name in names if name not in columns]:
+            raise ValueError(f"no column matches the parameters {missing}")
+        return names
 
-    def _send(self, shares: DataFrame, receipts: str | None) -> Written:
-        send = _sender(self.connect, self.sql, self.batch_size, receipts)
+    def _send(self, shares: DataFrame, names: Sequence[str], receipts: str | None) -> Written:
+        send = _sender(self.connect, self.sql, names, self.batch_size, receipts)
         sent = shares.mapInArrow(send, "n_rows bigint")
         [totals] = sent.agg(sum_or_zero("n_rows"), F.count("*")).collect()
         return Written(*totals)
@@ -91,12 +107,16 @@ def _receipts_table(connect: Connect) -> Iterator[str]:
         execute(f"DROP TABLE {name}")
 
 
-def _sender(connect: Connect, sql: str, batch_size: int, receipts: str | None) -> Callable:
+def _sender(
+    connect: Connect, sql: str, names: Sequence[str], batch_size: int, receipts: str | None
+) -> Callable:
     """What each task runs. It gives the size of every batch that is committed."""
 
     def send(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer_no = TaskContext.get().partitionId()
         rows = chain.from_iterable(map(tuples_of, arriving))
+        if names:
+            rows = (dict(zip(names, row)) for row in rows)
         with closing(connect()) as connection:
             n_committed = _count_receipts(connection, receipts, writer_no) if receipts else 0
             for batch_no, batch in enumerate(in_lists_of(batch_size, rows)):

@@ -1,8 +1,8 @@
 """What a job may ask of the place it reads from."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import named
+from rowferry.operators.ranges import Coverage
 from rowferry.plans.key_profile import key_bounds
-from rowferry.storage import scratch
+from rowferry.plans.spans import Span, within
+from rowferry.storage import read_once
 
 
 class KeyBounds(NamedTuple):
@@ -27,7 +29,6 @@ class Source(ABC):
     """Rows that can be read as a whole or by a stretch of an integer key."""
 
     spark: SparkSession
-    rereads_are_stable = False
 
     @abstractmethod
     def schema(self) -> StructType:
@@ -46,17 +47,26 @@ class Source(ABC):
         way the limits are applied where the rows are stored.
         """
 
+    def read_spans(self, key: str, spans: Sequence[Span]) -> DataFrame:
+        """The rows whose key lies in one of the ``spans``."""
+        return within(self.read(key), key, spans)
+
     @contextmanager
-    def frozen(self, key: str | None = None) -> Iterator[DataFrame]:
+    def covered(self, key: str, coverage: Coverage) -> Iterator[DataFrame]:
+        """The rows whose key is covered, from one read of little else."""
+        near = self.read_spans(key, coverage.spans)
+        if coverage.is_exact:
+            yield near
+        else:
+            with read_once(near) as kept:
+                yield coverage.inside(kept, key)
+
+    def frozen(self, key: str | None = None) -> AbstractContextManager[DataFrame]:
         """All rows, for work that scans them several times and must see the same ones each time.
 
         A database is read once, into a scratch folder. Files are simply read again.
         """
-        if self.rereads_are_stable:
-            yield self.read(key)
-        else:
-            with scratch(self.spark) as folder:
-                yield folder.stage(self.read(key)).read()
+        return read_once(self.read(key))
 
     def count(self, key: str | None = None, above: int | None = None) -> int:
         """The number of rows, or only of those with ``key > above``."""

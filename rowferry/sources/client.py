@@ -4,22 +4,19 @@
 binds parameters itself, so they may have any type that it knows.
 """
 
-import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from rowferry.batches import batch_of, travel_with_tasks
-from rowferry.plans.readers import equal_width_edges
+from rowferry.batches import batch_of, in_lists_of, travel_with_tasks, tuples_of
+from rowferry.plans.readers import balanced_edges
 from rowferry.schemas import Schema, without_limits
 from rowferry.sources import sql_text
 from rowferry.sources.sql_text import RANGE_PARAMETERS, Parameters
@@ -45,9 +42,10 @@ def transaction(connection: Any) -> Iterator[Any]:
 class Client:
     """One database, opened in each task by ``connect``.
 
-    Queries use the client's own named placeholders. Clients have no common way to describe a
-    result, so the caller declares its ``schema``. ``readers`` caps the connections that are open at
-    once, and ``batch_size`` is the number of rows per fetch.
+    Queries use the client's own placeholders. Clients have no common way to tell a result's types,
+    so the caller declares its ``schema``; the names must be those that the database reports, apart
+    from case. ``readers`` caps the connections that are open at once, and ``batch_size`` is the
+    number of rows per fetch.
     """
 
     spark: SparkSession = field(repr=False)
@@ -59,9 +57,16 @@ class Client:
         if min(self.readers, self.batch_size) < 1:
             raise ValueError("readers and batch_size must be at least 1")
 
-    def query(self, sql: str, schema: Schema, params: Parameters | None = None) -> DataFrame:
-        """Have the database run one query, over one connection."""
-        return self._run_for_each(sql, schema, [dict(params or {})])
+    def query(
+        self, sql: str, schema: Schema, params: Parameters | Sequence | None = None
+    ) -> DataFrame:
+        """Have the database run one query, with named or positional ``params``.
+
+        One connection reads the rows, which are then spread over the cluster for later steps.
+        """
+        binding = dict(params) if isinstance(params, Mapping) else tuple(params or ())
+        rows = self._run_for_each(sql, schema, [binding])
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
     def query_per_range(
         self,
@@ -75,72 +80,88 @@ class Client:
         """Run a query once for each key range of ``table``, and put the results together.
 
         The query restricts itself to ``lower_bound <= key < upper_bound`` with parameters of those
-        names. Readers take the ranges in turn, which spreads a crowded stretch of keys over all of
-        them. Many clients hold a whole result in memory, so raise ``n_ranges`` for a large table.
+        names. The ranges hold about equally many of the table's rows, and readers take them in
+        turn. Many clients hold a whole result in memory, so raise ``n_ranges`` for a large table.
         """
         params = sql_text.callers_own(params)
-        if not all(re.search(rf"(%\(|[:$@]){name}\b", sql) for name in RANGE_PARAMETERS):
+        if not RANGE_PARAMETERS <= set(sql_text.client_placeholders(sql)):
             raise ValueError("without both range placeholders every range would repeat the rows")
-        span = self._span(sql_text.table_name(table), sql_text.column_name(key))
+        table, key = sql_text.table_name(table), sql_text.column_name(key)
         n_ranges = n_ranges or _RANGES_PER_READER * self.readers
-        edges = equal_width_edges(*span, n_ranges) if span else [0, 0]
+        edges = balanced_edges(self._fetch, table, key, n_ranges)
         ranges = [{"lower_bound": lower, "upper_bound": upper} for lower, upper in pairwise(edges)]
         return self._run_for_each(sql, schema, [{**params, **bounds} for bounds in ranges])
 
-    def _span(self, table: str, key: str) -> tuple[int, int] | None:
-        with closing(self.connect()) as connection, transaction(connection) as cursor:
-            cursor.execute(f"SELECT MIN({key}), MAX({key}) FROM {table}")
-            [(lowest, highest)] = cursor.fetchall()
-        if lowest is None:
-            return None
-        if not (isinstance(lowest, int) and isinstance(highest, int)):
-            raise ValueError(f"the key column {key} must hold integers")
-        return lowest, highest
-
-    def _run_for_each(self, sql: str, schema: Schema, bindings: Sequence[dict]) -> DataFrame:
-        columns, format_name = without_limits(schema), f"rowferry_{uuid.uuid4().hex}"
-        shares = [bindings[number :: self.readers] for number in range(self.readers)]
-        reader = _Reader(self.connect, sql, shares, to_arrow_schema(columns), self.batch_size)
-
-        # Options can only be text and show up in plans, so each read is a format of its own.
-        class Query(DataSource):
-            @classmethod
-            def name(cls) -> str:
-                return format_name
-
-            def reader(self, schema: StructType) -> DataSourceReader:
-                return reader
-
-        self.spark.dataSource.register(Query)
-        return self.spark.read.format(format_name).schema(columns).load()
-
-
-class _Reader(DataSourceReader):
-    """One task per share of the parameter sets, which it runs over one connection."""
+    def query_per_row(
+        self, parameters: DataFrame, sql: str, types: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Run a query once for each distinct row of ``parameters``, which it takes by position.
 
-    def __init__(
-        self,
-        connect: Connect,
-        sql: str,
-        shares: Sequence[Sequence[dict]],
-        schema: pa.Schema,
-        batch_size: int,
-    ):
-        self.connect = connect
-        self.sql = sql
-        self.shares = shares
-        self.schema = schema
-        self.batch_size = batch_size
-
-    def partitions(self) -> list[InputPartition]:
-        return [InputPartition(share) for share in self.shares if share]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
-            for params in partition.value:
-                cursor.execute(self.sql, params)
-                while rows := cursor.fetchmany(self.batch_size):
-                    yield batch_of(list(map(tuple, rows)), self.schema)
+        Each result row follows the parameters that gave it. Its columns have the names that the
+        database reports and the given ``types``, by default text.
+        """
+        with closing(self.connect()) as connection, transaction(connection) as cursor:
+            cursor.execute(sql, (None,) * len(parameters.columns))
+            names = _reported_names(cursor)
+        pairs = zip(names, types or ["string"] * len(names), strict=True)
+        found = [StructField(name, DataType.fromDDL(kind)) for name, kind in pairs]
+        columns = without_limits(StructType([*parameters.schema, *found]))
+        if len({name.lower() for name in columns.names}) < len(columns):
+            raise ValueError(f"give the result columns {names} names of their own in the query")
+
+        def answers(cursor: Any, asked: Iterable[tuple]) -> Iterator[tuple]:
+            for values in asked:
+                cursor.execute(sql, values)
+                yield from ((*values, *row) for row in cursor.fetchall())
+
+        return self._in_tasks(parameters.distinct().repartition(self.readers), answers, columns)
+
+    def _fetch(self, sql: str) -> list[tuple]:
+        with closing(self.connect()) as connection, transaction(connection) as cursor:
+            cursor.execute(sql)
+            return cursor.fetchall()
+
+    def _run_for_each(self, sql: str, schema: Schema, bindings: Sequence) -> DataFrame:
+        columns, batch_size = without_limits(schema), self.batch_size
+        n_tasks = min(self.readers, len(bindings))
+
+        def results(cursor: Any, tasks: Iterable[tuple]) -> Iterator[tuple]:
+            for (task,) in tasks:
+                for params in bindings[task::n_tasks]:
+                    cursor.execute(sql, params)
+                    # A cursor on the server knows its columns only after the first fetch.
+                    rows = cursor.fetchmany(batch_size)
+                    _require_names(cursor, columns.names)
+                    while rows:
+                        yield from map(tuple, rows)
+                        rows = cursor.fetchmany(batch_size)
+
+        # Spark takes the size of a result from that of its input. Had it the size of these few
+        # numbers, as it would of a range, it would broadcast a result however large.
+        numbers = self.spark.sparkContext.parallelize([(n,) for n in range(n_tasks)], n_tasks)
+        return self._in_tasks(self.spark.createDataFrame(numbers, "task int"), results, columns)
+
+    def _in_tasks(self, rows: DataFrame, work: Callable, columns: StructType) -> DataFrame:
+        """Run ``work(cursor, rows of the task)`` in each task, over one connection."""
+        connect, batch_size, arrow_schema = self.connect, self.batch_size, to_arrow_schema(columns)
+
+        def run(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection, closing(connection.cursor()) as cursor:
+                results = work(cursor, chain.from_iterable(map(tuples_of, arriving)))
+                for batch in in_lists_of(batch_size, results):
+                    yield batch_of(batch, arrow_schema)
+
+        return rows.mapInArrow(run, columns)
+
+
+def _reported_names(cursor: Any) -> list[str]:
+    return [column[0] for column in cursor.description]
+
+
+def _require_names(cursor: Any, declared: Sequence[str]) -> None:
+    reported = _reported_names(cursor)
+    if [name.lower() for name in reported] != [name.lower() for name in declared]:
+        raise ValueError(f"the query returns the columns {reported}, not {list(declared)}")
 
 
 travel_with_tasks(__name__)

@@ -1,6 +1,7 @@
 """Reading from a relational database through Spark's JDBC source."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -8,17 +9,25 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
 from rowferry.functions.columns import named
 from rowferry.operators.selection import between_keys
-from rowferry.plans.readers import balanced_conditions, equal_width_edges
+from rowferry.plans.readers import (
+    balanced_conditions,
+    balanced_edges,
+    equal_width_edges,
+    span_conditions,
+)
+from rowferry.plans.spans import Span
 from rowferry.sources import sql_text
 from rowferry.sources.base import Source
+from rowferry.sources.dialects import DIALECTS, Dialect
 from rowferry.sources.sql_text import RANGE_PARAMETERS, Parameters
+from rowferry.storage import checkpointed
 
-# Most other databases ignore case or trailing spaces when they test texts for equality.
-_COMPARES_TEXT_EXACTLY = {"postgresql"}
+# How many other columns are tried for dividing a hot key where rows have no locator.
+_STAND_IN_LOCATORS = 2
 
 
 @dataclass(frozen=True)
@@ -50,18 +59,23 @@ class Database:
         """The kind of database, such as ``postgresql``."""
         return self.url.split(":")[1].lower()
 
+    @property
+    def traits(self) -> Dialect:
+        """What is particular to this kind of database."""
+        return DIALECTS.get(self.dialect, Dialect())
+
     @property
     def properties(self) -> dict[str, str]:
         """The options given to Spark for each read and write."""
-        size = str(self.batch_size)
-        return {"fetchsize": size, "batchsize": size, "preferTimestampNTZ": "true", **self.options}
+        sizes = dict.fromkeys(["fetchsize", "batchsize"], str(self.batch_size))
+        return {**sizes, "preferTimestampNTZ": "true", **self.traits.options, **self.options}
 
     def query(self, sql: str, params: Parameters | None = None) -> DataFrame:
-        """Have the database run one query, over one connection.
+        """Have the database run one query, for a result without a key to split on.
 
-        This is for results without a key to split on. Rows are streamed, not held in memory.
+        One connection streams the rows, which are then spread over the cluster for later steps.
         """
-        return self._scan(self._relation(sql, params or {}))
+        return self._spread(self._scan(self._relation(sql, params or {})))
 
     def read_table(
         self,
@@ -69,51 +83,75 @@ class Database:
         key: str | None = None,
         above: int | None = None,
         up_to: int | None = None,
+        balanced: bool = True,
+        spread_by: str | None = None,
     ) -> DataFrame:
-        """Read a table, or its rows with ``above < key <= up_to``, in ranges of equal width.
+        """Read a table, or its rows with ``above < key <= up_to``; see `read_where`.
 
-        The database finds the bounds after applying the limits, so no reader is spent outside
-        them. Without limits, rows with a null key are returned too.
+        Without limits, rows with a null key are returned too.
         """
-        relation = sql_text.limited(table, key, above, up_to)
-        if key is None:
-            return self._scan(relation)
-        return self._scan_by_key(relation, key, self._span(relation, sql_text.column_name(key)))
+        column = key and self._integer_column(self.table_sql(table), key)
+        test = sql_text.key_limits(column, above, up_to)
+        return self.read_where(table, test, key, balanced, spread_by)
 
-    def read_skewed_table(
+    def read_where(
         self,
         table: str,
-        key: str,
+        test: str,
+        key: str | None = None,
+        balanced: bool = True,
         spread_by: str | None = None,
-        above: int | None = None,
-        up_to: int | None = None,
     ) -> DataFrame:
-        """Like `read_table`, in ranges of nearly equal row counts, for a clustered or repeated key.
+        """Read the rows that pass a SQL ``test``, in ranges of ``key`` with similar row counts.
 
-        The database counts the rows per stretch of keys first. A single key, or null, that holds
+        The database first counts those rows per stretch of keys. A single key, or null, that holds
         more than one reader's share is divided further by ``spread_by``, a SQL expression with
-        integer values: another column, or the row's place in storage.
+        integer values. By default that is the row's place in storage, or else other columns.
+
+        ``balanced=False`` spares the counting and takes ranges of equal width, which suits dense
+        keys. Without a key, one connection reads the rows.
         """
-        relation, key = sql_text.limited(table, key, above, up_to), sql_text.column_name(key)
-        self._require_integers(relation, key)
-        keys = [key] if spread_by is None else [key, f"({spread_by})"]
-        conditions = balanced_conditions(self.fetch, relation, keys, self.readers)
-        return self._scan(relation, predicates=conditions)
+        relation = self.table_sql(table)
+        if key is None:
+            return self._spread(self._scan(relation, [test]))
+        key, test = self._integer_column(relation, key), f"({test})"
+        if not balanced:
+            return self._scan(relation, self._equal_width_conditions(relation, key, test))
+        keys = [key, *([f"({spread_by})"] if spread_by else self._locators(relation, key))]
+        conditions = balanced_conditions(self.fetch, relation, keys, self.readers, test)
+        return self._scan(relation, conditions)
+
+    def read_spans(self, table: str, key: str, spans: Sequence[Span]) -> DataFrame:
+        """Read the rows whose key lies in one of the ``spans``. No others leave the database."""
+        relation = self.table_sql(table)
+        column = self._integer_column(relation, key)
+        if 0 < len(spans) < self.readers:
+            return self.read_where(table, " OR ".join(span_conditions(column, spans, 1)), key)
+        conditions = span_conditions(column, spans, self.readers)
+        return self._scan(relation, conditions or ["1 = 0"]).coalesce(self.readers)
 
     def query_by_key(
-        self, sql: str, table: str, key: str, params: Parameters | None = None
+        self, sql: str, table: str, key: str, params: Parameters | None = None, once: bool = False
     ) -> DataFrame:
         """Read the result of a query in parallel, each row once.
 
-        Every reader asks the database for one range of the result's ``key`` column, so groups and
-        limits inside the query keep their meaning. The query must be deterministic. If it uses
-        ``%(lower_bound)s`` and ``%(upper_bound)s``, they enclose all keys of ``table``.
+        Every reader asks the database for its ranges of the result's ``key`` column, so groups and
+        limits inside the query keep their meaning. The ranges hold similar shares of ``table``. If
+        the query uses ``%(lower_bound)s`` and ``%(upper_bound)s``, they enclose all its keys.
+
+        The query must be deterministic, and where ``key`` is computed, each reader runs all of it.
+        ``once=True`` avoids both by storing the result in a short-lived table, which is read at
+        once; that needs the right to create tables.
         """
-        params = sql_text.callers_own(params)
-        span = self._span(sql_text.table_name(table), sql_text.column_name(key))
-        lowest, highest = span or (0, -1)
-        bounds = {"lower_bound": lowest, "upper_bound": highest + 1}
-        return self._scan_by_key(self._relation(sql, {**params, **bounds}), key, span)
+        params, source = sql_text.callers_own(params), self.table_sql(table)
+        column = self._integer_column(source, key)
+        lowest, highest = self._span(source, column, "1 = 1") or (0, -1)
+        result = self._relation(sql, {**params, "lower_bound": lowest, "upper_bound": highest + 1})
+        if self._integer_column(result, key) != column:
+            raise ValueError(f"the query must return the key as {column}")
+        if once:
+            return self._read_through_table(result, table, key)
+        return self._scan(result, balanced_conditions(self.fetch, source, [column], self.readers))
 
     def query_per_range(
         self, sql: str, table: str, key: str, params: Parameters | None = None
@@ -123,16 +161,46 @@ class Database:
         The query restricts itself to ``%(lower_bound)s <= key < %(upper_bound)s``. Unlike with
         `query_by_key`, its result need not hold the key, and groups and limits apply per range.
         """
-        params = sql_text.callers_own(params)
+        params, source = sql_text.callers_own(params), self.table_sql(table)
         if not RANGE_PARAMETERS <= sql_text.placeholders(sql):
             raise ValueError("without both range placeholders every range would repeat the rows")
-        span = self._span(sql_text.table_name(table), sql_text.column_name(key))
-        edges = equal_width_edges(*span, self.readers) if span else [0, 0]
+        edges = balanced_edges(self.fetch, source, self._integer_column(source, key), self.readers)
         parts = [
-            self.query(sql, {**params, "lower_bound": lower, "upper_bound": upper})
+            self._scan(self._relation(sql, {**params, "lower_bound": lower, "upper_bound": upper}))
             for lower, upper in pairwise(edges)
         ]
-        return reduce(DataFrame.union, parts)
+        return reduce(DataFrame.union, parts).coalesce(self.readers)
+
+    def send(self, rows: DataFrame, table: str) -> None:
+        """Insert rows in batches. Each task commits by itself, and a missing table is created."""
+        writer = rows.write.option("numPartitions", self.writers)
+        writer.jdbc(self.url, self.table_sql(table), "append", self.properties)
+
+    def table_sql(self, name: str) -> str:
+        """A table's name as this database writes it. Raises `ValueError` if it is no name."""
+        return sql_text.table_name(name, self.traits.quote)
+
+    def quoted(self, name: str) -> str:
+        """Exactly this name as an identifier of this database."""
+        return sql_text.quoted(name, self.traits.quote)
+
+    def find_column(self, relation: str, name: str) -> StructField:
+        """The column that is called ``name`` when read, or in quotes, or else in another case."""
+        columns = self.stored_schema(relation)
+        spellings = [(spoken_name, name), (sql_text.quoted, name), (str.lower, name.lower())]
+        for spell, wanted in spellings:
+            for column in columns:
+                if spell(column.name) == wanted:
+                    return column
+        raise ValueError(f"{name!r} is not a valid column; there are {columns.names}")
+
+    def number(self, sql: str) -> int | None:
+        """The one integer that a query gives, fetched without a Spark job."""
+        with self.transaction() as connection:
+            result = connection.createStatement().executeQuery(sql)
+            result.next()
+            value = result.getBigDecimal(1)
+        return None if value is None else int(value)
 
     def fetch(self, sql: str) -> list[Row]:
         """The few rows of an aggregate that the database computes itself."""
@@ -176,37 +244,66 @@ class Database:
     def _relation(self, sql: str, params: Parameters) -> str:
         return sql_text.subquery(sql_text.bind(sql, params, self.dialect))
 
-    def _require_integers(self, relation: str, key: str) -> None:
-        kind = self.stored_schema(sql_text.subquery(f"SELECT {key} FROM {relation}"))[0].dataType
-        if not (isinstance(kind, IntegralType) or isinstance(kind, DecimalType) and not kind.scale):
+    def _integer_column(self, relation: str, key: str) -> str:
+        column = self.find_column(relation, key)
+        if not holds_integers(column):
             raise ValueError(f"the key column {key} must hold integers")
-
-    def _span(self, relation: str, key: str) -> tuple[int, int] | None:
-        self._require_integers(relation, key)
-        [(lowest, highest)] = self.fetch(
-            f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {relation}"
+        return self.quoted(column.name)
+
+    def _locators(self, table: str, key: str) -> list[str]:
+        """Integer expressions that tend to differ among the rows of one key."""
+        if self.traits.row_locator:
+            return [f"({self.traits.row_locator})"]
+        columns, length = self.stored_schema(table), self.traits.length_function
+        numbers = [self.quoted(column.name) for column in columns if holds_integers(column)]
+        texts = [self.quoted(c.name) for c in columns if isinstance(c.dataType, StringType)]
+        others = [*(name for name in numbers if name != key), *(f"{length}({t})" for t in texts)]
+        return others[:_STAND_IN_LOCATORS]
+
+    def _span(self, relation: str, key: str, test: str) -> tuple[int, int] | None:
+        # Asked for one at a time, each bound comes straight from an index.
+        lowest, highest = (
+            self.number(f"SELECT {end}({key}) FROM {relation} WHERE {test}")
+            for end in ("MIN", "MAX")
         )
-        return None if lowest is None else (int(lowest), int(highest))
+        return None if None in (lowest, highest) else (lowest, highest)
 
-    def _scan_by_key(self, relation: str, key: str, span: tuple[int, int] | None) -> DataFrame:
+    def _equal_width_conditions(self, relation: str, key: str, test: str) -> list[str]:
+        span = self._span(relation, key, test)
         edges = equal_width_edges(*span, self.readers) if span else []
         cuts = [sql_text.literal(edge) for edge in edges[1:-1]]
         if not cuts:
-            return self._scan(relation)
+            return [test]
         # The outer ranges are open, so keys beyond the bounds are read as well.
-        conditions = [
+        ranges = [
             f"{key} < {cuts[0]} OR {key} IS NULL",
             *(f"{key} >= {lower} AND {key} < {upper}" for lower, upper in pairwise(cuts)),
             f"{key} >= {cuts[-1]}",
         ]
-        return self._scan(relation, predicates=conditions)
+        return [f"{test} AND ({one})" for one in ranges]
+
+    def _read_through_table(self, relation: str, beside: str, key: str) -> DataFrame:
+        name = sql_text.beside(beside, f"rowferry_result_{uuid.uuid4().hex[:12]}")
+        table, query = self.table_sql(name), f"SELECT * FROM {relation}"
+        create = f"CREATE TABLE {table} AS {query}"
+        if self.traits.copies_column_types:
+            self.execute(f"{create} WITH NO DATA", f"INSERT INTO {table} {query}")
+        else:
+            self.execute(create)
+        try:
+            return checkpointed(self.read_table(name, key))
+        finally:
+            self.execute(f"DROP TABLE {table}")
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
     def _scan(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
         rows = self.spark.read.jdbc(
             self.url, relation, predicates=predicates, properties=self.properties
         )
         rows = rows.toDF(*map(spoken_name, rows.columns))
-        if self.dialect in _COMPARES_TEXT_EXACTLY:
+        if self.traits.compares_text_exactly:
             return rows
         # Spark pushes down only filters on bare columns, so this keeps those on text in Spark.
         texts = [name for name, kind in rows.dtypes if kind == "string"]
@@ -222,21 +319,28 @@ class JdbcQuery(Source):
     table: str
     key: str
     params: Parameters | None = field(default=None, repr=False)
+    once: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.database.spark
 
     def schema(self) -> StructType:
-        return self.read().schema
+        return self.database.query_by_key(self.sql, self.table, self.key, self.params).schema
 
     def read(
         self, key: str | None = None, above: int | None = None, up_to: int | None = None
     ) -> DataFrame:
-        rows = self.database.query_by_key(self.sql, self.table, self.key, self.params)
+        rows = self.database.query_by_key(self.sql, self.table, self.key, self.params, self.once)
         return between_keys(rows, key, above, up_to)
 
 
+def holds_integers(column: StructField) -> bool:
+    """Tell whether a read can be split by ranges of this column."""
+    kind = column.dataType
+    return isinstance(kind, IntegralType) or (isinstance(kind, DecimalType) and not kind.scale)
+
+
 def spoken_name(stored: str) -> str:
     """Undo the capitals in which some databases store unquoted names."""
     return stored.lower() if stored.isupper() else stored

@@ -15,8 +15,6 @@ from rowferry.sources.base import Source
 class ParquetFiles(Source):
     """A Parquet file or folder that belongs to someone else and is only ever read."""
 
-    rereads_are_stable = True
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = storage.absolute(spark, path)

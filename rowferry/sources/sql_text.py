@@ -9,7 +9,7 @@ import math
 import re
 from collections.abc import Mapping
 from decimal import Decimal
-from typing import Any
+from typing import Any, NamedTuple
 
 Parameters = Mapping[str, Any]
 
@@ -17,6 +17,8 @@ Parameters = Mapping[str, Any]
 RANGE_PARAMETERS = frozenset({"lower_bound", "upper_bound"})
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*"
+_NAME_PART = rf'{_NAME}|"(?:[^"\\\x00]|"")+"'
+_CLIENT_PLACEHOLDER = re.compile(rf"%%|%\(({_NAME})\)s|(?<![:@\w])[:@$]({_NAME})")
 _PLACEHOLDER = re.compile(rf"%%|%\((?P<name>{_NAME})\)s")
 _QUOTED_OR_COMMENT = re.compile(
     r"""
@@ -34,18 +36,60 @@ _QUOTED_OR_COMMENT = re.compile(
 _PLAIN_BACKSLASH = {"db2", "derby", "duckdb", "h2", "oracle", "sqlite"}
 
 
+class NamePart(NamedTuple):
+    """One identifier, without its quotes. A database may change the case of an unquoted one."""
+
+    text: str
+    is_quoted: bool
+
+    def spelt(self, mark: str) -> str:
+        """The identifier as SQL, for a database that quotes with ``mark``."""
+        return quoted(self.text, mark) if self.is_quoted else self.text
+
+
+def is_plain(name: str) -> bool:
+    """Tell whether ``name`` has only the characters of an unquoted identifier."""
+    return re.fullmatch(_NAME, name) is not None
+
+
+def quoted(name: str, mark: str = '"') -> str:
+    """Exactly this name as an identifier."""
+    return mark + name.replace(mark, mark * 2) + mark
+
+
+def name_parts(name: str, most: int = 3) -> list[NamePart]:
+    """Split a name of up to ``most`` identifiers, plain or in double quotes; raise otherwise.
+
+    A backslash is refused even in quotes, since some databases would read it as an escape.
+    """
+    if not re.fullmatch(rf"(?:{_NAME_PART})(?:\.(?:{_NAME_PART})){{0,{most - 1}}}", name):
+        raise ValueError(f"{name!r} is not a valid name")
+    return [
+        NamePart(part, False) if is_plain(part) else NamePart(part[1:-1].replace('""', '"'), True)
+        for part in re.findall(_NAME_PART, name)
+    ]
+
+
 def column_name(name: str) -> str:
-    """Return ``name`` if it is a plain identifier; raise otherwise."""
-    if not re.fullmatch(_NAME, name):
-        raise ValueError(f"{name!r} is not a valid column name")
-    return name
+    """Return ``name`` if it is one identifier; raise otherwise."""
+    [part] = name_parts(name, most=1)
+    return part.spelt('"')
+
+
+def table_name(name: str, mark: str = '"') -> str:
+    """A table's name, perhaps with catalog and schema, with its quotes changed to ``mark``."""
+    return ".".join(part.spelt(mark) for part in name_parts(name))
+
+
+def beside(table: str, name: str) -> str:
+    """The table ``name`` in the schema that ``table`` is in."""
+    return ".".join([*(part.spelt('"') for part in name_parts(table)[:-1]), name])
 
 
-def table_name(name: str) -> str:
-    """Return ``name`` if it is a plain identifier, perhaps with catalog and schema."""
-    if not re.fullmatch(rf"{_NAME}(\.{_NAME}){{0,2}}", name):
-        raise ValueError(f"{name!r} is not a valid table name")
-    return name
+def client_placeholders(sql: str) -> list[str]:
+    """The distinct names of the parameters in SQL for a Python client, in any common style."""
+    found = _CLIENT_PLACEHOLDER.findall(_QUOTED_OR_COMMENT.sub(" ", sql))
+    return list(dict.fromkeys(filter(None, map("".join, found))))
 
 
 def placeholders(sql: str) -> set[str]:
@@ -102,16 +146,12 @@ def subquery(sql: str) -> str:
     return f"({sql.strip().rstrip(';')}\n) q"
 
 
-def limited(table: str, key: str | None, above: int | None, up_to: int | None) -> str:
-    """A table as a relation, restricted to ``above < key <= up_to`` where those are given."""
-    table = table_name(table)
+def key_limits(key: str | None, above: int | None, up_to: int | None) -> str:
+    """The test for ``above < key <= up_to``, as far as those are given. ``key`` is SQL already."""
     limits = [(sign, n) for sign, n in ((">", above), ("<=", up_to)) if n is not None]
-    if not limits:
-        return table
-    if key is None:
+    if limits and key is None:
         raise ValueError("limits need a key column")
-    tests = [f"{column_name(key)} {sign} {literal(n)}" for sign, n in limits]
-    return subquery(f"SELECT * FROM {table} WHERE {' AND '.join(tests)}")
+    return " AND ".join(f"{key} {sign} {literal(n)}" for sign, n in limits) or "1 = 1"
 
 
 def _signed(number: str) -> str:

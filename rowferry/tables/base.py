@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from rowferry.errors import MissingTableError, VerificationError
 from rowferry.functions.columns import named
+from rowferry.operators.changes import NetChanges
+from rowferry.operators.ranges import Coverage
 from rowferry.schemas import Schema
 from rowferry.sources.base import Source
 from rowferry.storage import StagedRows
@@ -32,6 +34,9 @@ class Table(Source):
     table already has does nothing.
     """
 
+    # Whether changing a few rows costs only as much as those rows, rather than the whole table.
+    changes_in_place = False
+
     @abstractmethod
     def exists(self) -> bool:
         """Tell whether the table is there."""
@@ -92,6 +97,29 @@ class Table(Source):
         if not self.has_load(load):
             self.replace(change(self.read(key)), load)
 
+    def change_by_key(self, net: NetChanges, load: Load | None = None) -> None:
+        """Delete, update and insert rows by their key, in one step."""
+        self.rewrite(net.applied_to, net.key, load)
+
+    def replace_ranges(self, key: str, coverage: Coverage, rows: DataFrame) -> None:
+        """Swap the rows whose key is covered for ``rows``, in one step."""
+        self.rewrite(lambda stored: coverage.outside(stored, key).union(rows), key)
+
+    def converge(self, wanted: DataFrame, differing: DataFrame, load: Load | None = None) -> None:
+        """`replace`, where only the keys in the one column of ``differing`` have other rows now."""
+        self.replace(wanted, load)
+
+    def tidy(self, key: str | None = None) -> None:
+        """Keep a table that gets many small appends quick to read, by ``key`` if that is given."""
+
+    def next_key(self, key: str) -> int:
+        """The first generated key that a new row would get."""
+        return (self.max_key(key) or 0) + 1
+
+    def append_whole(self, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none, even where a plain `append` commits them in parts."""
+        self.append(rows, None)
+
     def append_staged(self, staged: StagedRows, load: Load | None = None) -> None:
         """Add staged rows that are known to fit the length limits, picking columns by name."""
         self.append(staged.read().select(*map(named, self.schema().names)), load)

@@ -1,34 +1,47 @@
 """A table in a relational database, read and written through Spark's JDBC support."""
 
-import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType, VarcharType
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rowferry.batches import in_lists_of
 from rowferry.errors import VerificationError
 from rowferry.functions.columns import named
+from rowferry.operators.changes import NetChanges
+from rowferry.operators.numbering import number_by_file
+from rowferry.operators.ranges import Coverage
 from rowferry.operators.reconcile import differing_keys
 from rowferry.operators.skew import lookup_join
-from rowferry.schemas import Schema, declared, fit_by_position, length_limits, without_column
-from rowferry.sources import sql_text
+from rowferry.plans.readers import span_conditions
+from rowferry.plans.spans import Span
+from rowferry.schemas import (
+    Schema,
+    declared,
+    fit_by_position,
+    is_nested,
+    length_limits,
+    without_column,
+)
+from rowferry.sources import catalog, sql_text
 from rowferry.sources.base import KeyBounds
 from rowferry.sources.database import Database, spoken_name
 from rowferry.sources.memory import no_rows
 from rowferry.storage import StagedRows, scratch
 from rowferry.tables.base import Load, Table
+from rowferry.tables.staging import OWN_PREFIX, Share, shares_of, staging_tables
+from rowferry.threads import side_by_side
 
-log = logging.getLogger(__name__)
-
-LEDGER = "rowferry_loads"
+LEDGER = f"{OWN_PREFIX}loads"
+GENERATED = "GENERATED BY DEFAULT AS IDENTITY"
 _LEDGER_COLUMNS = (
     "table_name VARCHAR(128) NOT NULL, load_name VARCHAR(256) NOT NULL, load_no BIGINT NOT NULL, "
     "PRIMARY KEY (table_name, load_name, load_no)"
 )
-_STAGING_ATTEMPTS = 3
 # Spark types that standard SQL spells differently.
 _STANDARD_TYPES = {"double": "double precision", "float": "real", "timestamp_ntz": "timestamp"}
 # Where Spark notes the declared type of a text column that it reads as a string.
@@ -36,50 +49,50 @@ _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 class JdbcTable(Table):
-    """A database table.
+    """A database table. A ``name`` that needs it is given in double quotes, as in standard SQL.
 
-    Spark commits each partition by itself, and a task that is lost after its commit runs again.
-    Rows are therefore computed once into the shared folder, sent from there to a staging table in
-    parallel batches, counted, and moved into this table in a single transaction.
+    Rows are computed once into the shared folder and sent from there in shares; see `staging`. A
+    plain `append` moves each share into the table by itself, over as many connections as there are
+    writers, so a failure can leave some shares behind. Every other write, and an append that is
+    named as a `Load`, is one transaction.
 
     ``staged=False`` appends directly instead. That halves the database's work and needs no right
     to create tables, but a failure can leave rows missing or repeated.
 
-    Reads are split into key ranges of equal width. For an uneven key, ``balanced=True`` splits them
-    by row count instead, and ``spread_by`` divides a hot key; see `Database.read_skewed_table`.
+    For ``balanced`` and ``spread_by``, see `Database.read_table`.
     """
 
+    changes_in_place = True
+
     def __init__(
         self,
         database: Database,
         name: str,
         staged: bool = True,
-        balanced: bool = False,
+        balanced: bool = True,
         spread_by: str | None = None,
     ):
         self.spark = database.spark
         self.database = database
-        self.name = sql_text.table_name(name)
+        self.name = name
         self.staged = staged
-        self.balanced = balanced or spread_by is not None
+        self.balanced = balanced
         self.spread_by = spread_by
+        self._sql = database.table_sql(name)
 
     def __repr__(self) -> str:
         return f"JdbcTable({self.name!r})"
 
     def exists(self) -> bool:
-        with self.database.transaction() as connection:
-            catalog = connection.getMetaData()
-            escape = catalog.getSearchStringEscape()
-            *qualifiers, table = _as_stored(catalog, self.name).split(".")
-            namespace = qualifiers[-1] if qualifiers else connection.getSchema()
-            patterns = [name and name.replace("_", f"{escape}_") for name in (namespace, table)]
-            return catalog.getTables(connection.getCatalog(), *patterns, None).next()
+        return catalog.has_table(self.database, self.name)
 
-    def schema(self) -> StructType:
-        return StructType([_with_declared_length(field) for field in self._stored_schema()])
+    def schema(self) -> T.StructType:
+        self.require()
+        pairs = zip(self.database.stored_schema(self._sql), self._columns())
+        return T.StructType([_as_declared(field, column) for field, column in pairs])
 
     def create(self, schema: Schema, generated_key: str | None = None) -> bool:
+        """As for any table. Lists and records that the database lacks become JSON text."""
         if self.exists():
             return False
         self._forget_loads()
@@ -92,69 +105,67 @@ class JdbcTable(Table):
     def read(
         self, key: str | None = None, above: int | None = None, up_to: int | None = None
     ) -> DataFrame:
-        if self.balanced and key is not None:
-            return self.database.read_skewed_table(self.name, key, self.spread_by, above, up_to)
-        return self.database.read_table(self.name, key, above, up_to)
+        return self.database.read_table(self.name, key, above, up_to, self.balanced, self.spread_by)
+
+    def read_spans(self, key: str, spans: Sequence[Span]) -> DataFrame:
+        return self.database.read_spans(self.name, key, spans)
 
     def count(self, key: str | None = None, above: int | None = None) -> int:
-        relation = sql_text.limited(self.name, key, above, None)
-        [(n_rows,)] = self.database.fetch(f"SELECT COUNT(*) AS n_rows FROM {relation}")
-        return int(n_rows)
+        test = sql_text.key_limits(key and self.column_sql(key), above, None)
+        return self.database.number(f"SELECT COUNT(*) FROM {self._sql} WHERE {test}")
 
     def key_bounds(self, key: str) -> KeyBounds:
-        key = sql_text.column_name(key)
+        key = self.column_sql(key)
         [bounds] = self.database.fetch(
             f"SELECT COUNT(*) AS n_rows, COUNT(*) - COUNT({key}) AS n_null_keys, "
-            f"MIN({key}) AS min_key, MAX({key}) AS max_key FROM {self.name}"
+            f"MIN({key}) AS min_key, MAX({key}) AS max_key FROM {self._sql}"
         )
         return KeyBounds(*(None if value is None else int(value) for value in bounds))
 
     def max_key(self, key: str) -> int | None:
-        key = sql_text.column_name(key)
-        [(largest,)] = self.database.fetch(f"SELECT MAX({key}) AS max_key FROM {self.name}")
-        return None if largest is None else int(largest)
+        return self.database.number(f"SELECT MAX({self.column_sql(key)}) FROM {self._sql}")
+
+    def column_sql(self, name: str) -> str:
+        """One of the table's columns as it is written in a statement."""
+        return self.database.quoted(self.database.find_column(self._sql, name).name)
 
     def last_load(self, name: str) -> int | None:
-        ledger = self._sibling(LEDGER)
+        ledger = self._ledger()
         if not ledger.exists():
             return None
-        [(number,)] = self.database.query(
-            f"SELECT MAX(load_no) AS load_no FROM {ledger.name} "
-            "WHERE table_name = %(table)s AND load_name = %(load)s",
-            {"table": self._ledger_name, "load": name},
-        ).collect()
-        return number
+        test = "table_name = %(table)s AND load_name = %(load)s"
+        test = sql_text.bind(test, {"table": self._in_ledger, "load": name}, self.database.dialect)
+        return self.database.number(f"SELECT MAX(load_no) FROM {ledger._sql} WHERE {test}")
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        self._insert(fit_by_position(rows, self.schema()), load)
+        self._append(rows, load, whole=load is not None)
 
-    def append_generating_key(self, rows: DataFrame, key: str, load: Load | None = None) -> None:
-        self._insert(fit_by_position(rows, without_column(self.schema(), key)), load)
+    def append_whole(self, rows: DataFrame) -> None:
+        self._append(rows, None, whole=self.staged)
 
     @contextmanager
     def appending(self, rows: DataFrame, load: Load | None = None) -> Iterator[DataFrame]:
-        fitted = fit_by_position(rows, self.schema())
-        with scratch(self.spark) as folder:
-            kept = folder.stage(fitted).read()
-            self._insert(kept, load, is_stored=True)
-            yield kept.toDF(*rows.columns)
+        with self._kept(rows) as kept:
+            if not self.has_load(load):
+                self._insert(kept, load, whole=load is not None)
+            yield kept.read().toDF(*rows.columns)
 
-    def append_staged(self, staged: StagedRows, load: Load | None = None) -> None:
+    def append_generating_key(self, rows: DataFrame, key: str, load: Load | None = None) -> None:
         schema = self.schema()
-        picked = staged.read().select(*map(named, schema.names))
-        self._insert(fit_by_position(picked, schema), load, is_stored=True)
+        values = fit_by_position(rows, without_column(schema, key))
+        if not self.has_load(load):
+            with scratch(self.spark) as folder:
+                keyed, _ = number_by_file(folder.stage(values).read(), key, self.next_key(key))
+                self.append(keyed.select(*map(named, schema.names)), load)
 
     def replace(
         self, rows: DataFrame, load: Load | None = None, expected_rows: int | None = None
     ) -> None:
-        fitted = fit_by_position(rows, self.schema())
-        if self.has_load(load):
-            return
-        with scratch(self.spark) as folder:
-            kept = folder.stage(fitted).read()
-            if expected_rows is not None:
-                self._check_arrived(kept.count(), expected_rows)
-            self._transfer(kept, load, first=[f"DELETE FROM {self.name}"])
+        if not self.has_load(load):
+            with self._kept(rows) as kept:
+                if expected_rows is not None:
+                    self._check_arrived(kept.read().count(), expected_rows)
+                self._insert(kept, load, first=[f"DELETE FROM {self._sql}"])
 
     def rewrite(
         self,
@@ -165,125 +176,209 @@ class JdbcTable(Table):
         """As for any table; given a ``key``, only the rows of keys that differ are written."""
         if key is None or self.has_load(load):
             return super().rewrite(change, key, load)
-        schema = self.schema()
-        with scratch(self.spark) as folder:
-            old = folder.stage(self.read(key)).read()
-            new = folder.stage(fit_by_position(change(old), schema)).read()
-            keys = folder.stage(differing_keys(new, old, key)).read()
-            rows = folder.stage(lookup_join(new, keys, [key], "left_semi", nulls_match=True)).read()
-            with self._staging(self._as_spelt(keys)) as listed:
-                tests = [f"{key} IN (SELECT {key} FROM {listed})"]
-                if not keys.where(named(key).isNull()).isEmpty():
-                    tests.append(f"{key} IS NULL")
-                deletes = [f"DELETE FROM {self.name} WHERE {test}" for test in tests]
-                self._transfer(rows, load, first=deletes)
-
-    @property
-    def _ledger_name(self) -> str:
-        return self.name.rpartition(".")[2].lower()
-
-    def _sibling(self, name: str) -> "JdbcTable":
-        qualifiers, dot, _ = self.name.rpartition(".")
-        return JdbcTable(self.database, qualifiers + dot + name)
+        with self.frozen(key) as old, self._kept(change(old)) as new:
+            self.converge(new.read(), differing_keys(new.read(), old, key), load)
 
-    def _stored_schema(self) -> StructType:
+    def converge(self, wanted: DataFrame, differing: DataFrame, load: Load | None = None) -> None:
+        [key] = differing.columns
+        column = self.column_sql(key)
+        with scratch(self.spark) as folder:
+            keys = folder.stage(self._fitted_by_name(differing))
+            rows = lookup_join(wanted, keys.read(), [key], "left_semi", nulls_match=True)
+            with self._kept(rows) as kept, self._staging(self._shares(keys)) as lists:
+                deletes = [self._delete_listed(column, listed) for listed in lists]
+                if not keys.read().where(named(key).isNull()).isEmpty():
+                    deletes.append(f"DELETE FROM {self._sql} WHERE {column} IS NULL")
+                self._insert(kept, load, first=deletes)
+
+    def replace_ranges(self, key: str, coverage: Coverage, rows: DataFrame) -> None:
+        tests = span_conditions(self.column_sql(key), coverage.spans, 1)
+        with scratch(self.spark) as folder:
+            if not coverage.is_exact:
+                near = folder.stage(self.read_spans(key, coverage.spans)).read()
+                rows = coverage.outside(near, key).union(fit_by_position(rows, self.schema()))
+            with self._kept(rows) as kept:
+                deletes = [f"DELETE FROM {self._sql} WHERE {test}" for test in tests]
+                self._insert(kept, None, first=deletes)
+
+    def change_by_key(self, net: NetChanges, load: Load | None = None) -> None:
+        """Have the database apply the changes itself, so that none of its rows leaves it."""
         self.require()
-        return self.database.stored_schema(self.name)
-
-    def _create_plain(self, schema: StructType) -> None:
+        if self.has_load(load):
+            return
+        key, statements = self.column_sql(net.key), self._ledger_entry(load)
+        with scratch(self.spark) as folder, ExitStack() as stack:
+
+            def sent(rows: DataFrame | None) -> list[str]:
+                if rows is None:
+                    return []
+                kept = folder.stage(self._fitted_by_name(rows))
+                if rows is net.inserts:
+                    self._reserve_keys(kept.read())
+                return stack.enter_context(self._staging(self._shares(kept)))
+
+            statements += [self._delete_listed(key, listed) for listed in sent(net.deletes)]
+            for listed in sent(net.updates):
+                index = f"{OWN_PREFIX}key_{uuid.uuid4().hex[:12]}"
+                self.database.execute(f"CREATE UNIQUE INDEX {index} ON {listed} ({key})")
+                statements += self._update_from(key, listed, net.updates.columns)
+            absent = f"LEFT JOIN {self._sql} t ON t.{key} = s.{key} WHERE t.{key} IS NULL"
+            moves = self._moves(sent(net.inserts), net.inserts)
+            self.database.execute(*statements, *(f"{move} {absent}" for move in moves))
+
+    def delete_where(self, test: str, expected_rows: int, load: Load | None = None) -> None:
+        """Delete the rows that pass a SQL ``test``, unless they are not ``expected_rows`` many."""
+        statements = [*self._ledger_entry(load), f"DELETE FROM {self._sql} WHERE {test}"]
         with self.database.transaction() as connection:
-            catalog = connection.getMetaData()
-            stored = StructType(
-                [StructField(_as_stored(catalog, field.name), field.dataType) for field in schema]
-            )
+            *_, n_rows = map(connection.createStatement().executeLargeUpdate, statements)
+            if n_rows != expected_rows:
+                raise VerificationError(f"{n_rows} rows of {self} matched, not {expected_rows}")
+
+    def _columns(self) -> list[catalog.StoredColumn]:
+        return catalog.columns_of(self.database, self.name)
+
+    def _spelling(self, names: Sequence[str]) -> list[str]:
+        stored = {spoken_name(column.name): column.name for column in self._columns()}
+        return [stored[name] for name in names]
+
+    def _create_plain(self, schema: T.StructType) -> None:
+        def storable(kind: T.DataType) -> T.DataType:
+            is_list = isinstance(kind, T.ArrayType) and not is_nested(kind.elementType)
+            fits = not is_nested(kind) or (is_list and self.database.traits.has_arrays)
+            return kind if fits else T.StringType()
+
+        names = catalog.spelling_for(self.database, schema.names)
+        types = [storable(field.dataType) for field in schema]
+        stored = T.StructType(list(map(T.StructField, names, types)))
         writer = no_rows(self.spark, stored).write
-        if limits := length_limits(stored):
-            types = ", ".join(f"`{name}` VARCHAR({n})" for name, n in limits.items())
-            writer = writer.option("createTableColumnTypes", types)
-        writer.jdbc(self.database.url, self.name, "errorifexists", self.database.properties)
+        limits = length_limits(stored).items()
+        if limited := [f"{sql_text.quoted(name, '`')} VARCHAR({n})" for name, n in limits]:
+            writer = writer.option("createTableColumnTypes", ", ".join(limited))
+        writer.jdbc(self.database.url, self._sql, "errorifexists", self.database.properties)
 
-    def _create_keyed(self, schema: StructType, key: str) -> None:
+    def _create_keyed(self, schema: T.StructType, key: str) -> None:
         columns = []
-        for field in schema:
+        for field, name in zip(schema, catalog.spelling_for(self.database, schema.names)):
             spark_type = field.dataType.simpleString()
             if spark_type == "string":
                 raise ValueError(f"declare {field.name} as varchar(n) in a table with a made key")
-            column = f"{sql_text.column_name(field.name)} "
-            column += _STANDARD_TYPES.get(spark_type, spark_type)
-            if field.name == key:
-                column += " GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
-            columns.append(column)
-        self.database.execute(f"CREATE TABLE {self.name} ({', '.join(columns)})")
-
-    def _as_spelt(self, rows: DataFrame) -> DataFrame:
-        """``rows`` under the database's spelling of the column names."""
-        spelling = {spoken_name(name): name for name in self._stored_schema().names}
-        return rows.toDF(*(spelling[name] for name in rows.columns))
-
-    def _insert(self, rows: DataFrame, load: Load | None, is_stored: bool = False) -> None:
-        if load is None and not self.staged:
-            self._send(self._as_spelt(rows))
-        elif not self.has_load(load):
-            with scratch(self.spark) as folder:
-                self._transfer(rows if is_stored else folder.stage(rows).read(), load)
+            column = f"{self.database.quoted(name)} {_STANDARD_TYPES.get(spark_type, spark_type)}"
+            columns.append(f"{column} {GENERATED} PRIMARY KEY" if field.name == key else column)
+        self.database.execute(f"CREATE TABLE {self._sql} ({', '.join(columns)})")
+
+    def _fitted_by_name(self, rows: DataFrame) -> DataFrame:
+        schema = self.schema()
+        return fit_by_position(rows, T.StructType([schema[name] for name in rows.columns]))
+
+    @contextmanager
+    def _kept(self, rows: DataFrame) -> Iterator[StagedRows]:
+        fitted = fit_by_position(rows, self.schema())
+        with scratch(self.spark) as folder:
+            yield folder.stage(fitted)
+
+    def _shares(self, kept: StagedRows) -> list[Share]:
+        return shares_of(kept, self._spelling(kept.schema.names), self.database)
+
+    def _staging(self, shares: Sequence[Share]):
+        return staging_tables(self.database, self.name, shares)
+
+    def _append(self, rows: DataFrame, load: Load | None, whole: bool) -> None:
+        self.require()
+        if self.has_load(load):
+            return
+        if whole or self.staged or any(column.is_generated for column in self._columns()):
+            with self._kept(rows) as kept:
+                self._insert(kept, load, whole)
+        else:
+            self._send(fit_by_position(rows, self.schema()))
 
     def _send(self, rows: DataFrame) -> None:
-        writer = rows.write.option("numPartitions", self.database.writers)
-        writer.jdbc(self.database.url, self.name, "append", self.database.properties)
+        self.database.send(rows.toDF(*self._spelling(rows.columns)), self.name)
 
-    def _transfer(self, kept: DataFrame, load: Load | None, first: Sequence[str] = ()) -> None:
-        """In one transaction: record the load, run the ``first`` statements, add the kept rows."""
-        rows = self._as_spelt(kept)
-        with self.database.transaction() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
-        names = ", ".join(mark + name.replace(mark, mark * 2) + mark for name in rows.columns)
-        with self._staging(rows) as staging:
-            insert = f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {staging}"
-            self.database.execute(*self._ledger_entry(load), *first, insert)
+    def _insert(
+        self, kept: StagedRows, load: Load | None, whole: bool = True, first: Sequence[str] = ()
+    ) -> None:
+        """If ``whole``, one transaction records the load, runs ``first`` and adds the rows."""
+        rows, database = kept.read(), self.database
+        self._reserve_keys(rows)
+        if whole:
+            with self._staging(self._shares(kept)) as tables:
+                database.execute(*self._ledger_entry(load), *first, *self._moves(tables, rows))
+        elif not self.staged:
+            self._send(rows)
+        else:
+            for shares in in_lists_of(database.writers, self._shares(kept)):
+                with self._staging(shares) as tables:
+                    moves = self._moves(tables, rows)
+                    side_by_side(self.spark, database.execute, moves, database.writers)
+
+    def _reserve_keys(self, rows: DataFrame) -> None:
+        """Move each generated key past the values in ``rows``, for the sake of later writers."""
+        template = self.database.traits.restart_keys
+        for column in self._columns():
+            key = spoken_name(column.name)
+            if template and column.is_generated and key in rows.columns:
+                [(largest,)] = rows.agg(F.max(named(key))).collect()
+                if largest is not None and largest >= self.next_key(key):
+                    as_text = sql_text.literal((self._sql, column.name), self.database.dialect)
+                    restart = template.format(
+                        table=self._sql,
+                        column=self.database.quoted(column.name),
+                        names_as_text=as_text,
+                        next_key=largest + 1,
+                    )
+                    self.database.execute(restart)
+
+    def _moves(self, tables: Sequence[str], rows: DataFrame | None) -> list[str]:
+        """For each staging table, which holds a share of ``rows``, the insert from it as ``s``."""
+        if not tables:
+            return []
+        names = [self.database.quoted(name) for name in self._spelling(rows.columns)]
+        insert = f"INSERT INTO {self._sql} ({', '.join(names)}) {self.database.traits.overriding}"
+        values = ", ".join(f"s.{name}" for name in names)
+        return [f"{insert} SELECT {values} FROM {table} s" for table in tables]
+
+    def _delete_listed(self, key: str, listed: str) -> str:
+        return f"DELETE FROM {self._sql} WHERE {key} IN (SELECT {key} FROM {listed})"
+
+    def _update_from(self, key: str, listed: str, columns: Sequence[str]) -> list[str]:
+        assignments = ", ".join(
+            f"{name} = (SELECT s.{name} FROM {listed} s WHERE s.{key} = {self._sql}.{key})"
+            for name in map(self.database.quoted, self._spelling(columns))
+            if name != key
+        )
+        test = f"{key} IN (SELECT {key} FROM {listed})"
+        return [f"UPDATE {self._sql} SET {assignments} WHERE {test}"] if assignments else []
 
-    @contextmanager
-    def _staging(self, kept: DataFrame) -> Iterator[str]:
-        """The name of a short-lived table that holds rows from a scratch folder exactly once."""
-        n_rows = kept.count()
-        for _ in range(_STAGING_ATTEMPTS):
-            staging = self._sibling(f"rowferry_stage_{uuid.uuid4().hex[:12]}")
-            staging._send(kept.limit(0))
-            try:
-                staging._send(kept)
-                if staging.count() == n_rows:
-                    yield staging.name
-                    return
-                log.warning("a retried task repeated rows meant for %s; staging them again", self)
-            finally:
-                self.database.execute(f"DROP TABLE {staging.name}")
-        raise VerificationError(f"the rows for {self} could not be staged exactly once")
+    def _ledger(self) -> "JdbcTable":
+        return JdbcTable(self.database, sql_text.beside(self.name, LEDGER))
+
+    @property
+    def _in_ledger(self) -> str:
+        own = sql_text.name_parts(self.name)[-1]
+        return spoken_name(own.text) if own.is_quoted else own.text.lower()
 
     def _forget_loads(self) -> None:
         """Clear what the ledger knows of a dropped table of this name."""
-        ledger = self._sibling(LEDGER)
+        ledger = self._ledger()
         if ledger.exists():
-            name = sql_text.literal(self._ledger_name)
-            self.database.execute(f"DELETE FROM {ledger.name} WHERE table_name = {name}")
+            name = sql_text.literal(self._in_ledger, self.database.dialect)
+            self.database.execute(f"DELETE FROM {ledger._sql} WHERE table_name = {name}")
 
     def _ledger_entry(self, load: Load | None) -> list[str]:
         """The statement that records a load. Its primary key stops a concurrent twin."""
         if load is None:
             return []
-        ledger = self._sibling(LEDGER)
+        ledger = self._ledger()
         if not ledger.exists():
-            self.database.execute(f"CREATE TABLE {ledger.name} ({_LEDGER_COLUMNS})")
-        entry = sql_text.literal((self._ledger_name, *load), self.database.dialect)
-        return [f"INSERT INTO {ledger.name} VALUES {entry}"]
-
-
-def _as_stored(catalog, name: str) -> str:
-    """An unquoted name as the database keeps it."""
-    if catalog.storesUpperCaseIdentifiers():
-        return name.upper()
-    return name.lower() if catalog.storesLowerCaseIdentifiers() else name
+            self.database.execute(f"CREATE TABLE {ledger._sql} ({_LEDGER_COLUMNS})")
+        entry = sql_text.literal((self._in_ledger, *load), self.database.dialect)
+        return [f"INSERT INTO {ledger._sql} VALUES {entry}"]
 
 
-def _with_declared_length(field: StructField) -> StructField:
-    limit = re.fullmatch(r"varchar\((\d+)\)", field.metadata.get(_DECLARED_TYPE, ""))
-    data_type = VarcharType(int(limit[1])) if limit else field.dataType
-    return StructField(spoken_name(field.name), data_type)
+def _as_declared(field: T.StructField, column: catalog.StoredColumn) -> T.StructField:
+    """Spark reads short integers and limited text as wider types than the table can hold."""
+    data_type = T.ShortType() if column.type_code == catalog.SMALLINT else field.dataType
+    if limit := re.fullmatch(r"varchar\((\d+)\)", field.metadata.get(_DECLARED_TYPE, "")):
+        data_type = T.VarcharType(int(limit[1]))
+    return T.StructField(spoken_name(field.name), data_type)

@@ -23,6 +23,9 @@ from rowferry.sources.files import ParquetFiles
 from rowferry.sources.memory import no_rows
 from rowferry.tables.base import Load, Table
 
+# A table that is tidied never lists many more folders than this.
+MAX_FOLDERS = 32
+
 
 class _Version(NamedTuple):
     number: int
@@ -36,8 +39,6 @@ class _Version(NamedTuple):
 class ParquetTable(Table):
     """A table in a folder that all executors reach. It expects one writer at a time."""
 
-    rereads_are_stable = True
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = storage.absolute(spark, path)
@@ -104,7 +105,7 @@ class ParquetTable(Table):
         if self.has_load(load):
             return
         values = fit_by_position(rows, without_column(base.schema, key))
-        first = base.next_keys[key] if key in base.next_keys else (self.max_key(key) or 0) + 1
+        first = base.next_keys[key] if key in base.next_keys else self.next_key(key)
         with storage.scratch(self.spark) as scratch:
             keyed, next_key = number_by_file(scratch.stage(values).read(), key, first)
             folder = self._write(base, keyed.select(*map(named, base.schema.names)))
@@ -135,6 +136,24 @@ class ParquetTable(Table):
         """Rewrite many small loads, as a stream leaves them, into files of a good size."""
         self.rewrite(lambda rows: rows.hint("rebalance"))
 
+    def tidy(self, key: str | None = None) -> None:
+        """Merge the newest loads once there are many, sorted by ``key`` so that reads skip files.
+
+        An older folder joins in only if it is no larger than all newer ones together, so a row is
+        rewritten about once for each doubling of the table.
+        """
+        base = self._current()
+        if len(base.folders) <= MAX_FOLDERS:
+            return
+        sizes = [storage.size_of(self.spark, folder) for folder in base.folders]
+        n_kept = MAX_FOLDERS - 1
+        for number in reversed(range(n_kept)):
+            if sizes[number] <= sum(sizes[number + 1 :]):
+                n_kept = number
+        rows = self._scan(base, base.folders[n_kept:])
+        merged = self._write(base, rows.orderBy(named(key)) if key else rows.hint("rebalance"))
+        self._publish(base, [*base.folders[:n_kept], merged], None, base.next_keys)
+
     def folders_in_use(self) -> list[str]:
         """What a clean-up of ``data/`` has to keep, besides folders that are being written."""
         return list(self._current().folders)

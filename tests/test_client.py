@@ -3,11 +3,14 @@
 from contextlib import closing
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rowferry import Client, Statement
+from rowferry.jobs.user_job import lookup_and_load
 from rowferry.operators.skew import fits_broadcast
+from rowferry.operators.user_code import map_values
 from tests.support import NAMES, ODD_ROWS, bag, stored
 
 IN_RANGE = "SELECT * FROM names WHERE id >= :lower_bound AND id < :upper_bound"
@@ -96,3 +99,49 @@ def test_a_read_that_could_repeat_rows_or_run_other_sql_is_refused(
     fill(connect, [(1, "h")])
     with pytest.raises(ValueError):
         Client(spark, connect).query_per_range(sql, NAMES, table, key, params)
+
+
+def test_a_query_takes_positional_parameters(spark, connect):
+    fill(connect, ODD_ROWS)
+    query = "SELECT * FROM names WHERE id = ? OR first_name = ?"
+    found = Client(spark, connect).query(query, NAMES, (-20, "O'Shea"))
+    assert bag(found) == bag([(-20, None), (29, "O'Shea")])
+
+
+@pytest.mark.parametrize(
+    "columns, complaint",
+    [("id AS key, first_name", "returns the columns"), ("id * 1.9 AS id, first_name", "fraction")],
+)
+def test_a_result_is_neither_mislabelled_nor_cut(spark, connect, columns, complaint):
+    fill(connect, [(1, "h")])
+    with pytest.raises(PythonException, match=complaint):
+        Client(spark, connect).query(f"SELECT {columns} FROM names", NAMES).collect()
+
+
+def test_named_parameters_take_their_columns_in_any_order(frame, connect):
+    rows = frame(ODD_ROWS).select("first_name", F.lit("unused"), "id")
+    with pytest.raises(ValueError, match="nickname"):
+        Statement(connect, "INSERT INTO names VALUES (:id, :nickname)")(rows)
+    Statement(connect, "INSERT INTO names SELECT :id, :first_name WHERE ':no' <> '' -- :nor")(rows)
+    assert stored(connect) == ODD_ROWS
+
+
+@pytest.mark.parametrize("repeatable", [False, True])
+def test_the_steps_before_a_statement_keep_all_their_tasks(spark, connect, repeatable):
+    rows = spark.range(0, 64, numPartitions=64)
+    tasks = map_values(rows, lambda _: TaskContext.get().partitionId(), ["id"], "task", "int")
+    Statement(connect, "INSERT INTO names VALUES (?, ?)", writers=2, repeatable=repeatable)(tasks)
+    assert stored(connect, "SELECT COUNT(DISTINCT first_name) FROM names") == [(64,)]
+
+
+def test_a_lookup_asks_once_for_a_hot_key(spark, frame, connect, large_tables):
+    fill(connect, [(1, "one"), (2, None)])
+    with closing(connect()) as connection:
+        connection.execute("CREATE TABLE found (id, old_name, draw, has_source)")
+    query = "SELECT first_name AS old_name, random() AS draw FROM names WHERE id = ?"
+    insert = Statement(connect, "INSERT INTO found VALUES (:id, :old_name, :draw, :has_source)")
+    rows = frame([(1, "x")] * 300 + [(2, "x"), (3, "x"), (None, "x")])
+    lookup_and_load(rows, Client(spark, connect), query, ["id"], insert, ["string", "bigint"])
+    tally = "SELECT id, old_name, has_source, COUNT(*), COUNT(DISTINCT draw) FROM found GROUP BY 1"
+    absent = [(None, None, 0, 1, 0), (3, None, 0, 1, 0)]
+    assert bag(stored(connect, tally)) == bag([(1, "one", 1, 300, 1), (2, None, 1, 1, 1), *absent])

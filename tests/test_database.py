@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry import Database, JdbcQuery, JdbcTable
 from rowferry.jobs.copy import copy_above
+from rowferry.sources.catalog import table_names
 from tests.support import ODD_ROWS, bag, plan_of
 
 KEY_SETS = {
@@ -34,8 +35,8 @@ def test_every_row_is_read_once_by_any_number_of_readers(jdbc_table, keys):
         database = replace(table.database, readers=readers)
         for read in (
             database.read_table("names", "id"),
-            database.read_skewed_table("names", "id"),
-            database.read_skewed_table("names", "id", spread_by="LENGTH(first_name)"),
+            database.read_table("names", "id", balanced=False),
+            database.read_table("names", "id", spread_by="-LENGTH(first_name)"),
             database.query_by_key("SELECT * FROM names", "names", "id"),
         ):
             assert bag(read) == bag(rows)
@@ -45,7 +46,7 @@ def test_every_row_is_read_once_by_any_number_of_readers(jdbc_table, keys):
 def test_a_hot_key_and_far_clusters_are_spread_over_the_readers(jdbc_table):
     rows = [(0, "h" * (n % 50)) for n in range(1000)] + [(None, "h" * (n % 50)) for n in range(500)]
     rows += [(start + n, "h") for start in (1, 10**12, 10**15) for n in range(500)]
-    read = jdbc_table(rows).database.read_skewed_table("names", "id", "LENGTH(first_name)")
+    read = jdbc_table(rows).database.read_table("names", "id")
     assert bag(read) == bag(rows)
     assert max(rows_per_reader(read)) <= 1.5 * len(rows) / 8
 
@@ -58,6 +59,26 @@ def test_a_balanced_table_spreads_the_rows_within_its_limits(jdbc_table):
     assert max(rows_per_reader(read)) <= 1.5 * 801 / 4
 
 
+@pytest.mark.parametrize("name", ["source_names", "target_names"])
+def test_no_reader_of_a_sample_table_gets_over_a_fifth(spark, jdbc_table, data_dir, name):
+    table = jdbc_table([], "id bigint, first_name varchar(2000)")
+    table.append(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    query = f"SELECT * FROM names WHERE {IN_RANGE}"
+    for read in (
+        table.read("id"),
+        table.database.query_by_key(query, "names", "id"),
+        table.database.query_per_range(query, "names", "id"),
+    ):
+        sizes = rows_per_reader(read)
+        assert len(sizes) <= 8 and max(sizes) <= 0.2 * sum(sizes)
+
+
+def test_a_read_without_a_key_is_spread_for_later_steps(spark, jdbc_table):
+    table = jdbc_table([(key, "h") for key in range(1000)])
+    for read in (table.read(), table.database.query("SELECT * FROM names")):
+        assert len(rows_per_reader(read)) == spark.sparkContext.defaultParallelism
+
+
 def test_a_query_is_a_source_for_any_job(jdbc_table, parquet_table):
     database, target = jdbc_table([(key, "h") for key in range(9)]).database, parquet_table([])
     query = f"SELECT id, first_name || %(mark)s AS first_name FROM names WHERE {IN_RANGE}"
@@ -100,7 +121,10 @@ def test_the_caller_cannot_set_range_parameters(new_database, name):
 def test_a_group_that_spans_ranges_comes_once(jdbc_table):
     database = jdbc_table([(key, "ab"[key % 2]) for key in range(100)]).database
     query = "SELECT MAX(id) AS id, first_name, COUNT(*) AS n FROM names GROUP BY first_name;"
-    assert bag(database.query_by_key(query, "names", "id")) == bag([(98, "a", 50), (99, "b", 50)])
+    for once in (False, True):
+        groups = database.query_by_key(query, "names", "id", once=once)
+        assert bag(groups) == bag([(98, "a", 50), (99, "b", 50)])
+    assert table_names(database) == ["NAMES"]
 
 
 def test_a_query_per_range_need_not_return_the_key(jdbc_table):
@@ -122,10 +146,11 @@ def test_a_query_goes_to_the_database_it_was_asked_of(jdbc_table):
 def test_bad_names_and_keys_are_refused(jdbc_table):
     database = jdbc_table([(1, "h")]).database
     refused = [("names; DROP TABLE names", "id"), ("names", "id)--"), ("names", "first_name")]
+    refused += [('"NAMES"; DROP TABLE "NAMES"', "id"), ("names", '"ID" OR "ID"')]
     for table, key in refused:
-        for read in (database.read_table, database.read_skewed_table):
+        for balanced in (False, True):
             with pytest.raises(ValueError):
-                read(table, key)
+                database.read_table(table, key, balanced=balanced)
 
 
 def test_credentials_stay_out_of_text_forms_plans_and_errors(spark, jdbc_table):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry import Load
 from rowferry.errors import VerificationError
-from rowferry.jobs import load, repair
+from rowferry.jobs import load, merge, repair, seed
 from rowferry.jobs.filler import train_detector
 from rowferry.operators.profile import approx_copy_drift, frequent_values
 from rowferry.operators.reconcile import count_differing
@@ -23,6 +23,41 @@ def test_overlong_names_are_set_aside_whole(frame, any_table):
     assert bag(quarantine.read()) == bag([("Hugh  ",)])
 
 
+def test_generated_keys_follow_those_that_were_given(frame, any_table):
+    table, name = any_table(), frame([("new",)], "value string")
+    table.create(NAMES, generated_key="id")
+    table.append(frame([(1, "a"), (2, "b"), (900, "c")]))
+    seed.seed_table(table, 3)
+    load.insert_new_values(name, table, "id")
+    load.load_with_generated_keys(name, table, "id", any_table())
+    assert sorted(row.id for row in table.read().collect()) == [1, 2, *range(900, 906)]
+
+
+def test_a_source_that_moves_on_puts_each_row_in_one_output(jdbc_table, parquet_table, monkeypatch):
+    def changing_after_first_write(source, statement):
+        quarantine = parquet_table()
+        append = quarantine.append
+
+        def append_and_change(*arguments):
+            append(*arguments)
+            source.database.execute(statement)
+
+        monkeypatch.setattr(quarantine, "append", append_and_change)
+        return quarantine
+
+    names = jdbc_table([("too long",), ("fits",)], "x varchar(9)")
+    table = parquet_table([], "id bigint, first_name varchar(5)")
+    quarantine = changing_after_first_write(names, "UPDATE names SET x = 'short'")
+    load.load_with_generated_keys(names.read(), table, "id", quarantine)
+    assert (bag(table.read()), quarantine.count()) == (bag([(1, "fits")]), 1)
+
+    columns = f"change_id int, change_kind varchar(9), changed_at int, {NAMES}"
+    changes = jdbc_table([(1, "touch", 1, 7, "h")], columns)
+    quarantine = changing_after_first_write(changes, "UPDATE names SET change_kind = 'insert'")
+    merge.apply_changes(table, changes.read("id"), quarantine)
+    assert (table.count(), quarantine.count()) == (1, 1)
+
+
 def test_inserting_new_values_again_adds_nothing(frame, any_table):
     table = any_table()
     table.create(NAMES, generated_key="id")

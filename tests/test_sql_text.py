@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from rowferry.sources.sql_text import bind, column_name, literal, table_name
+from rowferry.sources.sql_text import bind, client_placeholders, column_name, literal, table_name
 from tests.support import ODD_NAMES
 
 # Made up for the test: values that try to break out of their quotes.
@@ -59,9 +59,24 @@ def test_a_backslash_is_refused_where_its_meaning_depends_on_the_server():
 
 
 @pytest.mark.parametrize(
-    "name", ["", "1st", "a b", "a;b", "a--", 'a"', "(select 1) t", "a\n", "a.b.c.d"]
+    "name",
+    [
+        *("", "1st", "a b", "a;b", "a--", 'a"', "(select 1) t", "a\n", "a.b.c.d"),
+        *('""', '"a"b"', '"a"; DROP TABLE "b"', '"a\\""; --"', "`a`"),
+    ],
 )
 @pytest.mark.parametrize("check", [column_name, table_name])
 def test_invalid_names_are_refused(check, name):
     with pytest.raises(ValueError, match="not a valid"):
         check(name)
+
+
+def test_quoted_names_get_the_quotes_of_their_database():
+    name = 'shop."old.names ""`x"""'
+    assert table_name(name) == name
+    assert table_name(name, "`") == 'shop.`old.names "``x"`'
+
+
+def test_a_clients_placeholders_are_found_in_every_style():
+    sql = "SELECT :a, %(b)s, @c, $d, :a, x::text, ':no', @@version, '%%', $1 /* :nor */"
+    assert client_placeholders(sql) == ["a", "b", "c", "d"]

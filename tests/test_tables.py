@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry import JdbcTable, Load, ParquetFiles, ParquetTable
+from rowferry import Database, JdbcTable, Load, ParquetFiles, ParquetTable
 from rowferry.errors import ConcurrentWriteError, MissingTableError, VerificationError
 from rowferry.schemas import length_limits
 from rowferry.sinks.routing import route
@@ -213,29 +213,69 @@ def test_a_direct_append_sends_the_last_short_batch(frame, jdbc_table, n_rows):
 
 
 def test_rows_repeated_by_a_retried_task_never_reach_the_table(frame, jdbc_table, monkeypatch):
-    table, send, repeats = jdbc_table([]), JdbcTable._send, []
-
-    def send_with_one_retry(staging, rows):
-        send(staging, rows)
-        if staging.count() and not repeats:
-            repeats.append(send(staging, frame(ODD_ROWS[:3]).toDF(*rows.columns)))
-
-    monkeypatch.setattr(JdbcTable, "_send", send_with_one_retry)
-    table.append(frame(ODD_ROWS))
-    assert repeats and bag(table.read()) == bag(ODD_ROWS)
+    table, send, sent, retries = jdbc_table([], batch_size=7), Database.send, [], iter([True])
+
+    def send_with_one_retry(database, rows, name):
+        sent.append(rows.count())
+        send(database, rows, name)
+        if next(retries, False):
+            send(database, rows, name)
+
+    monkeypatch.setattr(Database, "send", send_with_one_retry)
+    table.append(frame(ODD_ROWS[:28]))
+    assert bag(table.read()) == bag(ODD_ROWS[:28])
+    # Four shares, and only the one whose task was retried is sent again.
+    assert sent == [7] * 5
     own_tables = table.database.fetch("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
     assert own_tables == [("NAMES",)]
 
 
+def test_only_a_plain_append_commits_share_by_share(spark, jdbc_table):
+    table = jdbc_table(batch_size=10, writers=4)
+    table.database.execute("CREATE TABLE names (id BIGINT CHECK (id <> 39))")
+    rows = spark.range(0, 40, numPartitions=3)
+    for write in (table.append_whole, table.replace, partial(table.append, load=Load("once"))):
+        with pytest.raises(Exception, match="check constraint"):
+            write(rows)
+    assert table.count() == 0
+    with pytest.raises(Exception, match="check constraint"):
+        table.append(rows)
+    assert sorted(row.id for row in table.read().collect()) == list(range(30))
+
+
 def test_a_rewrite_sends_a_database_only_the_keys_that_differ(jdbc_table, monkeypatch):
     rows = [(key, "h") for key in range(100)]
-    table, send, sent = jdbc_table(rows + [(7, "h"), (None, "x"), (None, "x")]), JdbcTable._send, []
+    table, send, sent = jdbc_table(rows + [(7, "h"), (None, "x"), (None, "x")]), Database.send, []
 
-    def counting_send(staging, outgoing):
+    def counting_send(database, outgoing, name):
         sent.append(outgoing.count())
-        send(staging, outgoing)
+        send(database, outgoing, name)
 
-    monkeypatch.setattr(JdbcTable, "_send", counting_send)
+    monkeypatch.setattr(Database, "send", counting_send)
     table.rewrite(lambda stored: stored.distinct(), "id")
     assert bag(table.read()) == bag(rows + [(None, "x")])
     assert max(sent) == 2
+
+
+@pytest.mark.parametrize(
+    "given, wanted, fits, would_change",
+    [
+        ("double", "bigint", 2.0, 1.9),
+        ("decimal(9,3)", "decimal(9,2)", Decimal("1.250"), Decimal("1.255")),
+        ("timestamp_ntz", "date", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 9)),
+    ],
+)
+def test_a_value_is_never_cut_to_fit_its_column(frame, any_table, given, wanted, fits, would_change):
+    table = any_table([], f"x {wanted}")
+    table.append(frame([(fits,), (None,)], f"x {given}"))
+    with pytest.raises(Exception, match="does not fit"):
+        table.append(frame([(would_change,)], f"x {given}"))
+    assert table.count() == 2
+
+
+def test_nor_is_a_value_inside_a_list_or_record(frame, parquet_table):
+    table, given = parquet_table([], "x array<struct<n:int>>"), "x array<struct<n:double>>"
+    table.append(frame([([(2.0,), None],), (None,)], given))
+    with pytest.raises(Exception, match="does not fit"):
+        table.append(frame([([(2.0,), (1.9,)],)], given))
+    assert bag(table.read()) == bag([([(2,), None],), (None,)])
