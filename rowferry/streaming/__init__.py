@@ -1,5 +1,5 @@
 """Jobs over Structured Streaming.
 
 Each takes a streaming DataFrame and returns a writer that has not been started, so the caller picks
-the trigger: ``drain(writer)`` for a scheduled run, or ``writer.start()`` to keep following.
+the trigger: ``drain(writer)`` for a scheduled run, or ``follow(writer)`` to keep following.
 """

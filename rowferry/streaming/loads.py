@@ -23,6 +23,8 @@ def copy_and_analyze_stream(
     def handle(rows: DataFrame, load: Load) -> None:
         target.append(rows, load)
         hits.append(letter_hits(rows, column, letter, keep=[key]), load)
+        target.tidy()
+        hits.tidy()
 
     return for_each_portion(stream, handle, checkpoint)
 
@@ -34,6 +36,8 @@ def load_stream_with_generated_keys(
 
     def handle(rows: DataFrame, load: Load) -> None:
         load_with_generated_keys(rows, table, key, quarantine, load)
+        table.tidy(key)
+        quarantine.tidy()
 
     return for_each_portion(stream, handle, checkpoint)
 
@@ -43,5 +47,6 @@ def land_once(stream: DataFrame, table: Table, key: str, checkpoint: str) -> Dat
 
     def handle(rows: DataFrame, load: Load) -> None:
         table.append(not_yet_in(table, rows, key), load)
+        table.tidy(key)
 
     return for_each_portion(stream, handle, checkpoint)

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.functions.columns import named
+from rowferry.plans.spans import spans_around
 from rowferry.schemas import Schema, without_limits
 from rowferry.tables.base import Load, Table
 
@@ -42,14 +42,23 @@ def not_yet_in(table: Table, portion: DataFrame, key: str) -> DataFrame:
     """One row for each value of a never-null ``key`` that the portion has and the table lacks.
 
     Rows with the same key must be equal. No watermark could allow for repeats that arrive any time
-    later, and a state store would grow without end. So the table itself is asked, reading only its
-    key column and only the stretch of keys that the portion spans.
+    later, and a state store would grow without end. So the table itself is asked, for its key
+    column and only around the portion's own keys: one old repeat does not bring in the history.
     """
-    [(lowest, highest)] = portion.agg(F.min(named(key)), F.max(named(key))).collect()
-    stored = table.read(key).select(named(key)).where(named(key).between(lowest, highest))
-    return portion.distinct().join(stored, key, "left_anti").select(*map(named, portion.columns))
+    stored = table.read_spans(key, spans_around(portion, key)).select(named(key))
+    new = portion.distinct().join(stored, key, "left_anti").sortWithinPartitions(named(key))
+    return new.select(*map(named, portion.columns))
 
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, portion by portion, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def follow(writer: DataStreamWriter) -> None:
+    """Process portions as they arrive, until the stream fails or the process is interrupted."""
+    running = writer.start()
+    try:
+        running.awaitTermination()
+    finally:
+        running.stop()

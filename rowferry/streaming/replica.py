@@ -1,15 +1,24 @@
 """A keyed replica that follows a change feed, and moving a live table into one."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.jobs.restartable import copy_resumable
-from rowferry.operators.changes import DEFAULT_LOG, ChangeLog, latest_changes, overlaid
+from rowferry.operators.changes import (
+    DEFAULT_LOG,
+    ChangeLog,
+    NetChanges,
+    latest_changes,
+    net_overlay,
+)
 from rowferry.operators.reconcile import checksums_agree
+from rowferry.plans.spans import spans_around
 from rowferry.sources.base import Source
+from rowferry.storage import read_once
 from rowferry.streaming.portions import drain, for_each_portion
 from rowferry.tables.base import Load, Table
 
@@ -18,10 +27,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Replica:
-    """A keyed table stored as base ``rows`` plus the ``changes`` that lie over them.
+    """A keyed table, ``rows``, and the ``changes`` that it has been sent.
 
-    For each key the latest change decides. Storing a portion costs only the portion's size, however
-    large the replica is. Deletes are remembered, so a late older change cannot revive a key.
+    For each key the latest change decides. Deletes are remembered, so a late older change cannot
+    revive a key. A portion costs only its own size, however large the replica is: a database table
+    is changed in place and is current after every portion. Parquet files cannot be, so `read` lays
+    the changes over them until the replica is settled.
     """
 
     rows: Table
@@ -30,13 +41,21 @@ class Replica:
 
     def apply(self, portion: DataFrame, load: Load | None = None) -> None:
         """Store a portion of changes; invalid ones are ignored. `read` shows them at once."""
+        key = self.log.key
         self.changes.create(portion.schema)
         self.changes.append(latest_changes(portion, log=self.log), load)
+        if self.rows.changes_in_place:
+            touched = spans_around(portion.where(self.log.is_valid()), key)
+            with read_once(self.changes.read_spans(key, touched)) as known:
+                self.rows.change_by_key(self._net(known), load)
+        self.changes.tidy(key)
 
     def read(self) -> DataFrame:
         """The current rows."""
         rows = self.rows.read(self.log.key)
-        return self._current(rows) if self.changes.exists() else rows
+        if not self.changes.exists():
+            return rows
+        return self._net(self.changes.read(self.log.key)).applied_to(rows)
 
     def settle(self) -> None:
         """Bring the ``rows`` table itself up to date and keep one remembered change per key.
@@ -45,24 +64,30 @@ class Replica:
         """
         if self.changes.exists():
             self.changes.rewrite(lambda stored: latest_changes(stored, log=self.log), self.log.key)
-            self.rows.rewrite(self._current, self.log.key)
+            with self.changes.frozen(self.log.key) as winners:
+                self.rows.change_by_key(net_overlay(winners, self.log))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        winners = latest_changes(self.changes.read(self.log.key), log=self.log)
-        return overlaid(rows, winners, self.log)
+    def _net(self, changes: DataFrame) -> NetChanges:
+        return net_overlay(latest_changes(changes, log=self.log), self.log)
 
 
-def follow_changes(
-    feed: DataFrame, replica: Replica, checkpoint: str, settle_every: int = 100
-) -> DataStreamWriter:
-    """Apply each portion of a change ``feed`` to the replica, settling it now and then."""
+def follow_changes(feed: DataFrame, replica: Replica, checkpoint: str) -> DataStreamWriter:
+    """Apply each portion of a change ``feed`` to the replica. `keep_current` also runs this."""
+    return for_each_portion(feed, replica.apply, checkpoint)
 
-    def handle(portion: DataFrame, load: Load) -> None:
-        replica.apply(portion, load)
-        if (load.number + 1) % settle_every == 0:
-            replica.settle()
 
-    return for_each_portion(feed, handle, checkpoint)
+def keep_current(
+    feed: DataFrame,
+    replica: Replica,
+    checkpoint: str,
+    run: Callable[[DataStreamWriter], None] = drain,
+) -> None:
+    """Apply a change ``feed`` to the replica, and leave its own table current when the run ends."""
+    try:
+        run(follow_changes(feed, replica, checkpoint))
+    finally:
+        if not replica.rows.changes_in_place:
+            replica.settle()
 
 
 def copy_live_source(

@@ -42,6 +42,7 @@ def keep_hourly_letter_totals(
             # The totals go first: until they have the portion, its changes must look new.
             totals.rewrite(lambda old: old.union(added).groupBy("hour_start").sum(), load=load)
             counted.append_staged(new, load)
+        counted.tidy("number")
 
     return for_each_portion(written, handle, checkpoint)
 

@@ -1,5 +1,6 @@
 """Comparing results, and looking at plans."""
 
+import re
 from collections import Counter
 from contextlib import closing, contextmanager
 from pathlib import Path
@@ -76,6 +77,15 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows):
+    """How many rows the shuffles of a DataFrame that has been collected wrote, to three digits."""
+    execution = rows._jdf.queryExecution()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan)
+    assert counts, plan
+    return sum(map(float, counts))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a block."""

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowferry.streaming import loads, replica, totals
-from rowferry.streaming.portions import drain, read_arriving_files
-from tests.support import NAMES, ODD_ROWS, bag, settings
+from rowferry.streaming.portions import drain, not_yet_in, read_arriving_files
+from rowferry.tables import parquet
+from tests.support import NAMES, ODD_ROWS, bag, rows_shuffled, settings
 from tests.test_changes import CHANGES
 
 
@@ -109,18 +110,50 @@ def test_late_and_repeated_changes_count_once_in_their_own_hour(
     assert sorted(table.read().collect()) == [(at(2), 2, 2, 3), (at(23), 1, 0, 0)]
 
 
-@pytest.mark.parametrize("settle_every", [1, 100])
-def test_a_late_change_neither_overwrites_nor_revives(feed, any_table, monkeypatch, settle_every):
+def test_a_late_change_neither_overwrites_nor_revives(feed, any_table, monkeypatch):
     changes = feed(CHANGES)
     copy = replica.Replica(any_table([(1, "one"), (2, "two"), (3, "three")]), any_table())
-    job = replica.follow_changes(changes.stream, copy, changes.checkpoint, settle_every)
+    job = replica.follow_changes(changes.stream, copy, changes.checkpoint)
     changes.send([(10, "delete", 1, None, at(9)), (11, "update", 2, None, at(9))])
     crash_after(monkeypatch, copy.changes, "append", job)
     assert bag(copy.read()) == bag([(2, None), (3, "three")])
     changes.send([(12, "insert", 1, "late", at(8)), (9, "update", 2, "late", at(9))])
     changes.send([(13, "update", 4, "four", at(1)), (14, "DELETE", 3, None, at(9))])
-    drain(job)
-    assert bag(copy.read()) == bag([(2, None), (3, "three"), (4, "four")])
+    replica.keep_current(changes.stream, copy, changes.checkpoint)
+    assert bag(copy.rows.read()) == bag(copy.read()) == bag([(2, None), (3, "three"), (4, "four")])
+
+
+def test_a_replica_in_a_database_is_current_after_every_portion(frame, jdbc_table, parquet_table):
+    copy = replica.Replica(jdbc_table([(1, "one"), (2, "two")]), parquet_table())
+    portions = [
+        ([(10, "delete", 1, None, at(9)), (11, "update", 2, "new", at(9))], [(2, "new")]),
+        ([(5, "insert", 1, "late", at(8)), (6, "insert", 3, None, at(8))], [(2, "new"), (3, None)]),
+        ([(7, "touch", 3, "invalid", at(9))], [(2, "new"), (3, None)]),
+    ]
+    for portion, expected in portions:
+        copy.apply(frame(portion, CHANGES))
+        assert bag(copy.rows.read()) == bag(expected)
+
+
+def test_one_old_repeat_does_not_bring_in_the_history(spark, frame, parquet_table, large_tables):
+    table = parquet_table([], "id bigint")
+    table.append(spark.range(200_000))
+    keys = [3, *range(199_900, 200_100, 2)]
+    new = not_yet_in(table, frame([(key,) for key in keys], "id bigint"), "id")
+    assert bag(new) == bag((key,) for key in keys if key >= 200_000)
+    assert rows_shuffled(new) <= 2 * len(keys)
+
+
+def test_a_long_stream_keeps_its_table_in_few_folders(spark, feed, parquet_table, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_FOLDERS", 3)
+    numbers, table = feed("id bigint"), parquet_table([], "id bigint")
+    table.append(spark.range(-50_000, 0))
+    [history] = table.folders_in_use()
+    for number in range(7):
+        numbers.send([(number,), (-1,)])
+    drain(loads.land_once(numbers.stream, table, "id", numbers.checkpoint))
+    assert table.key_bounds("id") == (50_007, 0, -50_000, 6)
+    assert len(table.folders_in_use()) <= 3 and table.folders_in_use()[0] == history
 
 
 def test_a_live_source_is_caught_up_with(feed, frame, parquet_table, monkeypatch):
