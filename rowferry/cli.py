@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,11 @@ from rowferry.operators.changes import ChangeLog
 from rowferry.schemas import Schema
 from rowferry.session import build_session
 from rowferry.sources.base import Source
-from rowferry.streaming.portions import drain, read_arriving_files
+from rowferry.sources.database import Database
+from rowferry.streaming.portions import drain, follow, read_arriving_files
 from rowferry.streaming.replica import Replica
 from rowferry.tables.base import Load, Table
+from rowferry.tables.jdbc import JdbcTable
 
 _ABOUT = """Copy, verify and keep relational tables in step. A table is a path, or db:ALIAS:TABLE
 for one in the database whose JDBC URL is in the environment variable ROWFERRY_ALIAS_URL. Further
@@ -35,7 +38,10 @@ _ARGUMENTS = {
     **dict.fromkeys([Schema, Schema | None], {"help": "such as 'id bigint, name varchar(100)'"}),
     **dict.fromkeys([Load, Load | None], {"type": Load, "help": "a name that takes effect once"}),
     DataFrame: {"help": "a path, text:FOLDER, or db:ALIAS:TABLE with :KEY for a parallel read"},
+    JdbcTable: {"help": "db:ALIAS:TABLE"},
+    Database: {"help": "an ALIAS"},
     float: {"type": float},
+    datetime: {"type": datetime.fromisoformat, "help": "such as 2024-03-05T12:00"},
 }
 # Parameters of these types are given field by field.
 _RECORDS = (ChangeLog, Family, Replica)
@@ -65,6 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rowferry").setLevel(logging.INFO)
     options["spark"] = build_session(f"rowferry {options['command']}")
     options["addresses"] = Addresses(*(options[field.name] for field in fields(Addresses)))
+    options["run"] = follow if options.get("follow") else drain
     try:
         _finish(_call(COMMANDS[options["command"]], options), options)
     except UnknownDatabaseError as error:
@@ -89,7 +96,8 @@ def _add_database_options(command: argparse.ArgumentParser) -> None:
     add("--writers", type=int, default=Addresses.writers, help="connections that write at once")
     add("--batch-size", type=int, default=Addresses.batch_size, help="rows per fetch and insert")
     add("--direct", dest="staged", action="store_false", help="append without a staging table")
-    add("--balanced", action="store_true", help="split reads by row count instead of key width")
+    either_way = {"action": argparse.BooleanOptionalAction, "default": Addresses.balanced}
+    add("--balanced", **either_way, help="split reads by row count instead of key width")
     add("--spread-by", help="an integer SQL expression that divides the rows of a hot key")
 
 
@@ -111,15 +119,15 @@ def _opened(value: Any, kind: Any, options: Mapping[str, Any]) -> Any:
         return addresses.rows(value)
     if kind is Source:
         return addresses.source(value)
-    return addresses.table(value) if kind is Table else value
+    if kind is Database:
+        return addresses.database(value)
+    return addresses.table(value) if kind in (Table, JdbcTable) else value
 
 
 def _finish(result: Any, options: Mapping[str, Any]) -> None:
     match result:
-        case DataStreamWriter() if options["follow"]:
-            result.start().awaitTermination()
         case DataStreamWriter():
-            drain(result)
+            options["run"](result)
         case DataFrame() if options["to"]:
             result.write.parquet(options["to"])
         case DataFrame():

@@ -9,7 +9,18 @@ from pyspark.sql import DataFrame
 from rowferry.addresses import Addresses
 from rowferry.batches import travel_with_tasks
 from rowferry.errors import VerificationError
-from rowferry.jobs import copy, load, merge, related, repair, restartable, seed, user_job
+from rowferry.jobs import (
+    archive,
+    copy,
+    load,
+    merge,
+    migrate,
+    related,
+    repair,
+    restartable,
+    seed,
+    user_job,
+)
 from rowferry.operators import constraints, letters, profile, reconcile, runs
 from rowferry.plans import balanced, halving, key_profile
 from rowferry.sinks import text
@@ -55,6 +66,11 @@ def compact(addresses: Addresses, path: str) -> None:
     ParquetTable(addresses.spark, path).compact()
 
 
+def settle(stored: replica.Replica) -> None:
+    """Fold the changes that a replica remembers into its own table."""
+    stored.settle()
+
+
 def run_job(
     addresses: Addresses,
     rows: DataFrame,
@@ -101,6 +117,7 @@ JOBS: dict[str, Callable] = {
     "load-generating-keys": load.load_with_generated_keys,
     "load-new-values": load.insert_new_values,
     "load-with-quarantine": load.load_with_quarantine,
+    "load-conforming": load.load_conforming,
     "load-json": load.load_json_lines,
     "load-counts": load.accumulate_counts,
     "export-json": text.write_json_records,
@@ -116,7 +133,10 @@ JOBS: dict[str, Callable] = {
     "repair-ranges": repair.repair_drifted_ranges,
     "dedupe": repair.dedupe_target,
     "mirror": repair.mirror_target,
+    "migrate": migrate.migrate_database,
+    "archive": archive.archive_old_rows,
     "compact": compact,
+    "settle": settle,
 }
 
 # These return rows, which are shown or stored.
@@ -146,7 +166,7 @@ STREAMS: dict[str, Callable] = {
     "stream-generating-keys": loads.load_stream_with_generated_keys,
     "stream-land-once": loads.land_once,
     "stream-hourly-totals": totals.keep_hourly_letter_totals,
-    "stream-changes": replica.follow_changes,
+    "stream-changes": replica.keep_current,
     "copy-live": replica.copy_live_source,
 }
 

@@ -99,6 +99,18 @@ def test_a_stream_takes_what_has_arrived_since_its_last_run(frame, parquet_table
     assert (len(table.folders_in_use()), bag(table.read())) == (1, bag(ODD_ROWS))
 
 
+def test_a_replica_is_current_when_its_run_ends(frame, parquet_table, tmp_path):
+    table, changes, inbox = parquet_table([(1, "old"), (2, "old")]), parquet_table(), tmp_path / "in"
+    columns = f"change_id int, change_kind string, changed_at int, {NAMES}"
+    frame([(1, "delete", 1, 1, None), (2, "update", 1, 2, "new")], columns).write.parquet(str(inbox))
+    arguments = [str(inbox), table.path, changes.path, f"{inbox}-progress"]
+    main(["stream-changes", *arguments, "--stream-schema", columns])
+    assert bag(table.read()) == bag([(2, "new")])
+    changes.append(frame([(3, "update", 2, 2, "newer")], columns))
+    main(["settle", table.path, changes.path])
+    assert bag(table.read()) == bag([(2, "newer")])
+
+
 def test_a_users_module_supplies_the_connection_and_the_steps(
     parquet_table, connect, monkeypatch, tmp_path
 ):

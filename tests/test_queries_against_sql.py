@@ -9,6 +9,7 @@ from rowferry.queries import (
     loading,
     profiling,
     records,
+    references,
     selecting,
     user_steps,
     verifying,
@@ -33,6 +34,7 @@ CASES = [
     (loading.append_by_position, loading.NICKNAMES_TWICE_SQL),
     (loading.accumulate_name_counts, loading.ROWS_PER_NAME_SQL),
     (loading.copy_with_quarantine, loading.PRIMARY_KEY_OUTCOMES_SQL),
+    (references.load_related_tables, references.OUTCOMES_PER_KEY_SQL),
     (records.export_text_lines, records.TAB_SEPARATED_LINES_SQL),
     (letters.count_letter, letters.H_PER_NAME_SQL),
     (letters.letter_hits, letters.POSITIVE_COUNT_LINES_SQL),
