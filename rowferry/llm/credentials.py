@@ -36,7 +36,10 @@ class Part(NamedTuple):
 
 
 def _looks_random(match: re.Match) -> bool:
-    value = match[0]
+    """Mixed and varied characters, and not in the path of a link, where such ids are common."""
+    value, before = match[0], match.string[max(match.start() - 300, 0) : match.start() + 2]
+    if "://" in before.split()[-1]:
+        return False
     shares = [n / len(value) for n in Counter(value).values()]
     mixed = all(re.search(letters, value) for letters in ("[a-z]", "[A-Z]", "[0-9]"))
     return mixed and -sum(share * math.log2(share) for share in shares) >= 3.5

@@ -3,6 +3,7 @@
 The trees are compiled to a Spark expression, so no Python runs on the executors.
 """
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -30,18 +31,19 @@ def train_detector(
     max_candidates: int = 100_000,
     boosting: Boosting = Boosting(n_trees=40, depth=5, rate=0.3),
 ) -> Detector:
-    """Learn from documents whose ``spans`` (``start``, ``end``) mark all their personal data.
+    """Learn from documents whose ``spans`` (``start``, ``end``, ``kind``) mark all personal data.
 
     At most ``max_candidates`` candidates are used, picked by a hash. One is right if it is exactly
     a marked span. Those of three quarters of the documents fit the trees. On the rest, each kind
     gets the lowest threshold that reaches ``precision``; a kind that never does gets none, and is
     then redacted only where a rule makes it certain.
     """
-    marks = keyed(labelled, F.inline("spans")).select(*KEY, "start", "end").distinct()
+    place = [*KEY, "start", "end", "kind"]
+    marks = keyed(labelled, F.inline("spans")).select(place).distinct()
     sample = (
         propose(labelled)
         .where(~F.col("certain"))
-        .join(marks.withColumn("marked", F.lit(1)), [*KEY, "start", "end"], "left")
+        .join(marks.withColumn("marked", F.lit(1)), place, "left")
         .orderBy(F.xxhash64(*KEY, "generator", "start"))
         .limit(max_candidates)
         .select(F.pmod(F.xxhash64(*KEY), F.lit(4)), F.coalesce("marked", F.lit(0)), *FEATURES)
@@ -118,7 +120,8 @@ def _tagged(text: Column, spans: Column, reached: Column) -> Column:
     def rebuild(wide: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:
             data = wide.substr((4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
-            return F.decode(data, "UTF-32")
+            # The decoder swallows a leading byte order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), data), "UTF-32")
 
         def lead_and_tag(span: Column, since: Column) -> Column:
             tagged = F.concat(piece(since, span["start"]), F.lit("<"), span["kind"], F.lit(">"))

@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.sources.memory import from_rows
 
-# Personal wherever they stand, unless the sentence says otherwise.
-_PERSONAL = (
-    *("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"),
-    *("###-##-####", "37## ###### ####!", "34############!", "4### #### #### !"),
-    *("DE## #### #### #### #### ##", "GB##BANK##############", "ES## #### #### #### #### ####"),
-    *("2^^^:^^^:^^^^:^:^^^^:^^^:^^^^:^^^^", "2^^^:^^^::^^^^:^^", "fe80::^^^^:^^^:^^^^:^^^^"),
-    *("????? [at] ?????? [dot] com", "???.?????(at)????(dot)org", "?????? at ????? dot net"),
-)
-# Personal only if the sentence says so.
-_AMBIGUOUS = ("##########", "###-####", "### ### ####", "### ## ####", "0##########")
+# By kind, the forms that are personal unless the sentence says otherwise.
+_PERSONAL = {
+    "local_phone": ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+    "national_id": ("###-##-####",),
+    "card": ("37## ###### ####!", "34############!", "4### #### #### !"),
+    "iban": ("DE## #### #### #### #### ##", "GB##BANK##############"),
+    "ipv6": ("2^^^:^^^:^^^^:^:^^^^:^^^:^^^^:^^^^", "2^^^:^^^::^^^^:^^", "fe80::^^^^:^^^:^^^^"),
+    "spelled_email": ("???? [at] ????? [dot] com", "??.????(at)???(dot)org", "??? at ???? dot net"),
+}
+# Those that are personal only if the sentence says so.
+_AMBIGUOUS = {
+    "local_phone": ("##########", "###-####", "### ### ####", "0##########", "0## #### ####"),
+    "national_id": ("### ## ####",),
+}
 _HARMLESS = (
     *("20##-0#-1#", "1#.0#.19##", "19##-20##", "1#:3#:0#", "20##-0#-2# 1#", "# ### ### ###"),
     *("978-#-###-#####-#", "#.#######", "#####.##", "1#.#.3###.###", "4##.5##.6##.7##", "#####"),
@@ -32,26 +36,29 @@ _PERSONAL_SENTENCES = (
 )
 _PLAIN_SENTENCES = ("{}", "It was {} after all.", "Notes\n{}\nMore", "See {}, then go on.")
 _TECHNICAL_SENTENCES = (
-    *("Order {} has shipped.", "Invoice no. {}", "ISBN {}", "Serial number: {}", "version {} is out"),
-    *("The total was {} units.", "Tracking code {}", "We moved {} bytes.", "part A{}", "It costs ${}."),
+    *("Order {} has shipped.", "Invoice no. {}", "ISBN {}", "Serial number: {}", "part A{}"),
+    *("The total was {} units.", "Tracking code {}", "We moved {} bytes.", "It costs ${}."),
 )
 _FILLERS = {"#": string.digits, "?": string.ascii_lowercase, "^": string.digits + "abcdef"}
-_LABELLED = "doc_id bigint, text string, spans array<struct<start: bigint, end: bigint>>"
+_LABELLED = "doc_id bigint, text string, spans array<struct<start: int, end: int, kind: string>>"
 
 
 def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``doc_id``, ``text`` and the ``spans`` of their personal data."""
     chance = random.Random(seed)
     sentences = [_PERSONAL_SENTENCES, _PLAIN_SENTENCES, _TECHNICAL_SENTENCES]
+    forms = [(kind, form) for kind, some in _PERSONAL.items() for form in some]
+    ambiguous = [(kind, form) for kind, some in _AMBIGUOUS.items() for form in some]
+    forms += ambiguous + [(None, form) for form in _HARMLESS]
     rows = []
     for doc_id in range(count):
-        form = chance.choice(_PERSONAL + _AMBIGUOUS + _HARMLESS)
+        kind, form = chance.choice(forms)
         sentence = chance.choice(chance.choice(sentences))
         value, start = _fill(form, chance), sentence.index("{}")
-        is_personal = (form in _PERSONAL and sentence not in _TECHNICAL_SENTENCES) or (
-            form in _AMBIGUOUS and sentence in _PERSONAL_SENTENCES
+        speaks_for_it = sentence in _PERSONAL_SENTENCES or (
+            sentence in _PLAIN_SENTENCES and (kind, form) not in ambiguous
         )
-        spans = [(start, start + len(value))] if is_personal else []
+        spans = [(start, start + len(value), kind)] if kind and speaks_for_it else []
         rows.append((doc_id, sentence.format(value), spans))
     return from_rows(spark, rows, _LABELLED)
 

@@ -1,6 +1,7 @@
-"""The corpus operators run on a folder of sample tables, each as a function of (spark, data_dir)."""
+"""The corpus operators on a folder of sample tables, each as a function of (spark, data_dir)."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +65,35 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LOWERED_SQL = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_WORDS_SQL = rf"regexp_extract_all(coalesce({_LOWERED_SQL}, ''), '[^\x20\x09-\x0D]+')"
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE shingles AS (
+  SELECT doc_id, unnest(list_distinct([
+    concat_ws(' ', w[n], w[n + 1], w[n + 2], w[n + 3], w[n + 4])
+    FOR n IN range(1, greatest(len(w) - 4, least(len(w), 1)) + 1)
+  ])) AS shingle
+  FROM (SELECT doc_id, {_WORDS_SQL} AS w FROM documents)
+),
+sizes AS (
+  SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
+links AS (
+  SELECT one, other, shared = a.n AND shared = b.n AS is_equal
+  FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+  JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+  WHERE 100 * shared >= 75 * (a.n + b.n - shared)
+),
+reach(doc_id, reached) AS (
+  SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id,
+       coalesce((SELECT min(other) FROM links WHERE one = doc_id AND is_equal), doc_id) AS class_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
+"""
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near duplicates."""
     return near_duplicate_groups(_documents(spark, data_dir))
