@@ -33,9 +33,9 @@ def tuples_of(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*map(values_of, batch.columns))
 
 
-def in_lists_of(size: int, rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """The rows in lists of ``size``, the last of which may be shorter but is never empty."""
-    remaining = iter(rows)
+def in_lists_of(size: int, items: Iterable) -> Iterator[list]:
+    """The items in lists of ``size``, the last of which may be shorter but is never empty."""
+    remaining = iter(items)
     while taken := list(islice(remaining, size)):
         yield taken
 

@@ -43,7 +43,7 @@ def lookup_and_load(
     statement: Statement,
     types: Sequence[str] | None = None,
 ) -> Written:
-    """Extend each row by the result of ``query`` and by ``has_source``, and run ``statement`` on it.
+    """Extend each row by the result of ``query`` and ``has_source``, and run ``statement`` on it.
 
     The query takes the columns ``parameters`` by position and should give at most one row. It runs
     once per distinct set of values, however many rows have it; see `Client.query_per_row`. A row

@@ -30,7 +30,7 @@ def is_too_long(schema: Schema) -> Column:
 
 
 def first_misfit(given: StructType, wanted: StructType) -> Column:
-    """The name of the first column of ``wanted`` that cannot hold a row's value; null if all can."""
+    """The name of the first column of ``wanted`` that cannot hold a row's value, or null."""
     limits, misfits = length_limits(wanted), []
     for field in wanted:
         own = given[field.name]

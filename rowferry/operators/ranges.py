@@ -52,7 +52,7 @@ class Coverage:
     searched right in the scan, with no shuffle. More stay distributed: they become one bitmap per
     word of 64 keys, which the rows are joined to.
 
-    ``spans`` is a short list that holds all covered keys, and no others if the coverage ``is_exact``.
+    ``spans`` is a short list that holds all covered keys, and no others if ``is_exact``.
     """
 
     def __init__(self, edges: DataFrame, max_inline: int = MAX_INLINE_EDGES):

@@ -52,10 +52,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(len(values), probe.isNull() | test if None in values else test)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``; for a scan, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size estimate for ``rows`` is within its broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def lookup_join(

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
-from itertools import groupby
+from heapq import heapreplace
+from itertools import groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -58,21 +59,21 @@ def span_conditions(key: str, spans: Sequence[tuple[int, int]], readers: int) ->
 
 
 def balanced_conditions(
-    fetch: Fetch, table: str, keys: Sequence[str], readers: int, test: str = _ALL_ROWS
+    fetch: Fetch, table: str, test: str, n_rows: int, keys: Sequence[str], n_parts: int
 ) -> list[str]:
-    """Up to ``readers`` SQL conditions of which every row that passes ``test`` meets exactly one.
+    """Up to ``n_parts`` SQL conditions; each of the ``n_rows`` that pass ``test`` meets just one.
 
-    The table is cut along the first of ``keys``. A single value that outweighs one reader's share
-    is cut along the next. The counts decide only the balance, so rows written meanwhile are safe.
+    The table is cut along the first of ``keys``. A single value that outweighs one part is cut
+    along the next. The counts decide only the balance, so rows written meanwhile are safe.
     """
-    [(n_rows,)] = fetch(f"SELECT COUNT(*) AS n_rows FROM {table} WHERE {test}")
-    if readers == 1 or not n_rows:
+    if n_parts == 1 or not n_rows:
         return [test]
-    pieces = _cut(fetch, table, _Piece(test, int(n_rows)), keys, share=int(n_rows) / readers)
-    loads: list[list[_Piece]] = [[] for _ in range(readers)]
+    pieces = _cut(fetch, table, _Piece(test, n_rows), keys, share=n_rows / n_parts)
+    parts: list[tuple[int, list[str]]] = [(0, []) for _ in range(n_parts)]
     for piece in sorted(pieces, key=lambda piece: -piece.n_rows):
-        min(loads, key=lambda load: sum(given.n_rows for given in load)).append(piece)
-    return [" OR ".join(f"({piece.condition})" for piece in load) for load in loads if load]
+        n_given, conditions = parts[0]
+        heapreplace(parts, (n_given + piece.n_rows, [*conditions, f"({piece.condition})"]))
+    return [" OR ".join(conditions) for _, conditions in parts if conditions]
 
 
 def _cut(
@@ -82,16 +83,18 @@ def _cut(
         return [whole]
     key, further_keys = keys[0], keys[1:]
     span = _span(fetch, table, whole.condition, key)
-    counted = _histogram(fetch, table, whole.condition, key, span, share) if span else []
-    stretches = _merge(counted, share)
-    n_null = whole.n_rows - sum(stretch.n_rows for stretch in stretches)
-    pieces = [_Piece(f"{whole.condition} AND {key} IS NULL", n_null)] if stretches else [whole]
-    for index, stretch in enumerate(stretches):
-        tests = [whole.condition, f"{key} >= {stretch.lowest}" if index else f"{key} IS NOT NULL"]
+    if span is None:
+        return _cut(fetch, table, whole, further_keys, share)
+    nulls = _Piece(f"{whole.condition} AND {key} IS NULL", whole.n_rows - span.n_rows)
+    pieces = _cut(fetch, table, nulls, further_keys, share)
+    stretches = _merge(_histogram(fetch, table, whole.condition, key, span, share), share)
+    for index, (lowest, highest, n_rows) in enumerate(stretches):
+        tests = [whole.condition, f"{key} >= {lowest}" if index else f"{key} IS NOT NULL"]
         if index + 1 < len(stretches):
             tests.append(f"{key} < {stretches[index + 1].lowest}")
-        pieces.append(_Piece(" AND ".join(tests), stretch.n_rows))
-    return [part for piece in pieces for part in _cut(fetch, table, piece, further_keys, share)]
+        piece = _Piece(" AND ".join(tests), n_rows)
+        pieces += _cut(fetch, table, piece, further_keys if lowest == highest else [], share)
+    return pieces
 
 
 def _span(fetch: Fetch, table: str, condition: str, key: str) -> _Stretch | None:
@@ -123,7 +126,11 @@ def _histogram(
         finer = sorted(_Stretch(*map(int, row)) for row in counted)
         return [part for each in finer for part in refine(each)]
 
-    return refine(span)
+    if span.n_rows != span.highest - span.lowest + 1:
+        return refine(span)
+    # One row per possible key, as a serial key without deletes has it, needs no counting.
+    edges = equal_width_edges(span.lowest, span.highest, max(1, round(span.n_rows / share)))
+    return [_Stretch(lower, upper - 1, upper - lower) for lower, upper in pairwise(edges)]
 
 
 def _merge(stretches: list[_Stretch], share: float) -> list[_Stretch]:

@@ -72,9 +72,9 @@ def load_related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         tables[name] = RelatedTable(source, *outputs, source.schema()[0].name, checks.get(name))
     references.load_related_tables(tables, ORDER_REFERENCES)
     stored = [
-        rows.select(F.lit(name), F.col(table.key).cast("bigint"), OUTCOME)
-        for name, table in tables.items()
-        for rows in (table.target.read().withColumn(OUTCOME, F.lit(LOADED)), table.quarantine.read())
+        rows.select(F.lit(name), F.col(key).cast("bigint"), OUTCOME)
+        for name, (_, target, quarantine, key, _) in tables.items()
+        for rows in (target.read().withColumn(OUTCOME, F.lit(LOADED)), quarantine.read())
     ]
     columns = ["table_name", "row_key", OUTCOME]
     grouped = reduce(DataFrame.union, stored).toDF(*columns).groupBy(columns)

@@ -4,7 +4,7 @@ from collections import defaultdict
 from typing import NamedTuple
 
 from rowferry.sources import sql_text
-from rowferry.sources.database import Database
+from rowferry.sources.database import Database, rows_of
 
 # Codes of java.sql.Types.
 SMALLINT = 5
@@ -73,7 +73,7 @@ def primary_key(database: Database, table: str) -> list[str]:
     """The columns of a table's primary key, in order; none if it has no such key."""
     with database.transaction() as connection:
         place = [connection.getCatalog(), *_locate(connection, table)]
-        found = _rows(connection.getMetaData().getPrimaryKeys(*place), "KEY_SEQ", "COLUMN_NAME")
+        found = rows_of(connection.getMetaData().getPrimaryKeys(*place), "KEY_SEQ", "COLUMN_NAME")
     return [name for _, name in sorted(found)]
 
 
@@ -82,7 +82,7 @@ def foreign_keys(database: Database, table: str) -> list[ForeignKey]:
     fields = ["FK_NAME", "PKTABLE_NAME", "KEY_SEQ", "FKCOLUMN_NAME", "PKCOLUMN_NAME"]
     with database.transaction() as connection:
         place = [connection.getCatalog(), *_locate(connection, table)]
-        found = _rows(connection.getMetaData().getImportedKeys(*place), *fields)
+        found = rows_of(connection.getMetaData().getImportedKeys(*place), *fields)
     pairs = defaultdict(dict)
     for constraint, parent, _, column, parent_column in sorted(found):
         pairs[constraint, parent][column] = parent_column
@@ -133,7 +133,7 @@ def _tables(connection, namespace: str | None, table: str | None) -> list[tuple[
     found = catalog.getTables(connection.getCatalog(), *patterns, None)
     return [
         (name, kind)
-        for place, name, kind in _rows(found, "TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
+        for place, name, kind in rows_of(found, "TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE")
         if place in (None, namespace or place) and name == (table or name)
     ]
 
@@ -141,10 +141,3 @@ def _tables(connection, namespace: str | None, table: str | None) -> list[tuple[
 def _as_pattern(catalog, name: str | None) -> str | None:
     escape = catalog.getSearchStringEscape()
     return name and "".join(escape + c if c in ("_", "%", escape) else c for c in name)
-
-
-def _rows(result, *fields: str) -> list[tuple]:
-    rows = []
-    while result.next():
-        rows.append(tuple(result.getObject(field) for field in fields))
-    return rows

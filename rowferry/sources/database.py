@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
+from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
+from rowferry.batches import in_lists_of
 from rowferry.functions.columns import named
 from rowferry.operators.selection import between_keys
 from rowferry.plans.readers import (
@@ -39,6 +41,9 @@ class Database:
 
     ``readers`` and ``writers`` cap the connections that a read or write opens at once.
     ``batch_size`` is the number of rows per fetch and per insert batch.
+
+    A failed task reads its rows again, so no reader gets much over ``rows_per_task``. A read too
+    large for that goes in several waves of ``readers`` tasks, straight away, into checkpoints.
     """
 
     spark: SparkSession = field(repr=False)
@@ -47,12 +52,13 @@ class Database:
     readers: int = 8
     writers: int = 8
     batch_size: int = 10_000
+    rows_per_task: int = 10_000_000
 
     def __post_init__(self) -> None:
         if not self.url.startswith("jdbc:"):
             raise ValueError("a database URL starts with 'jdbc:'")
-        if min(self.readers, self.writers, self.batch_size) < 1:
-            raise ValueError("readers, writers and batch_size must be at least 1")
+        if min(self.readers, self.writers, self.batch_size, self.rows_per_task) < 1:
+            raise ValueError("readers, writers, batch_size and rows_per_task must be at least 1")
 
     @property
     def dialect(self) -> str:
@@ -118,8 +124,7 @@ class Database:
         if not balanced:
             return self._scan(relation, self._equal_width_conditions(relation, key, test))
         keys = [key, *([f"({spread_by})"] if spread_by else self._locators(relation, key))]
-        conditions = balanced_conditions(self.fetch, relation, keys, self.readers, test)
-        return self._scan(relation, conditions)
+        return self._scan_evenly(relation, relation, keys, test)
 
     def read_spans(self, table: str, key: str, spans: Sequence[Span]) -> DataFrame:
         """Read the rows whose key lies in one of the ``spans``. No others leave the database."""
@@ -151,7 +156,7 @@ class Database:
             raise ValueError(f"the query must return the key as {column}")
         if once:
             return self._read_through_table(result, table, key)
-        return self._scan(result, balanced_conditions(self.fetch, source, [column], self.readers))
+        return self._scan_evenly(result, source, [column], "1 = 1")
 
     def query_per_range(
         self, sql: str, table: str, key: str, params: Parameters | None = None
@@ -194,17 +199,16 @@ class Database:
                     return column
         raise ValueError(f"{name!r} is not a valid column; there are {columns.names}")
 
-    def number(self, sql: str) -> int | None:
-        """The one integer that a query gives, fetched without a Spark job."""
+    def fetch(self, sql: str) -> list[tuple]:
+        """The few rows of an aggregate that the database computes itself."""
         with self.transaction() as connection:
             result = connection.createStatement().executeQuery(sql)
-            result.next()
-            value = result.getBigDecimal(1)
-        return None if value is None else int(value)
+            return rows_of(result, *range(1, result.getMetaData().getColumnCount() + 1))
 
-    def fetch(self, sql: str) -> list[Row]:
-        """The few rows of an aggregate that the database computes itself."""
-        return self._scan(sql_text.subquery(sql)).collect()
+    def number(self, sql: str) -> int | None:
+        """The one integer that such an aggregate gives."""
+        [(value,)] = self.fetch(sql)
+        return None if value is None else int(value)
 
     def stored_schema(self, relation: str) -> StructType:
         """The columns of a relation, spelt as the database spells them."""
@@ -295,6 +299,14 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {table}")
 
+    def _scan_evenly(self, relation: str, like: str, keys: Sequence[str], test: str) -> DataFrame:
+        """Scan ``relation`` in parts that would divide the table ``like`` evenly."""
+        n_rows = self.number(f"SELECT COUNT(*) FROM {like} WHERE {test}")
+        n_parts = self.readers * max(1, ceil(n_rows / (self.readers * self.rows_per_task)))
+        conditions = balanced_conditions(self.fetch, like, test, n_rows, keys, n_parts)
+        waves = [self._scan(relation, some) for some in in_lists_of(self.readers, conditions)]
+        return waves[0] if len(waves) == 1 else reduce(DataFrame.union, map(checkpointed, waves))
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
@@ -335,6 +347,14 @@ class JdbcQuery(Source):
         return between_keys(rows, key, above, up_to)
 
 
+def rows_of(result, *columns: str | int) -> list[tuple]:
+    """Some columns, by name or number, of a short ``java.sql.ResultSet``."""
+    rows = []
+    while result.next():
+        rows.append(tuple(result.getObject(column) for column in columns))
+    return rows
+
+
 def holds_integers(column: StructField) -> bool:
     """Tell whether a read can be split by ranges of this column."""
     kind = column.dataType

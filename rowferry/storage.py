@@ -164,7 +164,7 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
 
 @contextmanager
 def read_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Lend out ``rows`` in a form that gives the same rows, at little cost, however often it is used.
+    """Lend out ``rows`` in a form that cheaply gives the same rows however often it is used.
 
     A plain scan of files has that form already. Anything else is run once into a scratch folder.
     """

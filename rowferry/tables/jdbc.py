@@ -209,22 +209,24 @@ class JdbcTable(Table):
         key, statements = self.column_sql(net.key), self._ledger_entry(load)
         with scratch(self.spark) as folder, ExitStack() as stack:
 
-            def sent(rows: DataFrame | None) -> list[str]:
-                if rows is None:
-                    return []
+            def sent(rows: DataFrame, is_new: bool = False) -> list[str]:
                 kept = folder.stage(self._fitted_by_name(rows))
-                if rows is net.inserts:
+                if is_new:
                     self._reserve_keys(kept.read())
                 return stack.enter_context(self._staging(self._shares(kept)))
 
-            statements += [self._delete_listed(key, listed) for listed in sent(net.deletes)]
-            for listed in sent(net.updates):
-                index = f"{OWN_PREFIX}key_{uuid.uuid4().hex[:12]}"
-                self.database.execute(f"CREATE UNIQUE INDEX {index} ON {listed} ({key})")
-                statements += self._update_from(key, listed, net.updates.columns)
-            absent = f"LEFT JOIN {self._sql} t ON t.{key} = s.{key} WHERE t.{key} IS NULL"
-            moves = self._moves(sent(net.inserts), net.inserts)
-            self.database.execute(*statements, *(f"{move} {absent}" for move in moves))
+            deletes = [] if net.deletes is None else sent(net.deletes)
+            inserts = [] if net.inserts is None else sent(net.inserts, is_new=True)
+            statements += [self._delete_listed(key, listed) for listed in deletes]
+            if net.updates is not None:
+                for listed in inserts if net.updates is net.inserts else sent(net.updates):
+                    index = f"{OWN_PREFIX}key_{uuid.uuid4().hex[:12]}"
+                    self.database.execute(f"CREATE UNIQUE INDEX {index} ON {listed} ({key})")
+                    statements += self._update_from(key, listed, net.updates.columns)
+            if inserts:
+                absent = f"LEFT JOIN {self._sql} t ON t.{key} = s.{key} WHERE t.{key} IS NULL"
+                statements += [f"{move} {absent}" for move in self._moves(inserts, net.inserts)]
+            self.database.execute(*statements)
 
     def delete_where(self, test: str, expected_rows: int, load: Load | None = None) -> None:
         """Delete the rows that pass a SQL ``test``, unless they are not ``expected_rows`` many."""
@@ -329,10 +331,8 @@ class JdbcTable(Table):
                     )
                     self.database.execute(restart)
 
-    def _moves(self, tables: Sequence[str], rows: DataFrame | None) -> list[str]:
+    def _moves(self, tables: Sequence[str], rows: DataFrame) -> list[str]:
         """For each staging table, which holds a share of ``rows``, the insert from it as ``s``."""
-        if not tables:
-            return []
         names = [self.database.quoted(name) for name in self._spelling(rows.columns)]
         insert = f"INSERT INTO {self._sql} ({', '.join(names)}) {self.database.traits.overriding}"
         values = ", ".join(f"s.{name}" for name in names)

@@ -100,10 +100,11 @@ def test_a_stream_takes_what_has_arrived_since_its_last_run(frame, parquet_table
 
 
 def test_a_replica_is_current_when_its_run_ends(frame, parquet_table, tmp_path):
-    table, changes, inbox = parquet_table([(1, "old"), (2, "old")]), parquet_table(), tmp_path / "in"
+    table, changes = parquet_table([(1, "old"), (2, "old")]), parquet_table()
+    inbox = f"{tmp_path}/inbox"
     columns = f"change_id int, change_kind string, changed_at int, {NAMES}"
-    frame([(1, "delete", 1, 1, None), (2, "update", 1, 2, "new")], columns).write.parquet(str(inbox))
-    arguments = [str(inbox), table.path, changes.path, f"{inbox}-progress"]
+    frame([(1, "delete", 1, 1, None), (2, "update", 1, 2, "new")], columns).write.parquet(inbox)
+    arguments = [inbox, table.path, changes.path, f"{inbox}-progress"]
     main(["stream-changes", *arguments, "--stream-schema", columns])
     assert bag(table.read()) == bag([(2, "new")])
     changes.append(frame([(3, "update", 2, 2, "newer")], columns))

@@ -73,6 +73,21 @@ def test_no_reader_of_a_sample_table_gets_over_a_fifth(spark, jdbc_table, data_d
         assert len(sizes) <= 8 and max(sizes) <= 0.2 * sum(sizes)
 
 
+def test_a_large_table_is_read_in_more_tasks_than_connections(jdbc_table, monkeypatch):
+    rows, scan, n_connections = [(key * key, "h") for key in range(1200)], Database._scan, []
+    table = jdbc_table(rows, readers=3, rows_per_task=100)
+
+    def counting_scan(database, relation, predicates=None):
+        n_connections.append(len(predicates or [None]))
+        return scan(database, relation, predicates)
+
+    monkeypatch.setattr(Database, "_scan", counting_scan)
+    read = table.read("id")
+    table.database.execute("DELETE FROM names")
+    assert bag(read) == bag(rows)
+    assert max(n_connections) == 3 and max(rows_per_reader(read)) <= 150
+
+
 def test_a_read_without_a_key_is_spread_for_later_steps(spark, jdbc_table):
     table = jdbc_table([(key, "h") for key in range(1000)])
     for read in (table.read(), table.database.query("SELECT * FROM names")):

@@ -16,6 +16,7 @@ from tests.support import bag, plan_of
 from tests.test_changes import CHANGES
 
 ROWS = [(key, "old") for key in range(2000)]
+CHANGE_JOBS = ["update_by_key", "delete_by_key", "upsert_by_key", "apply_changes"]
 RANGES = "lower_bound bigint, upper_bound bigint"
 
 
@@ -34,7 +35,7 @@ def pulled(spark, monkeypatch):
     return n_rows
 
 
-@pytest.mark.parametrize("job", ["update_by_key", "delete_by_key", "upsert_by_key", "apply_changes"])
+@pytest.mark.parametrize("job", CHANGE_JOBS)
 def test_a_database_applies_changes_itself_and_as_spark_would(
     frame, jdbc_table, parquet_table, pulled, job
 ):

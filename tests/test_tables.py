@@ -258,18 +258,18 @@ def test_a_rewrite_sends_a_database_only_the_keys_that_differ(jdbc_table, monkey
 
 
 @pytest.mark.parametrize(
-    "given, wanted, fits, would_change",
+    "given, wanted, fits, too_fine",
     [
         ("double", "bigint", 2.0, 1.9),
         ("decimal(9,3)", "decimal(9,2)", Decimal("1.250"), Decimal("1.255")),
         ("timestamp_ntz", "date", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 9)),
     ],
 )
-def test_a_value_is_never_cut_to_fit_its_column(frame, any_table, given, wanted, fits, would_change):
+def test_a_value_is_never_cut_to_fit_its_column(frame, any_table, given, wanted, fits, too_fine):
     table = any_table([], f"x {wanted}")
     table.append(frame([(fits,), (None,)], f"x {given}"))
     with pytest.raises(Exception, match="does not fit"):
-        table.append(frame([(would_change,)], f"x {given}"))
+        table.append(frame([(too_fine,)], f"x {given}"))
     assert table.count() == 2
 
 
