@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.batches import travel_with_tasks
-from rowferry.llm.documents import KEY, Columns, keyed, keys_at, map_texts, with_findings
+from rowferry.llm.documents import KEY, Columns, keyed, keys_at, map_texts, stored, with_findings
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -88,7 +88,7 @@ def find_credentials(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int
     strong_until = F.max(F.when(F.col("strong"), F.col("end"))).over(_earlier_parts())
     adds_text = F.coalesce(F.col("end") > strong_until, F.lit(True))
     span = F.struct("start", "end", "kind", "role", "strong", "linked")
-    reported = (
+    reported = stored(
         found.withColumns({"linked": linked, "adds_text": adds_text})
         .where(F.col("strong") | (F.col("linked") & F.col("adds_text")))
         .groupBy(*KEY)

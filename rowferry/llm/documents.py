@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from rowferry import storage
 from rowferry.batches import travel_with_tasks
+from rowferry.operators.skew import estimated_bytes
 
 # The columns that identify a document even if its id is null or shared with another text.
 KEY = ["doc_order", "text_hash"]
 BATCH_BYTES = 2 * 2**20
 _AFTER_ALL_IDS = 2**63 - 1
+_USUAL_SPLIT_BYTES = 128 * 2**20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -61,6 +63,30 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Tell whether two rows share an id, reading nothing but the ids."""
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    return not ids.where(F.col("count") > 1).isEmpty()
+
+
+def spread_out(docs: DataFrame) -> DataFrame:
+    """Deal a scan of a few small files out to the cores that it would leave idle."""
+    n_cores, size = docs.sparkSession.sparkContext.defaultParallelism, estimated_bytes(docs)
+    n_tasks = min(n_cores, -(-size // BATCH_BYTES))
+    n_splits = max(len(docs.inputFiles()), size // _USUAL_SPLIT_BYTES)
+    return docs.repartition(n_tasks) if n_splits < n_tasks else docs
+
+
+def lowest_draws(rows: DataFrame, draw: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the lowest ``draw``, a 64-bit hash.
+
+    A plain limit would bring ``count`` rows of every task into one, so most are filtered out first.
+    """
+    rows = storage.checkpointed(rows)
+    share = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(draw < (share - 0.5) * 2.0**64).orderBy(draw).limit(count)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

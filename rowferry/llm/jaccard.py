@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.components import connected_components
-from rowferry.llm.documents import stored, whole_text
+from rowferry.llm.documents import has_repeated_ids, stored, whole_text
 from rowferry.llm.shared_ngrams import shared_ngrams
 from rowferry.storage import Scratch, scratch
 
@@ -56,11 +56,12 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Link
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id it is linked to, directly
-    or not, itself included) and ``class_id`` (the smallest id with an equal set).
+    """Give each ``doc_id`` its ``n_shingles``, ``component_id`` and ``class_id``.
 
-    The result is that of following all links, but links inside a group already formed are not
-    looked for, so a group of near copies costs about as much as it has members.
+    The component is the smallest id that it is linked to, directly or not, and the class the
+    smallest with an equal set; its own id counts for both. The result is that of following all
+    links, but links inside a group already formed are not looked for, so a group of near copies
+    costs about as much as it has members.
 
     Rows that share an id are one document with the n-grams of all of them. Rows without an id are
     left out. Null and empty texts have no n-grams and are groups of their own.
@@ -85,8 +86,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = near_duplicate_groups(docs, similarity)
     copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"), whole_text().alias("text"))
-    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    if ids.where(F.col("count") > 1).isEmpty():
+    if not has_repeated_ids(docs):
         return rows.join(copies, "doc_id", "left_anti").select("doc.*")
     # Aggregating before the join keeps the rows of a much repeated id out of a single task.
     firsts = rows.groupBy("doc_id").agg(F.min_by("doc", "text").alias("doc"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import any_of, computed_once
 from rowferry.llm.boosting import Boosting, Forest, fit_forest
-from rowferry.llm.documents import KEY, keyed, let, stored, with_findings
+from rowferry.llm.documents import KEY, keyed, let, lowest_draws, stored, with_findings
 from rowferry.llm.personal_data_candidates import FEATURES, GENERATORS, propose
 
 
@@ -40,13 +40,10 @@ def train_detector(
     """
     place = [*KEY, "start", "end", "kind"]
     marks = keyed(labelled, F.inline("spans")).select(place).distinct()
-    sample = (
-        propose(labelled)
-        .where(~F.col("certain"))
-        .join(marks.withColumn("marked", F.lit(1)), place, "left")
-        .orderBy(F.xxhash64(*KEY, "generator", "start"))
-        .limit(max_candidates)
-        .select(F.pmod(F.xxhash64(*KEY), F.lit(4)), F.coalesce("marked", F.lit(0)), *FEATURES)
+    uncertain = propose(labelled).where(~F.col("certain"))
+    judged = uncertain.join(marks.withColumn("marked", F.lit(1)), place, "left")
+    sample = lowest_draws(judged, F.xxhash64(*place), max_candidates).select(
+        F.pmod(F.xxhash64(*KEY), F.lit(4)), F.coalesce("marked", F.lit(0)), *FEATURES
     )
     table = np.array(sample.collect(), float).reshape(-1, 2 + len(FEATURES))
     held_out, labels, rows = table[:, 0] == 0, table[:, 1], table[:, 2:]

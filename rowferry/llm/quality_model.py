@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowferry.batches import travel_with_tasks
 from rowferry.llm.boosting import Boosting, Forest, fit_forest
-from rowferry.llm.documents import Columns, identified, map_texts
+from rowferry.llm.documents import Columns, identified, lowest_draws, map_texts
 from rowferry.llm.quality_rules import STOP_WORDS
 from rowferry.llm.words import Words, owners, run_bounds, sums
 
@@ -48,7 +48,7 @@ def train_quality_model(
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    chosen = F.broadcast(verdicts.orderBy(draw).limit(max_rows))
+    chosen = F.broadcast(lowest_draws(verdicts, draw, max_rows))
     labelled = identified(docs).join(chosen, "doc_id")
     described = map_texts(labelled, _describe, "doc_id bigint, label double, row array<double>")
     sample = described.distinct().orderBy(draw, "row").limit(max_rows).toArrow()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.credentials import PARTS, find_credentials
 from rowferry.llm.decontamination import find_contamination
+from rowferry.llm.documents import spread_out
 from rowferry.llm.jaccard import near_duplicate_groups
 from rowferry.llm.language_model import score_texts, train_language_model
 from rowferry.llm.line_templates import drop_template_lines
@@ -160,7 +161,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workspace(spark, data_dir).read("documents")
+    return spread_out(Workspace(spark, data_dir).read("documents"))
 
 
 def _in_fold(fold: int, of: int) -> Column:

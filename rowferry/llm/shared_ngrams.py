@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.batches import travel_with_tasks
-from rowferry.llm.documents import Columns, identified, map_texts
+from rowferry.llm.documents import Columns, has_repeated_ids, identified, map_texts
 from rowferry.llm.words import (
     Words,
     bounds_of,
@@ -56,6 +56,9 @@ def shared_ngrams(docs: DataFrame, n: int, fragment_size: int, space: Scratch) -
     """
     spark = docs.sparkSession
     texts = identified(docs).where(F.col("doc_id").isNotNull())
+    if has_repeated_ids(docs):
+        # Salting by id cannot part the copies of a row, so they are merged first.
+        texts = space.stage(texts.distinct()).read()
     outline = "doc_id bigint, n_windows bigint, sample array<bigint>"
     rows = space.stage(map_texts(texts, partial(_outline, n), outline)).read()
     total = rows.agg(F.sum("n_windows")).first()[0] or 0

@@ -14,7 +14,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_NAMES = [
     *("doc", "doc_order", "text_hash", "spans", "cuts", "rest", "dropped", "line", "leaf", "count"),
-    *("group", "row", "start", "end", "score", "kept", "n_words", "overlaps", "label", "dotted.name"),
+    *("group", "row", "start", "end", "score", "kept", "n_words", "overlaps", "label", "a.b"),
 ]
 
 

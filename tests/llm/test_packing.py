@@ -16,7 +16,7 @@ from rowferry.llm.packing import assemble_sequences, first_fit, pack_documents
 from tests.llm.corpora import prose, with_odd_rows
 from tests.support import bag
 
-TRICKY = "It's 12,5%  ΟΔΟΣ é ́x <|endoftext|>x   'll 中文"
+TRICKY = "It's 12,5%  ΟΔΟΣ e\u0301 \u0301x <|endoftext|>x\xa0  'll 中文"
 ROWS = [(n, prose(n, random.Random(n).randrange(60))) for n in range(300)] + [(300, TRICKY)]
 
 
@@ -65,7 +65,8 @@ def test_groups_follow_the_seed_and_not_the_partitioning(corpus):
 
 
 def test_a_much_repeated_row_is_spread_over_the_groups(corpus):
-    pieces = pack_documents(corpus([(1, "one word ")] * 2000), queries.tokenizer_path(), 2, 4096, 2000)
+    docs = corpus([(1, "one word ")] * 2000)
+    pieces = pack_documents(docs, queries.tokenizer_path(), 2, group_bytes=2000)
     sizes = [n for _, n in pieces.groupBy("sequence_id").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) < 300
 

@@ -63,11 +63,11 @@ def test_precision_and_recall_on_unseen_examples(spark, detector):
 
 def test_context_decides_and_redaction_keeps_all_else(corpus, detector):
     expected = {
-        "\U0001f600 phone 5550100199, ann@example.com é": "\U0001f600 phone <local_phone>, <email> é",
+        "\U0001f600 tel 5550100199, a@example.com é": "\U0001f600 tel <local_phone>, <email> é",
         "Your order 5550100199 of 2024-03-11": "Your order 5550100199 of 2024-03-11",
         "Try ann [at] example [dot] org": "Try <spelled_email>",
-        "﻿+1 (555) 010-0199 10.0.0.7@example.com": "﻿+1 (555) 010-0199 <email>",
-        "+1 (555) 010-0199;﻿10.0.0.7": "<phone>;﻿<ip>",
+        "\ufeff+1 (555) 010-0199 10.0.0.7@example.com": "\ufeff+1 (555) 010-0199 <email>",
+        "+1 (555) 010-0199;\ufeff10.0.0.7": "<phone>;\ufeff<ip>",
         "": "",
         None: None,
     }

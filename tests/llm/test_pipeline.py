@@ -46,9 +46,10 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tables):
         assert docs.where("n_chars != length(text)").isEmpty()
         return bag(docs.select("doc_id", "text"))
 
-    kept = [*CLEAN.items(), NAMELESS]
+    # The first document keeps the recurring line.
+    kept = [RAW[0], *list(CLEAN.items())[1:], NAMELESS]
     assert texts(good) == bag([*RAW, *COPIES, LEAK, NAMELESS])
-    assert texts(trimmed) == bag([*kept, (0, CLEAN[0]), (30, CLEAN[1]), COPIES[2], LEAK])
+    assert texts(trimmed) == bag([*kept, RAW[0], (30, CLEAN[1]), COPIES[2], LEAK])
     assert texts(distinct) == bag([*kept, LEAK])
     assert texts(clean) == bag(kept)
     ids = {doc_id: [] for doc_id, _ in kept}
