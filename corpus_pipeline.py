@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.llm.decontamination import drop_contaminated
-from rowferry.llm.documents import stored
+from rowferry.llm.documents import spread_out, stored
 from rowferry.llm.jaccard import drop_near_duplicates
 from rowferry.llm.line_templates import drop_template_lines
 from rowferry.llm.packing import pack_documents
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table in ``sf_dir``. Only the last result is kept."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = spread_out(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     *cleaning, last = (stage for _, stage in STAGES)
     with scratch(spark) as space:
         for stage in cleaning:
