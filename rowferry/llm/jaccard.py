@@ -126,16 +126,12 @@ class _Join:
             .select("doc_id", size, F.col("id").alias("class_id"))
             .union(profiles.where(~may_link).select("doc_id", size, "doc_id"))
         )
-        prefix = F.filter("bundles", lambda b: self._in_prefix(b["remaining"], F.col("size")))
-        self.postings = self.classes.select("id", "size", F.inline(prefix)).drop("band", "weight")
+        self.postings = self._staged(self._prefix_postings())
 
     def links_to_centres(self) -> DataFrame:
         """Compare the holders of each bundle with the one that has most of its set still ahead."""
-        posting = F.struct("id", "size", "remaining")
-        centre = F.min_by(posting, F.struct(F.col("size") / F.col("remaining"), "id"))
-        centres = self._staged(self.postings.groupBy("bundle").agg(centre.alias("b")))
-        holders = self.postings.select("bundle", posting.alias("a"))
-        return self._verified(holders.join(centres, "bundle"))
+        own = F.struct("id", "size", "remaining")
+        return self._verified(self.postings.select(own.alias("a"), F.col("centre").alias("b")))
 
     def links_across(self, postings: DataFrame) -> DataFrame:
         """Compare the holders of each bundle that are in different groups.
@@ -155,6 +151,26 @@ class _Join:
         pairs = left.join(right, ["bundle", "row", "column"])
         return self._verified(pairs.where(F.col("a.group") != F.col("b.group")))
 
+    def _prefix_postings(self) -> DataFrame:
+        """The bundles in which each class could first meet a partner, with their ``centre``.
+
+        A class that could not link even with a bundle's smallest holder is left out of it. That
+        spares comparing the many pages that share a long template but have too much of their own.
+        """
+        size, remaining = F.col("size"), F.col("remaining")
+        prefix = F.filter("bundles", lambda bundle: self._in_prefix(bundle["remaining"], size))
+        postings = self.classes.select("id", size, F.inline(prefix))
+        centre = F.min_by(F.struct("id", size, remaining), F.struct(size / remaining, "id"))
+        bundles = postings.groupBy("bundle").agg(
+            centre.alias("centre"), F.min(size).alias("smallest"), F.count("*").alias("n_holders")
+        )
+        return (
+            postings.join(self._staged(bundles.where("n_holders > 1")), "bundle")
+            .withColumn("sizes", size + F.col("smallest"))
+            .where(self._links(remaining))
+            .select("bundle", "id", size, remaining, "centre")
+        )
+
     def _verified(self, meetings: DataFrame) -> DataFrame:
         """The links among postings ``a`` and ``b`` that meet in a bundle."""
         a, b = F.col("a"), F.col("b")

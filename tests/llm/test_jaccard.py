@@ -93,7 +93,7 @@ def test_the_join_gives_every_link_between_different_sets(corpus):
     assert min(row.jaccard for row in pairs.collect()) == 0.75
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(corpus, monkeypatch):
+def test_near_copies_and_template_pages_are_not_compared_pair_by_pair(corpus, monkeypatch):
     text, verified, n_meetings = prose(0, 200), jaccard._Join._verified, []
 
     def counting(join, meetings):
@@ -102,8 +102,10 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(corpus, monke
 
     monkeypatch.setattr(jaccard._Join, "_verified", counting)
     rows = [(n, f"{edited(text, [n % 200])} copy{n}") for n in range(1500)]
+    pages = range(2000, 3000)
+    rows += [(n, f"{prose(n, 19)} page{n} {prose('template', 84)}") for n in pages]
     groups = jaccard.near_duplicate_groups(corpus(rows))
-    assert bag(groups.select("component_id")) == bag([(0,)] * 1500)
+    assert bag(groups.select("component_id")) == bag([(0,)] * 1500 + [(n,) for n in pages])
     assert sum(n_meetings) < 10 * len(rows)
 
 
