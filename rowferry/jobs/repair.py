@@ -29,7 +29,7 @@ def backfill_missing_rows(source: Source, target: Table, key: str) -> None:
     """
     rows = source.read(key)
     with scratch(target.spark) as folder:
-        missing = folder.stage(missing_keys(rows, target.read(key), key)).read()
+        missing = folder.stage(missing_keys(rows, target.read_keys(key), key)).read()
         if not missing.isEmpty():
             target.append_whole(rows_with_keys(rows, key, missing))
 

@@ -45,7 +45,7 @@ def copy_resumable(
 def _planned_ranges(source: Source, key: str, plan: Table, n_ranges: int) -> list[Row]:
     plan.create(_PLAN_COLUMNS)
     if not plan.has_load(_PLANNED):
-        cuts = approx_split_points(source.read(key), key, n_ranges).collect()
+        cuts = approx_split_points(source.read_keys(key), key, n_ranges).collect()
         edges = [None, *sorted({cut.cut_key for cut in cuts}), None]
         copy_id = f"copy-{uuid.uuid4().hex}"
         ranges = [(copy_id, number, *ends) for number, ends in enumerate(pairwise(edges), 1)]
@@ -85,6 +85,6 @@ def copy_in_rounds(source: Source, target: Table, key: str, round_size: int) ->
 
 def _planned_rounds(source: Source, key: str, above: int | None, size: int) -> Iterator[Row]:
     """The rounds in order, fetched one partition at a time."""
-    with read_once(source.read(key, above=above).select(named(key))) as keys:
+    with read_once(source.read_keys(key, above)) as keys:
         ranges = checkpointed(ranges_of_size(keys, key, size))
     return ranges.orderBy("range_no").toLocalIterator()

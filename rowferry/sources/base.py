@@ -47,6 +47,10 @@ class Source(ABC):
         way the limits are applied where the rows are stored.
         """
 
+    def read_keys(self, key: str, above: int | None = None) -> DataFrame:
+        """Just the key column, of all rows or of those with ``key > above``."""
+        return self.read(key, above).select(named(key))
+
     def read_spans(self, key: str, spans: Sequence[Span]) -> DataFrame:
         """The rows whose key lies in one of the ``spans``."""
         return within(self.read(key), key, spans)

@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
 from math import ceil
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
@@ -107,24 +108,28 @@ class Database:
         key: str | None = None,
         balanced: bool = True,
         spread_by: str | None = None,
+        columns: Sequence[str] = (),
     ) -> DataFrame:
         """Read the rows that pass a SQL ``test``, in ranges of ``key`` with similar row counts.
 
         The database first counts those rows per stretch of keys. A single key, or null, that holds
         more than one reader's share is divided further by ``spread_by``, a SQL expression with
-        integer values. By default that is the row's place in storage, or else other columns.
+        integer values. By default that is the row's place in storage, or else other columns; a row
+        of such a key that is updated during the read can then be missed or come twice.
 
         ``balanced=False`` spares the counting and takes ranges of equal width, which suits dense
-        keys. Without a key, one connection reads the rows.
+        keys. Without a key, one connection reads the rows. ``columns`` limits what is read of them.
         """
         relation = self.table_sql(table)
         if key is None:
-            return self._spread(self._scan(relation, [test]))
+            return self._spread(self._in_waves(relation, [test], columns))
         key, test = self._integer_column(relation, key), f"({test})"
-        if not balanced:
-            return self._scan(relation, self._equal_width_conditions(relation, key, test))
-        keys = [key, *([f"({spread_by})"] if spread_by else self._locators(relation, key))]
-        return self._scan_evenly(relation, relation, keys, test)
+        if balanced:
+            keys = [key, *([f"({spread_by})"] if spread_by else self._locators(relation, key))]
+            conditions = self._even_conditions(relation, keys, test)
+        else:
+            conditions = self._equal_width_conditions(relation, key, test)
+        return self._in_waves(relation, conditions, columns)
 
     def read_spans(self, table: str, key: str, spans: Sequence[Span]) -> DataFrame:
         """Read the rows whose key lies in one of the ``spans``. No others leave the database."""
@@ -136,9 +141,16 @@ class Database:
         return self._scan(relation, conditions or ["1 = 0"]).coalesce(self.readers)
 
     def query_by_key(
-        self, sql: str, table: str, key: str, params: Parameters | None = None, once: bool = False
+        self,
+        sql: str,
+        table: str,
+        key: str,
+        params: Parameters | None = None,
+        once: bool = False,
+        above: int | None = None,
+        up_to: int | None = None,
     ) -> DataFrame:
-        """Read the result of a query in parallel, each row once.
+        """Read a query's result, or that with ``above < key <= up_to``, in parallel, each row once.
 
         Every reader asks the database for its ranges of the result's ``key`` column, so groups and
         limits inside the query keep their meaning. The ranges hold similar shares of ``table``. If
@@ -154,9 +166,10 @@ class Database:
         result = self._relation(sql, {**params, "lower_bound": lowest, "upper_bound": highest + 1})
         if self._integer_column(result, key) != column:
             raise ValueError(f"the query must return the key as {column}")
+        test = sql_text.key_limits(column, above, up_to)
         if once:
-            return self._read_through_table(result, table, key)
-        return self._scan_evenly(result, source, [column], "1 = 1")
+            return self._read_through_table(f"SELECT * FROM {result} WHERE {test}", table, key)
+        return self._in_waves(result, self._even_conditions(source, [column], test))
 
     def query_per_range(
         self, sql: str, table: str, key: str, params: Parameters | None = None
@@ -257,7 +270,10 @@ class Database:
     def _locators(self, table: str, key: str) -> list[str]:
         """Integer expressions that tend to differ among the rows of one key."""
         if self.traits.row_locator:
-            return [f"({self.traits.row_locator})"]
+            # The rows of a view have no place in storage.
+            with suppress(Py4JJavaError):
+                self.fetch(f"SELECT {self.traits.row_locator} FROM {table} WHERE 1 = 0")
+                return [f"({self.traits.row_locator})"]
         columns, length = self.stored_schema(table), self.traits.length_function
         numbers = [self.quoted(column.name) for column in columns if holds_integers(column)]
         texts = [self.quoted(c.name) for c in columns if isinstance(c.dataType, StringType)]
@@ -286,9 +302,9 @@ class Database:
         ]
         return [f"{test} AND ({one})" for one in ranges]
 
-    def _read_through_table(self, relation: str, beside: str, key: str) -> DataFrame:
+    def _read_through_table(self, query: str, beside: str, key: str) -> DataFrame:
         name = sql_text.beside(beside, f"rowferry_result_{uuid.uuid4().hex[:12]}")
-        table, query = self.table_sql(name), f"SELECT * FROM {relation}"
+        table = self.table_sql(name)
         create = f"CREATE TABLE {table} AS {query}"
         if self.traits.copies_column_types:
             self.execute(f"{create} WITH NO DATA", f"INSERT INTO {table} {query}")
@@ -299,12 +315,18 @@ class Database:
         finally:
             self.execute(f"DROP TABLE {table}")
 
-    def _scan_evenly(self, relation: str, like: str, keys: Sequence[str], test: str) -> DataFrame:
-        """Scan ``relation`` in parts that would divide the table ``like`` evenly."""
-        n_rows = self.number(f"SELECT COUNT(*) FROM {like} WHERE {test}")
+    def _even_conditions(self, table: str, keys: Sequence[str], test: str) -> list[str]:
+        n_rows = self.number(f"SELECT COUNT(*) FROM {table} WHERE {test}")
         n_parts = self.readers * max(1, ceil(n_rows / (self.readers * self.rows_per_task)))
-        conditions = balanced_conditions(self.fetch, like, test, n_rows, keys, n_parts)
+        return balanced_conditions(self.fetch, table, test, n_rows, keys, n_parts)
+
+    def _in_waves(
+        self, relation: str, conditions: Sequence[str], columns: Sequence[str] = ()
+    ) -> DataFrame:
+        """One task per condition, and no more at a time than there are readers."""
         waves = [self._scan(relation, some) for some in in_lists_of(self.readers, conditions)]
+        if columns:
+            waves = [wave.select(*map(named, columns)) for wave in waves]
         return waves[0] if len(waves) == 1 else reduce(DataFrame.union, map(checkpointed, waves))
 
     def _spread(self, rows: DataFrame) -> DataFrame:
@@ -338,12 +360,16 @@ class JdbcQuery(Source):
         return self.database.spark
 
     def schema(self) -> StructType:
-        return self.database.query_by_key(self.sql, self.table, self.key, self.params).schema
+        params = {**(self.params or {}), **dict.fromkeys(RANGE_PARAMETERS, 0)}
+        return self.database.query(self.sql, params).schema
 
     def read(
         self, key: str | None = None, above: int | None = None, up_to: int | None = None
     ) -> DataFrame:
-        rows = self.database.query_by_key(self.sql, self.table, self.key, self.params, self.once)
+        limits = (above, up_to) if key == self.key else ()
+        rows = self.database.query_by_key(
+            self.sql, self.table, self.key, self.params, self.once, *limits
+        )
         return between_keys(rows, key, above, up_to)
 
 

@@ -107,6 +107,10 @@ class JdbcTable(Table):
     ) -> DataFrame:
         return self.database.read_table(self.name, key, above, up_to, self.balanced, self.spread_by)
 
+    def read_keys(self, key: str, above: int | None = None) -> DataFrame:
+        test = sql_text.key_limits(self.column_sql(key), above, None)
+        return self.database.read_where(self.name, test, key, self.balanced, self.spread_by, [key])
+
     def read_spans(self, key: str, spans: Sequence[Span]) -> DataFrame:
         return self.database.read_spans(self.name, key, spans)
 

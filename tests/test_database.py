@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowferry import Database, JdbcQuery, JdbcTable
 from rowferry.jobs.copy import copy_above
 from rowferry.sources.catalog import table_names
+from rowferry.sources.dialects import DIALECTS
 from tests.support import ODD_ROWS, bag, plan_of
 
 KEY_SETS = {
@@ -43,7 +44,9 @@ def test_every_row_is_read_once_by_any_number_of_readers(jdbc_table, keys):
             assert read.rdd.getNumPartitions() <= readers
 
 
-def test_a_hot_key_and_far_clusters_are_spread_over_the_readers(jdbc_table):
+@pytest.mark.parametrize("locator", [None, "1 - LENGTH(first_name)", "not_in_this_table"])
+def test_a_hot_key_and_far_clusters_are_spread_over_the_readers(jdbc_table, monkeypatch, locator):
+    monkeypatch.setitem(DIALECTS, "derby", replace(DIALECTS["derby"], row_locator=locator))
     rows = [(0, "h" * (n % 50)) for n in range(1000)] + [(None, "h" * (n % 50)) for n in range(500)]
     rows += [(start + n, "h") for start in (1, 10**12, 10**15) for n in range(500)]
     read = jdbc_table(rows).database.read_table("names", "id")
