@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``. Its result is written to the shared
 by the next, so a lost executor costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rowferry.llm.line_templates import drop_template_lines
 from rowferry.llm.packing import pack_documents
 from rowferry.llm.quality_rules import drop_low_quality
 from rowferry.llm.queries import END_ID, tokenizer_path
+from rowferry.session import build_session
 from rowferry.storage import scratch
 
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in cleaning:
             docs = space.stage(stage(spark, docs, sf_dir)).read()
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
