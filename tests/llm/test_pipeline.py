@@ -59,6 +59,8 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tables):
     assert ids == {doc_id: [*tokenizer.encode(text).ids, 2] for doc_id, text in kept}
 
 
-def test_a_run_on_no_documents_gives_no_pieces(spark, tables):
-    pieces = corpus_pipeline.run(spark, tables([]))
+def test_a_run_on_no_documents_stores_no_pieces(spark, tables, monkeypatch, tmp_path):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", tables([]), f"{tmp_path}/pieces"])
+    corpus_pipeline.main()
+    pieces = spark.read.parquet(f"{tmp_path}/pieces")
     assert "sequence_id" in pieces.columns and pieces.isEmpty()
