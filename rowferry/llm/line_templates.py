@@ -47,10 +47,12 @@ def drop_template_lines(
     with scratch(docs.sparkSession) as space:
         lines = space.stage(_lines_in_busy_leaves(docs, tree, space)).read()
         templates = space.stage(_templates(lines, tree, space)).read()
-        uses = lines.withColumn("shape", F.xxhash64("tokens")).join(templates, "shape")
+        uses = lines.join(templates, "shape")
         recurring = (
-            uses.groupBy("template")
-            .agg(F.count_distinct("text_hash").alias("n"), F.min(F.struct(*KEY)).alias("first"))
+            uses.groupBy("template", "text_hash")
+            .agg(F.min("doc_order").alias("doc_order"))
+            .groupBy("template")
+            .agg(F.count("*").alias("n"), F.min(F.struct(*KEY)).alias("first"))
             .where(F.col("n") >= tree.min_texts)
         )
         doomed = uses.join(space.stage(recurring).read(), "template")
@@ -85,17 +87,24 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, space: Scratch) -
         .where(F.col("leaf").isNotNull())
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
-    return lines.join(space.stage(busy).read(), "leaf").select(
-        *KEY, "line_no", "leaf", _masked(tokens).alias("tokens")
+    return (
+        lines.join(space.stage(busy).read(), "leaf")
+        .select(*KEY, "line_no", "leaf", _masked(tokens).alias("tokens"))
+        .withColumns({"shape": F.xxhash64("tokens"), "line_id": F.monotonically_increasing_id()})
     )
 
 
 def _templates(lines: DataFrame, tree: TemplateTree, space: Scratch) -> DataFrame:
     """For each distinct line (``shape``) with enough constant tokens, a hash of those tokens."""
-    shapes = lines.groupBy("leaf", "tokens").agg(F.count_distinct("text_hash").alias("n_texts"))
+    # Only one example of each shape carries its tokens through a shuffle.
+    shapes = (
+        lines.groupBy("shape")
+        .agg(F.count_distinct("text_hash").alias("n_texts"), F.min("line_id").alias("line_id"))
+        .join(lines.select("line_id", "leaf", "tokens"), "line_id")
+    )
     placed = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
     fields = shapes.select(
-        F.xxhash64("tokens").alias("shape"),
+        "shape",
         F.ceil(F.size("tokens") * F.lit(tree.similarity).cast("decimal(9,8)")).alias("needed"),
         "n_texts",
         F.explode(placed).alias("field"),
