@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.batches import travel_with_tasks
-from rowferry.llm.documents import KEY, Columns, keyed, keys_at, map_texts, stored, with_findings
+from rowferry.llm.documents import (
+    KEY,
+    Columns,
+    ids_with_findings,
+    keyed,
+    keys_at,
+    map_texts,
+    stored,
+)
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -95,7 +103,7 @@ def find_credentials(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int
         .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
     spans = F.coalesce("spans", F.array()).alias("spans")
-    return with_findings(docs, reported).select("doc.doc_id", spans)
+    return ids_with_findings(docs, reported).select("doc_id", spans)
 
 
 def _earlier_parts(backwards: bool = False):

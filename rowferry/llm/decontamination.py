@@ -24,6 +24,7 @@ from rowferry.batches import travel_with_tasks
 from rowferry.llm.documents import (
     KEY,
     Columns,
+    ids_with_findings,
     keyed,
     keys_at,
     map_texts,
@@ -67,8 +68,8 @@ def find_contamination(
     texts match nothing on either side, and a repeated item is reported once.
     """
     overlaps = F.coalesce("overlaps", F.array())
-    return with_findings(docs, _overlaps(docs, benchmark, matching)).select(
-        "doc.doc_id", (F.size(overlaps) > 0).alias("contaminated"), overlaps.alias("overlaps")
+    return ids_with_findings(docs, _overlaps(docs, benchmark, matching)).select(
+        "doc_id", (F.size(overlaps) > 0).alias("contaminated"), overlaps.alias("overlaps")
     )
 
 
@@ -76,7 +77,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with all their columns."""
-    return with_findings(docs, _overlaps(docs, benchmark, matching), "left_anti").select("doc.*")
+    searched = with_findings(docs, _overlaps(docs, benchmark, matching))
+    return searched.where(F.col("overlaps").isNull()).select("doc.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -12,13 +12,17 @@ from pyspark.sql.types import StructType
 
 from rowferry import storage
 from rowferry.batches import travel_with_tasks
-from rowferry.operators.skew import estimated_bytes
+from rowferry.functions.keys import bit_of, word_of
+from rowferry.operators.skew import estimated_bytes, fits_broadcast
 
 # The columns that identify a document even if its id is null or shared with another text.
 KEY = ["doc_order", "text_hash"]
 BATCH_BYTES = 2 * 2**20
 _AFTER_ALL_IDS = 2**63 - 1
 _USUAL_SPLIT_BYTES = 128 * 2**20
+_FILTER_BITS = 2**26
+# Findings of this size have set so many of those bits that the filter is not worth its scan.
+_FILTER_FULL_BYTES = 2**30
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -53,9 +57,27 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join each row, as the struct ``doc``, to ``findings``, which has one row per `KEY`."""
-    return docs.select(F.struct("*").alias("doc"), *_key_columns()).join(findings, KEY, how)
+def ids_with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` with the columns of ``findings``, which has no `KEY` twice."""
+    return docs.select("doc_id", *_key_columns()).join(findings, KEY, "left")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Like `ids_with_findings`, with the whole row as the struct ``doc``.
+
+    Texts are heavy and most have no finding. So if the stored findings are too large to broadcast,
+    a bitmap of fixed size is broadcast instead, and only the rows that hit it are shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), *_key_columns())
+    if fits_broadcast(findings) or estimated_bytes(findings) > _FILTER_FULL_BYTES:
+        return rows.join(findings, KEY, "left")
+    slot = F.pmod(F.xxhash64(*KEY), F.lit(_FILTER_BITS))
+    word = word_of(slot).alias("word")
+    bitmap = findings.groupBy(word).agg(F.bit_or(bit_of(slot)).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    hits = F.coalesce("bits", F.lit(0)).bitwiseAND(bit_of(slot)) != 0
+    found = marked.where(hits).join(findings, KEY, "left")
+    return found.unionByName(marked.where(~hits), allowMissingColumns=True)
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import any_of, computed_once
 from rowferry.llm.boosting import Boosting, Forest, fit_forest
-from rowferry.llm.documents import KEY, keyed, let, lowest_draws, stored, with_findings
+from rowferry.llm.documents import (
+    KEY,
+    ids_with_findings,
+    keyed,
+    let,
+    lowest_draws,
+    stored,
+    with_findings,
+)
 from rowferry.llm.personal_data_candidates import FEATURES, GENERATORS, propose
 
 
@@ -67,7 +75,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     text has no spans. Rows are scanned one by one, whatever their ids.
     """
     spans = F.coalesce("spans", F.array()).alias("spans")
-    return with_findings(docs, _selected(docs, detector)).select("doc.doc_id", spans)
+    return ids_with_findings(docs, _selected(docs, detector)).select("doc_id", spans)
 
 
 def redact_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:

@@ -59,7 +59,7 @@ def test_overlaps_equal_those_of_every_alignment(corpus, block_bytes):
     assert bag(find_contamination(corpus(rows), benchmark, matching)) == bag(expected)
 
 
-def test_a_passage_is_found_at_the_end_of_a_long_text_but_not_across_two(corpus):
+def test_a_passage_is_found_at_the_end_of_a_long_text_but_not_across_two(corpus, large_tables):
     words = BENCHMARK[4][1].split()
     clean = [(2, " ".join(words[:8])), (3, " ".join(words[8:])), (4, None)]
     rows = [(1, f"{prose(1, 400_000)} {' '.join(words)}"), *clean, (5, "no " * 3000)]
