@@ -17,6 +17,8 @@ from rowferry.llm.documents import has_repeated_ids, stored, whole_text
 from rowferry.llm.shared_ngrams import shared_ngrams
 from rowferry.storage import Scratch, scratch
 
+_SKETCH_WORDS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,9 +52,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Link
     if the groups are all you need.
     """
     with scratch(docs.sparkSession) as space:
-        join = _Join(docs, similarity, space)
+        join = _Join(docs, similarity, space, merge_twins=False)
         pairs = join.links_across(join.postings.withColumn("group", F.col("id")))
-        return Links(stored(join.members), stored(pairs))
+        return Links(stored(join.members.select("doc_id", "n_shingles", "class_id")), stored(pairs))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -67,12 +69,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     left out. Null and empty texts have no n-grams and are groups of their own.
     """
     with scratch(docs.sparkSession) as space:
-        join = _Join(docs, similarity, space)
+        join = _Join(docs, similarity, space, merge_twins=True)
         stars = connected_components(space.stage(join.links_to_centres()).read(), space)
-        rest = space.stage(join.links_across(_grouped(join.postings, "id", stars))).read()
+        rest = space.stage(join.links_across(_grouped(join.postings, stars, "id"))).read()
         if not rest.isEmpty():
             stars = connected_components(stars.union(rest.select("high", "low")), space)
-        members = _grouped(join.members, "class_id", stars)
+        members = _grouped(join.members, stars, "if_unlinked")
         group = F.col("group").alias("component_id")
         return stored(members.select("doc_id", "n_shingles", group, "class_id"))
 
@@ -94,37 +96,43 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.select("doc.*").union(docs.where(F.col("doc_id").isNull()))
 
 
-def _grouped(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
-    """Add the ``group`` of each row's node: the centre of its star, or else the node itself."""
-    joined = rows.join(stars, F.col(node) == F.col("high"), "left")
-    return joined.select(*rows.columns, F.coalesce("low", node).alias("group"))
+def _grouped(rows: DataFrame, stars: DataFrame, otherwise: str) -> DataFrame:
+    """Add the ``group`` of each row: the middle of the star that its ``id`` is in, if any."""
+    linked = stars.union(stars.select("low", "low").distinct()).toDF("id", "group")
+    return rows.join(linked, "id", "left").withColumn("group", F.coalesce("group", otherwise))
 
 
 class _Join:
-    """The classes of equal sets that could link at all, and the ways to pair them."""
+    """The classes of documents that could link at all, and the ways to pair them.
+
+    A class has equal sets. With ``merge_twins`` it has all documents of one size with the same
+    bundles, which differ only in what nobody else has, and so link with the same others.
+    """
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, space: Scratch):
+    def __init__(self, docs: DataFrame, similarity: Similarity, space: Scratch, merge_twins: bool):
         if not 0 < similarity.percent <= 100:
             raise ValueError("percent must be above 0 and at most 100")
         self.similarity, self.space = similarity, space
         profiles = self._staged(shared_ngrams(docs, similarity.n, similarity.fragment_size, space))
         size, n_shared = F.col("n_shingles"), F.get("bundles", 0)["remaining"]
         # A document that has an n-gram to itself equals no other.
-        content = F.struct(F.when(n_shared < size, F.col("doc_id")), "bundles")
+        own_id = F.when(n_shared < size, F.col("doc_id"))
+        content = F.col("bundles") if merge_twins else F.struct(own_id, "bundles")
         set_hash = F.struct(F.xxhash64(content).alias("a"), F.xxhash64(size, content).alias("b"))
         may_link = F.coalesce(self._in_prefix(n_shared, size), F.lit(False))
         linkable = profiles.where(may_link).withColumn("set_hash", set_hash)
-        self.classes = self._staged(
-            linkable.groupBy("set_hash").agg(
-                F.min("doc_id").alias("id"),
-                F.first(size).alias("size"),
-                F.first("bundles").alias("bundles"),
-            )
+        classes = linkable.groupBy("set_hash").agg(
+            F.min("doc_id").alias("id"),
+            F.first(size).alias("size"),
+            F.first("bundles").alias("bundles"),
         )
+        self.classes = self._staged(classes.withColumn("sketch", _sketch(F.col("bundles"))))
+        first_twin = F.when(self._links(n_shared, 2 * size), F.col("id")).otherwise(F.col("doc_id"))
         self.members = (
             linkable.join(self.classes.select("set_hash", "id"), "set_hash")
-            .select("doc_id", size, F.col("id").alias("class_id"))
-            .union(profiles.where(~may_link).select("doc_id", size, "doc_id"))
+            .select("doc_id", size, "id", F.coalesce(own_id, "id"), first_twin)
+            .union(profiles.where(~may_link).select("doc_id", size, *["doc_id"] * 3))
+            .toDF("doc_id", "n_shingles", "id", "class_id", "if_unlinked")
         )
         self.postings = self._staged(self._prefix_postings())
 
@@ -137,7 +145,7 @@ class _Join:
         """Compare the holders of each bundle that are in different groups.
 
         Every such pair has a holder outside the bundle's largest group. Those are compared with all
-        holders, in tiles of bounded size.
+        holders, in tiles of bounded size, and a pair is formed only if its sketches allow a link.
         """
         sizes = postings.groupBy("bundle", "group").count()
         mixed = sizes.groupBy("bundle").agg(
@@ -146,10 +154,14 @@ class _Join:
             self._n_tiles(F.sum("count")).alias("n_columns"),
         )
         holders = self._staged(postings.join(self._staged(mixed.where("n_rows > 0")), "bundle"))
-        outsiders = holders.where(F.col("group") != F.col("largest"))
-        left, right = _tiled(outsiders, "a", "row", "column"), _tiled(holders, "b", "column", "row")
-        pairs = left.join(right, ["bundle", "row", "column"])
-        return self._verified(pairs.where(F.col("a.group") != F.col("b.group")))
+        holders = holders.withColumn("is_outsider", F.col("group") != F.col("largest"))
+        left = _tiled(holders.where("is_outsider"), "a", "row", "column")
+        a, b = F.col("a"), F.col("b")
+        return self._verified(
+            left.join(_tiled(holders, "b", "column", "row"), ["bundle", "row", "column"])
+            .where((a["group"] < b["group"]) | ~b["is_outsider"])
+            .where(self._links(_overlap_bound(a["sketch"], b["sketch"]), a["size"] + b["size"]))
+        )
 
     def _prefix_postings(self) -> DataFrame:
         """The bundles in which each class could first meet a partner, with their ``centre``.
@@ -159,26 +171,25 @@ class _Join:
         """
         size, remaining = F.col("size"), F.col("remaining")
         prefix = F.filter("bundles", lambda bundle: self._in_prefix(bundle["remaining"], size))
-        postings = self.classes.select("id", size, F.inline(prefix))
+        postings = self.classes.select("id", size, "sketch", F.inline(prefix))
         centre = F.min_by(F.struct("id", size, remaining), F.struct(size / remaining, "id"))
         bundles = postings.groupBy("bundle").agg(
             centre.alias("centre"), F.min(size).alias("smallest"), F.count("*").alias("n_holders")
         )
         return (
             postings.join(self._staged(bundles.where("n_holders > 1")), "bundle")
-            .withColumn("sizes", size + F.col("smallest"))
-            .where(self._links(remaining))
-            .select("bundle", "id", size, remaining, "centre")
+            .where(self._links(remaining, size + F.col("smallest")))
+            .select("bundle", "id", size, remaining, "sketch", "centre")
         )
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
         """The links among postings ``a`` and ``b`` that meet in a bundle."""
-        a, b = F.col("a"), F.col("b")
+        a, b, sizes = F.col("a"), F.col("b"), F.col("sizes")
         # At the first bundle that two sets share, they can overlap by no more than what remains.
         at_most = F.least(a["remaining"], b["remaining"])
         candidates = (
             meetings.withColumn("sizes", a["size"] + b["size"])
-            .where((a["id"] != b["id"]) & self._links(at_most))
+            .where((a["id"] != b["id"]) & self._links(at_most, sizes))
             .select(F.least(a["id"], b["id"]), F.greatest(a["id"], b["id"]), "sizes")
             .toDF("low", "high", "sizes")
             .distinct()
@@ -191,8 +202,8 @@ class _Join:
             .join(self._segments("high"), ["high", "band"])
             .groupBy("low", "high", "sizes")
             .agg(F.sum(partial).alias("overlap"))
-            .where(self._links(overlap))
-            .select("low", "high", overlap, (overlap / (F.col("sizes") - overlap)).alias("jaccard"))
+            .where(self._links(overlap, sizes))
+            .select("low", "high", overlap, (overlap / (sizes - overlap)).alias("jaccard"))
         )
 
     def _segments(self, side: str) -> DataFrame:
@@ -203,8 +214,8 @@ class _Join:
         cut = self.classes.select("id", "bundles", band)
         return cut.select(F.col("id").alias(side), "band", weights.alias(f"of_{side}"))
 
-    def _links(self, overlap: Column) -> Column:
-        return 100 * overlap >= self.similarity.percent * (F.col("sizes") - overlap)
+    def _links(self, overlap: Column, sizes: Column) -> Column:
+        return 100 * overlap >= self.similarity.percent * (sizes - overlap)
 
     def _in_prefix(self, remaining: Column, size: Column) -> Column:
         return 100 * remaining >= self.similarity.percent * size
@@ -216,9 +227,32 @@ class _Join:
         return self.space.stage(rows).read()
 
 
+def _sketch(bundles: Column) -> Column:
+    """The weight of all bundles, and some words in which each flips at most its weight in bits."""
+
+    def flip(bits: Column, bundle: Column) -> Column:
+        n_zeros = (64 - F.least(bundle["weight"], F.lit(64))).cast("int")
+        ones = F.call_function("shiftrightunsigned", F.lit(-1).cast("bigint"), n_zeros)
+        return bits.bitwiseXOR(F.call_function("shiftleft", ones, F.hash(bundle["bundle"])))
+
+    def word(number: int) -> Column:
+        own = F.filter(bundles, lambda one: F.pmod(one["bundle"], F.lit(_SKETCH_WORDS)) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), flip).alias(f"word_{number}")
+
+    weight = F.get(bundles, 0)["remaining"].alias("weight")
+    return F.struct(weight, *map(word, range(_SKETCH_WORDS)))
+
+
+def _overlap_bound(one: Column, other: Column) -> Column:
+    """Every bit in which two sketches differ stands for an n-gram that only one of them has."""
+    words = [f"word_{number}" for number in range(_SKETCH_WORDS)]
+    n_differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words)
+    return F.shiftright(one["weight"] + other["weight"] - n_differing, 1)
+
+
 def _tiled(holders: DataFrame, name: str, own_axis: str, other_axis: str) -> DataFrame:
     """Put each holder on one line of its bundle's tiles, and repeat it along that line."""
     own = F.pmod(F.xxhash64("id"), F.col(f"n_{own_axis}s"))
     others = F.explode(F.sequence(F.lit(0), F.col(f"n_{other_axis}s") - 1))
-    posting = F.struct("id", "size", "remaining", "group").alias(name)
+    posting = F.struct("id", "size", "remaining", "sketch", "group", "is_outsider").alias(name)
     return holders.select("bundle", own.alias(own_axis), others.alias(other_axis), posting)

@@ -28,6 +28,11 @@ def families():
     blocks = [prose(f"block {n}", 30) for n in range(7)]
     texts += [" ".join(b for b in blocks if dice.random() < 0.8) for _ in range(30)]
     texts += [prose(f"own {n}", n) + " " + prose("footer", 60) for n in range(0, 40, 2)]
+    # Twins that link with each other, only through a third text, and not at all.
+    for core, n_own in [("near", 3), ("bridged", 15), ("apart", 15)]:
+        names = [f"{core}{twin}" for twin in range(3)]
+        texts += [f"{prose(core, 60)} {name} {prose(name, n_own - 1)}" for name in names]
+    texts.append(prose("bridged", 60))
     texts += ["a b c d e f g", "a b c d e f g h", "A b", "a B", "b a", "a b c d", "no " * 20]
     dice.shuffle(texts)
     return [(number - 50, text) for number, text in enumerate(texts)]
