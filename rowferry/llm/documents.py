@@ -18,6 +18,7 @@ from rowferry.operators.skew import estimated_bytes, fits_broadcast
 # The columns that identify a document even if its id is null or shared with another text.
 KEY = ["doc_order", "text_hash"]
 BATCH_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _AFTER_ALL_IDS = 2**63 - 1
 _USUAL_SPLIT_BYTES = 128 * 2**20
 _FILTER_BITS = 2**26
@@ -122,10 +123,19 @@ def stored(rows: DataFrame) -> DataFrame:
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Run ``work`` on the batches of each task; it yields lists of columns that fit ``schema``."""
+    """Run ``work`` on the batches of each task; it yields lists of columns that fit ``schema``.
+
+    Spark's usual batches hold tens of megabytes of text, of which each task keeps several copies
+    outside the heap. So unless the session has set their size, this sets it to `BATCH_BYTES`.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and Arrow holds on to the memory that their earlier tasks needed.
+        pa.default_memory_pool().release_unused()
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
@@ -145,7 +155,7 @@ def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that none exceeds `BATCH_BYTES` by more than one text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BATCH_BYTES, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
 

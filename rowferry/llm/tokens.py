@@ -2,15 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowferry.batches import travel_with_tasks
-from rowferry.llm.words import Words, bounds_of, packed, places_in
+from rowferry.llm.words import Words, bounds_of, packed, places_in, unpacked
 
 TOKEN = np.dtype("<u4")
-_REMEMBERED_WORDS = 2**20
 _WORDS_PER_CALL = 2048
+_MOST_CHUNKS = 256
+_SPELLING = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _SPACING_PROBE = " One  two,\tit's\r\n3 4 .\x0b. é\x0cend \n"
 
 
@@ -18,17 +20,18 @@ class Encoder:
     """A tokenizer that travels to the executors, so only the launching machine needs its file.
 
     Where white space only separates words, as in most word-level vocabularies, each worker encodes
-    a word once and remembers its ids. Other tokenizers get whole texts.
+    a word once and remembers its ids, for about ``n_remembered`` words at a time; that number never
+    changes a result. Other tokenizers get whole texts.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_path: str):
+    def __init__(self, spark: SparkSession, tokenizer_path: str, n_remembered: int = 2**20):
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         word_by_word = [i for word in _SPACING_PROBE.split() for i in _ids(tokenizer, word)]
         self._by_word = word_by_word == _ids(tokenizer, _SPACING_PROBE)
-        # A worker unpacks a broadcast once, so the dictionary lasts from task to task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        # A worker unpacks a broadcast once, so what it remembers lasts from task to task.
+        self._shared = spark.sparkContext.broadcast((tokenizer, _Spellings(n_remembered)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
@@ -37,28 +40,48 @@ class Encoder:
             each = [np.array(_ids(tokenizer, text), TOKEN) for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = Words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(remembered) > _REMEMBERED_WORDS:
-            remembered.clear()
-        unseen = [word for word in vocabulary if word not in remembered]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[start : start + _WORDS_PER_CALL]
-            remembered.update(zip(some, _ids_per_word(tokenizer, some)))
-        spellings = [remembered[word] for word in vocabulary]
-        sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // TOKEN.itemsize
+        ids, starts, sizes = remembered.look_up(words.vocabulary, tokenizer)
         lengths = sizes[words.codes]
-        places = np.repeat(bounds_of(sizes)[words.codes], lengths) + places_in(lengths)
-        return np.frombuffer(b"".join(spellings), TOKEN)[places], bounds_of(lengths)[words.bounds]
+        places = np.repeat(starts[words.codes], lengths) + places_in(lengths)
+        return ids[places], bounds_of(lengths)[words.bounds]
+
+
+class _Spellings:
+    """Words with their ids, kept in Arrow, as Python objects would take several times the room.
+
+    Once it holds more than ``capacity`` words, it starts again from none.
+    """
+
+    def __init__(self, capacity: int):
+        self._capacity, self._known = capacity, _SPELLING.empty_table()
+
+    def look_up(self, words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, ...]:
+        """The ids of distinct ``words``, where those of each begin, and how many they are."""
+        if len(self._known) > self._capacity:
+            self._known = _SPELLING.empty_table()
+        elif self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        places = pc.index_in(self._known["word"], value_set=words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        calls = np.split(unseen, range(_WORDS_PER_CALL, len(unseen), _WORDS_PER_CALL))
+        spelled = [_spell(tokenizer, words.take(some)) for some in calls if len(some)]
+        new = pa.Table.from_batches(spelled, _SPELLING)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"]
+        self._known = pa.concat_tables([self._known, new])
+        sizes = pc.binary_length(found).to_numpy() // TOKEN.itemsize
+        rows = np.argsort(np.concatenate([seen, unseen]))
+        return unpacked(found, TOKEN), bounds_of(sizes)[rows], sizes[rows]
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _ids_per_word(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
+    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
     bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return packed(np.array(encoding.ids, TOKEN), bounds).to_numpy(zero_copy_only=False)
+    return pa.record_batch([words, packed(np.array(encoding.ids, TOKEN), bounds)], _SPELLING)
 
 
 travel_with_tasks(__name__)

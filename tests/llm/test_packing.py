@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from rowferry.llm import queries
 from rowferry.llm.packing import assemble_sequences, first_fit, pack_documents
+from rowferry.llm.tokens import Encoder
 from tests.llm.corpora import prose, with_odd_rows
 from tests.support import bag
 
@@ -56,6 +58,17 @@ def test_every_id_of_every_row_can_be_read_back_from_the_sequences(corpus, file)
         assert n_tokens <= 100 and ids_of(sequences[sequence_id].ids)[n_tokens:] == [7] * n_padding
 
 
+@pytest.mark.parametrize("n_remembered", [0, 50, 10_000])
+def test_ids_do_not_depend_on_which_words_are_remembered(spark, n_remembered):
+    path = queries.tokenizer_path()
+    encoder, tokenizer = Encoder(spark, path, n_remembered), Tokenizer.from_file(path)
+    for doc_id, text in ROWS:
+        texts = [text, "", f"{TRICKY} word{doc_id}"] if doc_id % 50 else ["", " \n"]
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(one, add_special_tokens=False).ids for one in texts]
+        assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_groups_follow_the_seed_and_not_the_partitioning(corpus):
     def packed(docs, seed):
         return bag(pack_documents(docs, queries.tokenizer_path(), 2, 256, 10_000, seed))

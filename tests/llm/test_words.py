@@ -39,3 +39,17 @@ def test_batches_are_cut_between_rows_and_lose_none(monkeypatch):
     batches = [pa.record_batch({"text": pa.array(some, pa.string())}) for some in (texts, [])]
     pieces = [piece["text"].to_pylist() for piece in documents.bounded(batches)]
     assert sum(pieces, []) == texts and len(pieces) == 3
+
+
+def test_spark_sends_long_texts_to_python_in_small_batches(spark):
+    def sizes(session):
+        docs = session.range(0, 1000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+        measured = documents.map_partitions(
+            docs, lambda batches: ([[batch.nbytes]] for batch in batches), "n bigint"
+        )
+        return [row.n for row in measured.collect()]
+
+    assert max(sizes(spark.newSession())) < 1.1 * documents.BATCH_BYTES
+    tuned = spark.newSession()
+    tuned.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    assert len(sizes(tuned)) == 1
