@@ -21,10 +21,11 @@ from rowferry.llm.documents import (
     stored,
     with_findings,
 )
-from rowferry.llm.words import Words, owners, sequence_hashes
+from rowferry.llm.words import Words, owners, places_in, sequence_hashes
 from rowferry.storage import scratch
 
 _SPAN = "doc_order bigint, text_hash bigint, span bigint, start int, end int, seen_above boolean"
+_NEIGHBOURS = 2
 
 
 @dataclass(frozen=True)
@@ -33,11 +34,15 @@ class SpanSize:
 
     Those of at least ``sentences`` sentences and ``words`` words, and, so that long sentences do
     not hide a passage, those of at least ``words_alone`` words in any number of sentences.
+
+    More than ``longest_sentence`` words without an end, as in a transcript or a list of keywords,
+    are cut into pieces of a few words, which count as sentences.
     """
 
     sentences: int = 3
     words: int = 24
     words_alone: int = 32
+    longest_sentence: int = 50
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
@@ -87,10 +92,11 @@ def _between(text: Column, cuts: Column) -> Column:
 
 def _spans(size: SpanSize, batch: pa.RecordBatch) -> Iterator[Columns]:
     words = Words(batch["text"])
-    sentences = _sentence_bounds(words)
+    hashes = words.hashes()
+    sentences = _with_overlong_cut(_sentence_bounds(words), hashes, size.longest_sentence)
     per_text = np.searchsorted(sentences, words.bounds)
     firsts, ends = _shortest_runs(sentences, per_text, size)
-    sentence_hashes = sequence_hashes(words.hashes(), sentences[:-1], np.diff(sentences))
+    sentence_hashes = sequence_hashes(hashes, sentences[:-1], np.diff(sentences))
     spans = sequence_hashes(sentence_hashes, firsts, ends - firsts).view(np.int64)
     rows = owners(per_text)[firsts]
     byte_at = np.append(words.starts, len(words.bytes))[sentences]
@@ -114,6 +120,19 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _with_overlong_cut(sentences: np.ndarray, hashes: np.ndarray, longest: int) -> np.ndarray:
+    """Cut overlong sentences before each word that hashes no higher than its neighbours.
+
+    The words alone decide that, so a passage is cut at the same places wherever it stands.
+    """
+    lengths = np.diff(sentences)
+    n_inner = np.where(lengths > max(longest, 2 * _NEIGHBOURS), lengths - 2 * _NEIGHBOURS, 0)
+    cuts = np.repeat(sentences[:-1] + _NEIGHBOURS, n_inner) + places_in(n_inner)
+    for step in range(1, _NEIGHBOURS + 1):
+        cuts = cuts[hashes[cuts] <= np.minimum(hashes[cuts - step], hashes[cuts + step])]
+    return np.union1d(sentences, cuts)
+
+
 def _shortest_runs(
     sentences: np.ndarray, per_text: np.ndarray, size: SpanSize
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,8 @@
 import random
 import re
 
+from xxhash import xxh3_64_intdigest
+
 from rowferry.llm.sentence_spans import SpanSize, remove_repeated_spans
 from tests.llm.corpora import ODD_TEXTS, invented_words, prose, split_words
 from tests.support import bag
@@ -18,10 +20,23 @@ def sentences_of(text):
     return list(filter(None, sentences))
 
 
+def pieces_of(sentence, longest):
+    """The sentence itself or, if it is overlong, its pieces."""
+    words = re.findall(r"(\S+)(\s*)", sentence, re.ASCII)
+    hashes, pieces = [xxh3_64_intdigest(word.encode()) for word, _ in words], [""]
+    for n, word_and_gap in enumerate(words):
+        is_lowest = 2 <= n < len(words) - 2 and hashes[n] == min(hashes[n - 2 : n + 3])
+        if is_lowest and len(words) > longest:
+            pieces.append("")
+        pieces[-1] += "".join(word_and_gap)
+    return pieces
+
+
 def by_all_runs(rows, size):
     first_use, cleaned = {}, []
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
-        sentences, removed, own = sentences_of(text or ""), set(), set()
+        whole, removed, own = sentences_of(text or ""), set(), set()
+        sentences = [piece for one in whole for piece in pieces_of(one, size.longest_sentence)]
         words = [tuple(split_words(sentence)) for sentence in sentences]
         for start in range(len(words)):
             for end in range(start + 1, len(words) + 1):
@@ -49,6 +64,30 @@ def test_the_result_equals_a_search_of_all_runs(corpus, large_tables):
     assert bag(remove_repeated_spans(corpus(rows), size)) == bag(by_all_runs(rows, size))
 
 
+def test_texts_without_sentence_ends_equal_a_search_of_all_runs(corpus):
+    dice = random.Random(9)
+    stock = [" ".join(invented_words(n, 3 + 4 * n)) for n in range(8)] + ["End."]
+    texts = [" ".join(dice.choices(stock, k=dice.randrange(8))) for _ in range(80)]
+    rows = list(enumerate([*texts, *ODD_TEXTS, "no " * 70, "no " * 60]))
+    size = SpanSize(sentences=3, words=12, words_alone=16, longest_sentence=20)
+    assert bag(remove_repeated_spans(corpus(rows), size)) == bag(by_all_runs(rows, size))
+
+
+def test_a_passage_is_found_inside_a_text_without_sentence_ends(corpus):
+    def around(doc_id):
+        return invented_words(f"head {doc_id}", 40 + doc_id), invented_words(f"tail {doc_id}", 30)
+
+    def text(doc_id):
+        before, after = around(doc_id)
+        return " ".join([*before, *invented_words(doc_id % 40, 51), *after])
+
+    cleaned = remove_repeated_spans(corpus([(n, text(n)) for n in range(80)])).collect()
+    assert sorted(row.doc_id for row in cleaned if row.n_removed_chars) == list(range(40, 80))
+    for row in cleaned:
+        before, after = map(" ".join, around(row.doc_id))
+        assert row.text.startswith(before) and row.text.endswith(after)
+
+
 def test_a_passage_stays_in_its_first_document_however_long_the_texts(corpus):
     passage, long, unbroken = prose("passage", 60), prose(1, 90_000), prose(4, 55, 99, 99)
     rows = [
