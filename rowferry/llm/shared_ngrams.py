@@ -39,6 +39,7 @@ from rowferry.storage import Scratch
 
 MAX_HOT_NGRAMS = 2**20
 _SAMPLE_EVERY = 1024
+_SLICE_SIZE = 2**18
 # An n-gram is hot if it alone would fill this share of a fragment.
 _HOT_SHARE = 1 / 8
 # Values of ``band`` that stand for no frequency: n-grams that a document repeats, and hot ones.
@@ -141,6 +142,24 @@ def _count_fragment(segments: pa.Table, n_parts: int, hot: Broadcast) -> pa.Tabl
     """Weigh each document's bundles within one fragment, and deal the entries out by document."""
     ngrams = unpacked(segments["ngrams"], np.uint64)
     doc_ids = unpacked(segments["doc_ids"], np.int64).repeat(unpacked(segments["sizes"], np.int32))
+    entries = np.concatenate([_weighed(ngrams[at], doc_ids[at], hot) for at in _slices(ngrams)])
+    del ngrams, doc_ids
+    parts = _range_of(mix(entries["doc_id"]), n_parts)
+    return pa.concat_tables(_dealt(_summed(entries[at]), n_parts) for at in _slices(parts))
+
+
+def _slices(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """All positions, about `_SLICE_SIZE` at a time, with those of equal keys together.
+
+    Sorting and counting need many times the room of their input, so they get one slice at a time.
+    """
+    n_slices = len(keys) // _SLICE_SIZE + 1
+    numbers = keys.astype(np.uint16) % n_slices
+    return (np.flatnonzero(numbers == number) for number in range(n_slices))
+
+
+def _weighed(ngrams: np.ndarray, doc_ids: np.ndarray, hot: Broadcast) -> np.ndarray:
+    """The entries of the bundles that these n-grams form, and of the repeats within a document."""
     in_order = np.sort(ngrams)
     twice = in_order[1:][in_order[1:] == in_order[:-1]]
     order = np.flatnonzero(pd.Index(ngrams).isin(np.concatenate([twice, hot.value])))
@@ -156,8 +175,10 @@ def _count_fragment(segments: pa.Table, n_parts: int, hot: Broadcast) -> pa.Tabl
     bundles = np.where(is_hot, ngrams, sums(mix(doc_ids), holders)[owners(holders)])
     shared = _entries(doc_ids, bands, bundles.view(np.int64), 1)[is_hot | (n_holders > 1)]
     repeats = _entries(doc_ids, _REPEATS, 0, np.diff(postings) - 1)
-    entries = _summed(np.concatenate([shared, repeats[repeats["weight"] > 0]]))
+    return _summed(np.concatenate([shared, repeats[repeats["weight"] > 0]]))
+
 
+def _dealt(entries: np.ndarray, n_parts: int) -> pa.Table:
     parts = _range_of(mix(entries["doc_id"]), n_parts)
     order = np.argsort(parts, kind="stable")
     bounds = run_bounds(parts[order])
@@ -167,7 +188,12 @@ def _count_fragment(segments: pa.Table, n_parts: int, hot: Broadcast) -> pa.Tabl
 
 
 def _sum_fragments(dealt: pa.Table) -> pa.Table:
-    entries = _summed(unpacked(dealt["entries"], _ENTRY))
+    entries = unpacked(dealt["entries"], _ENTRY)
+    slices = _slices(mix(entries["doc_id"]))
+    return pa.concat_tables(_per_document(_summed(entries[at])) for at in slices)
+
+
+def _per_document(entries: np.ndarray) -> pa.Table:
     per_doc = run_bounds(entries["doc_id"])
     is_bundle = entries["band"] != _REPEATS
     bundles, bounds = entries[is_bundle], bounds_of(is_bundle)[per_doc]

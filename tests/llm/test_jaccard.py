@@ -77,8 +77,9 @@ def test_the_sample_documents_match_sql(spark, data_dir):
     assert_matches_sql(groups, queries.NEAR_DUPLICATE_GROUPS_SQL, data_dir)
 
 
-def test_salted_ngrams_small_fragments_and_small_tiles_change_nothing(corpus, monkeypatch):
+def test_salted_ngrams_and_small_fragments_slices_and_tiles_change_nothing(corpus, monkeypatch):
     rows = families()
+    monkeypatch.setattr(shared_ngrams, "_SLICE_SIZE", 40)
     ngrams, _ = shared_ngrams._ngrams(pa.array([text for _, text in rows]), 3)
     monkeypatch.setattr(shared_ngrams, "_hot_ngrams", lambda *_: np.unique(ngrams)[::3])
     found = jaccard.near_duplicate_groups(corpus(rows), Similarity(3, 85, 500, tile_size=4))
