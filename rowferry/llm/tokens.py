@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowferry.batches import travel_with_tasks
-from rowferry.llm.words import Words, bounds_of, packed, places_in, unpacked
+from rowferry.llm.words import Words, bounds_of, packed
 
 TOKEN = np.dtype("<u4")
 _WORDS_PER_CALL = 2048
@@ -40,10 +40,11 @@ class Encoder:
             each = [np.array(_ids(tokenizer, text), TOKEN) for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         words = Words(texts)
-        ids, starts, sizes = remembered.look_up(words.vocabulary, tokenizer)
-        lengths = sizes[words.codes]
-        places = np.repeat(starts[words.codes], lengths) + places_in(lengths)
-        return ids[places], bounds_of(lengths)[words.bounds]
+        # Arrow copies whole words, where NumPy would need an index for every single id.
+        spelled = remembered.look_up(words.vocabulary, tokenizer).take(words.codes)
+        _, offsets, ids = spelled.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(spelled) + 1)[words.bounds] // TOKEN.itemsize
+        return np.frombuffer(ids or b"", TOKEN, bounds[-1]), bounds
 
 
 class _Spellings:
@@ -55,8 +56,8 @@ class _Spellings:
     def __init__(self, capacity: int):
         self._capacity, self._known = capacity, _SPELLING.empty_table()
 
-    def look_up(self, words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, ...]:
-        """The ids of distinct ``words``, where those of each begin, and how many they are."""
+    def look_up(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+        """The `packed` ids of each of these distinct ``words``."""
         if len(self._known) > self._capacity:
             self._known = _SPELLING.empty_table()
         elif self._known["word"].num_chunks > _MOST_CHUNKS:
@@ -69,9 +70,7 @@ class _Spellings:
         new = pa.Table.from_batches(spelled, _SPELLING)
         found = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"]
         self._known = pa.concat_tables([self._known, new])
-        sizes = pc.binary_length(found).to_numpy() // TOKEN.itemsize
-        rows = np.argsort(np.concatenate([seen, unseen]))
-        return unpacked(found, TOKEN), bounds_of(sizes)[rows], sizes[rows]
+        return found.combine_chunks().take(np.argsort(np.concatenate([seen, unseen])))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
