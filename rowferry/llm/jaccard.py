@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.llm.components import connected_components
-from rowferry.llm.documents import has_repeated_ids, stored, whole_text
+from rowferry.llm.documents import stored, whole_text
 from rowferry.llm.shared_ngrams import shared_ngrams
 from rowferry.storage import Scratch, scratch
 
@@ -74,7 +74,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         rest = space.stage(join.links_across(_grouped(join.postings, stars, "id"))).read()
         if not rest.isEmpty():
             stars = connected_components(stars.union(rest.select("high", "low")), space)
-        members = _grouped(join.members, stars, "if_unlinked")
+        middles = stars.select("low", "low").distinct()
+        members = _grouped(join.members, stars.union(middles), "if_unlinked")
         group = F.col("group").alias("component_id")
         return stored(members.select("doc_id", "n_shingles", group, "class_id"))
 
@@ -88,7 +89,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     groups = near_duplicate_groups(docs, similarity)
     copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"), whole_text().alias("text"))
-    if not has_repeated_ids(docs):
+    ids_are_unique = groups.count() == docs.where(F.col("doc_id").isNotNull()).count()
+    if ids_are_unique:
         return rows.join(copies, "doc_id", "left_anti").select("doc.*")
     # Aggregating before the join keeps the rows of a much repeated id out of a single task.
     firsts = rows.groupBy("doc_id").agg(F.min_by("doc", "text").alias("doc"))
@@ -97,8 +99,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _grouped(rows: DataFrame, stars: DataFrame, otherwise: str) -> DataFrame:
-    """Add the ``group`` of each row: the middle of the star that its ``id`` is in, if any."""
-    linked = stars.union(stars.select("low", "low").distinct()).toDF("id", "group")
+    """Add the ``group`` of each row: the middle of the star that its ``id`` points to, if any."""
+    linked = stars.toDF("id", "group")
     return rows.join(linked, "id", "left").withColumn("group", F.coalesce("group", otherwise))
 
 
