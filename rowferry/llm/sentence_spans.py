@@ -1,4 +1,10 @@
-"""Removing repeated passages: runs of sentences are hashed, and only a run's first use stays."""
+"""Removing repeated passages: only the first use of a run of sentences or a window of words stays.
+
+A row for every window would outweigh the text several times. So each window has a *seed*, the
+lowest hash of the shorter windows inside it, and neighbours with one seed travel as one *stretch*.
+Equal windows have equal seeds. If all stretches of a seed are equal, they stay or go as a whole;
+only if they differ are their windows compared one by one. No repeated window is missed either way.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,10 +27,23 @@ from rowferry.llm.documents import (
     stored,
     with_findings,
 )
-from rowferry.llm.words import Words, owners, places_in, sequence_hashes
-from rowferry.storage import scratch
+from rowferry.llm.words import (
+    Words,
+    mix,
+    owners,
+    places_in,
+    run_bounds,
+    sequence_hashes,
+    window_hashes,
+)
+from rowferry.storage import Scratch, scratch
 
-_SPAN = "doc_order bigint, text_hash bigint, span bigint, start int, end int, seen_above boolean"
+# For a stretch, ``span`` is its seed and ``variant`` a hash of its words. Runs have variant 0.
+_SPAN = (
+    "doc_order bigint, text_hash bigint, span bigint, start int, end int, variant bigint,"
+    " seen_above boolean"
+)
+_WINDOW = "doc_order bigint, text_hash bigint, span bigint, start int, end int"
 _NEIGHBOURS = 2
 
 
@@ -37,12 +56,15 @@ class SpanSize:
 
     More than ``longest_sentence`` words without an end, as in a transcript or a list of keywords,
     are cut into pieces of a few words, which count as sentences.
+
+    Any ``window`` words in a row are too long as well, wherever in a sentence they begin and end.
     """
 
     sentences: int = 3
     words: int = 24
     words_alone: int = 32
     longest_sentence: int = 50
+    window: int = 50
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
@@ -51,24 +73,16 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     A sentence ends at a line break or with a word that ends in one of ``.!?``, perhaps before a
     closing quote or bracket. It goes, with the white space after it, if it lies in a long enough
     run whose words occur as the same sentences earlier in its text or in a row with a smaller id.
+    So does every word in a window that occurs earlier, whatever white space lies between its words.
 
     Rows with equal ids tie, repeated rows among them: none loses anything to the other. A null text
     stays null. Other columns pass through; one named ``n_removed_chars`` is replaced.
     """
     with scratch(docs.sparkSession) as space:
-        spans = space.stage(map_texts(keyed(docs), partial(_spans, size), _SPAN)).read()
-        shared = (
-            spans.groupBy("span")
-            .agg(F.min("doc_order").alias("first"), F.max("doc_order").alias("last"))
-            .where(F.col("first") < F.col("last"))
-            .drop("last")
-        )
-        cuts = stored(
-            spans.join(space.stage(shared).read(), "span", "left")
-            .where(F.col("seen_above") | (F.col("doc_order") > F.col("first")))
-            .groupBy(*KEY)
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-        )
+        suspects = _suspects(docs, size, space)
+        windows = _repeated_windows(docs, suspects.where(~F.col("certain")), size.window, space)
+        repeats = suspects.where("certain").drop("certain").unionByName(windows)
+        cuts = stored(_ranges_by_document(repeats, "cuts"))
     text = F.col("doc.text")
     rest = F.when(F.col("cuts").isNull(), text).otherwise(_between(text, F.col("cuts")))
     n_removed = F.coalesce(F.length(text) - F.length("rest"), F.lit(0)).cast("bigint")
@@ -77,13 +91,67 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     return rewritten.select(cleaned.alias("doc")).select("doc.*")
 
 
+def _suspects(docs: DataFrame, size: SpanSize, space: Scratch) -> DataFrame:
+    """Byte ranges that are ``certain`` to be repeats, and stretches that may share a window."""
+    with scratch(docs.sparkSession) as brief:
+        spans = brief.stage(map_texts(keyed(docs), partial(_spans, size), _SPAN)).read()
+        shared = (
+            spans.groupBy("span")
+            .agg(*_first_and_last(), (F.min("variant") < F.max("variant")).alias("varies"))
+            .where((F.col("first") < F.col("last")) | F.col("varies"))
+            .drop("last")
+        )
+        is_copy = ~F.col("varies") & (F.col("doc_order") > F.col("first"))
+        return space.stage(
+            spans.join(brief.stage(shared).read(), "span", "left")
+            .withColumn("certain", F.col("seen_above") | is_copy)
+            .where(F.col("certain") | F.col("varies"))
+            .select(*KEY, "start", "end", "certain")
+        ).read()
+
+
+def _repeated_windows(
+    docs: DataFrame, stretches: DataFrame, n_words: int, space: Scratch
+) -> DataFrame:
+    """The byte ranges of the windows in ``stretches`` that an earlier document has in its own."""
+
+    def cut_out(data: Column) -> Column:
+        def excerpt(stretch: Column) -> Column:
+            text = data.substr(stretch["start"] + 1, stretch["end"] - stretch["start"])
+            return F.struct(stretch["start"].alias("origin"), text.cast("string").alias("text"))
+
+        return F.transform("stretches", excerpt)
+
+    listed = space.stage(_ranges_by_document(stretches, "stretches")).read()
+    excerpts = (
+        with_findings(docs.select("doc_id", "text"), listed)
+        .where(F.col("stretches").isNotNull())
+        .select(*KEY, F.inline(let(F.col("doc.text").cast("binary"), cut_out)))
+    )
+    windows = space.stage(map_texts(excerpts, partial(_single_windows, n_words), _WINDOW)).read()
+    shared = windows.groupBy("span").agg(*_first_and_last()).where(F.col("first") < F.col("last"))
+    return (
+        windows.join(space.stage(shared.drop("last")).read(), "span")
+        .where(F.col("doc_order") > F.col("first"))
+        .select(*KEY, "start", "end")
+    )
+
+
+def _first_and_last() -> list[Column]:
+    return [F.min("doc_order").alias("first"), F.max("doc_order").alias("last")]
+
+
+def _ranges_by_document(ranges: DataFrame, name: str) -> DataFrame:
+    return ranges.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias(name))
+
+
 def _between(text: Column, cuts: Column) -> Column:
-    """What sorted byte ranges leave of a text. They may overlap, but their ends must not fall."""
+    """What byte ranges leave of a text. Starts and ends are sorted apart, so ranges may nest."""
 
     def gaps(data: Column) -> Column:
         return F.zip_with(
-            F.array_prepend(cuts["end"], 0),
-            F.array_append(cuts["start"], F.length(data)),
+            F.array_prepend(F.sort_array(cuts["end"]), 0),
+            F.array_append(F.sort_array(cuts["start"]), F.length(data)),
             lambda start, end: F.when(start < end, data.substr(start + 1, end - start)),
         )
 
@@ -93,21 +161,69 @@ def _between(text: Column, cuts: Column) -> Column:
 def _spans(size: SpanSize, batch: pa.RecordBatch) -> Iterator[Columns]:
     words = Words(batch["text"])
     hashes = words.hashes()
+    for rows, *columns in (_runs(words, hashes, size), _stretches(words, hashes, size.window)):
+        yield *keys_at(batch, rows), *columns
+
+
+def _runs(words: Words, hashes: np.ndarray, size: SpanSize) -> Columns:
     sentences = _with_overlong_cut(_sentence_bounds(words), hashes, size.longest_sentence)
     per_text = np.searchsorted(sentences, words.bounds)
     firsts, ends = _shortest_runs(sentences, per_text, size)
     sentence_hashes = sequence_hashes(hashes, sentences[:-1], np.diff(sentences))
     spans = sequence_hashes(sentence_hashes, firsts, ends - firsts).view(np.int64)
     rows = owners(per_text)[firsts]
-    byte_at = np.append(words.starts, len(words.bytes))[sentences]
-    origins = words.text_starts[rows]
-    yield (
-        *keys_at(batch, rows),
-        spans,
-        byte_at[firsts] - origins,
-        np.minimum(byte_at[ends], words.text_starts[rows + 1]) - origins,
-        pd.DataFrame({"row": rows, "span": spans}).duplicated().to_numpy(),
-    )
+    ranges = _byte_ranges(words, rows, sentences[firsts], sentences[ends])
+    return rows, spans, *ranges, np.zeros_like(spans), _seen_above(rows, spans)
+
+
+def _stretches(words: Words, hashes: np.ndarray, n_words: int) -> Columns:
+    rows, firsts, windows = _windows(words, hashes, n_words)
+    seeds, seen_above = _seeds(hashes, n_words)[firsts], _seen_above(rows, windows)
+    bounds = run_bounds(rows, seeds, seen_above)
+    heads, tails = bounds[:-1], bounds[1:] - 1
+    variants = sequence_hashes(windows, heads, np.diff(bounds)).view(np.int64)
+    ranges = _byte_ranges(words, rows[heads], firsts[heads], firsts[tails] + n_words)
+    return rows[heads], seeds[heads].view(np.int64), *ranges, variants, seen_above[heads]
+
+
+def _single_windows(n_words: int, excerpts: pa.RecordBatch) -> Iterator[Columns]:
+    words = Words(excerpts["text"])
+    rows, firsts, windows = _windows(words, words.hashes(), n_words)
+    starts, ends = _byte_ranges(words, rows, firsts, firsts + n_words)
+    origins = excerpts["origin"].to_numpy()[rows]
+    yield *keys_at(excerpts, rows), windows.view(np.int64), origins + starts, origins + ends
+
+
+def _windows(words: Words, hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
+    """The text, the first word and the hash of every ``n_words`` words in a row."""
+    rows = owners(words.bounds)
+    firsts = np.flatnonzero(np.arange(len(rows)) + n_words <= words.bounds[rows + 1])
+    return rows[firsts], firsts, window_hashes(hashes, range(n_words))[firsts]
+
+
+def _seeds(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """The seed of the window that begins with each word."""
+    # The length changes only the cost: short seeds meet by chance, and long ones make more rows.
+    length = max(2 * n_words // 5, 1)
+    inner = window_hashes(hashes, range(length))
+    lowest = inner.copy()
+    for step in range(1, n_words - length + 1):
+        np.minimum(lowest[:-step], inner[step:], out=lowest[:-step])
+    return lowest
+
+
+def _byte_ranges(
+    words: Words, rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where ranges of words, with the white space after them, begin and end in their texts."""
+    byte_at, origins = np.append(words.starts, len(words.bytes)), words.text_starts[rows]
+    stops = np.minimum(byte_at[ends], words.text_starts[rows + 1])
+    return byte_at[firsts] - origins, stops - origins
+
+
+def _seen_above(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash came before in its own text."""
+    return pd.Series(hashes.view(np.uint64) + mix(rows)).duplicated().to_numpy()
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:

@@ -1,8 +1,10 @@
-"""Removing repeated passages, against a search of all runs of sentences."""
+"""Removing repeated passages, against a search of all runs of sentences and windows of words."""
 
 import random
 import re
+from itertools import accumulate
 
+import pytest
 from xxhash import xxh3_64_intdigest
 
 from rowferry.llm.sentence_spans import SpanSize, remove_repeated_spans
@@ -38,6 +40,7 @@ def by_all_runs(rows, size):
         whole, removed, own = sentences_of(text or ""), set(), set()
         sentences = [piece for one in whole for piece in pieces_of(one, size.longest_sentence)]
         words = [tuple(split_words(sentence)) for sentence in sentences]
+        word_at = [0, *accumulate(map(len, words))]
         for start in range(len(words)):
             for end in range(start + 1, len(words) + 1):
                 run = tuple(words[start:end])
@@ -45,10 +48,17 @@ def by_all_runs(rows, size):
                 several = len(run) >= size.sentences and n_words >= size.words
                 if several or n_words >= size.words_alone:
                     if run in own or first_use.setdefault(run, doc_id) != doc_id:
-                        removed.update(range(start, end))
+                        removed.update(range(word_at[start], word_at[end]))
                     own.add(run)
+        flat = split_words(text)
+        for start in range(len(flat) - size.window + 1):
+            window = tuple(flat[start : start + size.window])
+            if window in own or first_use.setdefault(window, doc_id) != doc_id:
+                removed.update(range(start, start + size.window))
+            own.add(window)
+        spaced = re.findall(r"\S+\s*", text or "", re.ASCII)
         lead = (text or "").removesuffix("".join(sentences))
-        rest = lead + "".join(one for n, one in enumerate(sentences) if n not in removed)
+        rest = lead + "".join(one for n, one in enumerate(spaced) if n not in removed)
         cleaned.append((doc_id, text and rest, len(text or "") - len(rest)))
     return cleaned
 
@@ -88,6 +98,31 @@ def test_a_passage_is_found_inside_a_text_without_sentence_ends(corpus):
         assert row.text.startswith(before) and row.text.endswith(after)
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences_goes_whole(corpus):
+    rows, expected = [], []
+    for n in range(60):
+        source = prose(n, 150, per_sentence=30, per_line=90)
+        passage = " ".join(split_words(source)[n : n + (50, 51, 60, 76)[n % 4]])
+        rows += [(n, source), (100 + n, f"As told, {passage} et cetera.")]
+        expected += [(n, source, 0), (100 + n, "As told, et cetera.", len(passage) + 1)]
+    assert bag(remove_repeated_spans(corpus(rows))) == bag(expected)
+
+
+@pytest.mark.parametrize("size", [SpanSize(), SpanSize(window=7)])
+def test_passages_cut_at_any_word_equal_a_search_of_all_windows(corpus, large_tables, size):
+    dice = random.Random(10)
+    stock = re.findall(r"\S+\s*", f"{prose(10, 2000, 23, 61)} {'ha ho hé ' * 40}")
+
+    def passage():
+        start = dice.randrange(len(stock))
+        return "".join(stock[start : start + dice.choice([5, 30, 49, 50, 51, 70, 140])])
+
+    texts = ["".join(passage() for _ in range(dice.randrange(5))) for _ in range(80)]
+    rows = list(enumerate([*texts, *ODD_TEXTS, "".join(stock[3:58] + stock[1:60])]))
+    rows += [*rows[:5], *((n, texts[n + 9]) for n in range(5)), (None, texts[20]), (None, None)]
+    assert bag(remove_repeated_spans(corpus(rows), size)) == bag(by_all_runs(rows, size))
+
+
 def test_a_passage_stays_in_its_first_document_however_long_the_texts(corpus):
     passage, long, unbroken = prose("passage", 60), prose(1, 90_000), prose(4, 55, 99, 99)
     rows = [
