@@ -20,15 +20,20 @@ class TemplateTree:
     """How lines are parsed, and when a template is boilerplate.
 
     ``depth`` leading tokens choose the leaf; a token with a digit is a wildcard from the start. At
-    least the share ``similarity`` of a line's tokens must be constant. Lines with fewer than
-    ``min_tokens`` recur by chance and stay. A template recurs if ``min_texts`` different texts
-    have it, so exact copies of a document count once and are left to document deduplication.
+    least the share ``similarity`` of a line's tokens must be constant. A template recurs if
+    ``min_texts`` different texts have it, so exact copies of a document count once and are left to
+    document deduplication. Lines with fewer than ``min_tokens`` stay: by default, only blank ones.
+
+    Lines of up to ``short_tokens`` resemble each other by chance, so all their tokens must match.
+    If all would be wildcards, they are taken as written: ``Page 3`` matches ``Page 4``, but ``3``
+    matches only ``3``.
     """
 
     depth: int = 3
     similarity: float = 0.7
-    min_tokens: int = 3
+    min_tokens: int = 1
     min_texts: int = 10
+    short_tokens: int = 2
 
 
 def drop_template_lines(
@@ -68,8 +73,18 @@ def drop_template_lines(
     return with_findings(docs, dropped).select(cleaned.alias("doc")).select("doc.*")
 
 
+def _has_digit(token: Column) -> Column:
+    return token.rlike("[0-9]")
+
+
 def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), "<*>").otherwise(token))
+    return F.transform(tokens, lambda token: F.when(_has_digit(token), "<*>").otherwise(token))
+
+
+def _parsed(tokens: Column, tree: TemplateTree) -> Column:
+    """The masked tokens, unless that would leave nothing to tell short lines apart by."""
+    is_short = F.size(tokens) <= tree.short_tokens
+    return F.when(is_short & F.forall(tokens, _has_digit), tokens).otherwise(_masked(tokens))
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, space: Scratch) -> DataFrame:
@@ -87,9 +102,10 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, space: Scratch) -
         .where(F.col("leaf").isNotNull())
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_texts).select("leaf")
+    parsed = let(tokens, lambda bound: _parsed(bound, tree))
     return (
         lines.join(space.stage(busy).read(), "leaf")
-        .select(*KEY, "line_no", "leaf", _masked(tokens).alias("tokens"))
+        .select(*KEY, "line_no", "leaf", parsed.alias("tokens"))
         .withColumns({"shape": F.xxhash64("tokens"), "line_id": F.monotonically_increasing_id()})
     )
 
@@ -103,9 +119,11 @@ def _templates(lines: DataFrame, tree: TemplateTree, space: Scratch) -> DataFram
         .join(lines.select("line_id", "leaf", "tokens"), "line_id")
     )
     placed = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
+    n_tokens = F.size("tokens")
+    share = F.ceil(n_tokens * F.lit(tree.similarity).cast("decimal(9,8)"))
     fields = shapes.select(
         "shape",
-        F.ceil(F.size("tokens") * F.lit(tree.similarity).cast("decimal(9,8)")).alias("needed"),
+        F.when(n_tokens <= tree.short_tokens, n_tokens).otherwise(share).alias("needed"),
         "n_texts",
         F.explode(placed).alias("field"),
     )

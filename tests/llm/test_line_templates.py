@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from rowferry.llm.line_templates import TemplateTree, drop_template_lines
 from tests.llm.corpora import invented_words, prose, split_words, with_odd_rows
 from tests.support import bag, plan_of
@@ -12,7 +14,9 @@ from tests.support import bag, plan_of
 
 def by_plain_python(rows, tree):
     def shape_of(line):
-        return tuple("<*>" if re.search("[0-9]", word) else word for word in split_words(line))
+        words = tuple(split_words(line))
+        masked = tuple("<*>" if re.search("[0-9]", word) else word for word in words)
+        return words if len(words) <= tree.short_tokens and set(masked) == {"<*>"} else masked
 
     def fields_of(shape):
         return [(len(shape), shape[: tree.depth], *field) for field in enumerate(shape)]
@@ -27,7 +31,8 @@ def by_plain_python(rows, tree):
     templates = {}
     for shape, texts in holders.items():
         ranked = sorted((support[field] for field in fields_of(shape)), reverse=True)
-        frame = ranked[math.ceil(round(tree.similarity * len(shape), 9)) - 1]
+        similarity = 1 if len(shape) <= tree.short_tokens else tree.similarity
+        frame = ranked[math.ceil(round(similarity * len(shape), 9)) - 1]
         if frame >= tree.min_texts:
             enough = max(tree.min_texts, frame // 2 + 1)
             templates[shape] = tuple(f for f in fields_of(shape) if support[f] >= enough)
@@ -47,7 +52,7 @@ def page(number):
 
 def test_variable_fields_are_generalised_and_prose_stays(corpus):
     rows = [(number, page(number)) for number in range(12)]
-    bodies = [(number, f"{prose(number, 60)}\n\nOK then", 2) for number in range(12)]
+    bodies = [(number, f"{prose(number, 60)}\n", 3) for number in range(12)]
     cleaned = drop_template_lines(corpus(rows))
     assert bag(cleaned) == bag(bodies)
     assert not any(node in plan_of(cleaned) for node in ("Python", "Arrow", "Pandas"))
@@ -55,6 +60,15 @@ def test_variable_fields_are_generalised_and_prose_stays(corpus):
     assert bag(kept_once) == bag([(*rows[0], 0)] * 2 + bodies[1:] + [(None, *bodies[0][1:])])
 
 
+@pytest.mark.parametrize("tree", [TemplateTree(), TemplateTree(depth=1, similarity=0.5)])
+def test_short_lines_go_if_many_texts_have_the_same(corpus, tree):
+    def body(n):
+        return f"{prose(n, 40)}\n\n{n}\n{n} {n}.5\nRead {'x' * (n + 1)}" + "\nThank you" * (n < 9)
+
+    rows = [(n, f"Advertisement\n{body(n)}\nRead more\nPage {n}\n©2020") for n in range(12)]
+    assert bag(drop_template_lines(corpus(rows), tree)) == bag((n, body(n), 4) for n in range(12))
+
+
 def test_copies_of_one_document_and_repeats_within_it_are_not_boilerplate(corpus):
     rows = [(number, page(0)) for number in range(30)] + [(30, "all work and no play\n" * 40)]
     assert bag(drop_template_lines(corpus(rows), count_as=None)) == bag(rows)
