@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.batches import travel_with_tasks
@@ -29,12 +29,20 @@ from rowferry.llm.documents import (
     stored,
 )
 from rowferry.llm.log_bilinear import LogBilinear
-from rowferry.llm.words import Words, bounds_of, hash_strings, places_in, sums
+from rowferry.llm.words import Words, bounds_of, hash_strings, packed, places_in, sums, unpacked
+from rowferry.sources.memory import from_rows
+from rowferry.storage import scratch
 
-_SCORED = (
-    "doc_id bigint, n_tokens bigint, n_common bigint, log_counts double, log_lift double,"
+# Here ``text`` is spelled in packed symbols, with a 0 for each of the tokens in ``rare``.
+_SPELLED = (
+    "doc_id bigint, draw bigint, text binary, n_tokens bigint, n_common bigint, log_counts double,"
     " rare array<bigint>"
 )
+_LESSON = "row bigint, draw bigint, text binary"
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_lift double"
+_SYMBOL = np.dtype(np.int32)
+# `monotonically_increasing_id` keeps the number of the task above so many bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -42,8 +50,9 @@ class Training:
     """The shape of the model and how it learns.
 
     The texts are dealt into ``rounds`` shares. In a round, each task learns from its part of one
-    share and the tasks' weights are averaged, so every token is learned from once. The counts of at
-    most ``max_broadcast`` common tokens go to the executors; the others are fetched by a join.
+    share and the tasks' weights are averaged, so every token is learned from once. The counts and
+    symbols of at most ``max_broadcast`` common tokens go to the executors; the others are fetched
+    by a join, which gives the same model and scores.
     """
 
     own_symbols: int = 1000
@@ -61,7 +70,7 @@ class Training:
 class LanguageModel:
     """A trained network, with the training text's count of tokens and of distinct tokens.
 
-    ``common`` has ``count`` and ``symbol`` by token hash; ``rare`` has the other tokens' counts.
+    ``common`` has ``count`` and ``symbol`` by token hash; ``rare`` has them for the other tokens.
     """
 
     network: LogBilinear
@@ -81,24 +90,31 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     texts = identified(docs)
     tallies = map_texts(texts, _count_tokens, "token bigint, count bigint")
     counts = stored(tallies.groupBy("token").agg(F.sum("count").alias("count")))
-    band = F.length(F.bin("count")).alias("band")
+    band = _band()
     totals = counts.groupBy(band).agg(F.count("*").alias("distinct"), F.sum("count").alias("all"))
     bands = totals.toArrow().to_pandas().sort_values("band", ascending=False)
     n_tokens, n_distinct = int(bands["all"].sum()), int(bands["distinct"].sum())
     # Tokens seen once are always rare, which teaches the network where unseen ones turn up.
     too_many = bands["band"][bands["distinct"].cumsum() > training.max_broadcast]
     is_common = band > int(max(too_many, default=1))
-    common = _with_symbols(counts.where(is_common).toArrow().to_pandas(), training.own_symbols)
+    vocabulary, masses = _with_symbols(counts, bands, training)
+    common = vocabulary.where(is_common).toArrow().to_pandas().set_index("token")
+    shared, rare = docs.sparkSession.sparkContext.broadcast(common), vocabulary.where(~is_common)
 
     total = n_tokens + training.smoothing * (n_distinct + 1)
-    masses = np.bincount(common["symbol"], common["count"] + training.smoothing, 1).astype(float)
-    masses[0] = total - masses.sum()
-    network = LogBilinear(masses / total, training.context, training.dimensions)
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.rounds))
-    for number in range(training.rounds):
-        network = _after_round(network, texts.where(share == number), shared, training)
-    rare = counts.where(~is_common)
+    prior = np.append(total - masses.sum(), masses) / total
+    network = LogBilinear(prior, training.context, training.dimensions)
+    with scratch(docs.sparkSession) as space:
+        spelled = space.stage(_spelled(texts, shared, training.smoothing)).read()
+        rows = _with_rare_tokens(spelled, rare, training.smoothing)
+        lessons = space.stage(map_texts(rows, _lessons, _LESSON)).read()
+        # The order of learning is that of the input, however the join has dealt out the rows.
+        task = F.shiftright("row", _ROW_BITS).cast("int")
+        n_tasks = (lessons.agg(F.max(task)).first()[0] or 0) + 1
+        for number in range(training.rounds):
+            share = lessons.where(F.pmod("draw", F.lit(training.rounds)) == number)
+            in_order = share.repartitionById(n_tasks, task).sortWithinPartitions("row")
+            network = _after_round(network, in_order, training)
     return LanguageModel(network, shared, rare, n_tokens, n_distinct, training.smoothing)
 
 
@@ -109,34 +125,75 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text: by smoothed counts alone, and by the model. A null or empty text is one token, its end.
     Rows are scored one by one, whatever their ids.
     """
-    work = partial(_score, model.network, model.common, model.smoothing)
-    numbered = map_texts(identified(docs), work, _SCORED)
-    rows = stored(numbered.withColumn("row", F.monotonically_increasing_id()))
-    smoothed = F.coalesce("count", F.lit(0)) + model.smoothing
-    rare = (
-        rows.select("row", F.explode("rare").alias("token"))
-        .join(model.rare, "token", "left")
-        .groupBy("row")
-        .agg(F.count("count").alias("n_rare"), F.sum(F.log10(smoothed)).alias("log_rare"))
-    )
+    spelled = stored(_spelled(identified(docs), model.common, model.smoothing))
+    rows = _with_rare_tokens(spelled, model.rare, model.smoothing)
     log_total = float(np.log10(model.n_tokens + model.smoothing * (model.n_distinct + 1)))
-    log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-    unigram_score = log_counts - F.col("n_tokens") * log_total
-    return rows.join(rare, "row", "left").select(
+    unigram_score = F.col("log_counts") - F.col("n_tokens") * log_total
+    return map_texts(rows, partial(_score, model.network), _SCORED).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        "n_known",
         unigram_score.alias("unigram_score"),
         (unigram_score + F.col("log_lift")).alias("score"),
     )
 
 
-def _with_symbols(common: pd.DataFrame, own_symbols: int) -> pd.DataFrame:
-    """Number the symbols from 1; symbol 0 is that of all rare and unseen tokens."""
-    common = common.sort_values(["count", "token"], ascending=False).set_index("token")
-    ranks = np.arange(len(common))
-    names = np.where(ranks < own_symbols, ranks, -np.frexp(common["count"].to_numpy())[1])
-    return common.assign(symbol=1 + pd.factorize(names)[0])
+def _band() -> Column:
+    return F.length(F.bin("count")).alias("band")
+
+
+def _with_symbols(
+    counts: DataFrame, bands: pd.DataFrame, training: Training
+) -> tuple[DataFrame, np.ndarray]:
+    """Each token with its ``symbol``, and the smoothed count of each symbol from 1 on.
+
+    Symbol 0 is that of the tokens seen once or never.
+    """
+    ranked = counts.where(F.col("count") > 1).orderBy(F.desc("count"), F.desc("token"))
+    top = ranked.limit(training.own_symbols).select("*", _band()).toArrow().to_pandas()
+    taken = top.groupby("band")["count"].agg(distinct="size", all="sum")
+    left = bands.set_index("band").sub(taken, fill_value=0).sort_index(ascending=False)
+    left = left[(left.index > 1) & (left["distinct"] > 0)]
+
+    def numbered(name: str, values: list[int], first: int) -> DataFrame:
+        rows, schema = list(enumerate(values, first)), f"of_{name} int, {name} bigint"
+        return F.broadcast(from_rows(counts.sparkSession, rows, schema))
+
+    vocabulary = (
+        counts.select("*", _band())
+        .join(numbered("token", top["token"].tolist(), 1), "token", "left")
+        .join(numbered("band", left.index.tolist(), 1 + len(top)), "band", "left")
+        .select("token", "count", F.coalesce("of_token", "of_band", F.lit(0)).alias("symbol"))
+    )
+    of_bands = left["all"] + training.smoothing * left["distinct"]
+    return vocabulary, np.append(top["count"] + training.smoothing, of_bands)
+
+
+def _spelled(texts: DataFrame, common: Broadcast, smoothing: float) -> DataFrame:
+    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    spelled = map_texts(drawn, partial(_spell, common, smoothing), _SPELLED)
+    return spelled.withColumn("row", F.monotonically_increasing_id())
+
+
+def _with_rare_tokens(spelled: DataFrame, rare: DataFrame, smoothing: float) -> DataFrame:
+    """Count in the tokens that were not broadcast, and list their symbols in ``fetched``."""
+    smoothed = F.coalesce("count", F.lit(0)) + smoothing
+    placed = F.struct("place", F.coalesce("symbol", F.lit(0)).alias("symbol"))
+    found = (
+        spelled.select("row", F.posexplode("rare").alias("place", "token"))
+        .join(rare, "token", "left")
+        .groupBy("row")
+        .agg(
+            F.count("count").alias("n_rare"),
+            F.sum(F.log10(smoothed)).alias("log_rare"),
+            F.sort_array(F.collect_list(placed))["symbol"].alias("fetched"),
+        )
+    )
+    return spelled.join(found, "row", "left").select(
+        *("row", "doc_id", "draw", "text", "fetched", "n_tokens"),
+        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))).alias("log_counts"),
+    )
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,17 +211,50 @@ def _count_tokens(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield vocabulary, np.bincount(codes)
 
 
+def _spell(common: Broadcast, smoothing: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    vocabulary, codes, bounds = _tokens(batch["text"])
+    known = common.value.reindex(vocabulary, fill_value=0)
+    symbols = known["symbol"].to_numpy(_SYMBOL)[codes]
+    is_rare = symbols == 0
+    log_counts = np.log10(known["count"].to_numpy() + smoothing)[codes] * ~is_rare
+    yield (
+        batch["doc_id"],
+        batch["draw"],
+        packed(symbols, bounds),
+        np.diff(bounds),
+        sums(~is_rare, bounds),
+        sums(log_counts, bounds),
+        pa.ListArray.from_arrays(bounds_of(is_rare)[bounds], vocabulary[codes[is_rare]]),
+    )
+
+
+def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of spelled texts, and each text's bounds."""
+    lengths = pc.binary_length(batch["text"]).to_numpy() // _SYMBOL.itemsize
+    return unpacked(batch["text"], _SYMBOL), bounds_of(lengths)
+
+
+def _completed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_symbols`, with the fetched ones filled in."""
+    symbols, bounds = _symbols(batch)
+    symbols = symbols.copy()
+    symbols[symbols == 0] = batch["fetched"].flatten().to_numpy()
+    return symbols, bounds
+
+
+def _lessons(batch: pa.RecordBatch) -> Iterator[Columns]:
+    yield batch["row"], batch["draw"], packed(*_completed(batch))
+
+
 def _contexts(symbols: np.ndarray, bounds: np.ndarray, network: LogBilinear) -> np.ndarray:
     places = places_in(np.diff(bounds))
     back = range(1, network.context + 1)
     return np.column_stack([np.where(places < n, network.start, np.roll(symbols, n)) for n in back])
 
 
-def _after_round(
-    network: LogBilinear, texts: DataFrame, common: Broadcast, training: Training
-) -> LogBilinear:
+def _after_round(network: LogBilinear, texts: DataFrame, training: Training) -> LogBilinear:
     learned = "place bigint, n_tokens bigint, weights double, squares double"
-    replicas = map_partitions(texts, partial(_learn, network, common, training), learned)
+    replicas = map_partitions(texts, partial(_learn, network, training), learned)
     means = [
         (F.sum(F.col(name) * F.col("n_tokens")) / F.sum("n_tokens")).cast("float").alias(name)
         for name in ("weights", "squares")
@@ -178,15 +268,14 @@ def _after_round(
 
 
 def _learn(
-    network: LogBilinear, common: Broadcast, training: Training, batches: Iterator[pa.RecordBatch]
+    network: LogBilinear, training: Training, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     network, n_tokens = copy.deepcopy(network), 0
     for batch in bounded(batches):
-        vocabulary, codes, bounds = _tokens(batch["text"])
-        symbols = common.value["symbol"].reindex(vocabulary, fill_value=0).to_numpy()[codes]
+        symbols, bounds = _symbols(batch)
         contexts = _contexts(symbols, bounds, network)
         # Seeded by the text, so that a task that runs again learns the same.
-        chance = np.random.default_rng([len(vocabulary), len(codes)])
+        chance = np.random.default_rng([len(bounds), len(symbols)])
         order = chance.permutation(len(symbols))
         for step in np.array_split(order, -(-len(order) // training.step_tokens)):
             chosen = contexts.take(step, axis=0)
@@ -197,23 +286,11 @@ def _learn(
         yield places, np.full(len(places), n_tokens), network.weights, network.squares
 
 
-def _score(
-    network: LogBilinear, common: Broadcast, smoothing: float, batch: pa.RecordBatch
-) -> Iterator[Columns]:
-    vocabulary, codes, bounds = _tokens(batch["text"])
-    known = common.value.reindex(vocabulary, fill_value=0)
-    symbols = known["symbol"].to_numpy()[codes]
-    is_rare = symbols == 0
-    log_counts = np.log10(known["count"].to_numpy() + smoothing)[codes] * ~is_rare
+def _score(network: LogBilinear, batch: pa.RecordBatch) -> Iterator[Columns]:
+    symbols, bounds = _completed(batch)
     log_lift = network.log_lift(_contexts(symbols, bounds, network), symbols) / np.log(10)
-    yield (
-        batch["doc_id"],
-        np.diff(bounds),
-        sums(~is_rare, bounds),
-        sums(log_counts, bounds),
-        sums(log_lift, bounds),
-        pa.ListArray.from_arrays(bounds_of(is_rare)[bounds], vocabulary[codes[is_rare]]),
-    )
+    counted = batch.select(["doc_id", "n_tokens", "n_known", "log_counts"])
+    yield *counted.columns, sums(log_lift, bounds)
 
 
 travel_with_tasks(__name__)

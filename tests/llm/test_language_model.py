@@ -70,6 +70,20 @@ def test_counts_and_unigram_scores_equal_plain_python(corpus, max_broadcast):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_scores_do_not_depend_on_how_many_tokens_are_broadcast(corpus, large_tables):
+    rows = [(n, prose(n, 300)) for n in range(30)]
+    taught, asked = corpus(rows), corpus([*rows, (50, prose(50, 80)), (51, "unseen"), (52, None)])
+
+    def scores(max_broadcast):
+        training = Training(own_symbols=50, rounds=2, max_broadcast=max_broadcast)
+        scored = score_texts(asked, train_language_model(taught, training))
+        return [row.score for row in sorted(scored.collect())]
+
+    expected = pytest.approx(scores(2**20), rel=1e-7)
+    assert scores(20) == expected
+    assert scores(0) == expected
+
+
 def test_the_model_learns_word_order(corpus):
     taught = corpus((n, "one two three four five " * 40) for n in range(200))
     asked = corpus([(1, "one two three four five"), (2, "one five four three two")])
