@@ -1,9 +1,10 @@
 """Dividing a database table among parallel readers, from aggregates that the database computes."""
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from heapq import heapreplace
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ Fetch = Callable[[str], list]
 _STRETCHES_PER_READER = 16
 # A stretch that holds more than this part of a reader's share is counted again in finer ones.
 _COARSEST_STRETCH = 0.5
+# Counting fewer rows than this is not worth a further connection.
+_ROWS_PER_COUNTER = 100_000
 _SPANS_PER_STATEMENT = 200
 _ALL_ROWS = "1 = 1"
 
@@ -34,13 +37,15 @@ def equal_width_edges(lowest: int, highest: int, n_ranges: int) -> list[int]:
     return sorted({lowest + width * step // n_ranges for step in range(n_ranges + 1)})
 
 
-def balanced_edges(fetch: Fetch, table: str, key: str, n_ranges: int) -> list[int]:
+def balanced_edges(
+    fetch: Fetch, table: str, key: str, n_ranges: int, readers: int = 1
+) -> list[int]:
     """Edges of about ``n_ranges`` half-open ranges with similar row counts, which hold all keys."""
     span = _span(fetch, table, _ALL_ROWS, key)
     if span is None:
         return [0, 0]
     share = span.n_rows / n_ranges
-    stretches = _merge(_histogram(fetch, table, _ALL_ROWS, key, span, share), share)
+    stretches = _merge(_histogram(fetch, table, _ALL_ROWS, key, span, share, readers), share)
     return [*(stretch.lowest for stretch in stretches or [span]), span.highest + 1]
 
 
@@ -87,7 +92,7 @@ def _cut(
         return _cut(fetch, table, whole, further_keys, share)
     nulls = _Piece(f"{whole.condition} AND {key} IS NULL", whole.n_rows - span.n_rows)
     pieces = _cut(fetch, table, nulls, further_keys, share)
-    stretches = _merge(_histogram(fetch, table, whole.condition, key, span, share), share)
+    stretches = _merge(_histogram(fetch, table, whole.condition, key, span, share, 1), share)
     for index, (lowest, highest, n_rows) in enumerate(stretches):
         tests = [whole.condition, f"{key} >= {lowest}" if index else f"{key} IS NOT NULL"]
         if index + 1 < len(stretches):
@@ -108,9 +113,12 @@ def _span(fetch: Fetch, table: str, condition: str, key: str) -> _Stretch | None
 
 
 def _histogram(
-    fetch: Fetch, table: str, condition: str, key: str, span: _Stretch, share: float
+    fetch: Fetch, table: str, condition: str, key: str, span: _Stretch, share: float, readers: int
 ) -> list[_Stretch]:
-    """Stretches in key order, each well within the share or down to a single value."""
+    """Stretches in key order, each well within the share or down to a single value.
+
+    Up to ``readers`` connections count at once, each in its own range of keys.
+    """
 
     def refine(stretch: _Stretch) -> list[_Stretch]:
         lowest, highest, n_rows = stretch
@@ -118,12 +126,14 @@ def _histogram(
             return [stretch]
         width = (highest - lowest) // round(_STRETCHES_PER_READER * n_rows / share) + 1
         middle = (lowest + highest + 1) // 2
-        counted = fetch(
+        edges = equal_width_edges(lowest, highest, min(readers, ceil(n_rows / _ROWS_PER_COUNTER)))
+        queries = [
             "SELECT MIN(k) AS lowest, MAX(k) AS highest, COUNT(*) AS n_rows FROM "
             f"(SELECT {key} AS k, FLOOR(({key} - ({middle})) / {width}) AS stretch FROM {table} "
-            f"WHERE {condition} AND {key} BETWEEN {lowest} AND {highest}) s GROUP BY stretch"
-        )
-        finer = sorted(_Stretch(*map(int, row)) for row in counted)
+            f"WHERE {condition} AND {key} BETWEEN {lower} AND {upper - 1}) s GROUP BY stretch"
+            for lower, upper in pairwise(edges)
+        ]
+        finer = sorted(_Stretch(*map(int, row)) for row in _fetch_at_once(fetch, queries))
         return [part for each in finer for part in refine(each)]
 
     if span.n_rows != span.highest - span.lowest + 1:
@@ -133,6 +143,13 @@ def _histogram(
     return [_Stretch(lower, upper - 1, upper - lower) for lower, upper in pairwise(edges)]
 
 
+def _fetch_at_once(fetch: Fetch, queries: Sequence[str]) -> list:
+    if len(queries) == 1:
+        return fetch(queries[0])
+    with ThreadPoolExecutor(len(queries)) as pool:
+        return list(chain.from_iterable(pool.map(fetch, queries)))
+
+
 def _merge(stretches: list[_Stretch], share: float) -> list[_Stretch]:
     """Join the neighbours whose middle rows fall to one reader. A heavier value stays alone."""
     n_before, places = 0, {}

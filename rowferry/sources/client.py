@@ -88,7 +88,7 @@ class Client:
             raise ValueError("without both range placeholders every range would repeat the rows")
         table, key = sql_text.table_name(table), sql_text.column_name(key)
         n_ranges = n_ranges or _RANGES_PER_READER * self.readers
-        edges = balanced_edges(self._fetch, table, key, n_ranges)
+        edges = balanced_edges(self._fetch, table, key, n_ranges, self.readers)
         ranges = [{"lower_bound": lower, "upper_bound": upper} for lower, upper in pairwise(edges)]
         return self._run_for_each(sql, schema, [{**params, **bounds} for bounds in ranges])
 
