@@ -41,7 +41,7 @@ def balanced_edges(
     fetch: Fetch, table: str, key: str, n_ranges: int, readers: int = 1
 ) -> list[int]:
     """Edges of about ``n_ranges`` half-open ranges with similar row counts, which hold all keys."""
-    span = _span(fetch, table, _ALL_ROWS, key)
+    _, span = _count_and_span(fetch, table, _ALL_ROWS, key)
     if span is None:
         return [0, 0]
     share = span.n_rows / n_ranges
@@ -64,16 +64,19 @@ def span_conditions(key: str, spans: Sequence[tuple[int, int]], readers: int) ->
 
 
 def balanced_conditions(
-    fetch: Fetch, table: str, test: str, n_rows: int, keys: Sequence[str], n_parts: int
+    fetch: Fetch, table: str, test: str, keys: Sequence[str], readers: int, rows_per_part: int
 ) -> list[str]:
-    """Up to ``n_parts`` SQL conditions; each of the ``n_rows`` that pass ``test`` meets just one.
+    """SQL conditions of which each row that passes ``test`` meets just one.
 
+    There are up to as many as ``readers``, or a multiple of that to keep near ``rows_per_part``.
     The table is cut along the first of ``keys``. A single value that outweighs one part is cut
     along the next. The counts decide only the balance, so rows written meanwhile are safe.
     """
-    if n_parts == 1 or not n_rows:
+    n_rows, span = _count_and_span(fetch, table, test, keys[0])
+    n_parts = readers * ceil(n_rows / (readers * rows_per_part))
+    if n_parts <= 1:
         return [test]
-    pieces = _cut(fetch, table, _Piece(test, n_rows), keys, share=n_rows / n_parts)
+    pieces = _cut(fetch, table, _Piece(test, n_rows), keys, n_rows / n_parts, readers, span)
     parts: list[tuple[int, list[str]]] = [(0, []) for _ in range(n_parts)]
     for piece in sorted(pieces, key=lambda piece: -piece.n_rows):
         n_given, conditions = parts[0]
@@ -82,34 +85,44 @@ def balanced_conditions(
 
 
 def _cut(
-    fetch: Fetch, table: str, whole: _Piece, keys: Sequence[str], share: float
+    fetch: Fetch,
+    table: str,
+    whole: _Piece,
+    keys: Sequence[str],
+    share: float,
+    readers: int,
+    span: _Stretch | None = None,
 ) -> list[_Piece]:
     if whole.n_rows <= share or not keys:
         return [whole]
     key, further_keys = keys[0], keys[1:]
-    span = _span(fetch, table, whole.condition, key)
+    span = span or _count_and_span(fetch, table, whole.condition, key)[1]
     if span is None:
-        return _cut(fetch, table, whole, further_keys, share)
+        return _cut(fetch, table, whole, further_keys, share, readers)
     nulls = _Piece(f"{whole.condition} AND {key} IS NULL", whole.n_rows - span.n_rows)
-    pieces = _cut(fetch, table, nulls, further_keys, share)
-    stretches = _merge(_histogram(fetch, table, whole.condition, key, span, share, 1), share)
+    pieces = _cut(fetch, table, nulls, further_keys, share, readers)
+    stretches = _merge(_histogram(fetch, table, whole.condition, key, span, share, readers), share)
     for index, (lowest, highest, n_rows) in enumerate(stretches):
         tests = [whole.condition, f"{key} >= {lowest}" if index else f"{key} IS NOT NULL"]
         if index + 1 < len(stretches):
             tests.append(f"{key} < {stretches[index + 1].lowest}")
         piece = _Piece(" AND ".join(tests), n_rows)
-        pieces += _cut(fetch, table, piece, further_keys if lowest == highest else [], share)
+        finer_keys = further_keys if lowest == highest else []
+        pieces += _cut(fetch, table, piece, finer_keys, share, readers)
     return pieces
 
 
-def _span(fetch: Fetch, table: str, condition: str, key: str) -> _Stretch | None:
-    [span] = fetch(
-        f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS n_rows "
-        f"FROM {table} WHERE {condition}"
+def _count_and_span(
+    fetch: Fetch, table: str, condition: str, key: str
+) -> tuple[int, _Stretch | None]:
+    """From one scan, the number of rows and the stretch of those that have a key."""
+    [(*span, n_rows)] = fetch(
+        f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS n_keyed, "
+        f"COUNT(*) AS n_rows FROM {table} WHERE {condition}"
     )
     if span[2] and not all(isinstance(n, (int, Decimal)) and n == int(n) for n in span):
         raise ValueError(f"the key column {key} must hold integers")
-    return _Stretch(*map(int, span)) if span[2] else None
+    return int(n_rows), _Stretch(*map(int, span)) if span[2] else None
 
 
 def _histogram(

@@ -6,7 +6,6 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import pairwise
-from math import ceil
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -316,9 +315,7 @@ class Database:
             self.execute(f"DROP TABLE {table}")
 
     def _even_conditions(self, table: str, keys: Sequence[str], test: str) -> list[str]:
-        n_rows = self.number(f"SELECT COUNT(*) FROM {table} WHERE {test}")
-        n_parts = self.readers * max(1, ceil(n_rows / (self.readers * self.rows_per_task)))
-        return balanced_conditions(self.fetch, table, test, n_rows, keys, n_parts)
+        return balanced_conditions(self.fetch, table, test, keys, self.readers, self.rows_per_task)
 
     def _in_waves(
         self, relation: str, conditions: Sequence[str], columns: Sequence[str] = ()

@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from rowferry import Client
+from rowferry import Client, Database
 from rowferry.plans import readers
 from tests.support import NAMES, bag
 from tests.test_client import IN_RANGE, fill
@@ -37,3 +37,11 @@ def test_a_clients_readers_count_the_key_ranges_together(spark, connect, stateme
     sent, client = statements(Client, "_fetch"), Client(spark, connect, readers=2)
     assert bag(client.query_per_range(IN_RANGE, NAMES, "names", "id")) == bag(ROWS)
     assert sum("GROUP BY" in sql for sql in sent) == 2
+
+
+def test_one_scan_counts_a_table_and_finds_its_bounds(jdbc_table, statements):
+    rows = [*ROWS, (None, "keyless")]
+    table = jdbc_table(rows, readers=2)
+    sent = statements(Database, "fetch")
+    assert bag(table.read("id")) == bag(rows)
+    assert ["GROUP BY" in sql for sql in sent] == [False, True, True]
