@@ -37,6 +37,12 @@ def equal_width_edges(lowest: int, highest: int, n_ranges: int) -> list[int]:
     return sorted({lowest + width * step // n_ranges for step in range(n_ranges + 1)})
 
 
+def key_span(fetch: Fetch, table: str, key: str) -> tuple[int, int] | None:
+    """The smallest and largest key, by the statement that dividing the whole table begins with."""
+    _, span = _count_and_span(fetch, table, _ALL_ROWS, key)
+    return span and (span.lowest, span.highest)
+
+
 def balanced_edges(
     fetch: Fetch, table: str, key: str, n_ranges: int, readers: int = 1
 ) -> list[int]:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +19,7 @@ from rowferry.plans.readers import (
     balanced_conditions,
     balanced_edges,
     equal_width_edges,
+    key_span,
     span_conditions,
 )
 from rowferry.plans.spans import Span
@@ -161,14 +162,21 @@ class Database:
         """
         params, source = sql_text.callers_own(params), self.table_sql(table)
         column = self._integer_column(source, key)
-        lowest, highest = self._span(source, column, "1 = 1") or (0, -1)
+        fetch = cache(self.fetch)
+        if above is None and up_to is None and not once:
+            # The scan that counts the rows for the ranges gives the bounds as well.
+            span = key_span(fetch, source, column)
+        else:
+            span = self._span(source, column, "1 = 1")
+        lowest, highest = span or (0, -1)
         result = self._relation(sql, {**params, "lower_bound": lowest, "upper_bound": highest + 1})
         if self._integer_column(result, key) != column:
             raise ValueError(f"the query must return the key as {column}")
         test = sql_text.key_limits(column, above, up_to)
         if once:
             return self._read_through_table(f"SELECT * FROM {result} WHERE {test}", table, key)
-        return self._in_waves(result, self._even_conditions(source, [column], test))
+        parts = balanced_conditions(fetch, source, test, [column], self.readers, self.rows_per_task)
+        return self._in_waves(result, parts)
 
     def query_per_range(
         self, sql: str, table: str, key: str, params: Parameters | None = None

@@ -10,6 +10,7 @@ from tests.support import NAMES, bag
 from tests.test_client import IN_RANGE, fill
 
 ROWS = [(key, "h") for key in range(-300, 900, 3)]
+IN_BOUNDS = "SELECT * FROM names WHERE id >= %(lower_bound)s AND id < %(upper_bound)s"
 
 
 @pytest.fixture
@@ -45,3 +46,10 @@ def test_one_scan_counts_a_table_and_finds_its_bounds(jdbc_table, statements):
     sent = statements(Database, "fetch")
     assert bag(table.read("id")) == bag(rows)
     assert ["GROUP BY" in sql for sql in sent] == [False, True, True]
+
+
+def test_a_querys_bounds_come_from_the_scan_that_counts_its_table(jdbc_table, statements):
+    database = jdbc_table(ROWS, readers=2).database
+    sent = statements(Database, "fetch")
+    assert bag(database.query_by_key(IN_BOUNDS, "names", "id")) == bag(ROWS)
+    assert ["GROUP BY" in sql for sql in sent] == [False, True, True]
