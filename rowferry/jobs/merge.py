@@ -65,11 +65,12 @@ def push_changes(
     """Bring a keyed database table to each key's latest change, without reading the table.
 
     ``upsert`` gets the key followed by the values, ``delete`` only the key. Each key is sent once,
-    so parallel writers never meet on a row and a retry does no harm.
+    so parallel writers never meet on a row and a retry does no harm. Keys are sent in order, so a
+    batch changes a few neighbouring pages of the index instead of pages all over it.
     """
     key, is_delete = named(log.key), named(log.kind) == DELETE
     with scratch(changes.sparkSession) as folder:
-        winners = folder.stage(latest_changes(changes, log=log)).read()
+        winners = folder.stage(latest_changes(changes, log=log).orderBy(key)).read()
         upsert(winners.where(~is_delete).select(key, *map(named, log.values(changes))))
         delete(winners.where(is_delete).select(key))
 

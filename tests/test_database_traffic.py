@@ -95,3 +95,20 @@ def test_scattered_keys_are_found_in_either_kind_of_table(frame, any_table):
 def test_wide_gaps_between_spans_reach_the_files(parquet_table):
     plan = plan_of(within(parquet_table(ROWS).read(), "id", [(1, 2), (1500, 1501)]))
     assert "Or(And(GreaterThanOrEqual(id,1),LessThanOrEqual(id,2))" in plan
+
+
+def test_changes_are_pushed_in_key_order(spark):
+    changes = spark.range(600).selectExpr(
+        "id AS change_id",
+        "if(id % 3 = 0, 'delete', 'update') AS change_kind",
+        "id * 7919 % 601 AS id",
+        "'new' AS first_name",
+        "timestamp_ntz '2024-03-01 00:00:00' AS changed_at",
+    )
+    sent = []
+
+    def note(rows):
+        sent.append([row.id for row in rows.collect()])
+
+    merge.push_changes(changes, note, note)
+    assert list(map(len, sent)) == [400, 200] and sent == list(map(sorted, sent))
