@@ -189,7 +189,8 @@ class Database:
         params, source = sql_text.callers_own(params), self.table_sql(table)
         if not RANGE_PARAMETERS <= sql_text.placeholders(sql):
             raise ValueError("without both range placeholders every range would repeat the rows")
-        edges = balanced_edges(self.fetch, source, self._integer_column(source, key), self.readers)
+        column = self._integer_column(source, key)
+        edges = balanced_edges(self.fetch, source, column, self.readers, readers=self.readers)
         parts = [
             self._scan(self._relation(sql, {**params, "lower_bound": lower, "upper_bound": upper}))
             for lower, upper in pairwise(edges)

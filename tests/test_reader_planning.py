@@ -53,3 +53,10 @@ def test_a_querys_bounds_come_from_the_scan_that_counts_its_table(jdbc_table, st
     sent = statements(Database, "fetch")
     assert bag(database.query_by_key(IN_BOUNDS, "names", "id")) == bag(ROWS)
     assert ["GROUP BY" in sql for sql in sent] == [False, True, True]
+
+
+def test_the_ranges_of_a_query_per_range_are_counted_together(jdbc_table, statements):
+    database = jdbc_table(ROWS, readers=2).database
+    sent = statements(Database, "fetch")
+    assert bag(database.query_per_range(IN_BOUNDS, "names", "id")) == bag(ROWS)
+    assert ["GROUP BY" in sql for sql in sent] == [False, True, True]
