@@ -46,8 +46,11 @@ def pack_documents(
     cut = partial(_cut_into_pieces, encoder, end_id, capacity)
     pieces = map_partitions(identified(docs), cut, f"{_PIECE}, checksum bigint, copy bigint")
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "checksum", "copy")
+    # One group per task. With several, the ids of the next one stream into the Python worker while
+    # it still sends back those of the last, and the tasks are far from equal.
     return (
-        pieces.withColumn("group", F.pmod(draw, F.lit(n_groups)))
+        pieces.withColumn("group", F.pmod(draw, F.lit(n_groups)).cast("int"))
+        .repartitionById(n_groups, "group")
         .groupBy("group")
         .applyInArrow(
             lambda group: _pack_group(group, capacity),

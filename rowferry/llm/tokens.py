@@ -1,19 +1,26 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import json
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+from tokenizers.models import BPE
 
-from rowferry.batches import travel_with_tasks
-from rowferry.llm.words import Words, bounds_of, packed
+from rowferry.batches import in_lists_of, travel_with_tasks
+from rowferry.llm.words import Words, bounds_of, hash_strings, packed
 
 TOKEN = np.dtype("<u4")
 _WORDS_PER_CALL = 2048
-_MOST_CHUNKS = 256
-_SPELLING = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_SLOTS_PER_WORD = 8
 _SPACING_PROBE = " One  two,\tit's\r\n3 4 .\x0b. é\x0cend \n"
+_CLIP_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ÿ]", r"[!-/:-@\[-`{-~]"
 
 
 class Encoder:
@@ -30,18 +37,24 @@ class Encoder:
         tokenizer.no_padding()
         word_by_word = [i for word in _SPACING_PROBE.split() for i in _ids(tokenizer, word)]
         self._by_word = word_by_word == _ids(tokenizer, _SPACING_PROBE)
+        self._ends_piece = _piece_ends(tokenizer)
+        # A word is soon put together from a remembered stem, so few need be kept whole beside them.
+        n_whole = n_remembered if self._ends_piece is None else n_remembered // 4
         # A worker unpacks a broadcast once, so what it remembers lasts from task to task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, _Spellings(n_remembered)))
+        remembered = _Spellings(n_whole), _Spellings(n_remembered)
+        self._shared = spark.sparkContext.broadcast((tokenizer, *remembered))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        tokenizer, remembered = self._shared.value
+        tokenizer, remembered, stems = self._shared.value
         if not self._by_word:
             each = [np.array(_ids(tokenizer, text), TOKEN) for text in texts.to_pylist()]
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
-        words = Words(texts)
+        words, spell = Words(texts), partial(_spell_in_full, tokenizer)
+        if self._ends_piece is not None:
+            spell = partial(_spell_by_stem, tokenizer, self._ends_piece, stems)
         # Arrow copies whole words, where NumPy would need an index for every single id.
-        spelled = remembered.look_up(words.vocabulary, tokenizer).take(words.codes)
+        spelled = remembered.look_up(words.vocabulary, spell).take(words.codes)
         _, offsets, ids = spelled.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(spelled) + 1)[words.bounds] // TOKEN.itemsize
         return np.frombuffer(ids or b"", TOKEN, bounds[-1]), bounds
@@ -50,37 +63,106 @@ class Encoder:
 class _Spellings:
     """Words with their ids, kept in Arrow, as Python objects would take several times the room.
 
-    Once it holds more than ``capacity`` words, it starts again from none.
+    A word's hash picks a slot that tells where it is kept; one that has lost its slot to another is
+    spelt again. Once it holds more than ``capacity`` words, it starts again from none.
     """
 
     def __init__(self, capacity: int):
-        self._capacity, self._known = capacity, _SPELLING.empty_table()
+        self._capacity, self._slots, self._words, self._ids = capacity, None, None, None
 
-    def look_up(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    def look_up(self, words: pa.Array, spell: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The `packed` ids of each of these distinct ``words``."""
-        if len(self._known) > self._capacity:
-            self._known = _SPELLING.empty_table()
-        elif self._known["word"].num_chunks > _MOST_CHUNKS:
-            self._known = self._known.combine_chunks()
-        places = pc.index_in(self._known["word"], value_set=words)
-        seen = places.drop_null().to_numpy()
-        unseen = np.delete(np.arange(len(words)), seen)
-        calls = np.split(unseen, range(_WORDS_PER_CALL, len(unseen), _WORDS_PER_CALL))
-        spelled = [_spell(tokenizer, words.take(some)) for some in calls if len(some)]
-        new = pa.Table.from_batches(spelled, _SPELLING)
-        found = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"]
-        self._known = pa.concat_tables([self._known, new])
-        return found.combine_chunks().take(np.argsort(np.concatenate([seen, unseen])))
+        if self._slots is None or len(self._words) > self._capacity:
+            # The empty word has no ids and needs no slot; free slots point to it.
+            self._slots = np.zeros(_SLOTS_PER_WORD * self._capacity + 1, np.int32)
+            self._words = pa.array([""], pa.large_string())
+            self._ids = pa.array([b""], pa.large_binary())
+        slots = hash_strings(words) % np.uint64(len(self._slots))
+        places = np.where(pc.binary_length(words).to_numpy(), self._slots[slots], 0)
+        unseen = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        if len(unseen):
+            new = words.take(unseen)
+            ids = pa.concat_arrays([self._ids, spell(new)])
+            places[unseen] = np.arange(len(self._ids), len(ids))
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+            self._slots[slots[unseen]] = places[unseen]
+        return self._ids.take(places)
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.RecordBatch:
-    encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-    return pa.record_batch([words, packed(np.array(encoding.ids, TOKEN), bounds)], _SPELLING)
+def _piece_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id, whether it ends a piece of text; None unless text is cut exactly as by CLIP."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or re.fullmatch(r"\w+", suffix):
+        return None
+    clip = Tokenizer(BPE())
+    clip.normalizer = normalizers.Sequence(
+        [normalizers.NFC(), normalizers.Replace(Regex(r"\s+"), " "), normalizers.Lowercase()]
+    )
+    clip.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.Split(Regex(_CLIP_PIECE), "removed", invert=True), _as_bytes()]
+    )
+    wanted, found = json.loads(clip.to_str()), json.loads(tokenizer.to_str())
+    ids = tokenizer.get_vocab()
+    if (
+        any(found[step] != wanted[step] for step in ("normalizer", "pre_tokenizer"))
+        or any(re.fullmatch(f"{_LETTER}*{_MARK}*", t["content"]) for t in found["added_tokens"])
+        or any(byte + suffix not in ids for byte in pre_tokenizers.ByteLevel.alphabet())
+        or tokenizer.model.continuing_subword_prefix
+    ):
+        return None
+    ends = np.zeros(max(ids.values()) + 1, bool)
+    ends[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return ends
+
+
+def _as_bytes() -> pre_tokenizers.ByteLevel:
+    return pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+def _spell_by_stem(
+    tokenizer: Tokenizer, ends_piece: np.ndarray, known: _Spellings, words: pa.Array
+) -> pa.Array:
+    """The `packed` ids of each word, for a tokenizer that has `_piece_ends`.
+
+    To such a tokenizer, Latin letters followed by punctuation are two pieces and case is nothing.
+    So "Word" and "word," share a stem, which needs no further normalising or cutting.
+    """
+    matches = pc.extract_regex(words, f"^(?P<letters>{_LETTER}+)(?P<marks>{_MARK}*)$")
+    letters, marks = matches.flatten()
+    stems = pc.utf8_lower(letters).fill_null("").dictionary_encode()
+    rests = pc.coalesce(marks, words).dictionary_encode()
+    stem_ids = known.look_up(stems.dictionary, partial(_spell_stems, tokenizer, ends_piece))
+    rest_ids = _spell_in_full(tokenizer, rests.dictionary)
+    return pc.binary_join_element_wise(
+        stem_ids.take(stems.indices), rest_ids.take(rests.indices), pa.scalar(b"", stem_ids.type)
+    )
+
+
+def _spell_stems(tokenizer: Tokenizer, ends_piece: np.ndarray, stems: pa.Array) -> pa.Array:
+    model, spelled = Tokenizer(tokenizer.model), []
+    model.pre_tokenizer = _as_bytes()
+    for some in _in_calls(stems):
+        [encoding] = model.encode_batch_fast([some], is_pretokenized=True)
+        ids = np.array(encoding.ids, TOKEN)
+        spelled.append(packed(ids, np.append(0, np.flatnonzero(ends_piece[ids]) + 1)))
+    return pa.concat_arrays(spelled)
+
+
+def _spell_in_full(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    spelled = []
+    for some in _in_calls(words):
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+        spelled.append(packed(np.array(encoding.ids, TOKEN), bounds))
+    return pa.concat_arrays(spelled)
+
+
+def _in_calls(words: pa.Array) -> Iterator[list[str]]:
+    return in_lists_of(_WORDS_PER_CALL, words.to_numpy(zero_copy_only=False))
 
 
 travel_with_tasks(__name__)

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer, normalizers
 
-from rowferry.llm import queries
+from rowferry.llm import queries, tokens
 from rowferry.llm.packing import assemble_sequences, first_fit, pack_documents
 from rowferry.llm.tokens import Encoder
 from tests.llm.corpora import prose, with_odd_rows
@@ -69,6 +70,40 @@ def test_ids_do_not_depend_on_which_words_are_remembered(spark, n_remembered):
         assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("change", [None, "keeps case", "added word"])
+def test_words_around_every_latin_character_get_the_tokenizers_ids(spark, tmp_path, change):
+    tokenizer, path = Tokenizer.from_file(queries.tokenizer_path()), str(tmp_path / "own.json")
+    if change == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "added word":
+        tokenizer.add_tokens(["ab"])
+    tokenizer.save(path)
+    forms = ["{}", "Ab{}", "{}ab.", "ab{}s", "ab'{}", "É{}!?", "ab</w>{}"]
+    texts = [form.format(chr(code)) for code in [*range(0x180), 0x301] for form in forms]
+    ids, bounds = Encoder(spark, path).encode(pa.array(texts))
+    expected = [tokenizer.encode(one, add_special_tokens=False).ids for one in texts]
+    assert [some.tolist() for some in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_plain_words_are_not_normalised_and_cut_one_by_one(spark, monkeypatch):
+    asked, spell_in_full = [], tokens._spell_in_full
+
+    def noting(tokenizer, words):
+        asked.extend(words.to_pylist())
+        return spell_in_full(tokenizer, words)
+
+    encoder = Encoder(spark, queries.tokenizer_path())
+    monkeypatch.setattr(tokens, "_spell_in_full", noting)
+    encoder.encode(pa.array(["Plain words, größer, it's 12"]))
+    assert sorted(asked) == ["", ",", "12", "it's"]
+
+
+def test_no_task_packs_more_than_one_group(corpus):
+    pieces = pack_documents(corpus(ROWS), queries.tokenizer_path(), 2, 256, 20_000)
+    placed = bag(pieces.select(F.spark_partition_id(), F.shiftright("sequence_id", 32)))
+    assert len({task for task, _ in placed}) == len(placed) > 1
+
+
 def test_groups_follow_the_seed_and_not_the_partitioning(corpus):
     def packed(docs, seed):
         return bag(pack_documents(docs, queries.tokenizer_path(), 2, 256, 10_000, seed))
