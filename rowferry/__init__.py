@@ -8,9 +8,11 @@ from rowferry.sources.base import Source
 from rowferry.sources.client import Client
 from rowferry.sources.database import Database, JdbcQuery
 from rowferry.sources.files import ParquetFiles
+from rowferry.sources.sqlite import SqliteDatabase
 from rowferry.tables.base import Load, Table
 from rowferry.tables.jdbc import JdbcTable
 from rowferry.tables.parquet import ParquetTable
+from rowferry.tables.sqlite import SqliteTable
 
 __all__ = [
     "ChangeLog",
@@ -22,6 +24,8 @@ __all__ = [
     "ParquetFiles",
     "ParquetTable",
     "Source",
+    "SqliteDatabase",
+    "SqliteTable",
     "Statement",
     "Step",
     "Table",

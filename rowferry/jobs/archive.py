@@ -85,7 +85,7 @@ def archive_old_rows(
     runs = archive.runs()
     n_done = (table.last_load(f"archive-{runs[0].name}") or 0) if runs else 0
     cutoff = max([cutoff, *(run.cutoff for run in runs[n_done:])])
-    is_old = f"{table.column_sql(time_column)} < {sql_text.literal(cutoff)}"
+    is_old = f"{table.column_sql(time_column)} < {sql_text.literal(cutoff, table.database.dialect)}"
     with storage.read_once(table.database.read_where(table.name, is_old, key)) as old:
         new = _lacking(old, archive.read(runs[n_done:]).drop(DAY)) if runs[n_done:] else old
         if not new.isEmpty():

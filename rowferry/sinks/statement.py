@@ -76,7 +76,7 @@ class Statement:
                 shares = shares.sortWithinPartitions("place").drop("place")
             if self.repeatable:
                 return self._send(shares, names, receipts=None)
-            with _receipts_table(self.connect) as receipts:
+            with receipts_table(self.connect) as receipts:
                 return self._send(shares, names, receipts)
 
     def parameters_among(self, columns: Sequence[str]) -> list[str]:
@@ -94,7 +94,9 @@ class Statement:
 
 
 @contextmanager
-def _receipts_table(connect: Connect) -> Iterator[str]:
+def receipts_table(connect: Connect) -> Iterator[str]:
+    """A short-lived table in which writers record, by number, what they have committed."""
+
     def execute(sql: str) -> None:
         with closing(connect()) as connection, transaction(connection) as cursor:
             cursor.execute(sql)

@@ -1,6 +1,10 @@
-"""What a database says about its own tables. All names are spelt as it stores them."""
+"""What a database says about its own tables. All names are spelt as it stores them.
+
+The answers come from JDBC's metadata, unless a kind of `Database` registers its own.
+"""
 
 from collections import defaultdict
+from functools import singledispatch
 from typing import NamedTuple
 
 from rowferry.sources import sql_text
@@ -8,6 +12,7 @@ from rowferry.sources.database import Database, rows_of
 
 # Codes of java.sql.Types.
 SMALLINT = 5
+OTHER = 1111
 _WITH_LENGTH = {1, 12, -2, -3, -9, -15}
 _WITH_SCALE = {2, 3}
 # PostgreSQL reports these as types, and reports a length for the last two that is no limit.
@@ -46,12 +51,14 @@ def table_names(database: Database) -> list[str]:
     return [name for name, kind in found if kind == "TABLE"]
 
 
+@singledispatch
 def has_table(database: Database, table: str) -> bool:
     """Tell whether there is a table or view of this SQL name."""
     with database.transaction() as connection:
         return bool(_tables(connection, *_locate(connection, table)))
 
 
+@singledispatch
 def columns_of(database: Database, table: str) -> list[StoredColumn]:
     """The columns of a table, in order."""
     with database.transaction() as connection:
@@ -69,6 +76,7 @@ def columns_of(database: Database, table: str) -> list[StoredColumn]:
         ]
 
 
+@singledispatch
 def primary_key(database: Database, table: str) -> list[str]:
     """The columns of a table's primary key, in order; none if it has no such key."""
     with database.transaction() as connection:

@@ -65,9 +65,13 @@ class Client:
         One connection reads the rows, which are then spread over the cluster for later steps.
         """
         binding = dict(params) if isinstance(params, Mapping) else tuple(params or ())
-        rows = self._run_for_each(sql, schema, [binding])
+        rows = self._run_each([(sql, binding)], schema)
         return rows.repartition(self.spark.sparkContext.defaultParallelism)
 
+    def query_each(self, queries: Sequence[str], schema: Schema) -> DataFrame:
+        """Run queries with the same columns in parallel, and put the results together."""
+        return self._run_each([(sql, ()) for sql in queries], schema)
+
     def query_per_range(
         self,
         sql: str,
@@ -90,7 +94,7 @@ class Client:
         n_ranges = n_ranges or _RANGES_PER_READER * self.readers
         edges = balanced_edges(self._fetch, table, key, n_ranges, self.readers)
         ranges = [{"lower_bound": lower, "upper_bound": upper} for lower, upper in pairwise(edges)]
-        return self._run_for_each(sql, schema, [{**params, **bounds} for bounds in ranges])
+        return self._run_each([(sql, {**params, **bounds}) for bounds in ranges], schema)
 
     def query_per_row(
         self, parameters: DataFrame, sql: str, types: Sequence[str] | None = None
@@ -121,13 +125,13 @@ class Client:
             cursor.execute(sql)
             return cursor.fetchall()
 
-    def _run_for_each(self, sql: str, schema: Schema, bindings: Sequence) -> DataFrame:
+    def _run_each(self, queries: Sequence[tuple[str, Any]], schema: Schema) -> DataFrame:
         columns, batch_size = without_limits(schema), self.batch_size
-        n_tasks = min(self.readers, len(bindings))
+        n_tasks = min(self.readers, len(queries))
 
         def results(cursor: Any, tasks: Iterable[tuple]) -> Iterator[tuple]:
             for (task,) in tasks:
-                for params in bindings[task::n_tasks]:
+                for sql, params in queries[task::n_tasks]:
                     cursor.execute(sql, params)
                     # A cursor on the server knows its columns only after the first fetch.
                     rows = cursor.fetchmany(batch_size)

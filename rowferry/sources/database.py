@@ -58,6 +58,9 @@ class Database:
     def __post_init__(self) -> None:
         if not self.url.startswith("jdbc:"):
             raise ValueError("a database URL starts with 'jdbc:'")
+        self._check_limits()
+
+    def _check_limits(self) -> None:
         if min(self.readers, self.writers, self.batch_size, self.rows_per_task) < 1:
             raise ValueError("readers, writers, batch_size and rows_per_task must be at least 1")
 
@@ -242,6 +245,10 @@ class Database:
             for statement in statements:
                 cursor.execute(statement)
 
+    def update(self, connection, statement: str) -> int:
+        """Run a statement within a `transaction`, and return how many rows it changed."""
+        return connection.createStatement().executeLargeUpdate(statement)
+
     @contextmanager
     def transaction(self) -> Iterator:
         """A ``java.sql.Connection`` for control statements, committed if the block succeeds."""

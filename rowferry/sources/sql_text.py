@@ -131,6 +131,8 @@ def literal(value: Any, dialect: str = "") -> str:
             return _signed(f"{value:f}")
         case str():
             return _string(value, dialect)
+        case dt.date() if dialect == "sqlite":
+            return _time_as_text(value)
         case dt.datetime():
             kind = "TIMESTAMP" if value.tzinfo is None else "TIMESTAMP WITH TIME ZONE"
             return f"CAST('{value.isoformat(' ')}' AS {kind})"
@@ -159,6 +161,14 @@ def _signed(number: str) -> str:
     return f"({number})" if number.startswith("-") else number
 
 
+def _time_as_text(moment: dt.date) -> str:
+    # SQLite compares times as text, where trailing zeros would make an equal time seem later.
+    if getattr(moment, "tzinfo", None):
+        raise ValueError("SQLite has no times with a time zone")
+    text = str(moment)
+    return _string(text.rstrip("0") if "." in text else text, "sqlite")
+
+
 def _string(text: str, dialect: str) -> str:
     if "\0" in text:
         raise ValueError("a text parameter must not hold the character U+0000")

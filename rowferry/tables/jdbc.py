@@ -236,7 +236,7 @@ class JdbcTable(Table):
         """Delete the rows that pass a SQL ``test``, unless they are not ``expected_rows`` many."""
         statements = [*self._ledger_entry(load), f"DELETE FROM {self._sql} WHERE {test}"]
         with self.database.transaction() as connection:
-            *_, n_rows = map(connection.createStatement().executeLargeUpdate, statements)
+            *_, n_rows = (self.database.update(connection, statement) for statement in statements)
             if n_rows != expected_rows:
                 raise VerificationError(f"{n_rows} rows of {self} matched, not {expected_rows}")
 
