@@ -11,9 +11,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rowferry import Load, SqliteDatabase, SqliteTable
-from rowferry.errors import VerificationError
+from rowferry.errors import MissingTableError, VerificationError
 from rowferry.jobs.archive import Archive, archive_old_rows
-from rowferry.jobs.load import create_and_load
+from rowferry.jobs.load import create_and_load, load_conforming
 from tests.support import NAMES, ODD_ROWS, bag
 
 
@@ -98,3 +98,50 @@ def test_an_archive_takes_just_the_rows_before_its_cutoff(frame, new_sqlite, tmp
     assert bag(table.read()) == bag(rows[2:])
     archived = Archive(table.spark, folder, table.schema()).read()
     assert bag(archived) == bag((*row, row[1].date()) for row in rows[:2])
+
+
+def test_declared_types_decide_what_is_set_aside(frame, new_sqlite, parquet_table):
+    table, quarantine = SqliteTable(new_sqlite(), "things"), parquet_table()
+    schema = "n int, price decimal(19,3), tags array<string>, home struct<town:string>, code string"
+    code, most = str(uuid.UUID(int=1)), Decimal("9999999999999.99")
+    fitting = [(-32768, most, ["h"], (None,), code), (None,) * 5]
+    refused = [
+        (32768, Decimal("1.001"), None, None, None, "n"),
+        (1, Decimal("1.001"), None, None, None, "price"),
+        # Within the declared precision, but SQLite would round it to a float.
+        (1, Decimal("1234567890123456.78"), None, None, None, "price"),
+        (1, None, ["too long"], None, None, "tags"),
+    ]
+    rows = frame([*fitting, *(row[:-1] for row in refused)], schema)
+    with pytest.raises(MissingTableError):
+        load_conforming(rows, table, quarantine)
+    assert not (table.exists() or quarantine.exists())
+    columns = "n SMALLINT, price DECIMAL(18, 2), tags VARCHAR(8), home JSON, code UUID"
+    table.database.execute(f"CREATE TABLE things ({columns})")
+    load_conforming(rows, table, quarantine)
+    assert bag(table.read()) == bag([(-32768, most, '["h"]', '{"town":null}', code), fitting[1]])
+    assert bag(quarantine.read()) == bag(refused)
+
+
+@pytest.mark.parametrize("load", [None, Load("first")])
+@pytest.mark.parametrize(
+    "declared, given, value", [("UUID", "string", "007"), ("DOUBLE", "double", float("nan"))]
+)
+def test_a_value_that_sqlite_would_alter_is_not_stored(
+    frame, new_sqlite, declared, given, value, load
+):
+    table = SqliteTable(new_sqlite(), "things")
+    table.database.execute(f"CREATE TABLE things (x {declared})")
+    with pytest.raises(Exception, match=f"a value of x does not fit {declared}"):
+        table.append(frame([(value,)], f"x {given}"), load)
+    assert table.count() == 0
+
+
+@pytest.mark.parametrize(
+    "declared, value", [("DECIMAL(3, 2)", "1.001"), ("TIMESTAMP", "'2024-03-01 10:00:00+02:00'")]
+)
+def test_a_stored_value_is_not_cut_to_its_declared_type(new_sqlite, declared, value):
+    database = new_sqlite()
+    database.execute(f"CREATE TABLE things (x {declared})", f"INSERT INTO things VALUES ({value})")
+    with pytest.raises(Exception, match="a value of x does not fit"):
+        database.read_table("things").collect()
