@@ -5,7 +5,8 @@ import logging
 from rowferry.sources import catalog, sql_text
 from rowferry.sources.database import Database, holds_integers
 from rowferry.tables.base import Load
-from rowferry.tables.jdbc import GENERATED, JdbcTable
+from rowferry.tables.jdbc import GENERATED
+from rowferry.tables.sqlite import table_in
 from rowferry.tables.staging import OWN_PREFIX
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ def migrate_database(source: Database, target: Database, load: Load | None = Non
     names = [
         name for name in catalog.table_names(source) if not name.lower().startswith(OWN_PREFIX)
     ]
-    tables = [JdbcTable(target, sql_text.quoted(name)) for name in names]
+    tables = [table_in(target, sql_text.quoted(name)) for name in names]
     for table in tables:
         if table.exists() and (load is None or (table.count() and not table.has_load(load))):
             raise ValueError(f"the target has {table} already")
@@ -43,16 +44,25 @@ def migrate_database(source: Database, target: Database, load: Load | None = Non
 
 def _definition(source: Database, target: Database, table: str, primary_key: list[str]) -> str:
     parts = [
-        f"{target.quoted(column.name)} {column.declared_type}"
-        + (f" {GENERATED}" if column.is_generated else "")
+        f"{target.quoted(column.name)} {_type_in(target, column, primary_key)}"
         + (" NOT NULL" if column.is_required else "")
         for column in catalog.columns_of(source, table)
     ]
     if primary_key:
         parts.append(f"PRIMARY KEY {_listed(target, primary_key)}")
+    if not target.traits.adds_foreign_keys:
+        parts += [_reference(target, key) for key in catalog.foreign_keys(source, table)]
     return f"CREATE TABLE {target.table_sql(table)} ({', '.join(parts)})"
 
 
+def _type_in(target: Database, column: catalog.StoredColumn, primary_key: list[str]) -> str:
+    if not column.is_generated:
+        return column.declared_type
+    if target.traits.generated_key_type and primary_key != [column.name]:
+        raise ValueError(f"the target cannot generate {column.name}, which is not the primary key")
+    return target.traits.generated_key_type or f"{column.declared_type} {GENERATED}"
+
+
 def _splitting_key(source: Database, table: str, primary_key: list[str]) -> str | None:
     """An integer column to read by, from the primary key if that has one."""
     columns = source.stored_schema(source.table_sql(table))
@@ -64,11 +74,12 @@ def _add_foreign_keys(source: Database, target: Database, table: str) -> None:
     present = catalog.foreign_keys(target, table)
     for key in catalog.foreign_keys(source, table):
         if key not in present:
-            target.execute(
-                f"ALTER TABLE {target.table_sql(table)} "
-                f"ADD FOREIGN KEY {_listed(target, key.columns)} "
-                f"REFERENCES {target.quoted(key.parent)} {_listed(target, key.parent_columns)}"
-            )
+            target.execute(f"ALTER TABLE {target.table_sql(table)} ADD {_reference(target, key)}")
+
+
+def _reference(database: Database, key: catalog.ForeignKey) -> str:
+    parent = f"{database.quoted(key.parent)} {_listed(database, key.parent_columns)}"
+    return f"FOREIGN KEY {_listed(database, key.columns)} REFERENCES {parent}"
 
 
 def _listed(database: Database, names: list[str]) -> str:

@@ -44,6 +44,7 @@ class ForeignKey(NamedTuple):
     parent_columns: list[str]
 
 
+@singledispatch
 def table_names(database: Database) -> list[str]:
     """The tables of the schema that a connection starts in."""
     with database.transaction() as connection:
@@ -85,6 +86,7 @@ def primary_key(database: Database, table: str) -> list[str]:
     return [name for _, name in sorted(found)]
 
 
+@singledispatch
 def foreign_keys(database: Database, table: str) -> list[ForeignKey]:
     """The references from a table to others."""
     fields = ["FK_NAME", "PKTABLE_NAME", "KEY_SEQ", "FKCOLUMN_NAME", "PKCOLUMN_NAME"]

@@ -23,6 +23,10 @@ class Dialect:
     overriding: str = ""
     # Sets the next value of a generated key. Some databases do that by themselves.
     restart_keys: str | None = "ALTER TABLE {table} ALTER COLUMN {column} RESTART WITH {next_key}"
+    # The type that makes a primary key of one column generated, where no other column can be.
+    generated_key_type: str | None = None
+    # Whether a foreign key can be added to a table that exists.
+    adds_foreign_keys: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -40,6 +44,11 @@ DIALECTS = {
         # With this, text is taken for the type of its column, such as uuid, json or an enumeration.
         options={"stringtype": "unspecified"},
     ),
-    "sqlite": Dialect(row_locator="rowid", restart_keys=None),
+    "sqlite": Dialect(
+        row_locator="rowid",
+        restart_keys=None,
+        generated_key_type="INTEGER",
+        adds_foreign_keys=False,
+    ),
     "sqlserver": Dialect(length_function="LEN", restart_keys=None),
 }

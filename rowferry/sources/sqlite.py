@@ -2,6 +2,7 @@
 
 import re
 import sqlite3
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from functools import partial
@@ -214,6 +215,12 @@ def _described(database: SqliteDatabase, query: str, table: str) -> list[tuple]:
     return database.fetch(query, [sql_text.name_parts(table)[-1].text])
 
 
+@catalog.table_names.register
+def _table_names(database: SqliteDatabase) -> list[str]:
+    found = database.fetch("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")
+    return [name for (name,) in found if not name.startswith("sqlite_")]
+
+
 @catalog.has_table.register
 def _has_table(database: SqliteDatabase, table: str) -> bool:
     return bool(_columns_of(database, table))
@@ -242,4 +249,18 @@ def _primary_key(database: SqliteDatabase, table: str) -> list[str]:
     return [name for (name,) in _described(database, query, table)]
 
 
+@catalog.foreign_keys.register
+def _foreign_keys(database: SqliteDatabase, table: str) -> list[catalog.ForeignKey]:
+    query = 'SELECT id, "table", "from", "to" FROM pragma_foreign_key_list(?) ORDER BY id DESC, seq'
+    pairs = defaultdict(dict)
+    for constraint, parent, column, parent_column in _described(database, query, table):
+        pairs[constraint, parent][column] = parent_column
+    keys = []
+    for (_, parent), of in pairs.items():
+        # A reference that names no columns is to the parent's primary key.
+        to = [*filter(None, of.values())] or _primary_key(database, sql_text.quoted(parent))
+        keys.append(catalog.ForeignKey([*of], parent, to))
+    return keys
+
+
 travel_with_tasks(__name__)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import StructField, StructType
 
-from rowferry.sources.database import spoken_name
+from rowferry.sources.database import Database, spoken_name
 from rowferry.sources.sqlite import SqliteDatabase
 from rowferry.sources.sqlite_types import held_type
 from rowferry.storage import StagedRows
@@ -46,3 +46,8 @@ class SqliteTable(JdbcTable):
             super()._insert(kept, load, whole, first)
         else:
             self._send(kept.read())
+
+
+def table_in(database: Database, name: str) -> JdbcTable:
+    """A table of a database of either kind."""
+    return (SqliteTable if isinstance(database, SqliteDatabase) else JdbcTable)(database, name)

@@ -14,8 +14,13 @@ from rowferry import Load, SqliteDatabase, SqliteTable
 from rowferry.errors import MissingTableError, VerificationError
 from rowferry.jobs.archive import Archive, archive_old_rows
 from rowferry.jobs.load import create_and_load, load_conforming
+from rowferry.jobs.migrate import migrate_database
+from rowferry.sources import catalog
 from tests.support import NAMES, ODD_ROWS, bag
 
+# Made up for the tests: a table name that would do harm if it were taken as statement text.
+NOTES = '"x""; DROP TABLE ""User""; --"'
+
 
 @pytest.fixture
 def new_sqlite(spark, tmp_path):
@@ -145,3 +150,42 @@ def test_a_stored_value_is_not_cut_to_its_declared_type(new_sqlite, declared, va
     database.execute(f"CREATE TABLE things (x {declared})", f"INSERT INTO things VALUES ({value})")
     with pytest.raises(Exception, match="a value of x does not fit"):
         database.read_table("things").collect()
+
+
+@pytest.mark.parametrize("loads", [[None], [Load("move")] * 2])
+def test_a_migrated_file_has_the_same_tables_and_its_keys_go_on(new_sqlite, loads):
+    source, target = new_sqlite(), new_sqlite()
+    source.execute(
+        'CREATE TABLE "User" ("Id" INTEGER PRIMARY KEY AUTOINCREMENT, "a.b" VARCHAR(9))',
+        f'CREATE TABLE {NOTES} ("order" SMALLINT NOT NULL, PRICE DECIMAL(7, 2), seen TIMESTAMP, '
+        'tag BLOB, odd "x); --", owner INT REFERENCES "User", PRIMARY KEY (owner, "order"))',
+        "CREATE TABLE words (word TEXT)",
+        """INSERT INTO "User" VALUES (-4, ''), (3, 'two '), (70, NULL)""",
+        f"INSERT INTO {NOTES} VALUES (1, 2.50, '2024-03-01 09:50:28.968192', X'00ff', 'h', 3)",
+    )
+    for load in loads:
+        assert migrate_database(source, target, load) == catalog.table_names(source)
+    for table in ('"User"', NOTES, "words"):
+        for describe in (catalog.columns_of, catalog.primary_key, catalog.foreign_keys):
+            assert describe(target, table) == describe(source, table)
+        assert target.fetch(f"SELECT * FROM {table}") == source.fetch(f"SELECT * FROM {table}")
+    assert catalog.primary_key(target, NOTES) == ["owner", "order"]
+    assert catalog.foreign_keys(target, NOTES) == [(["owner"], "User", ["Id"])]
+    target.execute("""INSERT INTO "User" ("a.b") VALUES ('later')""")
+    assert SqliteTable(target, '"User"').max_key("Id") == 71
+    with pytest.raises(ValueError, match="already"):
+        migrate_database(source, target)
+
+
+def test_generated_keys_move_from_jdbc_to_a_file_or_are_refused(new_database, new_sqlite):
+    source, target = new_database(), new_sqlite()
+    source.execute(
+        "CREATE TABLE names (id BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, name VARCHAR(9))",
+        "INSERT INTO names (name) VALUES '007', NULL",
+    )
+    migrate_database(source, target)
+    target.execute("INSERT INTO names (name) VALUES ('later')")
+    assert bag(target.read_table("names", "id")) == bag([(1, "007"), (2, None), (3, "later")])
+    source.execute("CREATE TABLE loose (n INT GENERATED ALWAYS AS IDENTITY)")
+    with pytest.raises(ValueError, match="cannot generate"):
+        migrate_database(source, new_sqlite())
