@@ -12,6 +12,8 @@ Schema = StructType | str
 
 # Within each of these families, Spark converts between types even where that changes the value.
 _FAMILIES = [T.NumericType, (T.DateType, T.TimestampType, T.TimestampNTZType)]
+# By default, Spark's parser refuses text of over 20 million characters that its writer accepts.
+_WHOLE_JSON = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 def declared(schema: Schema) -> StructType:
@@ -99,8 +101,7 @@ def through_json(rows: DataFrame, schema: StructType) -> DataFrame:
         if is_nested(own.dataType) and wanted.dataType == StringType():
             converted[own.name] = F.to_json(named(own.name), LOSSLESS_JSON)
         elif is_nested(wanted.dataType) and own.dataType == StringType():
-            strictly = {"mode": "FAILFAST"}
-            converted[own.name] = F.from_json(named(own.name), wanted.dataType, strictly)
+            converted[own.name] = F.from_json(named(own.name), wanted.dataType, _WHOLE_JSON)
     return rows.withColumns(converted) if converted else rows
 
 

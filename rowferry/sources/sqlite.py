@@ -21,7 +21,14 @@ from rowferry.sinks.statement import receipts_table
 from rowferry.sources import catalog, sql_text
 from rowferry.sources.client import Client, Connect, transaction
 from rowferry.sources.database import Database, spoken_name
-from rowferry.sources.sqlite_types import carried_type, declaration, decoded, read_type, storable
+from rowferry.sources.sqlite_types import (
+    carried_type,
+    declaration,
+    decoded,
+    encoded,
+    read_type,
+    storable,
+)
 from rowferry.storage import read_once
 
 _LOCK_WAIT_SECONDS = 3600
@@ -79,7 +86,7 @@ class SqliteDatabase(Database):
         if not catalog.has_table(self, table):
             self.create_table(table, rows.schema)
         places = {name: f"p{index}" for index, name in enumerate(rows.columns)}
-        carried = [named(field.name).cast(carried_type(field.dataType)) for field in rows.schema]
+        carried = [encoded(field.name, field.dataType) for field in rows.schema]
         values = self.storable(rows, table).select(carried).toDF(*places.values())
         keys = [places[name] for name in catalog.primary_key(self, table) if name in places]
         relation, names = self.table_sql(table), list(map(self.quoted, places))
@@ -102,7 +109,8 @@ class SqliteDatabase(Database):
     def storable(self, rows: DataFrame, table: str) -> DataFrame:
         """``rows``, failing on a value that the table's column of that name would change."""
         types = {column.name: column.declared_type for column in catalog.columns_of(self, table)}
-        return rows.select([storable(name, types[name]) for name in rows.columns])
+        checked = [storable(field.name, field.dataType, types[field.name]) for field in rows.schema]
+        return rows.select(checked)
 
     def fetch(self, sql: str, params: Sequence = ()) -> list[tuple]:
         with closing(self.connect()) as connection:

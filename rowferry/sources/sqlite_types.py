@@ -33,10 +33,12 @@ _KEEPS_TEXT = re.compile("CHAR|CLOB|TEXT|^$", re.IGNORECASE)
 _NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # The digits that a float and a 64-bit integer always keep.
 _FLOAT_DIGITS, _INTEGER_DIGITS = 15, 18
-# Only in these forms does text sort in the order of time.
+# Only in these forms does text compare rightly with any time of the years 0 to 9999. A later year
+# starts with "Y", which sorts after all digits, in place of Spark's "+", which sorts before them.
+_DAY = r"(\d{4}|-\d{4,}|Y[1-9]\d{4,})-\d\d-\d\d"
 _TIME_FORMS = {
-    T.DateType(): r"^\d{4}-\d\d-\d\d$",
-    T.TimestampNTZType(): r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?$",
+    T.DateType(): rf"^{_DAY}$",
+    T.TimestampNTZType(): rf"^{_DAY} \d\d:\d\d:\d\d(\.\d{{1,6}})?$",
 }
 
 
@@ -73,11 +75,11 @@ def carried_type(kind: T.DataType) -> T.DataType:
     return T.LongType() if kind == T.BooleanType() else kind
 
 
-def storable(name: str, declared_type: str) -> Column:
+def storable(name: str, given: T.DataType, declared_type: str) -> Column:
     """The column ``name``, or an error for a value that SQLite would not keep as it is."""
     value, kind = named(name), read_type(declared_type)
     if kind in _TIME_FORMS:
-        changes = ~value.cast("string").rlike(_TIME_FORMS[kind])
+        changes = ~encoded(name, given).cast("string").rlike(_TIME_FORMS[kind])
     elif kind == T.DoubleType():
         changes = F.isnan(value)
     elif kind == T.StringType() and not _KEEPS_TEXT.search(declared_type):
@@ -87,15 +89,22 @@ def storable(name: str, declared_type: str) -> Column:
     return _unless(changes, value, name, declared_type)
 
 
+def encoded(name: str, kind: T.DataType) -> Column:
+    """The column ``name``, which has the type ``kind``, in its `carried_type`."""
+    value = named(name).cast(carried_type(kind))
+    return F.replace(value, F.lit("+"), F.lit("Y")) if kind in _TIME_FORMS else value
+
+
 def decoded(name: str, kind: T.DataType) -> Column:
     """The column ``name``, which arrives in its `carried_type`, as ``kind``."""
     stored = named(name)
     if carried_type(kind) == kind:
         return stored
-    value = stored.try_cast(kind)
     if kind in _TIME_FORMS:
+        value = F.replace(stored, F.lit("Y"), F.lit("+")).try_cast(kind)
         is_exact = stored.rlike(_TIME_FORMS[kind])
     else:
+        value = stored.try_cast(kind)
         is_exact = value.cast("double") == stored.try_cast("double")
     changes = stored.isNotNull() & ~(value.isNotNull() & is_exact)
     return _unless(changes, value, name, kind.simpleString())

@@ -15,6 +15,7 @@ from rowferry.errors import MissingTableError, VerificationError
 from rowferry.jobs.archive import Archive, archive_old_rows
 from rowferry.jobs.load import create_and_load, load_conforming
 from rowferry.jobs.migrate import migrate_database
+from rowferry.schemas import through_json
 from rowferry.sources import catalog
 from tests.support import NAMES, ODD_ROWS, bag
 
@@ -48,6 +49,38 @@ def test_every_type_comes_back_unchanged(frame, new_sqlite, load):
     assert bag(table.read("id").toArrow().to_pylist()) == bag(rows)
 
 
+@pytest.mark.parametrize("load", [None, Load("first")])
+def test_every_year_comes_back_unchanged_and_on_its_side_of_a_cutoff(frame, new_sqlite, load):
+    early = [
+        ("-5877641-06-23", "-290308-12-21 19:59:05.224192"),
+        ("-0001-12-31", "-0001-12-31 23:59:59.999999"),
+        ("0000-01-01", "0000-01-01 00:00:00"),
+    ]
+    late = [
+        ("+10000-01-01", "+10000-01-01 00:00:00"),
+        ("+5881580-07-11", "+294247-01-10 04:00:54.775807"),
+    ]
+    texts = frame(early + late, "day string, seen string")
+    rows = texts.select(F.col("day").cast("date"), F.col("seen").cast("timestamp_ntz"))
+    table = SqliteTable(new_sqlite(), "times")
+    create_and_load(rows, table, load=load)
+    for test, expected in [
+        ("1 = 1", early + late),
+        ("day < '0001-01-01' AND seen < '0001-01-01 00:00:00'", early),
+        ("day > '9999-12-31' AND seen > '9999-12-31 23:59:59.999999'", late),
+    ]:
+        assert bag(table.database.read_where("times", test).to(texts.schema)) == bag(expected)
+
+
+def test_very_long_text_in_a_list_comes_back_whole(frame, new_sqlite):
+    lengths = frame([(20_000_001,)], "n int")
+    rows = lengths.select(F.array(F.repeat(F.lit("h"), F.col("n"))).alias("tags"))
+    table = SqliteTable(new_sqlite(), "things")
+    create_and_load(rows, table)
+    stored = through_json(table.read(), rows.schema)
+    assert bag(stored.select(F.xxhash64("tags"))) == bag(rows.select(F.xxhash64("tags")))
+
+
 def test_readers_get_equal_shares_whatever_the_key(frame, new_sqlite):
     rows = [(None, 7), (1, None), (1, 7), (1, 7)] * 25
     table = SqliteTable(new_sqlite(readers=4), "pairs")
